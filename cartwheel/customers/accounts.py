@@ -12,7 +12,7 @@ from cartwheel.functions.ratios import or_zero
 from cartwheel.operators.graph import connected_components
 from cartwheel.operators.purchases import purchase_counts
 from cartwheel.operators.salting import with_group_aggregate
-from cartwheel.operators.timeline import in_slices, slice_window, so_far
+from cartwheel.operators.timeline import slice_window, user_timelines
 from cartwheel.sources.scratch import materialize
 
 
@@ -24,12 +24,12 @@ def burst_users(
     A span excludes its start and includes its end. Its count is the difference of two running
     sums, which costs the same however many events it holds.
     """
-    instants = events.groupBy("user_id", "datetime").count()
     window = slice_window(["user_id"])
     too_old = window.rangeBetween(Window.unboundedPreceding, -micros(within))
-    recent = F.sum("count").over(so_far(window)) - or_zero(F.sum("count").over(too_old))
+    up_to_now = window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    recent = F.sum("count").over(up_to_now) - or_zero(F.sum("count").over(too_old))
     return (
-        in_slices(instants, within, 60 * within)
+        user_timelines(events.select("user_id", "datetime"), within, 60 * within)
         .withColumn("recent", recent)
         .where("own")
         .groupBy("user_id")

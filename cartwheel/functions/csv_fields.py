@@ -7,21 +7,31 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
 
-_COMMA_AND_FIELD = r',((?:"(?:[^"]++|"")*+")?[^,]*+)'
+_OPENED = r'"(?:[^"]++|"")*+'
+_COMMA_AND_FIELD = rf',((?:{_OPENED}")?[^,]*+)'
+_LAST_FIELD_OPEN = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
 
 
 def split_fields(record: Column) -> Column:
     """The record's fields, unquoted and untrimmed. Inside quotes, `""` stands for a quote."""
-    return F.when(record.contains('"'), F.transform(_quoted_fields(record), _unquote)).otherwise(
-        F.split(record, ",")
-    )
+    unquoted = F.transform(_quoted_fields(record), _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def count_fields(record: Column) -> Column:
     """The number of fields in the record, empty ones included."""
-    return F.when(record.contains('"'), F.size(_quoted_fields(record))).otherwise(
-        F.octet_length(record) - F.octet_length(F.replace(record, F.lit(","))) + 1
-    )
+    quoted = F.size(_quoted_fields(record))
+    return F.when(record.contains('"'), quoted).otherwise(count_character(record, ",") + 1)
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """True if a record that starts on this line goes on in the next."""
+    return line.contains('"') & line.rlike(_LAST_FIELD_OPEN)
+
+
+def count_character(text: Column, character: str) -> Column:
+    """How often an ASCII character occurs in the text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 
 def _quoted_fields(record: Column) -> Column:

@@ -40,7 +40,7 @@ _NUMBER = r"\A *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _ZERO = r"\A(?=[ +-]*+[0.]++(?!\d))" + _NUMBER
 # A whole number that fits a bigint has at most 19 digits between its outer zeros.
 _SHORT_NUMBER = r"\A(?=[ +-]*+[0.]*+(?:\d\.?){0,19}+[0.]*+(?!\d))" + _NUMBER
-_PLAIN_DIGITS = r"\A\d{1,18}\z"
+_USUAL_ID = r"\A\d{1,18}(?:\.0)?\z"
 
 _EXACT_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _READABLE_TIME = r"\A *(?!0000)\d{4}-\d\d?-\d\d?([ T]\d\d?:\d\d?(:\d\d?(\.\d{1,6})?)?)? *\z"
@@ -61,7 +61,7 @@ def to_id(text: Column) -> Column:
     exact = _to_decimal(text, "decimal(38,19)").cast("string")
     whole_digits = F.regexp_extract(exact, r"\A(-?[1-9]\d*)\.0+\z", 1)
     return (
-        F.when(text.rlike(_PLAIN_DIGITS), text.cast(ID))
+        F.when(text.rlike(_USUAL_ID), F.substring_index(text, ".", 1).cast(ID))
         .when(text.rlike(_ZERO), F.lit(0))
         .when(text.rlike(_SHORT_NUMBER), whole_digits.try_cast(ID))
     )

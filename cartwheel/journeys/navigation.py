@@ -22,13 +22,12 @@ def page_transitions(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame
 
     Views of one instant are ordered by page. A repeated view is a move from a page to itself.
     """
-    views = events.where(is_event(VIEW)).groupBy("user_id", "datetime", "page").count()
     arrivals = F.array(
         F.struct(F.col("previous").alias("from_page"), F.lit(1).cast("bigint").alias("moves")),
         F.struct(F.col("page").alias("from_page"), (F.col("count") - 1).alias("moves")),
     )
     counted = materialize(
-        with_previous(views, "page", gap)
+        with_previous(events.where(is_event(VIEW)), "page", gap)
         .select("user_id", F.inline(arrivals), F.col("page").alias("to_page"))
         .where(F.col("from_page").isNotNull() & (F.col("moves") > 0))
         .groupBy("from_page", "to_page")
@@ -50,8 +49,7 @@ def page_transitions(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame
 def product_browse_rank(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """The PageRank of each viewed product, where viewing another one within `gap` is a link."""
     views = events.where(is_event(VIEW) & F.col("product_id").isNotNull())
-    distinct = views.select("user_id", "datetime", "product_id").distinct()
-    links = with_previous(distinct, "product_id", gap).select(
+    links = with_previous(views, "product_id", gap).select(
         F.when(F.col("previous") != F.col("product_id"), F.col("previous")).alias("source"),
         F.col("product_id").alias("target"),
         F.lit(1).alias("weight"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.dates import micros
 from cartwheel.functions.events import is_event
 from cartwheel.functions.ratios import percent
-from cartwheel.operators.timeline import in_slices, slice_window, so_far
+from cartwheel.operators.timeline import slice_window, so_far, user_timelines
 from cartwheel.schema import STEPS
 
 
@@ -24,26 +24,27 @@ def ordered_funnel(
     that started last has the most time left, so each step only needs the latest start that reaches
     it: a running maximum, where a join would pair every view with every click.
     """
-    taken = [F.bool_or(is_event(step)).alias(f"took_{index}") for index, step in enumerate(steps)]
-    instants = events.where(is_event(*steps)).groupBy("user_id", "datetime").agg(*taken)
-
-    chains = in_slices(instants, within, 3 * within)
-    start, depth = F.col("tick"), F.lit(0)
-    for index in range(len(steps)):
-        reached = F.col(f"start_{index}")
-        chains = chains.withColumn(f"start_{index}", F.when(F.col(f"took_{index}"), start))
-        depth = F.when(F.col("tick") - reached <= micros(within), index + 1).otherwise(depth)
-        start = F.max(reached).over(so_far(slice_window(["user_id"])))
+    step = (F.array_position(F.lit(list(steps)), F.col("event_name")) - 1).alias("step")
+    taken = events.where(is_event(*steps)).select("user_id", "datetime", step)
+
+    # Each pass fills in `start` for the rows of one more step.
+    chains = user_timelines(taken, within, within).withColumn("start", F.col("tick"))
+    for index in range(1, len(steps)):
+        of_step_before = F.when(F.col("step") == index - 1, F.col("start"))
+        latest = F.max(of_step_before).over(so_far(slice_window(["user_id"], "step")))
+        start = F.when(F.col("step") == index, latest).otherwise(F.col("start"))
+        chains = chains.withColumn("start", start)
+    depth = F.when(F.col("tick") - F.col("start") <= micros(within), F.col("step") + 1)
     depths = chains.groupBy("user_id").agg(F.max(depth).alias("depth"))
 
     users = [F.count_if(F.col("depth") > index) for index in range(len(steps))]
     rows = [
         F.struct(
             F.lit(index + 1).alias("step_no"),
-            F.lit(step).alias("step"),
+            F.lit(name).alias("step"),
             users[index].alias("unique_users"),
             percent(users[index], before).alias("from_previous_pct"),
         )
-        for index, (step, before) in enumerate(zip(steps, [F.lit(0), *users]))
+        for index, (name, before) in enumerate(zip(steps, [F.lit(0), *users]))
     ]
     return depths.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

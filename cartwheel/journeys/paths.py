@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import day_of
 from cartwheel.functions.events import is_event
+from cartwheel.operators.combine import stack
+from cartwheel.operators.timeline import split_off_busy_users
 from cartwheel.schema import PAGES, PURCHASE, VIEW
 from cartwheel.sources.tables import small_table
 
@@ -90,13 +92,13 @@ def removal_attribution(events: DataFrame, pages: Sequence[str] = PAGES) -> Data
 
 
 def _journey_steps(views_and_purchases: DataFrame) -> DataFrame:
-    """The distinct views of each journey with their `count`, the `previous` page, whether they
-    come `last` and whether the journey `bought`; plus a row with a null page for its purchase.
+    """The views of each journey, and its purchase as a row with a null page.
 
-    Copies are merged before the window, so a journey has at most one row per instant and page.
+    A row stands for `count` equal ones, and knows the `previous` page, whether it comes `last` and
+    whether its journey `bought`. A busy user's day has at most one row per instant and page.
     """
     page = F.when(is_event(VIEW), F.col("page")).alias("page")
-    steps = views_and_purchases.groupBy("user_id", "datetime", page).count()
+    steps = stack(*split_off_busy_users(views_and_purchases.select("user_id", "datetime", page)))
     in_order = Window.partitionBy("user_id", "day").orderBy("datetime", F.asc_nulls_last("page"))
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first_purchase = F.min(F.when(F.col("page").isNull(), F.col("datetime"))).over(whole)

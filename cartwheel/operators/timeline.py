@@ -1,8 +1,8 @@
 """Windows over a key's events that look back a limited time.
 
-A window over a whole user would sort the guest account in a single task. Instead, time is cut into
-slices, and each slice also gets a copy of the rows just before it. Callers first merge the rows of
-one instant, so that a slice holds no more than its distinct instants, however busy its key is.
+A window over a whole user would sort the guest account in a single task. Instead, equal rows are
+merged and time is cut into slices, each of which also gets a copy of the rows just before it. A
+slice then holds no more than its distinct instants and values, however busy its key is.
 """
 
 from __future__ import annotations
@@ -16,6 +16,27 @@ from pyspark.sql import functions as F
 from cartwheel.functions.dates import epoch_micros, micros
 from cartwheel.functions.ratios import whole_quotient
 from cartwheel.operators.combine import stack
+from cartwheel.session import shuffle_width
+
+
+def split_off_busy_users(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary users with a `count` of 1, and those of busy users with copies merged.
+
+    Merging costs a shuffle, so it is spent only on users who could fill a quarter of a task. One
+    pass with a fixed number of counters finds them all, along with a few harmless others.
+    """
+    share = max(1 / (4 * shuffle_width(rows.sparkSession)), 1e-4)
+    (busy,) = rows.freqItems(["user_id"], share).first()
+    is_busy = F.col("user_id").isin(busy)
+    ordinary = rows.where(~is_busy).withColumn("count", F.lit(1).cast("bigint"))
+    return ordinary, rows.where(is_busy).groupBy(*rows.columns).count()
+
+
+def user_timelines(rows: DataFrame, reach: timedelta, length: timedelta) -> DataFrame:
+    """The rows with a `count`, and sliced as by `in_slices`; an ordinary user is a single slice."""
+    ordinary, busy = split_off_busy_users(rows)
+    whole = {"tick": epoch_micros(F.col("datetime")), "slice": F.lit(0), "own": F.lit(True)}
+    return stack(ordinary.withColumns(whole), in_slices(busy, reach, length))
 
 
 def in_slices(
@@ -95,13 +116,14 @@ def nearest_marks(
 def with_previous(rows: DataFrame, value: str, gap: timedelta) -> DataFrame:
     """Add `previous`: the `value` of the user's row before, if that is at most `gap` earlier.
 
-    Rows are ordered by `datetime` and then `value`, and must be distinct in user, time and value.
+    Rows are ordered by `datetime` and then `value`. A row stands for `count` equal ones, and
+    `previous` is that of the first of them.
     """
     window = slice_window(["user_id"], value)
     close = F.col("tick") - F.lag("tick").over(window) <= micros(gap)
     return (
-        in_slices(rows, gap, 6 * gap)
+        user_timelines(rows.select("user_id", "datetime", value), gap, 4 * gap)
         .withColumn("previous", F.when(close, F.lag(value).over(window)))
         .where("own")
-        .select(*rows.columns, "previous")
+        .select("user_id", "datetime", value, "count", "previous")
     )

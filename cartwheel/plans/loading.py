@@ -36,11 +36,10 @@ def write_tables(draft: Draft, events: DataFrame, orders: DataFrame) -> None:
     )
 
 
-def load_table(draft: Draft, dataset: Dataset, staged: DataFrame) -> None:
-    """Fill the dataset's table, unless a staged row lacks a required value."""
+def require_values(dataset: Dataset, staged: DataFrame) -> None:
+    """Raise `QualityError` if a staged row has a null where the table allows none."""
     required = [rules.not_null(name) for name in dataset.required_columns]
     enforce(staged, dataset.name, [*required, rules.all_of("complete_row", required)])
-    write_table(draft, dataset, staged)
 
 
 def audit_tables(snapshot: Snapshot, events: DataFrame, orders: DataFrame) -> DataFrame:

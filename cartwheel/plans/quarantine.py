@@ -25,6 +25,11 @@ def quarantine_name(dataset: Dataset) -> str:
     return f"quarantined_{dataset.name}"
 
 
+def without_accepted_text(rows: DataFrame) -> DataFrame:
+    """Screened rows that keep their raw text only where the quarantine needs it."""
+    return rows.withColumn("raw", F.when(F.col("outcome") != LOADED, F.col("raw")))
+
+
 def accepted(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """The screened rows that may be loaded, with the stored table's columns."""
     return enriched(rows.where(F.col("outcome") == LOADED), dataset)
@@ -46,9 +51,10 @@ def refresh_with_quarantine(
     """
 
     def split(draft: Draft, dataset: Dataset, raw: DataFrame) -> DataFrame:
-        rows = materialize(screened(raw, dataset), "screened")
+        rows = screened(raw, dataset)
         if dataset.key:
-            rows = materialize(_mark_superseded(rows, dataset.key), "screened")
+            rows = _mark_superseded(materialize(rows, "screened"), dataset.key)
+        rows = materialize(without_accepted_text(rows), "screened")
         side_by_side(
             draft.spark,
             partial(draft.replace, quarantine_name(dataset), rejected(rows, "line_no")),

@@ -22,6 +22,7 @@ from cartwheel.quality.rules import Failure, QualityError, Verdict
 from cartwheel.reports.labels import Labels
 from cartwheel.schema import DATASETS, EVENTS, ORDERS, Dataset
 from cartwheel.session import side_by_side
+from cartwheel.sources.deliveries import input_files
 from cartwheel.sources.store import Draft, Snapshot, Store
 from cartwheel.sources.tables import small_table
 
@@ -62,7 +63,6 @@ def full_refresh(
     *,
     expected: Expectations = USUAL,
     labels: Labels | None = None,
-    multiline: bool = True,
     retries: int = 1,
     after_step: Callable[[str], None] | None = None,
 ) -> RefreshOutcome:
@@ -75,10 +75,10 @@ def full_refresh(
     Raises `FileNotFoundError` for a missing input, `QualityError` for missing columns, and
     `RefreshBlocked` if the rows fail a blocking check.
     """
-    delivery = gate.open_delivery(spark, events_path, orders_path, multiline)
+    delivery = gate.open_delivery(spark, events_path, orders_path)
     store = Store(spark, root)
     steps = _Steps(store, dict(zip(DATASETS, delivery)), expected, labels).in_order()
-    inputs = repr((_file_stamps(spark, events_path, orders_path), expected, labels, multiline))
+    inputs = repr((_file_stamps(spark, events_path, orders_path), expected, labels))
 
     earlier = store.workspace().current().notes.get("refresh", {})
     resumable = earlier.get("inputs") == inputs and len(earlier["finished"]) < len(steps)
@@ -141,6 +141,7 @@ class _Steps:
             ("receive", "raw_values", partial(self._for_both, self.receive)),
             ("report_business_rules", "raw_values", self.report_business_rules),
             ("stage", "staging", partial(self._for_both, self.stage)),
+            ("require_values", "load", partial(self._for_both, self.require_values)),
             ("load_events", "load", partial(self.load, EVENTS)),
             ("load_orders", "load", partial(self.load, ORDERS)),
             ("audit", "audit", self.audit),
@@ -151,7 +152,7 @@ class _Steps:
     def receive(self, dataset: Dataset, draft: Draft) -> None:
         """Parse the CSV once, into Parquet that later steps can split and prune, and gate it."""
         draft.replace(_raw_name(dataset), self.delivery[dataset])
-        checks = [*gate.raw_value_rules(dataset), gate.fits_header()]
+        checks = gate.raw_value_rules(dataset)
         checks.append(rules.all_of("acceptable_row", checks))
         rules.enforce(draft.read(_raw_name(dataset)), dataset.name, checks)
 
@@ -162,8 +163,11 @@ class _Steps:
     def stage(self, dataset: Dataset, draft: Draft) -> None:
         staging.stage(draft, dataset, draft.read(_raw_name(dataset)))
 
+    def require_values(self, dataset: Dataset, draft: Draft) -> None:
+        loading.require_values(dataset, draft.read(staging.staged_name(dataset)))
+
     def load(self, dataset: Dataset, draft: Draft) -> None:
-        loading.load_table(draft, dataset, draft.read(staging.staged_name(dataset)))
+        loading.write_table(draft, dataset, draft.read(staging.staged_name(dataset)))
 
     def audit(self, draft: Draft) -> None:
         staged = [draft.read(staging.staged_name(dataset)) for dataset in DATASETS]
@@ -206,6 +210,6 @@ def _raw_name(dataset: Dataset) -> str:
 
 
 def _file_stamps(spark: SparkSession, *paths: str) -> tuple:
-    """A digest of the names, sizes and change times of the input files. None of them is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    return (*paths, *files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+    """The paths, with a digest of the names, sizes and change times of their files."""
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return (*paths, *input_files(spark, *paths).agg(digest).first())

@@ -8,7 +8,8 @@ from cartwheel.operators.prepare import enriched, typed
 from cartwheel.quality import gate, rules
 from cartwheel.quality.rules import BLOCK, enforce
 from cartwheel.schema import Dataset
-from cartwheel.sources.csv_files import TOO_LONG, read_raw_csv
+from cartwheel.sources.deliveries import read_delivery
+from cartwheel.sources.lines import TOO_LONG
 from cartwheel.sources.store import Draft, Store
 
 
@@ -36,8 +37,8 @@ def stage_file(store: Store, dataset: Dataset, path: str) -> DataFrame:
 
     Raises `QualityError`, and leaves the earlier staging CSV in place, if a check fails.
     """
-    raw = read_raw_csv(store.spark, path)
+    raw = read_delivery(store.spark, path, dataset)
     gate.require_columns({dataset: raw})
     with store.change() as draft:
-        stage(draft, dataset, raw.select(*dataset.fields, TOO_LONG), as_csv=True)
+        stage(draft, dataset, raw, as_csv=True)
     return draft.read(staged_name(dataset))

@@ -11,7 +11,8 @@ from cartwheel.quality import rules
 from cartwheel.quality.rules import BLOCK, Failure, QualityError, Rule, Verdict
 from cartwheel.schema import DATASETS, EVENTS, ORDERS, Dataset
 from cartwheel.session import side_by_side
-from cartwheel.sources.csv_files import TOO_LONG, read_raw_csv
+from cartwheel.sources.deliveries import read_delivery
+from cartwheel.sources.lines import TOO_LONG
 from cartwheel.sources.scratch import materialize
 
 # Text that is present but junk passes the gate, and is caught once the fields are typed.
@@ -30,24 +31,25 @@ def require_columns(inputs: dict[Dataset, DataFrame]) -> None:
 
 
 def open_delivery(
-    spark: SparkSession, events_path: str, orders_path: str, multiline: bool = True
+    spark: SparkSession, events_path: str, orders_path: str
 ) -> tuple[DataFrame, DataFrame]:
     """The raw events and orders of two CSV inputs, once both exist and have all their columns."""
     events, orders = side_by_side(
         spark,
-        lambda: read_raw_csv(spark, events_path, multiline),
-        lambda: read_raw_csv(spark, orders_path, multiline),
+        lambda: read_delivery(spark, events_path, EVENTS),
+        lambda: read_delivery(spark, orders_path, ORDERS),
     )
     require_columns({EVENTS: events, ORDERS: orders})
-    return events.select(*EVENTS.fields, TOO_LONG), orders.select(*ORDERS.fields, TOO_LONG)
+    return events, orders
 
 
 def raw_value_rules(dataset: Dataset) -> list[Rule]:
-    """Every row has a readable time, and text in the fields that the reports cannot do without."""
+    """Every row fits its header, and has a readable time and text where reports need it."""
     unreadable = to_readable_time(F.col("datetime")).isNull()
     return [
         Rule("datetime_readable", BLOCK, unreadable, "datetime"),
         *map(rules.text_present, _NEVER_MISSING[dataset]),
+        fits_header(),
     ]
 
 
@@ -57,12 +59,13 @@ def fits_header() -> Rule:
 
 
 def raw_value_report(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """The gate's report on two raw inputs, with the `column_name` that each rule checks."""
+    """The gate's report on an opened delivery, with the `column_name` that a rule checks, if any."""
     reports = []
     for dataset, raw in zip(DATASETS, (events, orders)):
         checks = raw_value_rules(dataset)
         field = F.coalesce(*[F.when(F.col("rule") == rule.name, rule.field) for rule in checks])
-        reports.append(rules.rule_report(raw, dataset.name, checks).withColumn("column_name", field))
+        report = rules.rule_report(raw, dataset.name, checks)
+        reports.append(report.withColumn("column_name", field))
     return stack(*reports)
 
 
@@ -71,4 +74,5 @@ def check_delivery(
 ) -> tuple[DataFrame, Verdict]:
     """Put two CSV inputs through the gate: the violations per checked column, and the verdict."""
     report = materialize(raw_value_report(*open_delivery(spark, events_path, orders_path)), "gate")
-    return report.select("dataset", "column_name", "violations", "passed"), Verdict.of(report)
+    per_column = report.select("dataset", "column_name", "violations", "passed").dropna()
+    return per_column, Verdict.of(report)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators.combine import stack
-from cartwheel.quality import business, duplicates, order_ids, profiles, uploads
+from cartwheel.operators.prepare import typed
+from cartwheel.quality import business, duplicates, monitoring, order_ids, profiles, uploads
 from cartwheel.quality.rules import Verdict
 from cartwheel.schema import DATASETS
 from cartwheel.sources import tables
@@ -73,6 +74,23 @@ def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.file_audit(tables.inbox_lines(spark, folder))
 
 
+def delivery_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how many days it takes until a day's events and orders are all in."""
+    return stack(*map(monitoring.delivery_lags, tables.shop(spark, folder), DATASETS))
+
+
+def daily_volume_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Find days on which a funnel step's tracking seems to have failed or run wild."""
+    return monitoring.volume_alerts(tables.shop_events(spark, folder))
+
+
+def replacement_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the export with the store that it is to replace, month by month."""
+    incoming = map(typed, tables.export(spark, folder), DATASETS)
+    stored = tables.shop(spark, folder)
+    return stack(*map(monitoring.replacement_preview, stored, incoming, DATASETS))
+
+
 def _judged(report: DataFrame, subject: str) -> DataFrame:
     report = materialize(report, "report")
     Verdict.of(report).log(subject)

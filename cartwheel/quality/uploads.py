@@ -1,4 +1,4 @@
-"""Checks of uploaded files before they are loaded. They take lines as `sources.inbox` reads them."""
+"""Checks of uploaded files before they are loaded. They take the lines of an inbox."""
 
 from __future__ import annotations
 
@@ -7,23 +7,23 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.csv_fields import count_fields, split_fields
 from cartwheel.operators.combine import stack
-from cartwheel.sources.inbox import data_lines, file_headers
+from cartwheel.sources.inbox import upload_headers
+from cartwheel.sources.lines import data_lines, headers
 from cartwheel.sources.scratch import materialize
 
 
 def header_report(lines: DataFrame) -> DataFrame:
     """Per events or orders file: the required columns that its header lacks, and how many it adds."""
-    lacking = F.array_except("needs", "header")
     extra = F.filter("header", lambda name: ~F.array_contains("needs", name))
     return (
-        file_headers(lines)
+        upload_headers(lines)
         .where(F.col("dataset").isNotNull())
         .select(
             "file_name",
             "dataset",
-            F.array_join(lacking, ",").alias("missing_columns"),
+            F.array_join("lacking", ",").alias("missing_columns"),
             F.size(extra).alias("extra_columns"),
-            (F.size(lacking) == 0).alias("passed"),
+            (F.size("lacking") == 0).alias("passed"),
         )
     )
 
@@ -33,12 +33,12 @@ def file_audit(lines: DataFrame) -> DataFrame:
 
     A file is `empty` without data, and `malformed` with a long line. Short lines can be padded.
     """
-    headers = materialize(file_headers(lines).drop("dataset", "needs"), "headers")
+    files = materialize(headers(lines), "headers")
     text, header = F.col("line_text"), F.col("header")
     surplus = count_fields(text) - F.size(header)
     # Only a line that is quoted, or that starts like the header, is worth splitting.
     suspect = text.startswith('"') | text.startswith(F.get(header, 0))
-    measured = data_lines(lines, headers).select(
+    measured = data_lines(lines, files).select(
         "file_name",
         surplus.alias("surplus"),
         (suspect & (split_fields(text) == header)).alias("repeats_header"),
@@ -49,7 +49,7 @@ def file_audit(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        stack(headers.select("file_name", F.size(header).alias("width")), measured)
+        stack(files.select("file_name", F.size(header).alias("width")), measured)
         .groupBy("file_name")
         .agg(
             F.max("width").alias("header_fields"),

@@ -13,7 +13,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.dates import day_of, month_label, weekday_name
+from cartwheel.functions.dates import WEEKDAYS, day_of
 from cartwheel.functions.events import count_names, is_event, step_counts
 from cartwheel.functions.ratios import or_zero, percent, reported
 from cartwheel.schema import STEPS
@@ -73,14 +73,18 @@ def funnel_by_product(
 def funnel_calendar_cube(events: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
     """The funnel by month, by weekday, by both and overall; a subtotal is labelled `all`."""
     keys, flags = ["month_number", "weekday"], unique_names(steps)
-    dated = events.withColumns(dict(zip(keys, (month_label(day_of()), weekday_name(day_of())))))
+    dated = events.withColumns({"month_number": F.month(day_of()), "weekday": F.weekday(day_of())})
     levels = [["user_id", *level] for level in (keys, keys[:1], keys[1:], [])]
     per_level = (
         _steps_taken(dated, keys, steps, flags)
         .groupingSets(levels, "user_id", *keys)
         .agg(*[F.bool_or(flag).alias(flag) for flag in flags])
     )
-    return _count_users(per_level, keys, steps).fillna("all", keys)
+    labels = {
+        "month_number": F.lpad(F.col("month_number").cast("string"), 2, "0"),
+        "weekday": F.get(F.lit(list(WEEKDAYS)), "weekday"),
+    }
+    return _count_users(per_level, keys, steps).withColumns(labels).fillna("all", keys)
 
 
 def user_step_counts(events: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.dates import day_of, year_month_label
 from cartwheel.functions.ratios import reported
 from cartwheel.operators.ranking import exact_quantiles
+from cartwheel.session import shuffle_width
 from cartwheel.sources.scratch import materialize
 
 # A large basket is shared out among tasks in stripes of this many products.
@@ -103,7 +104,7 @@ def _shared_baskets(baskets: DataFrame) -> DataFrame:
         baskets.where(F.size("products") > 1)
         .withColumn("start", F.explode(stripe_starts))
         .select("weight", F.slice("products", F.col("start"), F.size("products")).alias("rest"))
-        .repartition(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .repartition(shuffle_width(baskets.sparkSession))
     )
     partners = F.slice("rest", F.col("offset") + 2, F.size("rest"))
     return (

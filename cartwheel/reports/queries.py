@@ -61,6 +61,11 @@ def weekly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.weekly_revenue(*tables.shop(spark, folder))
 
 
+def weekly_revenue_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Add up weekly revenue without counting an order again when its purchase event fires again."""
+    return revenue.weekly_revenue_once(*tables.shop(spark, folder))
+
+
 def weekly_revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Show how much of each week's revenue became known only after the week had closed."""
     return revenue.weekly_restatement(*tables.shop(spark, folder))

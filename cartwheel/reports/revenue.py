@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import WEEK, day_of, month_label, week_columns
+from cartwheel.functions.events import is_event
 from cartwheel.functions.ratios import or_zero, reported, share
 from cartwheel.operators.combine import stack
 from cartwheel.operators.purchases import purchase_counts, purchase_revenue
 from cartwheel.operators.series import without_gaps
 from cartwheel.operators.timeline import so_far
+from cartwheel.schema import PURCHASE
 
 
 def weekly_revenue(events: DataFrame, orders: DataFrame) -> DataFrame:
@@ -31,6 +33,19 @@ def weekly_revenue(events: DataFrame, orders: DataFrame) -> DataFrame:
     return report.orderBy(*WEEK)
 
 
+def weekly_revenue_once(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """The weekly report with each order counted once, in the week of its first purchase event."""
+    purchases = events.where(is_event(PURCHASE))
+    weeks = (
+        purchases.groupBy("order_id")
+        .agg(F.min("datetime").alias("datetime"))
+        .join(orders.select("order_id", "revenue"), "order_id")
+        .groupBy(*week_columns(day_of()))
+        .agg(F.count("*").alias("order_count"), F.sum("revenue").alias("revenue"))
+    )
+    return weeks.select(*WEEK, "order_count", *weekly_and_cumulative()).orderBy(*WEEK)
+
+
 def weekly_and_cumulative() -> list[Column]:
     """The report's two amounts, from one row per week with its exact `revenue`."""
     running = F.sum("revenue").over(so_far(Window.orderBy(*WEEK)))

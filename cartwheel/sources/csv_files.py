@@ -1,103 +1,33 @@
-"""Headered CSV files: comma-separated UTF-8, with `""` for a quote inside quotes."""
+"""Headered CSV: comma-separated UTF-8, with `""` for a quote inside quotes."""
 
 from __future__ import annotations
 
-from functools import reduce
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from cartwheel.functions.csv_fields import BYTE_ORDER_MARK, count_fields
-from cartwheel.schema import TIME_FORMAT, Dataset
-from cartwheel.sources.filesystem import require_path
+from cartwheel.schema import TIME_FORMAT
 
-TOO_LONG = "_too_long"
-
-_DIALECT = {
+# Under these options any text comes back as it was written, white space and backslashes included.
+DIALECT = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "multiLine": True,
     "timestampNTZFormat": TIME_FORMAT,
 }
-_MISFIT = "_misfit_record"
 
 
-def write_csv(rows: DataFrame, path: str, append: bool = False) -> None:
-    """Write a folder of part files, each with a header. Null is empty and empty text is `""`."""
-    rows.write.options(**_DIALECT).csv(path, mode="append" if append else "errorifexists")
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of parts, each with a header. Null is empty and empty text is `""`."""
+    rows.write.options(**DIALECT).csv(path)
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what `write_csv` wrote, telling null from empty text."""
     # Spark also reads `""` as null unless null is given a spelling that no field has.
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid4().hex)
+    reader = spark.read.options(**DIALECT, mode="FAILFAST", nullValue=uuid4().hex)
     return reader.schema(schema).csv(path)
-
-
-def read_raw_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read a delivered file, folder or glob as text, one column per name in its header.
-
-    Of repeated names the first counts, short records are padded with nulls, and the column
-    `TOO_LONG` marks records with more fields than the header. Files that do not share the first
-    file's header fail the read rather than being misread; `sources.inbox` reads such folders.
-
-    A file whose fields may hold line breaks cannot be split, so a large input should come as
-    many files. With `multiline=False` every file is read by as many tasks as its size needs.
-    """
-    require_path(spark, path)
-    header = _first_header(spark, path, multiline)
-    if _is_plain(header):
-        return _read_under(spark, path, header, multiline)
-    files = map(unquote, spark.read.text(path).inputFiles())
-    parts = [_read_under(spark, f, _first_header(spark, f, multiline), multiline) for f in files]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
-def stream_raw_csv(spark: SparkSession, folder: str, dataset: Dataset, **options) -> DataFrame:
-    """The text of CSV files as they arrive in a folder; each must have the declared header."""
-    require_path(spark, folder)
-    reader = spark.readStream.options(**_DIALECT, multiLine=True, enforceSchema=False)
-    return reader.options(**options).schema(_text_schema(dataset.fields)).csv(folder)
-
-
-def _first_header(spark: SparkSession, path: str, multiline: bool) -> list[str]:
-    first_line = spark.read.text(path).where(F.trim("value") != "").head()
-    if first_line is None:
-        return []
-    reader = spark.read.options(**{**_DIALECT, "header": False}, multiLine=multiline)
-    return [name or "" for name in reader.csv(path).head()]
-
-
-def _is_plain(header: list[str]) -> bool:
-    """Whether Spark can use the names as a schema, and so check every file against them."""
-    return all(header) and len({name.lower() for name in header}) == len(header)
-
-
-def _read_under(spark: SparkSession, path: str, header: list[str], multiline: bool) -> DataFrame:
-    if not header:
-        return spark.range(0).select(F.lit(False).alias(TOO_LONG))
-    places = [f"_{place}" for place in range(len(header))]
-    plain = _is_plain(header)
-    records = (
-        spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=not plain)
-        .options(columnNameOfCorruptRecord=_MISFIT, columnPruning=False)
-        .schema(_text_schema([*(header if plain else places), _MISFIT]))
-        .csv(path)
-        .toDF(*places, _MISFIT)
-    )
-    names = [header[0].removeprefix(BYTE_ORDER_MARK), *header[1:]]
-    # Spark cannot tell `User_ID` from `user_id`, so a variant gives way to the lower-case name.
-    kept = [n for n in dict.fromkeys(names) if n and (n == n.lower() or n.lower() not in names)]
-    too_long = F.coalesce(count_fields(F.col(_MISFIT)) > len(header), F.lit(False))
-    return records.select(
-        *[F.col(places[names.index(name)]).alias(name) for name in kept], too_long.alias(TOO_LONG)
-    )
-
-
-def _text_schema(names) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])

@@ -1,11 +1,4 @@
-"""An inbox: a folder of uploaded CSV files whose headers differ.
-
-Spark's CSV reader gives all files of a folder the columns of one of them. Here files are read as
-lines, which splits a large file over many tasks, and every line is joined with its own file's
-header. No field of an upload spans lines.
-
-The functions work on lines: rows of `file_name`, `line_text` and a `place` that orders a file.
-"""
+"""An inbox: a folder of uploaded CSV files whose headers differ. No field in them spans lines."""
 
 from __future__ import annotations
 
@@ -13,13 +6,15 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.csv_fields import BYTE_ORDER_MARK, count_fields, split_fields
+from cartwheel.functions.csv_fields import count_fields
 from cartwheel.functions.parsing import to_text
 from cartwheel.schema import DATASETS, Dataset
+from cartwheel.session import side_by_side
 from cartwheel.sources import filesystem
+from cartwheel.sources.lines import fields_by_name, headers, placed, without_carriage_returns
 from cartwheel.sources.scratch import materialize
 from cartwheel.sources.tables import small_table
 
@@ -34,14 +29,17 @@ class InboxScan:
     skipped_files: DataFrame
     long_lines: DataFrame
 
-    def log_losses(self) -> None:
-        """Warn of how many files and lines were left out."""
-        files, lines = self.skipped_files.count(), self.long_lines.count()
-        if files or lines:
-            log.warning("Inbox: skipped %d files and %d over-long lines", files, lines)
+
+def scan_inbox(spark: SparkSession, folder: str) -> InboxScan:
+    """Read a folder of uploads by header, and warn of what was left out."""
+    scan = scan_by_header(read_uploads(spark, folder))
+    losses = side_by_side(spark, scan.skipped_files.count, scan.long_lines.count)
+    if any(losses):
+        log.warning("%s: skipped %d files and %d over-long lines", folder, *losses)
+    return scan
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all uploads in a folder.
 
     Uploads are either all plain files, or all folders `file_name=<name>` of parts in name order.
@@ -49,103 +47,51 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     filesystem.require_path(spark, folder)
     text = spark.read.text(folder, lineSep="\n")
-    name = F.col("file_name" if "file_name" in text.columns else "_metadata.file_name")
-    if "file_name" not in text.columns:
-        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    place = F.struct(
-        F.col("_metadata.file_name").alias("part"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    lines = text.select(
-        name.cast("string").alias("file_name"),
-        place.alias("place"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-    )
+    if "file_name" in text.columns:
+        name = F.col("file_name").cast("string")
+    else:
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     empty = [
         (file, "")
         for file, size in filesystem.child_sizes(spark, folder).items()
         if size == 0 and not file.startswith(("_", "."))
     ]
-    blank_lines = small_table(spark, empty, "file_name string, line_text string")
-    return lines.unionByName(blank_lines, allowMissingColumns=True)
-
-
-def file_headers(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
-    """One row per file: its `header` fields, where they stand, and the columns that it `needs`.
-
-    The header is the first line that is not blank. A file belongs to the `dataset` with whose
-    name it starts, as in `events_0042.csv`; a stray file belongs to none.
-    """
-    first = F.min(F.when(_has_text(), F.struct("place", "line_text")))
-    text = F.regexp_replace("first.line_text", rf"\A{BYTE_ORDER_MARK}", "")
-    owns = {dataset: F.col("file_name").startswith(f"{dataset.name}_") for dataset in datasets}
-    return (
-        lines.groupBy("file_name")
-        .agg(first.alias("first"))
-        .select(
-            "file_name",
-            F.coalesce(*[F.when(owns[d], d.name) for d in datasets]).alias("dataset"),
-            F.coalesce(*[F.when(owns[d], F.lit(list(d.fields))) for d in datasets]).alias("needs"),
-            F.coalesce(split_fields(text), F.array()).alias("header"),
-            F.col("first.place").alias("header_place"),
-        )
+    return without_carriage_returns(placed(text, name)).unionByName(
+        small_table(spark, empty, "file_name string, line_text string"), allowMissingColumns=True
     )
 
 
-def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines below each of these headers that are not blank, with their header's columns.
+def upload_headers(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+    """Each file's header, with the columns that its `dataset` `needs` and those `lacking`.
 
-    Give materialized headers: Spark then knows their size, and broadcasts them if they are few
-    or splits a dominant file's share of the shuffle if they are not.
+    A file belongs to the dataset with whose name it starts, as in `events_0042.csv`.
     """
-    below_header = F.col("place") != F.col("header_place")
-    return lines.where(_has_text()).join(headers, "file_name").where(below_header)
+    owners = [(d, F.col("file_name").startswith(f"{d.name}_")) for d in datasets]
+    dataset = F.coalesce(*[F.when(owns, d.name) for d, owns in owners])
+    needs = F.coalesce(*[F.when(owns, F.lit(list(d.fields))) for d, owns in owners])
+    return headers(lines).withColumns(
+        {"dataset": dataset, "needs": needs, "lacking": F.array_except(needs, "header")}
+    )
 
 
 def scan_by_header(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> InboxScan:
     """Bring all files into one schema of text columns, matching columns by name.
 
-    Of repeated names the first counts, extra columns are dropped and short lines are padded with
-    nulls. Stray files, files that lack a column and lines longer than their header are left out.
+    Extra columns are dropped, and missing text and the end of a short line are null. Stray files,
+    files that lack a column and lines longer than their header are left out.
     """
+    files = materialize(upload_headers(lines, datasets), "headers")
+    usable = F.col("dataset").isNotNull() & (F.size("lacking") == 0)
+    needed_only = F.transform("header", lambda name: F.when(F.array_contains("needs", name), name))
     names = list(dict.fromkeys(name for dataset in datasets for name in dataset.fields))
-    headers = materialize(file_headers(lines, datasets), "headers")
-    lacking = F.array_except("needs", "header")
-    usable = F.col("dataset").isNotNull() & (F.size(lacking) == 0)
-    positions = [
-        F.when(F.array_contains("needs", name), F.array_position("header", name).cast("int") - 1)
-        for name in names
-    ]
-    layouts = headers.where(usable).select(
-        "file_name",
-        "dataset",
-        "header_place",
-        F.size("header").alias("width"),
-        F.array(*positions).alias("positions"),
-    )
-    data = data_lines(lines, layouts)
-    fits = count_fields(F.col("line_text")) <= F.col("width")
-    values = [
-        to_text(F.get("fields", F.col("positions")[index])).alias(name)
-        for index, name in enumerate(names)
-    ]
-    split = data.where(fits).withColumn("fields", split_fields(F.col("line_text")))
+    data = fields_by_name(lines, files.where(usable).withColumn("header", needed_only), names)
+    fits = count_fields(F.col("line_text")) <= F.size("header")
     return InboxScan(
-        records=split.select("file_name", "dataset", *values),
-        skipped_files=headers.where(~usable).select(
-            "file_name", "dataset", F.array_join(lacking, ",").alias("missing_columns")
+        records=data.where(fits).select(
+            "file_name", "dataset", *[to_text(F.col(name)).alias(name) for name in names]
+        ),
+        skipped_files=files.where(~usable).select(
+            "file_name", "dataset", F.array_join("lacking", ",").alias("missing_columns")
         ),
         long_lines=data.where(~fits).select("file_name", "line_text"),
     )
-
-
-def scan_inbox(spark: SparkSession, folder: str) -> InboxScan:
-    """Read a folder of uploads by header, and warn of what was left out."""
-    scan = scan_by_header(read_lines(spark, folder))
-    scan.log_losses()
-    return scan
-
-
-def _has_text() -> Column:
-    return F.trim("line_text") != ""

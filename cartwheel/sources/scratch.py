@@ -10,7 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.sources.filesystem import TemporaryFolder
-from cartwheel.sources.store import Store
+from cartwheel.sources.store import PARQUET_OPTIONS, Store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -51,5 +51,5 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     """
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

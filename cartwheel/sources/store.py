@@ -26,6 +26,9 @@ from cartwheel.sources.csv_files import read_typed_csv, write_csv
 # A keyed table is rewritten as one folder once it has this many, which bounds the cost of a read.
 FOLDERS_BEFORE_COMPACTION = 32
 
+# Events take about ten bytes each, so a row group of the usual 128 MB is too much for one task.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": 500_000}
+
 _PUBLISHED = "_published"
 _WORKING = "_working"
 _VERSION = "version"
@@ -136,7 +139,8 @@ class Draft(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = self._new_folder(name)
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{name}/{folder}")
+        writer = rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/{name}/{folder}")
         return folder
 
     def _new_folder(self, name: str) -> str:

@@ -17,9 +17,10 @@ from cartwheel.operators.prepare import (
     with_calendar,
 )
 from cartwheel.plans.merging import append_to_events, unseen_events
-from cartwheel.plans.quarantine import accepted, quarantine_name, rejected
+from cartwheel.plans.quarantine import accepted, quarantine_name, rejected, without_accepted_text
 from cartwheel.schema import EVENTS, ORDERS
 from cartwheel.session import side_by_side
+from cartwheel.sources.lines import TOO_LONG
 from cartwheel.sources.scratch import materialize
 from cartwheel.sources.store import Draft, Store
 from cartwheel.streaming.sink import into_store
@@ -39,7 +40,11 @@ def validated_events(raw: DataFrame, store: Store) -> DataStreamWriter:
             lambda: draft.append(quarantine_name(EVENTS), rejected(unnumbered, "line_no")),
         )
 
-    return into_store(screened(raw, EVENTS), store, "validated_events", apply)
+    checked = screened(raw, EVENTS)
+    if TOO_LONG in raw.columns:
+        outcome = F.when(F.col(TOO_LONG), "too_many_fields").otherwise(F.col("outcome"))
+        checked = checked.withColumn("outcome", outcome)
+    return into_store(checked, store, "validated_events", apply, without_accepted_text)
 
 
 def ingest_summary(store: Store) -> DataFrame:

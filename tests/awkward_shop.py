@@ -135,12 +135,12 @@ def _inbox() -> list[tuple]:
     events, orders = ",".join(EVENTS.fields), ",".join(ORDERS.fields)
     data = ["a,b,c,d,e,f", "a,b,c,d,e", "", "  ", "\t", ",,,,,,", '"x,1","say ""hi""",NA,"NA",\\']
     files = {
-        "events_plain.csv": [events, *data, events, '"datetime"' + events[8:], "﻿" + events],
-        "events_late header+%.csv": ["", " ", "﻿" + events, *data],
+        "events_plain.csv": [events, *data, events, '"datetime"' + events[8:], "\ufeff" + events],
+        "events_late header+%.csv": ["", " ", "\ufeff" + events, *data],
         "events_repeats.csv": [f",page,{events},revenue,", *data],
         "events_misspelt.csv": [events.replace("user_id", "User_ID").replace(",page", ", page"), *data],
         "events_blank.csv": ["", "   "],
-        "orders_reordered.csv": ['﻿"revenue","order_id",product_id,user_id,"datetime"', *data],
+        "orders_reordered.csv": ['\ufeff"revenue","order_id",product_id,user_id,"datetime"', *data],
         "orders_semicolons.csv": [orders.replace(",", ";"), "1;2;3;4;5"],
         "orders_header_only.csv": [orders],
         "orders.csv": [orders, *data],
