@@ -29,16 +29,18 @@ def burst_users(
     up_to_now = window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     recent = F.sum("count").over(up_to_now) - or_zero(F.sum("count").over(too_old))
     return (
-        user_timelines(events.select("user_id", "datetime"), within, 60 * within)
+        user_timelines(events.select("user_id", "datetime"), within)
         .withColumn("recent", recent)
         .where("own")
+        .groupBy("user_id", F.when(F.col("recent") >= at_least, F.col("recent")).alias("burst"))
+        .agg(F.min("datetime").alias("first_at"), F.sum("count").alias("count"))
         .groupBy("user_id")
         .agg(
-            F.max("recent").alias("peak_events"),
-            F.min(F.struct(-F.col("recent"), "datetime"))["datetime"].alias("peak_at"),
+            F.max("burst").alias("peak_events"),
+            F.max_by("first_at", "burst").alias("peak_at"),
             F.sum("count").alias("event_count"),
         )
-        .where(F.col("peak_events") >= at_least)
+        .where(F.col("peak_events").isNotNull())
     )
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import day_of, year_month_label
 from cartwheel.functions.ratios import percent, reported, share
+from cartwheel.functions.windows import so_far
 from cartwheel.operators.combine import stack
 from cartwheel.operators.purchases import purchase_revenue
 from cartwheel.operators.series import without_gaps
-from cartwheel.operators.timeline import so_far
 
 
 def active_users(events: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:

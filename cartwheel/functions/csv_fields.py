@@ -13,9 +13,19 @@ _LAST_FIELD_OPEN = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
 
 
 def split_fields(record: Column) -> Column:
-    """The record's fields, unquoted and untrimmed. Inside quotes, `""` stands for a quote."""
-    unquoted = F.transform(_quoted_fields(record), _unquote)
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+    """The record's fields, unquoted and untrimmed."""
+    return F.transform(fields_as_written(record), unquote)
+
+
+def fields_as_written(record: Column) -> Column:
+    """The record's fields with their quotes."""
+    return F.when(record.contains('"'), _quoted_fields(record)).otherwise(F.split(record, ","))
+
+
+def unquote(field: Column) -> Column:
+    """The text of a field as written. Inside quotes, `""` stands for a quote."""
+    inner = F.regexp_replace(field, r'\A"|"\z', "")
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def count_fields(record: Column) -> Column:
@@ -36,8 +46,3 @@ def count_character(text: Column, character: str) -> Column:
 
 def _quoted_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"|"\z', "")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -12,7 +12,6 @@ from cartwheel.schema import TIME
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 WEEK = ("year_number", "week_number")
-MICROS_PER_SECOND = 1_000_000
 
 
 def day_of(time: str = "datetime") -> Column:
@@ -65,10 +64,8 @@ def micros(span: timedelta) -> int:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970 on a clock whose days all have 24 hours."""
-    day = time.cast("date")
-    # An interval casts to whole seconds, so it is stretched first to keep its fraction.
-    since_midnight = ((time - day.cast(TIME)) * MICROS_PER_SECOND).cast("bigint")
-    return F.unix_date(day) * micros(timedelta(days=1)) + since_midnight
+    since_1970 = time - F.lit("1970-01-01").cast(TIME)
+    return whole_quotient(since_1970, F.lit(timedelta(microseconds=1)))
 
 
 def _padded(number: Column, width: int) -> Column:

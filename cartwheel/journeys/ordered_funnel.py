@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from cartwheel.functions.dates import micros
 from cartwheel.functions.events import is_event
 from cartwheel.functions.ratios import percent
-from cartwheel.operators.timeline import slice_window, so_far, user_timelines
+from cartwheel.functions.windows import so_far
+from cartwheel.operators.timeline import slice_window, user_timelines
 from cartwheel.schema import STEPS
 
 
@@ -28,7 +29,7 @@ def ordered_funnel(
     taken = events.where(is_event(*steps)).select("user_id", "datetime", step)
 
     # Each pass fills in `start` for the rows of one more step.
-    chains = user_timelines(taken, within, within).withColumn("start", F.col("tick"))
+    chains = user_timelines(taken, within).withColumn("start", F.col("tick"))
     for index in range(1, len(steps)):
         of_step_before = F.when(F.col("step") == index - 1, F.col("start"))
         latest = F.max(of_step_before).over(so_far(slice_window(["user_id"], "step")))

@@ -98,7 +98,8 @@ def _journey_steps(views_and_purchases: DataFrame) -> DataFrame:
     whether its journey `bought`. A busy user's day has at most one row per instant and page.
     """
     page = F.when(is_event(VIEW), F.col("page")).alias("page")
-    steps = stack(*split_off_busy_users(views_and_purchases.select("user_id", "datetime", page)))
+    actions = views_and_purchases.select("user_id", "datetime", page)
+    steps = stack(*split_off_busy_users(actions, day_of()))
     in_order = Window.partitionBy("user_id", "day").orderBy("datetime", F.asc_nulls_last("page"))
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first_purchase = F.min(F.when(F.col("page").isNull(), F.col("datetime"))).over(whole)

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from cartwheel.functions.dates import micros
 from cartwheel.functions.events import count_names, is_event, step_counts
 from cartwheel.functions.ratios import exact_mean, percent, reported
+from cartwheel.functions.windows import before_now, so_far
 from cartwheel.operators.combine import stack
 from cartwheel.operators.purchases import purchase_revenue
-from cartwheel.operators.timeline import before_now, so_far
 from cartwheel.schema import PURCHASE
 
 VISIT_GAP = timedelta(minutes=30)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most 8-byte keys that are sent to every executor.
+# The most rows of a few numbers each that are sent to every executor.
 BROADCAST_KEYS = 2_000_000
 
 
@@ -19,11 +19,12 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def matching(table: DataFrame, wanted: DataFrame, key: str, few: int = BROADCAST_KEYS) -> DataFrame:
-    """The rows of a large table whose numeric `key` is in the materialized rows `wanted`.
+def broadcast_if_few(rows: DataFrame, few: int = BROADCAST_KEYS) -> DataFrame:
+    """Count narrow, materialized rows. Up to `few` are joined by broadcast, and more by shuffle."""
+    return F.broadcast(rows) if rows.count() <= few else rows
 
-    Up to `few` keys are broadcast, so that the table is only scanned; more are joined by shuffle.
-    """
-    keys = wanted.select(key)
-    keys = F.broadcast(keys) if keys.count() <= few else keys.distinct()
+
+def matching(table: DataFrame, wanted: DataFrame, key: str, few: int = BROADCAST_KEYS) -> DataFrame:
+    """The rows of a large table whose numeric `key` is in the materialized rows `wanted`."""
+    keys = broadcast_if_few(wanted.select(key), few)
     return table.join(keys, key, "left_semi").select(*table.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.ratios import or_zero
-from cartwheel.operators.timeline import before_now, so_far
+from cartwheel.functions.windows import before_now, so_far
 from cartwheel.sources.scratch import materialize
 
 

@@ -1,8 +1,8 @@
 """Windows over a key's events that look back a limited time.
 
-A window over a whole user would sort the guest account in a single task. Instead, equal rows are
-merged and time is cut into slices, each of which also gets a copy of the rows just before it. A
-slice then holds no more than its distinct instants and values, however busy its key is.
+A window over a whole user would sort the guest account in a single task. Instead, time is cut into
+slices, each of which also gets a copy of the rows just before it. Where a slice is still crowded,
+equal rows are merged, so that it holds no more than its distinct instants and values.
 """
 
 from __future__ import annotations
@@ -10,33 +10,46 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import epoch_micros, micros
 from cartwheel.functions.ratios import whole_quotient
+from cartwheel.functions.windows import so_far
 from cartwheel.operators.combine import stack
-from cartwheel.session import shuffle_width
 
+# A user is busy if one window would get this many of their rows.
+BUSY_ROWS = 100_000
 
-def split_off_busy_users(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+_SIGHTINGS_IF_BUSY = 50
+_MOST_LISTED_USERS = 10_000
+
+
+def split_off_busy_users(rows: DataFrame, period: Column) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary users with a `count` of 1, and those of busy users with copies merged.
 
-    Merging costs a shuffle, so it is spent only on users who could fill a quarter of a task. One
-    pass with a fixed number of counters finds them all, along with a few harmless others.
+    Merging costs a shuffle, so it is spent only on users who crowd some `period`, or on everyone
+    if those are too many to list. They are spotted in a thin sample. That only picks a row's route;
+    every row is in exactly one of the two results.
     """
-    share = max(1 / (4 * shuffle_width(rows.sparkSession)), 1e-4)
-    (busy,) = rows.freqItems(["user_id"], share).first()
-    is_busy = F.col("user_id").isin(busy)
+    fraction = min(_SIGHTINGS_IF_BUSY / BUSY_ROWS, 1.0)
+    sightings = rows.select("user_id", "datetime").sample(fraction, seed=0)
+    crowded = sightings.groupBy("user_id", period).count()
+    crowded = crowded.where(F.col("count") >= BUSY_ROWS * fraction).select("user_id").distinct()
+    busy = [user for (user,) in crowded.head(_MOST_LISTED_USERS + 1)]
+    is_busy = F.col("user_id").isin(busy) if len(busy) <= _MOST_LISTED_USERS else F.lit(True)
     ordinary = rows.where(~is_busy).withColumn("count", F.lit(1).cast("bigint"))
     return ordinary, rows.where(is_busy).groupBy(*rows.columns).count()
 
 
-def user_timelines(rows: DataFrame, reach: timedelta, length: timedelta) -> DataFrame:
-    """The rows with a `count`, and sliced as by `in_slices`; an ordinary user is a single slice."""
-    ordinary, busy = split_off_busy_users(rows)
-    whole = {"tick": epoch_micros(F.col("datetime")), "slice": F.lit(0), "own": F.lit(True)}
-    return stack(ordinary.withColumns(whole), in_slices(busy, reach, length))
+def user_timelines(rows: DataFrame, reach: timedelta) -> DataFrame:
+    """The rows with a `count`, sliced as by `in_slices`.
+
+    Ordinary users get long slices, which need few copies. Busy users get short ones.
+    """
+    long, short = 32 * reach, 4 * reach
+    ordinary, busy = split_off_busy_users(rows, _slice_of(epoch_micros(F.col("datetime")), long))
+    return stack(in_slices(ordinary, reach, long), in_slices(busy, reach, short))
 
 
 def in_slices(
@@ -48,9 +61,8 @@ def in_slices(
     which is false on the copies that only give context. About reach / length of rows are copied.
     """
     tick = epoch_micros(F.col("datetime"))
-    width = max(micros(length), 1)
-    home = whole_quotient(F.col("tick"), width)
-    last_reached = whole_quotient(F.col("tick") + micros(reach), width)
+    home = _slice_of(F.col("tick"), length)
+    last_reached = _slice_of(F.col("tick") + micros(reach), length)
     return (
         rows.withColumn("tick", -tick if reverse else tick)
         .withColumn("slice", F.explode(F.sequence(home, last_reached)))
@@ -63,16 +75,6 @@ def slice_window(keys: Sequence[str], *ties: str) -> WindowSpec:
     return Window.partitionBy(*keys, "slice").orderBy("tick", *ties)
 
 
-def so_far(window: WindowSpec) -> WindowSpec:
-    """The frame from the first row through the current one."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def before_now(window: WindowSpec) -> WindowSpec:
-    """The frame of all rows before the current one."""
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
 def nearest_marks(
     probes: DataFrame,
     marks: DataFrame,
@@ -122,8 +124,12 @@ def with_previous(rows: DataFrame, value: str, gap: timedelta) -> DataFrame:
     window = slice_window(["user_id"], value)
     close = F.col("tick") - F.lag("tick").over(window) <= micros(gap)
     return (
-        user_timelines(rows.select("user_id", "datetime", value), gap, 4 * gap)
+        user_timelines(rows.select("user_id", "datetime", value), gap)
         .withColumn("previous", F.when(close, F.lag(value).over(window)))
         .where("own")
         .select("user_id", "datetime", value, "count", "previous")
     )
+
+
+def _slice_of(tick: Column, length: timedelta) -> Column:
+    return whole_quotient(tick, max(micros(length), 1))

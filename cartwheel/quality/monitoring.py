@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from cartwheel.functions.dates import day_of, year_month_label
 from cartwheel.functions.events import is_event
 from cartwheel.functions.ratios import percent
+from cartwheel.functions.windows import so_far
 from cartwheel.operators.combine import stack
 from cartwheel.operators.series import without_gaps
-from cartwheel.operators.timeline import so_far
 from cartwheel.schema import STEPS, Dataset
 
 

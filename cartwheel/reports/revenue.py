@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from cartwheel.functions.dates import WEEK, day_of, month_label, week_columns
 from cartwheel.functions.events import is_event
 from cartwheel.functions.ratios import or_zero, reported, share
+from cartwheel.functions.windows import so_far
 from cartwheel.operators.combine import stack
 from cartwheel.operators.purchases import purchase_counts, purchase_revenue
 from cartwheel.operators.series import without_gaps
-from cartwheel.operators.timeline import so_far
 from cartwheel.schema import PURCHASE
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cartwheel.functions.csv_fields import BYTE_ORDER_MARK, count_fields
+from cartwheel.functions.csv_fields import BYTE_ORDER_MARK, count_fields, ends_inside_quotes
 from cartwheel.schema import Dataset
 from cartwheel.sources import lines
 from cartwheel.sources.csv_files import DIALECT
@@ -33,29 +33,40 @@ def read_delivery(
 ) -> DataFrame:
     """Those of the dataset's fields that the header of a file, folder or glob names.
 
-    Files of moderate size go to Spark's CSV reader, which fails if their headers differ. A larger
-    file is split into lines first, as is one whose header cannot serve as a schema.
+    Spark's CSV reader does the work where it can, and fails if the files' headers differ. It
+    cannot split a large file with line breaks inside quotes, nor take a header with empty or
+    repeated names; those are read line by line.
     """
-    require_path(spark, path)
-    text = spark.read.text(path, lineSep="\n")
-    first = text.where(F.btrim("value", F.lit(" \r")) != "").head()
-    header = next(csv.reader([first.value.removeprefix(BYTE_ORDER_MARK)])) if first else []
+    header = _first_header(spark, path)
     names = [name for name in dataset.fields if name in header]
+    if header and all(header) and len({name.lower() for name in header}) == len(header):
+        if input_files(spark, path).where(F.col("length") > one_task_bytes).isEmpty():
+            return _parse(spark.read, path, header, names)
+        if spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty():
+            return _parse(spark.read, path, header, names, multiLine=False)
+    return read_numbered_delivery(spark, path, dataset).drop("line_no")
+
 
-    is_schema = header and all(header) and len({name.lower() for name in header}) == len(header)
-    if is_schema and input_files(spark, path).where(F.col("length") > one_task_bytes).isEmpty():
-        return _parse(spark.read, path, header, names)
-    all_lines = lines.placed(text, F.col("_metadata.file_path"))
+def read_numbered_delivery(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+    """The same fields with the `line_no` on which each record starts, at the cost of one copy.
+
+    Several files are numbered through in the order of their names, and each is read by its own
+    header. Jobs need the number to tell which version of an order came last.
+    """
+    header = _first_header(spark, path)
+    names = [name for name in dataset.fields if name in header]
+    text = spark.read.text(path, lineSep="\n")
+    all_lines = lines.numbered(text, F.col("_metadata.file_path"), per_file=False)
     records = lines.without_carriage_returns(lines.whole_records(all_lines))
     file_headers = materialize(lines.headers(records), "headers")
-    return lines.fields_by_name(records, file_headers, names).select(*names, TOO_LONG)
+    return lines.fields_by_name(records, file_headers, names).select("line_no", *names, TOO_LONG)
 
 
 def stream_deliveries(spark: SparkSession, path: str, dataset: Dataset, **options) -> DataFrame:
     """The fields of CSV files as they arrive; each must have exactly the dataset's header."""
     require_path(spark, path)
     names = list(dataset.fields)
-    return _parse(spark.readStream.options(**options), path, names, names)
+    return _parse(spark.readStream, path, names, names, **options)
 
 
 def input_files(spark: SparkSession, *paths: str) -> DataFrame:
@@ -64,13 +75,21 @@ def input_files(spark: SparkSession, *paths: str) -> DataFrame:
     return reader.load(list(paths)).drop("content")
 
 
+def _first_header(spark: SparkSession, path: str) -> list[str]:
+    require_path(spark, path)
+    first = spark.read.text(path).where(F.trim("value") != "").head()
+    return next(csv.reader([first.value.removeprefix(BYTE_ORDER_MARK)])) if first else []
+
+
 def _parse(
     reader: DataFrameReader | DataStreamReader,
     path: str,
     header: Sequence[str],
     names: Sequence[str],
+    **options,
 ) -> DataFrame:
     schema = StructType([StructField(name, StringType()) for name in (*header, _MISFIT)])
     reader = reader.options(**DIALECT, enforceSchema=False, columnNameOfCorruptRecord=_MISFIT)
+    records = reader.options(**options).schema(schema).csv(path)
     too_long = F.coalesce(count_fields(F.col(_MISFIT)) > len(header), F.lit(False))
-    return reader.schema(schema).csv(path).select(*names, too_long.alias(TOO_LONG))
+    return records.select(*names, too_long.alias(TOO_LONG))

@@ -14,7 +14,7 @@ from cartwheel.functions.parsing import to_text
 from cartwheel.schema import DATASETS, Dataset
 from cartwheel.session import side_by_side
 from cartwheel.sources import filesystem
-from cartwheel.sources.lines import fields_by_name, headers, placed, without_carriage_returns
+from cartwheel.sources.lines import fields_by_name, headers, numbered, without_carriage_returns
 from cartwheel.sources.scratch import materialize
 from cartwheel.sources.tables import small_table
 
@@ -56,7 +56,7 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
         for file, size in filesystem.child_sizes(spark, folder).items()
         if size == 0 and not file.startswith(("_", "."))
     ]
-    return without_carriage_returns(placed(text, name)).unionByName(
+    return without_carriage_returns(numbered(text, name)).unionByName(
         small_table(spark, empty, "file_name string, line_text string"), allowMissingColumns=True
     )
 
@@ -93,5 +93,5 @@ def scan_by_header(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) ->
         skipped_files=files.where(~usable).select(
             "file_name", "dataset", F.array_join("lacking", ",").alias("missing_columns")
         ),
-        long_lines=data.where(~fits).select("file_name", "line_text"),
+        long_lines=data.where(~fits).select("file_name", "line_no", "line_text"),
     )

@@ -1,32 +1,54 @@
-"""CSV files as lines: rows of `file_name`, `line_text` and a `place` that orders each file.
+"""CSV files as lines: rows of `file_name`, `line_no` and `line_text`.
 
-Spark's CSV reader gives all files the columns of one of them, and reads a file in a single task
-if its fields may hold line breaks. Lines have neither limit: any file is split over many tasks,
-and each line is joined with the header of its own file.
+Spark's CSV reader gives all files the columns of one of them, knows no line numbers, and reads a
+file in a single task if its fields may hold line breaks. Lines have none of these limits: any file
+is split over many tasks, and each line is joined with the header of its own file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions import csv_fields
+from cartwheel.functions.windows import so_far
+from cartwheel.operators.combine import broadcast_if_few
 from cartwheel.operators.ranking import with_running_totals
+from cartwheel.sources.scratch import materialize
 
 TOO_LONG = "_too_long"
 
+_LINE = ["file_name", "line_no"]
 
-def placed(text: DataFrame, file_name: Column) -> DataFrame:
-    """The lines of files that were read as text, split at line feeds."""
-    place = F.struct(
-        F.col("_metadata.file_name").alias("part"),
-        F.col("_metadata.file_block_start").alias("block"),
+
+def numbered(text: DataFrame, file_name: Column, per_file: bool = True) -> DataFrame:
+    """Number lines that were read as text: from 1 in each file, or through all in name order.
+
+    The scan is written out once. Spark cuts files into blocks by the number of cores, so a second
+    scan would give other row ids as soon as an executor has come or gone. No line is shuffled: row
+    ids are consecutive within a block, and only each block's shift has to be worked out.
+    """
+    path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    scan = text.select(
+        file_name.alias("file_name"),
+        path.alias("path"),
+        start.alias("start"),
+        F.xxhash64(path, start).alias("block"),
         F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line_text"),
+    )
+    scanned = materialize(scan, "lines")
+    in_order = Window.partitionBy(["file_name"] if per_file else []).orderBy("path", "start")
+    shift = F.sum("lines").over(so_far(in_order)) - F.col("last_row")
+    shifts = (
+        scanned.groupBy("file_name", "path", "start", "block")
+        .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
+        .select("block", shift.alias("shift"))
     )
-    return text.select(
-        file_name.alias("file_name"), place.alias("place"), F.col("value").alias("line_text")
+    return scanned.join(broadcast_if_few(materialize(shifts, "blocks")), "block").select(
+        "file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line_text"
     )
 
 
@@ -38,34 +60,37 @@ def without_carriage_returns(lines: DataFrame) -> DataFrame:
 
 
 def whole_records(lines: DataFrame) -> DataFrame:
-    """Rejoin the lines of each record that has a line break inside quotes.
+    """Rejoin each record that has a line break inside quotes, under the number of its first line.
 
     The first and last line of such a record have an odd number of quotes, and no other line has.
-    Counting those lines through the file therefore tells which record each line belongs to.
+    So only those lines are put in order; every two of them enclose a record.
     """
     text = F.col("line_text")
-    if lines.where(csv_fields.ends_inside_quotes(text)).isEmpty():
+    odd = lines.where(csv_fields.count_character(text, '"') % 2 == 1)
+    ends = materialize(odd.select(*_LINE, csv_fields.ends_inside_quotes(text).alias("opens")), "odd")
+    if ends.where("opens").isEmpty():
         return lines
-    odd = csv_fields.count_character(text, '"') % 2
-    counted = with_running_totals(lines, ["place"], {"odd_lines": odd}, by=["file_name"])
-    goes_on = F.col("odd_lines") % 2 == 1
-    opens_nothing = goes_on & (odd == 1) & ~csv_fields.ends_inside_quotes(text)
-    if stray := counted.where(opens_nothing | (F.col("odd_lines_overall") % 2 == 1)).head():
-        raise ValueError(f"{stray.file_name} has a quote that neither opens nor closes a field")
-
-    is_part = goes_on | (odd == 1)
-    parts = F.sort_array(F.collect_list(F.struct("place", "line_text")))
-    rejoined = (
-        counted.where(is_part)
-        .groupBy("file_name", F.shiftright(F.col("odd_lines") + 1, 1))
-        .agg(F.min("place").alias("place"), F.array_join(parts["line_text"], "\n").alias("line_text"))
+    ends = with_running_totals(ends, ["line_no"], {"nth": F.lit(1)}, by=["file_name"])
+    unpaired = (F.col("nth") % 2 == 1) & (~F.col("opens") | (F.col("nth") == F.col("nth_overall")))
+    if stray := ends.where(unpaired).head():
+        raise ValueError(f"{stray.file_name} has a stray quote in line {stray.line_no}")
+
+    enclosed = F.explode(F.sequence("first", "last")).alias("line_no")
+    parts = materialize(
+        ends.groupBy("file_name", F.shiftright(F.col("nth") + 1, 1))
+        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+        .select("file_name", enclosed, "first"),
+        "parts",
     )
-    return counted.where(~is_part).select(*lines.columns).union(rejoined.select(*lines.columns))
+    texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    rejoined = lines.join(parts, _LINE).groupBy("file_name", "first").agg(F.array_join(texts, "\n"))
+    rejoined = materialize(rejoined.toDF(*_LINE, "line_text"), "records")
+    return lines.join(parts, _LINE, "left_anti").unionByName(rejoined)
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """Each file's `header` fields and `header_place`: those of its first line that is not blank."""
-    first = F.min(F.when(_has_text(), F.struct("place", "line_text")))
+    """Each file's `header` fields and `header_line`: those of its first line that is not blank."""
+    first = F.min(F.when(_has_text(), F.struct("line_no", "line_text")))
     text = F.regexp_replace("first.line_text", rf"\A{csv_fields.BYTE_ORDER_MARK}", "")
     return (
         lines.groupBy("file_name")
@@ -73,7 +98,7 @@ def headers(lines: DataFrame) -> DataFrame:
         .select(
             "file_name",
             F.coalesce(csv_fields.split_fields(text), F.array()).alias("header"),
-            F.col("first.place").alias("header_place"),
+            F.col("first.line_no").alias("header_line"),
         )
     )
 
@@ -84,7 +109,7 @@ def data_lines(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
     Give materialized headers: Spark then knows their size, and broadcasts them if they are few
     or splits a dominant file's share of the shuffle if they are not.
     """
-    below_header = F.col("place") != F.col("header_place")
+    below_header = F.col("line_no") > F.col("header_line")
     return lines.where(_has_text()).join(file_headers, "file_name").where(below_header)
 
 
@@ -95,10 +120,13 @@ def fields_by_name(lines: DataFrame, file_headers: DataFrame, names: Sequence[st
     """
     positions = [F.array_position("header", name).cast("int") - 1 for name in names]
     layouts = file_headers.withColumn("_positions", F.array(*positions))
-    values = {name: F.get("_fields", F.col("_positions")[n]) for n, name in enumerate(names)}
+    values = {
+        name: csv_fields.unquote(F.get("_fields", F.col("_positions")[index]))
+        for index, name in enumerate(names)
+    }
     return (
         data_lines(lines, layouts)
-        .withColumn("_fields", csv_fields.split_fields(F.col("line_text")))
+        .withColumn("_fields", csv_fields.fields_as_written(F.col("line_text")))
         .withColumns({**values, TOO_LONG: F.size("_fields") > F.size("header")})
     )
 

@@ -67,7 +67,7 @@ def intake(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 def inbox_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of uploaded files, in the shape that `sources.inbox` works on."""
     columns = {"file_name": TEXT, "line_no": "bigint", "line_text": TEXT}
-    return read_table(spark, folder, "inbox_lines", columns).withColumnRenamed("line_no", "place")
+    return read_table(spark, folder, "inbox_lines", columns)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from cartwheel.operators import timeline
 from cartwheel.session import build_session
 from cartwheel.sources.store import Store
 from tests.awkward_shop import write_awkward_shop
@@ -50,6 +51,13 @@ def awkward(tmp_path_factory):
     return write_awkward_shop(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture
+def awkward_and_busy(awkward, monkeypatch):
+    """The awkward tables, with many of their users taking the route of busy accounts."""
+    monkeypatch.setattr(timeline, "BUSY_ROWS", 12)
+    return awkward
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return write_awkward_shop(tmp_path_factory.mktemp("empty"), with_rows=False)

@@ -9,16 +9,21 @@ import pytest
 
 from cartwheel.journeys import navigation, paths
 from cartwheel.journeys.ordered_funnel import ordered_funnel
+from cartwheel.operators import timeline
 from cartwheel.reports.products import products_bought_together
 from cartwheel.schema import PAGES, STEPS
 from cartwheel.sources.tables import shop_events
 from tests.support import at, event, events_of, order, orders_of, rows
 
 
-@pytest.mark.parametrize("users", [25, 600], ids=["all_busy", "mostly_ordinary"])
-def test_the_ordered_funnel_finds_every_possible_chain(spark, users):
-    rng = random.Random(users)
-    hours = [[rng.choices(range(0, 72, 4), k=rng.randrange(5)) for _ in STEPS] for _ in range(users)]
+@pytest.mark.parametrize("busy_rows", [1, 9, timeline.BUSY_ROWS], ids=["all", "some", "none"])
+def test_the_ordered_funnel_finds_every_chain_whoever_is_busy(spark, monkeypatch, busy_rows):
+    monkeypatch.setattr(timeline, "BUSY_ROWS", busy_rows)
+    rng = random.Random(busy_rows)
+    hours = [
+        [rng.choices(range(first, first + 72, 4), k=rng.randrange(5)) for _ in STEPS]
+        for first in range(0, 2400, 4)
+    ]
 
     def reaches(steps):
         chains = itertools.product(*steps)
@@ -34,7 +39,7 @@ def test_the_ordered_funnel_finds_every_possible_chain(spark, users):
     assert rows(ordered_funnel(events_of(spark, events)), "step_no", "unique_users") == expected
 
 
-@pytest.mark.parametrize("tables", ["usual", "awkward"])
+@pytest.mark.parametrize("tables", ["usual", "awkward", "awkward_and_busy"])
 def test_removal_effects_match_an_iterated_chain(spark, request, tables):
     events = shop_events(spark, request.getfixturevalue(tables))
     days, moves = defaultdict(list), defaultdict(Counter)
@@ -64,7 +69,7 @@ def test_without_purchases_no_page_has_a_removal_effect(spark):
     assert rows(paths.removal_attribution(events_of(spark, [event(at())]))) == [("pdp", 1, 0, None)]
 
 
-@pytest.mark.parametrize("tables", ["usual", "awkward"])
+@pytest.mark.parametrize("tables", ["usual", "awkward", "awkward_and_busy"])
 def test_browse_ranks_are_a_fixed_point_of_the_observed_links(spark, request, tables):
     events = shop_events(spark, request.getfixturevalue(tables))
     viewed = events.where("event_name = 'view' AND product_id IS NOT NULL")

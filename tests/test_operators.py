@@ -38,11 +38,18 @@ def test_nearest_marks_across_slices_and_the_epoch(spark, forward):
     assert rows(found) == sorted((*probe, n, *nearest(*probe)) for probe, n in copies.items())
 
 
-def test_only_busy_users_have_their_copies_merged(spark):
-    users = [7] * 3000 + [*range(100, 3100)] * 2
-    ordinary, busy = timeline.split_off_busy_users(small_table(spark, zip(users), "user_id bigint"))
-    assert (7, 3000) in rows(busy) and ordinary.count() > 5900
-    assert dict(rows(ordinary.union(busy).groupBy("user_id").sum("count"))) == Counter(users)
+def test_only_busy_users_have_their_copies_merged(spark, monkeypatch):
+    user = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 3000 + 100).alias("user_id")
+    table = spark.range(900_000).select(user, F.lit(0).alias("datetime"))
+    counts = {7: 300_000} | {n + 100: 300 for n in range(3000) if n % 3}
+
+    ordinary, busy = timeline.split_off_busy_users(table, F.col("datetime"))
+    assert rows(busy) == [(7, 0, 300_000)] and ordinary.count() == 600_000
+    assert dict(rows(ordinary.union(busy).groupBy("user_id").sum("count"))) == counts
+
+    monkeypatch.setattr(timeline, "_MOST_LISTED_USERS", 0)
+    ordinary, busy = timeline.split_off_busy_users(table, F.col("datetime"))
+    assert ordinary.isEmpty() and dict(rows(busy, "user_id", "count")) == counts
 
 
 def test_running_totals_and_quantiles_over_many_ranges(spark, settings):

@@ -15,6 +15,13 @@ def test_query_gives_the_rows_of_its_sql(spark, name, folder):
     assert_matches_sql(spark, STATED[name], folder)
 
 
+@pytest.mark.parametrize(
+    "name", ["funnel_ordered", "page_transitions", "top_purchase_paths", "burst_users"]
+)
+def test_busy_users_change_no_result(spark, name, awkward_and_busy):
+    assert_matches_sql(spark, STATED[name], awkward_and_busy)
+
+
 @pytest.mark.parametrize("name", OTHERS)
 def test_query_without_sql_copes_with_empty_tables(spark, name, empty):
     fixed_rows = {"approx_audience_overlap": 15, "export_reports": 4}

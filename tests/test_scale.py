@@ -109,6 +109,7 @@ def test_the_mart_splits_a_dominant_order_id(lopsided, settings):
 
 
 def test_no_window_holds_much_of_a_dominant_user(lopsided):
-    sliced = user_timelines(lopsided.select("user_id", "datetime"), VISIT_GAP, 4 * VISIT_GAP)
+    crowded = lopsided.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(40))))
+    sliced = user_timelines(crowded.select("user_id", "datetime"), VISIT_GAP)
     assert sliced.groupBy("user_id", "slice").count().agg(F.max("count")).first()[0] <= 300
-    assert visit_pieces(lopsided).groupBy("user_id").count().agg(F.max("count")).first()[0] <= 500
+    assert visit_pieces(crowded).groupBy("user_id").count().agg(F.max("count")).first()[0] <= 500

@@ -2,6 +2,7 @@
 
 import csv
 import itertools
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,14 +11,19 @@ from cartwheel.quality.uploads import file_audit
 from cartwheel.schema import EVENTS, ORDERS
 from cartwheel.sources import scratch
 from cartwheel.sources.csv_files import read_typed_csv, write_csv
-from cartwheel.sources.deliveries import ONE_TASK_BYTES, read_delivery
+from cartwheel.sources.deliveries import ONE_TASK_BYTES, read_delivery, read_numbered_delivery
 from cartwheel.sources.inbox import read_uploads, scan_inbox
 from cartwheel.sources.lines import TOO_LONG
 from cartwheel.sources.tables import shop_events, small_table
 from tests.support import rows
 
 ORDER_HEADER = ",".join(ORDERS.fields)
-either_reader = pytest.mark.parametrize("limit", [ONE_TASK_BYTES, 0], ids=["whole", "by_lines"])
+READERS = {
+    "whole": read_delivery,
+    "split": partial(read_delivery, one_task_bytes=0),
+    "by_lines": lambda *arguments: read_numbered_delivery(*arguments).drop("line_no"),
+}
+any_reader = pytest.mark.parametrize("read", READERS.values(), ids=READERS)
 
 
 def file_with(path: Path, text: str) -> str:
@@ -43,7 +49,7 @@ def test_a_missing_input_is_named(spark, tmp_path):
             read(spark, str(tmp_path / "nowhere"))
 
 
-@either_reader
+@any_reader
 @pytest.mark.parametrize(
     "text",
     [
@@ -53,15 +59,15 @@ def test_a_missing_input_is_named(spark, tmp_path):
         f",User_ID,{ORDER_HEADER},revenue\n0,other,t,u,p,o,r,again\n",
     ],
 )
-def test_columns_are_found_by_name(spark, tmp_path, text, limit):
-    raw = read_delivery(spark, file_with(tmp_path / "my orders.csv", text), ORDERS, limit)
+def test_columns_are_found_by_name(spark, tmp_path, text, read):
+    raw = read(spark, file_with(tmp_path / "my orders.csv", text), ORDERS)
     assert rows(raw) == [("t", "u", "p", "o", "r", False)]
 
 
-@either_reader
-def test_short_records_are_padded_and_long_ones_marked(spark, tmp_path, limit):
+@any_reader
+def test_short_records_are_padded_and_long_ones_marked(spark, tmp_path, read):
     path = file_with(tmp_path / "o.csv", f'{ORDER_HEADER}\na,"1,2"\nb,1,2,3,4,\n"c\nd",1,2,3,4,5\n')
-    found = rows(read_delivery(spark, path, ORDERS, limit), "datetime", "revenue", TOO_LONG)
+    found = rows(read(spark, path, ORDERS), "datetime", "revenue", TOO_LONG)
     assert found == [("a", None, False), ("b", "4", True), ("c\nd", "4", True)]
 
 
@@ -72,9 +78,10 @@ def test_a_file_without_a_header_has_no_fields(spark, tmp_path):
 def test_parts_with_different_headers_are_never_misread(spark, tmp_path):
     file_with(tmp_path / "a.csv", f"{ORDER_HEADER}\nt,u,p,o,r\n")
     file_with(tmp_path / "b.csv", "revenue,order_id,product_id,user_id,datetime\nr,o,p,u,t\n")
-    assert rows(read_delivery(spark, str(tmp_path), ORDERS, 0), "revenue") == [("r",)] * 2
-    with pytest.raises(Exception, match="header does not conform"):
-        read_delivery(spark, str(tmp_path), ORDERS).collect()
+    assert rows(read_numbered_delivery(spark, str(tmp_path), ORDERS), "revenue") == [("r",)] * 2
+    for limit in (ONE_TASK_BYTES, 0):
+        with pytest.raises(Exception, match="header does not conform"):
+            read_delivery(spark, str(tmp_path), ORDERS, limit).collect()
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -87,10 +94,29 @@ def test_a_large_file_with_line_breaks_in_fields_is_split(spark, tmp_path, setti
     assert rows(raw, *EVENTS.fields) == sorted(records)
 
 
+def test_a_large_file_of_one_line_records_is_split_without_a_copy(spark, tmp_path, settings):
+    records = [(str(n), "u", t, "p", "q", t) for n, t in enumerate(hard_texts('\\", a', 4)[1:])]
+    with open(tmp_path / "e.csv", "w", newline="") as out:
+        csv.writer(out).writerows([EVENTS.fields, *records])
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    raw = read_delivery(spark, str(tmp_path / "e.csv"), EVENTS, one_task_bytes=2000)
+    assert rows(raw, *EVENTS.fields) == sorted(records)
+    assert raw.inputFiles() == [(tmp_path / "e.csv").as_uri()] and raw.rdd.getNumPartitions() > 5
+
+
+def test_records_are_numbered_through_all_files_and_blocks(spark, tmp_path, settings):
+    many = "".join(f"{line},u,p,o,r\n" for line in range(2, 400))
+    file_with(tmp_path / "a.csv", f"{ORDER_HEADER}\n{many}")
+    file_with(tmp_path / "b.csv", f'{ORDER_HEADER}\n401,"x\n\ny",p,o,r\n\n405,u,p,o,r\n')
+    settings({"spark.sql.files.maxPartitionBytes": "500"})
+    found = rows(read_numbered_delivery(spark, str(tmp_path), ORDERS), "line_no", "datetime")
+    assert found == [(line, str(line)) for line in [*range(2, 400), 401, 405]]
+
+
 def test_a_stray_quote_cannot_swallow_the_lines_after_it(spark, tmp_path):
     stray = f'{ORDER_HEADER}\n5" disk,u,p,o,r\n3" disk,u,p,o,r\n'
     assert read_delivery(spark, file_with(tmp_path / "a.csv", stray), ORDERS, 0).count() == 2
-    with pytest.raises(ValueError, match="b.csv"):
+    with pytest.raises(ValueError, match="b.csv has a stray quote in line 2"):
         read_delivery(spark, file_with(tmp_path / "b.csv", stray + '"x\ny",u,p,o,r\n'), ORDERS, 0)
 
 
@@ -105,7 +131,7 @@ def test_an_inbox_of_plain_files_reports_what_it_leaves_out(spark, tmp_path, set
     scan = scan_inbox(spark, str(tmp_path))
     expected = sorted(("orders_a b+c%.csv", str(n), None, "r") for n in range(300))
     assert rows(scan.records, "file_name", "datetime", "order_id", "revenue") == expected
-    assert rows(scan.long_lines, "line_text") == [("1,2,3,4,5,6",)]
+    assert rows(scan.long_lines, "line_no", "line_text") == [(303, "1,2,3,4,5,6")]
     assert rows(scan.skipped_files, "file_name", "missing_columns") == [
         ("notes.txt", None),
         ("orders_nothing.csv", ORDER_HEADER),
@@ -115,6 +141,15 @@ def test_an_inbox_of_plain_files_reports_what_it_leaves_out(spark, tmp_path, set
     assert [status for _, status in statuses] == ["empty", "malformed", "empty", "ok"]
 
 
+def test_a_header_stays_a_header_when_files_are_split_anew(spark, tmp_path, settings):
+    """Spark splits files by the number of cores, which changes when an executor is lost."""
+    for number in range(6):
+        file_with(tmp_path / f"orders_{number}.csv", f"{ORDER_HEADER}\n" + "t,u,p,o,r\n" * 50)
+    records = scan_inbox(spark, str(tmp_path)).records
+    settings({"spark.sql.files.maxPartitionBytes": "200"})
+    assert rows(records, "revenue") == [("r",)] * 300
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     shared = spark.conf.get(scratch.CHECKPOINT_SETTING, None)
     lasting = Path(scratch.scratch_folder(spark, "test"))
