@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.dates import micros
 from cartwheel.functions.events import is_event
 from cartwheel.functions.ratios import percent
-from cartwheel.functions.windows import so_far
+from cartwheel.functions.windows import before_now
 from cartwheel.operators.timeline import slice_window, user_timelines
 from cartwheel.schema import STEPS
 
@@ -28,15 +28,20 @@ def ordered_funnel(
     step = (F.array_position(F.lit(list(steps)), F.col("event_name")) - 1).alias("step")
     taken = events.where(is_event(*steps)).select("user_id", "datetime", step)
 
-    # Each pass fills in `start` for the rows of one more step.
+    # Each pass gives the rows of one more step their `start`, and drops those without one in time.
+    # Of the step before, it leaves one row as proof that the user got that far.
+    earlier_rows = before_now(slice_window(["user_id"], "step"))
     chains = user_timelines(taken, within).withColumn("start", F.col("tick"))
     for index in range(1, len(steps)):
-        of_step_before = F.when(F.col("step") == index - 1, F.col("start"))
-        latest = F.max(of_step_before).over(so_far(slice_window(["user_id"], "step")))
-        start = F.when(F.col("step") == index, latest).otherwise(F.col("start"))
-        chains = chains.withColumn("start", start)
-    depth = F.when(F.col("tick") - F.col("start") <= micros(within), F.col("step") + 1)
-    depths = chains.groupBy("user_id").agg(F.max(depth).alias("depth"))
+        is_this, is_previous = F.col("step") == index, F.col("step") == index - 1
+        latest = F.max(F.when(is_previous, F.col("start"))).over(earlier_rows)
+        in_time = F.col("tick") - F.col("latest") <= micros(within)
+        chains = (
+            chains.withColumn("latest", latest)
+            .where(F.when(is_this, in_time).when(is_previous, F.isnull("latest")).otherwise(True))
+            .withColumn("start", F.col("latest"))
+        )
+    depths = chains.groupBy("user_id").agg((F.max("step") + 1).alias("depth"))
 
     users = [F.count_if(F.col("depth") > index) for index in range(len(steps))]
     rows = [

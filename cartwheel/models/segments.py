@@ -39,40 +39,39 @@ def behavior_segments(events: DataFrame, k: int = 5, settled_share: float = 0.99
     centres = (first or [[0.0] * len(_COUNTS)]) * k
     centres, means = _settle(points, centres[:k], settled_share)
 
-    assigned = users.select("user_id", *_COUNTS, _nearest(centres).alias("segment"))
+    assigned = _with_nearest(users.select("user_id", *_COUNTS), centres, "segment")
     own_mean = F.lit(means)[F.col("segment")]
-    return assigned.withColumn("distance", F.sqrt(_squared_distance(own_mean)))
+    offsets = [(F.log1p(name) - own_mean[axis]) ** 2 for axis, name in enumerate(_COUNTS)]
+    return assigned.drop("away").withColumn("distance", F.sqrt(sum(offsets)))
 
 
 def _settle(points: DataFrame, centres: Centres, settled_share: float) -> tuple[Centres, Centres]:
     """Lloyd's algorithm. Gives the centres that define the segments, and the segments' means."""
+    stayed = F.when(F.col("segment") == F.col("earlier"), F.col("users")).otherwise(0)
+    figures = _mean(), F.sum("users").alias("users"), F.sum(stayed).alias("stayed")
     before = None
     while True:
-        stayed = F.col("segment") == _nearest(before or centres)
-        away = F.struct(_squared_distance(F.lit(centres)[F.col("segment")]), F.array(*_point()))
-        found = (
-            points.withColumn("segment", _nearest(centres))
-            .groupBy("segment")
-            .agg(
-                _mean(),
-                F.sum("users").alias("users"),
-                F.sum(F.col("users") * stayed.cast("int")).alias("stayed"),
-                F.max(away).alias("farthest"),
-            )
-            .collect()
-        )
+        assigned = _with_nearest(points, before or centres, "earlier")
+        assigned = _with_nearest(assigned, centres, "segment")
+        found = assigned.groupBy("segment").agg(*figures).collect()
         if before and sum(r.stayed for r in found) >= settled_share * sum(r.users for r in found):
             return before, centres
 
         means = {row["segment"]: row["mean"] for row in found}
         unused = [segment for segment in range(len(centres)) if segment not in means]
-        distance, farthest = max((row["farthest"] for row in found), default=(0.0, None))
         before = centres
-        if unused and distance > _SAME_POINT:
+        if unused and (farthest := _farthest_point(assigned)):
             means[unused[0]], before = farthest, None
         centres = [means.get(segment, centre) for segment, centre in enumerate(centres)]
 
 
+def _farthest_point(assigned: DataFrame) -> list[float] | None:
+    """The point that an unused segment starts from; None if all lie on their centres."""
+    apart = assigned.where(F.col("away") > _SAME_POINT)
+    (farthest,) = apart.agg(F.max(F.struct("away", F.array(*_point())))).first()
+    return farthest and farthest[1]
+
+
 def _equal_group(k: int) -> Column:
     """Which of k groups a rank falls into; they differ by one user at most, larger ones first."""
     size, larger = whole_quotient(F.col("rank_overall"), k), F.col("rank_overall") % k
@@ -88,12 +87,15 @@ def _mean() -> Column:
     return F.array(*[F.sum(x * F.col("users")) / F.sum("users") for x in _point()]).alias("mean")
 
 
-def _squared_distance(centre: Column) -> Column:
-    return sum((x - centre[axis]) ** 2 for axis, x in enumerate(_point()))
-
-
-def _nearest(centres: Centres) -> Column:
-    ranked = F.transform(
-        F.lit(centres), lambda centre, index: F.struct(_squared_distance(centre), index.alias("i"))
+def _with_nearest(points: DataFrame, centres: Centres, name: str) -> DataFrame:
+    """Add the number of the nearest centre as `name`, and the squared distance as `away`."""
+    distances = [
+        " + ".join(f"pow(log1p({count}) - ({x!r}D), 2)" for count, x in zip(_COUNTS, centre))
+        for centre in centres
+    ]
+    nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
+    return (
+        points.withColumn("distances", F.array(*map(F.expr, distances)))
+        .withColumns({name: nearest, "away": F.array_min("distances")})
+        .drop("distances")
     )
-    return F.array_min(ranked)["i"]

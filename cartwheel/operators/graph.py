@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,24 +18,49 @@ from cartwheel.sources.scratch import materialize
 # A summed link matrix with no more entries than this takes at most 24 MB.
 SMALL_MATRIX_ENTRIES = 1_000_000
 
+# So many Arrow batches hold two million edges, or 32 MB.
+_BATCHES_PER_BLOCK = 200
+
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """Each linked `node` with its `component`, which is named after the component's lowest node.
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), until every component is a star. Neither step adds links, and
-    the number of steps grows only with the logarithm of the longest chain.
+    Each task first turns the links that it holds into stars. What still connects across tasks is
+    settled by the large-star and small-star steps of Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (2014). No step adds links, and the number of steps grows only with the
+    logarithm of the longest chain.
     """
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = edges.where(F.col("high") != F.col("low"))
     while True:
-        edges = materialize(_small_star(materialize(_large_star(edges), "stars")), "stars")
+        edges = materialize(_stars_within_tasks(edges), "stars")
         if _is_star_forest(edges):
             break
+        edges = _small_star(materialize(_large_star(edges), "stars"))
     centres = edges.select(F.col("low").alias("high"), "low").distinct()
     return edges.union(centres).toDF("node", "component")
 
 
+def _stars_within_tasks(edges: DataFrame) -> DataFrame:
+    """Link each node to the lowest that it reaches within a block of one task's edges."""
+
+    def stars(edges: pa.Table) -> pa.RecordBatch:
+        nodes, ends = np.unique(np.concatenate([edges["high"], edges["low"]]), return_inverse=True)
+        ends, lowest = ends.reshape(2, -1), np.arange(len(nodes))
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+            while (lowest != lowest[lowest]).any():
+                lowest = lowest[lowest]
+            ends = lowest[ends]
+        is_leaf = nodes != nodes[lowest]
+        return pa.record_batch({"high": nodes[is_leaf], "low": nodes[lowest[is_leaf]]})
+
+    def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while block := list(islice(batches, _BATCHES_PER_BLOCK)):
+            yield stars(pa.Table.from_batches(block))
+
+    return edges.mapInArrow(in_blocks, edges.schema)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end to the lowest neighbour of that end."""
     askers = edges.select(F.col("low").alias("node"), F.col("high").alias("neighbour"))

@@ -1,4 +1,4 @@
-"""Attaching a group's aggregate to its rows when one group may hold most of them."""
+"""Aggregating in parts, when one group may hold most of the rows."""
 
 from __future__ import annotations
 
@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 SALTS = 1024
 
 
+def merge_group() -> Column:
+    """A key by which the tasks' large partial results are merged in two levels, not in one task."""
+    return (F.spark_partition_id() % SALTS).alias("merge_group")
+
+
 def with_group_aggregate(
     rows: DataFrame,
     key: str,

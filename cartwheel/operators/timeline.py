@@ -18,25 +18,31 @@ from cartwheel.functions.ratios import whole_quotient
 from cartwheel.functions.windows import so_far
 from cartwheel.operators.combine import stack
 
-# A user is busy if one window would get this many of their rows.
+# A user is busy if one window would get this many of their rows, or if they have this share of all.
 BUSY_ROWS = 100_000
+BUSY_SHARE = 0.2
 
-_SIGHTINGS_IF_BUSY = 50
+_SIGHTINGS_IF_BUSY = 1000
 _MOST_LISTED_USERS = 10_000
 
 
-def split_off_busy_users(rows: DataFrame, period: Column) -> tuple[DataFrame, DataFrame]:
+def split_off_busy_users(rows: DataFrame, *period: Column) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary users with a `count` of 1, and those of busy users with copies merged.
 
-    Merging costs a shuffle, so it is spent only on users who crowd some `period`, or on everyone
-    if those are too many to list. They are spotted in a thin sample. That only picks a row's route;
-    every row is in exactly one of the two results.
+    Merging costs a shuffle, so it is spent only on users who crowd some `period` or the whole
+    table, or on everyone if those are too many to list. They are spotted in a thin sample. That
+    only picks a row's route; every row is in exactly one of the two results.
     """
     fraction = min(_SIGHTINGS_IF_BUSY / BUSY_ROWS, 1.0)
-    sightings = rows.select("user_id", "datetime").sample(fraction, seed=0)
-    crowded = sightings.groupBy("user_id", period).count()
-    crowded = crowded.where(F.col("count") >= BUSY_ROWS * fraction).select("user_id").distinct()
-    busy = [user for (user,) in crowded.head(_MOST_LISTED_USERS + 1)]
+    sightings = rows.sample(fraction, seed=0).groupBy("user_id", *period).count()
+    everyone = sightings.agg(F.sum("count")).scalar()
+    crowding = (
+        sightings.groupBy("user_id")
+        .agg(F.max("count").alias("most"), F.sum("count").alias("all"))
+        .where((F.col("most") >= BUSY_ROWS * fraction) | (F.col("all") >= BUSY_SHARE * everyone))
+    )
+    listed = crowding.orderBy("user_id").head(_MOST_LISTED_USERS + 1)
+    busy = [user.user_id for user in listed]
     is_busy = F.col("user_id").isin(busy) if len(busy) <= _MOST_LISTED_USERS else F.lit(True)
     ordinary = rows.where(~is_busy).withColumn("count", F.lit(1).cast("bigint"))
     return ordinary, rows.where(is_busy).groupBy(*rows.columns).count()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import day_of, year_label, year_month_label
 from cartwheel.functions.events import is_event
+from cartwheel.operators.salting import merge_group
 from cartwheel.schema import PAGES, STEPS, VIEW
 
 # Sketches have 2^14 cells, for a standard error of about 0.8%.
@@ -47,8 +48,14 @@ def audience_overlap(events: DataFrame, pages: Sequence[str] = PAGES) -> DataFra
 
     One pass builds a theta sketch per page; unlike HyperLogLog, these can be intersected.
     """
+    parts = (
+        events.where(is_event(VIEW) & F.col("page").isin(*pages))
+        .select("page", "user_id", merge_group())
+        .groupBy("page", "merge_group")
+        .agg(F.theta_sketch_agg("user_id", PRECISION).alias("users"))
+    )
     audiences = {
-        page: F.theta_sketch_agg(F.when(F.col("page") == page, F.col("user_id")), PRECISION)
+        page: F.theta_union_agg(F.when(F.col("page") == page, F.col("users")), PRECISION)
         for page in pages
     }
 
@@ -63,4 +70,4 @@ def audience_overlap(events: DataFrame, pages: Sequence[str] = PAGES) -> DataFra
         )
 
     overlaps = F.array(*[overlap(a, b) for a, b in combinations(sorted(pages), 2)])
-    return events.where(is_event(VIEW)).agg(overlaps.alias("rows")).select(F.inline("rows"))
+    return parts.agg(overlaps.alias("rows")).select(F.inline("rows"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import day_of
 from cartwheel.functions.ratios import exact_mean
+from cartwheel.operators.salting import merge_group
 
 
 def monthly_revenue_percentiles(
@@ -33,28 +35,24 @@ def monthly_revenue_percentiles(
 def heavy_hitters(
     events: DataFrame, columns: Sequence[str] = ("user_id", "product_id"), min_share: float = 0.01
 ) -> DataFrame:
-    """The ids that fill at least `min_share` of a column's non-null rows.
+    """The ids that fill at least `min_share` of a column's non-null rows, found in one pass.
 
-    A first pass keeps 2 / min_share counters per column, which cannot miss such an id. A second
-    counts just those candidates. Neither shuffles more than a few hundred rows per task.
+    A frequent-items sketch never counts an id too low, so none is missed. It has enough counters
+    to count too high by no more than a twentieth of `min_share`.
     """
-    (candidates,) = events.freqItems(list(columns), min_share / 2).collect()
-    sightings = []
-    for name, ids in zip(columns, candidates):
-        tracked = F.col(name).isin([value for value in ids if value is not None])
-        sightings.append(
-            F.struct(
-                F.when(F.col(name).isNotNull(), name).alias("column_name"),
-                F.when(tracked, F.col(name)).alias("id_value"),
-            )
-        )
-    counted = (
-        events.select(F.inline(F.array(*sightings)))
-        .groupBy("column_name", "id_value")
-        .agg(F.count("*").alias("rows_estimate"))
-        .withColumn("total_rows", F.sum("rows_estimate").over(Window.partitionBy("column_name")))
-    )
-    heavy = F.col("rows_estimate") / F.col("total_rows") >= min_share
-    return counted.where(F.col("id_value").isNotNull() & heavy).select(
-        "column_name", "id_value", "total_rows", "rows_estimate"
+    counters = math.ceil(100 / min_share)
+    sketch = F.call_function("approx_top_k_accumulate", "id_value", F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", "sketch")
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / min_share)))
+    return (
+        events.unpivot([], list(columns), "column_name", "id_value")
+        .dropna()
+        .select("*", merge_group())
+        .groupBy("column_name", "merge_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy("column_name")
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
+        .select("*", F.inline("top").alias("id_value", "rows_estimate"))
+        .where(F.col("rows_estimate") / F.col("total_rows") >= min_share)
+        .select("column_name", "id_value", "total_rows", "rows_estimate")
     )

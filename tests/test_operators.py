@@ -38,18 +38,22 @@ def test_nearest_marks_across_slices_and_the_epoch(spark, forward):
     assert rows(found) == sorted((*probe, n, *nearest(*probe)) for probe, n in copies.items())
 
 
-def test_only_busy_users_have_their_copies_merged(spark, monkeypatch):
-    user = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 3000 + 100).alias("user_id")
-    table = spark.range(900_000).select(user, F.lit(0).alias("datetime"))
-    counts = {7: 300_000} | {n + 100: 300 for n in range(3000) if n % 3}
+def test_only_busy_users_have_their_copies_merged(spark):
+    users = [7] * 3000 + [*range(100, 3100)] * 2
+    ordinary, busy = timeline.split_off_busy_users(small_table(spark, zip(users), "user_id bigint"))
+    assert (7, 3000) in rows(busy) and ordinary.count() > 5900
+    assert dict(rows(ordinary.union(busy).groupBy("user_id").sum("count"))) == Counter(users)
 
-    ordinary, busy = timeline.split_off_busy_users(table, F.col("datetime"))
-    assert rows(busy) == [(7, 0, 300_000)] and ordinary.count() == 600_000
-    assert dict(rows(ordinary.union(busy).groupBy("user_id").sum("count"))) == counts
+
+def test_a_small_share_is_busy_only_if_it_crowds_one_period(spark, monkeypatch):
+    user = (F.col("id") % 10).alias("user_id")
+    table = spark.range(1_500_000).select(user, F.when(user != 7, F.col("id") % 11).alias("period"))
+    ordinary, busy = timeline.split_off_busy_users(table, F.col("period"))
+    assert rows(busy) == [(7, None, 150_000)] and ordinary.count() == 1_350_000
 
     monkeypatch.setattr(timeline, "_MOST_LISTED_USERS", 0)
-    ordinary, busy = timeline.split_off_busy_users(table, F.col("datetime"))
-    assert ordinary.isEmpty() and dict(rows(busy, "user_id", "count")) == counts
+    ordinary, busy = timeline.split_off_busy_users(table, F.col("period"))
+    assert ordinary.isEmpty() and rows(busy.agg(F.count("*"), F.sum("count"))) == [(100, 1_500_000)]
 
 
 def test_running_totals_and_quantiles_over_many_ranges(spark, settings):
@@ -75,7 +79,10 @@ def test_running_totals_and_quantiles_over_many_ranges(spark, settings):
     ]
 
 
-def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
+@pytest.mark.parametrize("edges_per_block", [3, 10000])
+def test_components_of_a_long_chain_a_hub_and_a_pair(spark, settings, monkeypatch, edges_per_block):
+    monkeypatch.setattr(graph, "_BATCHES_PER_BLOCK", 1)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_block)})
     chain = random.Random(3).sample(range(-100, 100), 200)
     links = [*zip(chain, chain[1:]), *[(900, leaf) for leaf in range(500, 800)]]
     links += [(2**62, 1000), (1000, 2**62), (5000, 5000)]

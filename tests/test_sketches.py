@@ -64,6 +64,14 @@ def test_a_flood_of_nulls_hides_no_heavy_hitter(spark):
     assert rows(distributions.heavy_hitters(sparse, ["product_id"])) == [("product_id", -1, 10000, 100)]
 
 
+def test_heavy_hitters_among_far_more_ids_than_counters(spark):
+    n = F.col("id")
+    value = F.when(n % 100 == 0, -1).when(n % 250 == 1, -2).when(n >= 900_000, -3).otherwise(n)
+    crowd = spark.range(10**6, numPartitions=7).select(value.alias("user_id"))
+    found = dict(rows(distributions.heavy_hitters(crowd, ["user_id"]), "id_value", "rows_estimate"))
+    assert found == pytest.approx({-1: 10_000, -3: 98_600}, abs=500)
+
+
 def test_the_sample_holds_whole_users_and_their_orders(spark, store, folder):
     events, orders = tables.shop(spark, folder)
     found = rows(queries.sample_whole_users(spark, folder, store.root))
