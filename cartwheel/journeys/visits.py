@@ -7,6 +7,7 @@ guest account has at most 48 pieces a day, and only those are put in order and c
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,15 +24,17 @@ from cartwheel.schema import PURCHASE
 VISIT_GAP = timedelta(minutes=30)
 
 
-def visit_pieces(events: DataFrame, *aggregates: Column, gap: timedelta = VISIT_GAP) -> DataFrame:
-    """Reduce events to stretches from `started_at` to `ended_at` that lie within one visit."""
+def visit_pieces(
+    events: DataFrame, *aggregates: Column, gap: timedelta = VISIT_GAP, apart_by: Sequence[str] = ()
+) -> DataFrame:
+    """Reduce events to stretches from `started_at` to `ended_at` that lie within one visit.
+
+    Events that differ in the columns `apart_by` never share a piece.
+    """
     slot = F.window("datetime", f"{micros(gap)} microseconds")["start"]
-    return (
-        events.withColumn("_slot", slot)
-        .groupBy("user_id", "_slot")
-        .agg(F.min("datetime").alias("started_at"), F.max("datetime").alias("ended_at"), *aggregates)
-        .drop("_slot")
-    )
+    span = F.min("datetime").alias("started_at"), F.max("datetime").alias("ended_at")
+    slots = events.withColumn("_slot", slot).groupBy("user_id", "_slot", *apart_by)
+    return slots.agg(*span, *aggregates).drop("_slot")
 
 
 def chain_pieces(pieces: DataFrame, *aggregates: Column, gap: timedelta = VISIT_GAP) -> DataFrame:

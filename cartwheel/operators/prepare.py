@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions import parsing
 from cartwheel.functions.dates import day_of, weekday_name
 from cartwheel.functions.ratios import exact_mean
-from cartwheel.schema import EVENTS, ID, MONEY, ORDERS, TEXT, TIME, Dataset
+from cartwheel.schema import EVENTS, ID, MONEY, ORDERS, TEXT, TIME, TOO_LONG, Dataset
 
 MONTHLY_MEAN = "average_revenue_for_month"
 LOADED = "loaded"
@@ -36,9 +36,12 @@ def typed(raw: DataFrame, dataset: Dataset) -> DataFrame:
 def screened(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """The typed rows with their original text, as the struct `raw`, and an `outcome`.
 
-    The outcome is `bad_<field>` for the first required field without a value, else `loaded`.
+    The outcome is `too_many_fields` for a record longer than its header, `bad_<field>` for the
+    first required field without a value, and else `loaded`.
     """
     faults = [F.when(F.col(name).isNull(), f"bad_{name}") for name in dataset.required_fields]
+    if TOO_LONG in raw.columns:
+        faults.insert(0, F.when(F.col(TOO_LONG), "too_many_fields"))
     with_text = raw.withColumn("raw", F.struct(*dataset.fields))
     return typed(with_text, dataset).withColumn("outcome", F.coalesce(*faults, F.lit(LOADED)))
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import day_number
-from cartwheel.schema import TIME
 
 
 def without_gaps(series: DataFrame, period: str, by: Sequence[str] = ()) -> DataFrame:
@@ -37,11 +36,8 @@ def days_with_rows(rows: DataFrame) -> dict[int, int]:
 
 
 def on_days(events: DataFrame, days: Collection[int]) -> DataFrame:
-    """The events of these days, with bounds by which a scan can skip months and row groups."""
-    if not days:
-        return events.limit(0)
-    start, end = (F.date_from_unix_date(F.lit(day)).cast(TIME) for day in (min(days), max(days) + 1))
-    wanted = (F.col("datetime") >= start) & (F.col("datetime") < end) & day_number().isin(*days)
+    """The events of these days. A table that is partitioned by `month` is read only in theirs."""
+    wanted = day_number().isin(list(days))
     if "month" in events.columns:
-        wanted &= F.col("month").isin(*{(date(1970, 1, 1) + timedelta(day)).month for day in days})
+        wanted &= F.col("month").isin({(date(1970, 1, 1) + timedelta(day)).month for day in days})
     return events.where(wanted)

@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.operators.combine import stack
+from cartwheel.operators.series import on_days
 from cartwheel.quality import rules
 from cartwheel.quality.audit import audit_report
 from cartwheel.quality.rules import Verdict, enforce
 from cartwheel.schema import DATASETS, EVENTS, ORDERS, Dataset
 from cartwheel.session import side_by_side
-from cartwheel.sources.store import Draft, Snapshot, Store
+from cartwheel.sources.store import PLAIN, STORED_DAY, Draft, Layout, Snapshot, Store
 
 AUDIT = "audit"
 
-# Jobs that look for the events of a few days then read only those months.
-LAYOUT = {EVENTS: ["month"], ORDERS: []}
+# Jobs that look for the events of a few days then read little else.
+LAYOUT = {EVENTS: Layout(partition_by=["month"], dated_by="datetime"), ORDERS: PLAIN}
 
 
 def write_table(draft: Draft, dataset: Dataset, rows: DataFrame) -> None:
     """Fill the dataset's table by column name, unchecked. Other columns are dropped."""
     columns = [F.col(name).cast(kind) for name, kind in dataset.columns.items()]
-    draft.replace(dataset.name, rows.select(*columns), partition_by=LAYOUT[dataset])
+    draft.replace(dataset.name, rows.select(*columns), LAYOUT[dataset])
 
 
 def write_tables(draft: Draft, events: DataFrame, orders: DataFrame) -> None:
@@ -42,10 +44,17 @@ def require_values(dataset: Dataset, staged: DataFrame) -> None:
     enforce(staged, dataset.name, [*required, rules.all_of("complete_row", required)])
 
 
-def audit_tables(snapshot: Snapshot, events: DataFrame, orders: DataFrame) -> DataFrame:
-    """The audit of both stored tables against the rows that they were loaded from."""
-    counts = side_by_side(snapshot.spark, events.count, orders.count)
-    return stack(*[audit_report(snapshot.read(d.name), d, n) for d, n in zip(DATASETS, counts)])
+def events_on(snapshot: Snapshot, days: Collection[int]) -> DataFrame:
+    """The stored events of these days since 1970. Files and row groups of others are skipped."""
+    return on_days(snapshot.read(EVENTS.name, F.col(STORED_DAY).isin(list(days))), days)
+
+
+def audit_tables(snapshot: Snapshot, event_rows: int, order_rows: int) -> DataFrame:
+    """The audit of both stored tables against the number of rows in their inputs."""
+    return stack(
+        audit_report(snapshot.read(EVENTS.name), EVENTS, event_rows),
+        audit_report(snapshot.read(ORDERS.name), ORDERS, order_rows),
+    )
 
 
 def load_and_audit(store: Store, events: DataFrame, orders: DataFrame) -> tuple[DataFrame, Verdict]:
@@ -55,8 +64,9 @@ def load_and_audit(store: Store, events: DataFrame, orders: DataFrame) -> tuple[
     they were, and the workspace keeps the refused tables for inspection.
     """
     with store.workspace().change() as work:
-        write_tables(work, events, orders)
-        work.replace(AUDIT, audit_tables(work, events, orders))
+        write = partial(write_tables, work, events, orders)
+        _, event_rows, order_rows = side_by_side(store.spark, write, events.count, orders.count)
+        work.replace(AUDIT, audit_tables(work, event_rows, order_rows))
     report = work.read(AUDIT)
     verdict = Verdict.of(report)
     if verdict.passed:

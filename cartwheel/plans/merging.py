@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import day_of
 from cartwheel.operators.combine import BROADCAST_KEYS, stack
-from cartwheel.operators.prepare import enriched, latest_versions, typed
-from cartwheel.operators.series import days_with_rows, on_days
-from cartwheel.plans.loading import LAYOUT, write_table
+from cartwheel.operators.prepare import LOADED, enriched, latest_versions, screened
+from cartwheel.operators.series import days_with_rows
+from cartwheel.plans.loading import LAYOUT, events_on, write_table
+from cartwheel.plans.publishing import publish_outputs
+from cartwheel.reports.labels import Labels
 from cartwheel.schema import EVENTS, ORDERS, Dataset
+from cartwheel.session import side_by_side
 from cartwheel.sources.scratch import materialize
 from cartwheel.sources.store import Draft, Store
 
@@ -30,23 +34,41 @@ class Merge:
     rejected_rows: int
 
 
+def incremental_refresh(
+    store: Store, raw_events: DataFrame, raw_orders: DataFrame, labels: Labels | None = None
+) -> tuple[Merge, Merge]:
+    """Add a delivery to both tables and republish the mart and the reports, all in one switch."""
+    with store.change() as draft:
+        events, orders = side_by_side(
+            store.spark,
+            partial(_append_events, draft, raw_events),
+            partial(_merge_orders, draft, raw_orders),
+        )
+        publish_outputs(draft, labels)
+    return events, orders
+
+
 def merge_orders(store: Store, raw: DataFrame) -> Merge:
     """Add or replace orders by id; of a delivery's versions the one with the last `line_no` wins.
 
-    Every order carries its month's mean revenue, so the table is rewritten as a whole. The
+    Every order carries its month's mean revenue, so any change rewrites the table as a whole. The
     changes have a `change_type`; an order sent again as it was is not among them.
     """
+    with store.change() as draft:
+        return _merge_orders(draft, raw)
+
+
+def _merge_orders(draft: Draft, raw: DataFrame) -> Merge:
     usable, rejected = _usable_rows(raw, ORDERS)
     content = F.struct(*ORDERS.fields)
     winners = latest_versions(usable, "order_id").select(*ORDERS.fields)
-    with store.change() as draft:
-        stored = draft.read_or_empty(ORDERS.name, winners).select(*ORDERS.fields)
-        before = stored.select("order_id", content.alias("before"))
-        change = F.when(F.col("before").isNull(), INSERTED).when(F.col("before") != content, UPDATED)
-        compared = winners.join(before, "order_id", "left")
-        changes = materialize(
-            compared.select(*ORDERS.fields, change.alias("change_type")).dropna(), "changes"
-        )
+    stored = draft.read_or_empty(ORDERS.name, winners).select(*ORDERS.fields)
+    compared = winners.join(stored.select("order_id", content.alias("before")), "order_id", "left")
+    change = F.when(F.col("before").isNull(), INSERTED).when(F.col("before") != content, UPDATED)
+    changes = materialize(
+        compared.select(*ORDERS.fields, change.alias("change_type")).dropna(), "changes"
+    )
+    if ORDERS.name not in draft or not changes.isEmpty():
         merged = stack(stored.join(changes, "order_id", "left_anti"), changes)
         write_table(draft, ORDERS, enriched(merged, ORDERS))
     return Merge(changes, rejected)
@@ -64,10 +86,14 @@ def orders_after(store: Store, merge: Merge) -> DataFrame:
 
 def append_events(store: Store, raw: DataFrame) -> Merge:
     """Append one copy of each usable raw event that the store does not hold yet."""
-    usable, rejected = _usable_rows(raw, EVENTS)
     with store.change() as draft:
-        added = materialize(unseen_events(draft, usable), "unseen")
-        append_to_events(draft, added)
+        return _append_events(draft, raw)
+
+
+def _append_events(draft: Draft, raw: DataFrame) -> Merge:
+    usable, rejected = _usable_rows(raw, EVENTS)
+    added = materialize(unseen_events(draft, usable), "unseen")
+    append_to_events(draft, added)
     return Merge(added, rejected)
 
 
@@ -86,10 +112,11 @@ def unseen_events(draft: Draft, offered: DataFrame, few: int = BROADCAST_KEYS) -
     if EVENTS.name not in draft:
         return offered.select(*fields).distinct()
     days = days_with_rows(offered)
-    stored = on_days(draft.read(EVENTS.name), days)
+    stored = events_on(draft, days)
     if sum(days.values()) <= few:
         digest = F.xxhash64(*fields).alias("digest")
-        stored = stored.select("*", digest).join(F.broadcast(offered.select(digest)), "digest", "semi")
+        digests = F.broadcast(offered.select(digest))
+        stored = stored.select("*", digest).join(digests, "digest", "left_semi")
     return (
         stack(offered.select(*fields), stored.select(*fields, F.lit(1).alias("stored")))
         .groupBy(*fields)
@@ -108,9 +135,8 @@ def daily_growth(before: DataFrame, added: DataFrame, after: DataFrame) -> DataF
 
 
 def _usable_rows(raw: DataFrame, dataset: Dataset) -> tuple[DataFrame, int]:
-    rows = materialize(typed(raw, dataset), "typed")
-    usable = rows.dropna(subset=dataset.required_fields)
-    rejected = rows.count() - usable.count()
+    rows = materialize(screened(raw, dataset).drop("raw"), "typed")
+    rejected = rows.where(F.col("outcome") != LOADED).count()
     if rejected:
-        log.warning("Rejected %d %s that lack a required value", rejected, dataset.name)
-    return usable, rejected
+        log.warning("Rejected %d %s that cannot be loaded", rejected, dataset.name)
+    return rows.where(F.col("outcome") == LOADED).drop("outcome"), rejected

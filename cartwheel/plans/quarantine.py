@@ -1,4 +1,4 @@
-"""A refresh that sets faulty rows aside, for when waiting for a clean delivery is the worse choice."""
+"""A refresh that sets faulty rows aside, for when waiting for a clean delivery would be worse."""
 
 from __future__ import annotations
 
@@ -50,17 +50,18 @@ def refresh_with_quarantine(
     nothing is left of an input, only the quarantine is published.
     """
 
-    def split(draft: Draft, dataset: Dataset, raw: DataFrame) -> DataFrame:
+    def split(draft: Draft, dataset: Dataset, raw: DataFrame) -> int:
         rows = screened(raw, dataset)
         if dataset.key:
             rows = _mark_superseded(materialize(rows, "screened"), dataset.key)
         rows = materialize(without_accepted_text(rows), "screened")
-        side_by_side(
+        accepted_rows, *_ = side_by_side(
             draft.spark,
+            rows.where(F.col("outcome") == LOADED).count,
             partial(draft.replace, quarantine_name(dataset), rejected(rows, "line_no")),
             partial(loading.write_table, draft, dataset, accepted(rows, dataset)),
         )
-        return accepted(rows, dataset)
+        return accepted_rows
 
     with store.workspace().change() as work:
         loaded = side_by_side(

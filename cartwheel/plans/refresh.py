@@ -3,6 +3,8 @@
 Each step writes to the store's workspace, and is recorded as finished in the same commit as its
 tables. Only the last step touches what readers see, and it switches all outputs at once. So a
 blocked or crashed run changes nothing for readers, and the next run carries on where it stopped.
+
+The CSV is read twice, to check it and to type it, and its rows are written once.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.plans import loading, publishing, staging
 from cartwheel.quality import gate, rules
-from cartwheel.quality.business import USUAL, Expectations, business_rule_report
+from cartwheel.quality.business import USUAL, Expectations, tallied_rule_report
+from cartwheel.quality.order_ids import sold_order_id
 from cartwheel.quality.rules import Failure, QualityError, Verdict
 from cartwheel.reports.labels import Labels
 from cartwheel.schema import DATASETS, EVENTS, ORDERS, Dataset
@@ -31,9 +34,11 @@ log = logging.getLogger(__name__)
 STAGES = ("raw_values", "staging", "load", "audit", "publish")
 BUSINESS_RULES = "business_rules"
 
+_TALLIES = {EVENTS: "event_tally", ORDERS: "order_tally"}
+
 
 class RefreshBlocked(QualityError):
-    """A blocking check stopped the refresh in `stage`; `failures` are the rules that were broken."""
+    """A blocking check stopped the refresh in `stage`; `failures` are the broken rules."""
 
     def __init__(self, stage: str, failures: Sequence[Failure]):
         super().__init__(failures, f"Refresh blocked in {stage}: {', '.join(map(str, failures))}")
@@ -104,7 +109,7 @@ def full_refresh(
 
 
 def finished_steps(store: Store) -> list[str]:
-    """The steps that the latest refresh finished; none if another job has used the workspace since."""
+    """The steps that the latest refresh finished; none if another job used the workspace since."""
     work = store.workspace().current()
     progress = work.notes.get("refresh", {})
     return progress["finished"] if progress.get("as_of") == work.number else []
@@ -138,10 +143,10 @@ class _Steps:
     def in_order(self) -> list[tuple[str, str, Callable[[Draft], None]]]:
         """Each step's name, the stage that it belongs to, and its work."""
         return [
-            ("receive", "raw_values", partial(self._for_both, self.receive)),
+            ("inspect", "raw_values", partial(_for_both, self.inspect)),
             ("report_business_rules", "raw_values", self.report_business_rules),
-            ("stage", "staging", partial(self._for_both, self.stage)),
-            ("require_values", "load", partial(self._for_both, self.require_values)),
+            ("stage", "staging", self.stage_both),
+            ("require_values", "load", partial(_for_both, self.require_values)),
             ("load_events", "load", partial(self.load, EVENTS)),
             ("load_orders", "load", partial(self.load, ORDERS)),
             ("audit", "audit", self.audit),
@@ -149,46 +154,57 @@ class _Steps:
             ("release", "publish", self.release),
         ]
 
-    def receive(self, dataset: Dataset, draft: Draft) -> None:
-        """Parse the CSV once, into Parquet that later steps can split and prune, and gate it."""
-        draft.replace(_raw_name(dataset), self.delivery[dataset])
+    def inspect(self, dataset: Dataset, draft: Draft) -> None:
+        """Count all rules on the raw text in one pass over the CSV, and gate it."""
         checks = gate.raw_value_rules(dataset)
         checks.append(rules.all_of("acceptable_row", checks))
-        rules.enforce(draft.read(_raw_name(dataset)), dataset.name, checks)
+        counted = [*checks, *self.expected.row_rules(dataset), *staging.staging_rules()]
+        tally = rules.tally(self.delivery[dataset], counted, sold_order_id(dataset))
+        draft.replace(_TALLIES[dataset], tally)
+        rules.enforce(draft.read(_TALLIES[dataset]), dataset.name, rules.tallied(checks))
 
     def report_business_rules(self, draft: Draft) -> None:
-        events, orders = (draft.read(_raw_name(dataset)) for dataset in DATASETS)
-        draft.replace(BUSINESS_RULES, business_rule_report(events, orders, self.expected))
+        events, orders = map(draft.read, _TALLIES.values())
+        draft.replace(BUSINESS_RULES, tallied_rule_report(events, orders, self.expected))
 
-    def stage(self, dataset: Dataset, draft: Draft) -> None:
-        staging.stage(draft, dataset, draft.read(_raw_name(dataset)))
+    def stage_both(self, draft: Draft) -> None:
+        def stage(dataset: Dataset, staged: Draft) -> None:
+            checks = rules.tallied(staging.staging_rules())
+            rules.enforce(draft.read(_TALLIES[dataset]), dataset.name, checks)
+            staging.stage_table(staged, dataset, self.delivery[dataset])
 
-    def require_values(self, dataset: Dataset, draft: Draft) -> None:
-        loading.require_values(dataset, draft.read(staging.staged_name(dataset)))
+        with self.store.staging().change() as staged:
+            _for_both(stage, staged)
+
+    def require_values(self, dataset: Dataset, _: Draft) -> None:
+        loading.require_values(dataset, self.store.staging().read(dataset.name))
 
     def load(self, dataset: Dataset, draft: Draft) -> None:
-        loading.write_table(draft, dataset, draft.read(staging.staged_name(dataset)))
+        draft.adopt(self.store.staging().current(), [dataset.name])
 
     def audit(self, draft: Draft) -> None:
-        staged = [draft.read(staging.staged_name(dataset)) for dataset in DATASETS]
-        Verdict.of(loading.audit_tables(draft, *staged)).enforce()
+        """Audit the tables against the number of records that the CSV inputs held."""
+        totals = [draft.read(name).agg(F.sum("row_count")).first for name in _TALLIES.values()]
+        (event_rows,), (order_rows,) = side_by_side(draft.spark, *totals)
+        Verdict.of(loading.audit_tables(draft, event_rows, order_rows)).enforce()
 
     def release(self, draft: Draft) -> None:
         with self.store.change() as published:
             published.adopt(draft, [*publishing.OUTPUTS, BUSINESS_RULES])
 
-    def _for_both(self, work: Callable[[Dataset, Draft], None], draft: Draft) -> None:
-        """Work on both inputs at once; if either is refused, name the failures of both."""
 
-        def failures_of(dataset: Dataset) -> tuple[Failure, ...]:
-            try:
-                work(dataset, draft)
-            except QualityError as refusal:
-                return refusal.failures
-            return ()
+def _for_both(work: Callable[[Dataset, Draft], None], draft: Draft) -> None:
+    """Work on both inputs at once; if either is refused, name the failures of both."""
 
-        of_events, of_orders = side_by_side(draft.spark, *[partial(failures_of, d) for d in DATASETS])
-        Verdict(of_events + of_orders).enforce()
+    def failures_of(dataset: Dataset) -> tuple[Failure, ...]:
+        try:
+            work(dataset, draft)
+        except QualityError as refusal:
+            return refusal.failures
+        return ()
+
+    of_events, of_orders = side_by_side(draft.spark, *[partial(failures_of, d) for d in DATASETS])
+    Verdict(of_events + of_orders).enforce()
 
 
 def _commit_with_retries(
@@ -205,10 +221,6 @@ def _commit_with_retries(
             log.warning("Step %s failed and is tried again: %s", name, error)
 
 
-def _raw_name(dataset: Dataset) -> str:
-    return f"raw_{dataset.name}"
-
-
 def _file_stamps(spark: SparkSession, *paths: str) -> tuple:
     """The paths, with a digest of the names, sizes and change times of their files."""
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))

@@ -5,40 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cartwheel.operators.prepare import enriched, typed
+from cartwheel.plans.loading import write_table
 from cartwheel.quality import gate, rules
-from cartwheel.quality.rules import BLOCK, enforce
+from cartwheel.quality.rules import BLOCK, Rule, enforce
 from cartwheel.schema import Dataset
 from cartwheel.sources.deliveries import read_delivery
-from cartwheel.sources.lines import TOO_LONG
 from cartwheel.sources.store import Draft, Store
 
 
-def staged_name(dataset: Dataset) -> str:
-    """The name of the dataset's staging table."""
-    return f"staged_{dataset.name}"
-
-
-def stage(draft: Draft, dataset: Dataset, raw: DataFrame, as_csv: bool = False) -> None:
-    """Write the staging table, and check that it has rows and the added columns.
+def staging_rules() -> list[Rule]:
+    """What raw rows must keep to be staged.
 
     A bad id or amount becomes null, for the load to judge. A time in another form is refused
     here, since the sender has then changed their format and the rows would be misdated.
     """
-    shape = [gate.fits_header()] if TOO_LONG in raw.columns else []
-    enforce(raw, dataset.name, [rules.exact_time_format("datetime", BLOCK), *shape])
-    write = draft.export if as_csv else draft.replace
-    write(staged_name(dataset), enriched(typed(raw, dataset), dataset))
-    staged = draft.read(staged_name(dataset))
-    enforce(staged, dataset.name, [rules.not_empty(), rules.has_columns(staged, dataset.added)])
+    return [rules.exact_time_format("datetime", BLOCK), gate.fits_header()]
+
+
+def stage_table(draft: Draft, dataset: Dataset, raw: DataFrame) -> None:
+    """Stage raw rows that keep `staging_rules`, laid out so that loading need not copy them."""
+    write_table(draft, dataset, enriched(typed(raw, dataset), dataset))
+    _check_staged(draft.read(dataset.name), dataset)
 
 
 def stage_file(store: Store, dataset: Dataset, path: str) -> DataFrame:
-    """Replace the dataset's staging CSV from a raw CSV input, and return what was staged.
+    """Replace the CSV `staged_<dataset>` from a raw CSV input, and return what was staged.
 
     Raises `QualityError`, and leaves the earlier staging CSV in place, if a check fails.
     """
-    raw = read_delivery(store.spark, path, dataset)
+    raw, name = read_delivery(store.spark, path, dataset), f"staged_{dataset.name}"
     gate.require_columns({dataset: raw})
+    enforce(raw, dataset.name, staging_rules())
     with store.change() as draft:
-        stage(draft, dataset, raw, as_csv=True)
-    return draft.read(staged_name(dataset))
+        draft.export(name, enriched(typed(raw, dataset), dataset))
+        _check_staged(draft.read(name), dataset)
+    return draft.read(name)
+
+
+def _check_staged(staged: DataFrame, dataset: Dataset) -> None:
+    """One row read back shows that the output exists, has rows and has the added columns."""
+    checks = [rules.not_empty(), rules.has_columns(staged, dataset.added)]
+    enforce(staged.limit(1), dataset.name, checks)

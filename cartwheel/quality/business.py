@@ -59,7 +59,7 @@ def business_rule_report(
 
     An absent column adds a `required_columns` warning and counts as missing in every row.
     """
-    reports, completed = [], []
+    reports, sold = [], []
     for dataset, raw in zip(DATASETS, (events, orders)):
         checks = expected.row_rules(dataset)
         absent = rules.missing_columns(raw, dataset.fields)
@@ -68,8 +68,19 @@ def business_rule_report(
             checks = [rules.has_columns(raw, dataset.fields, WARN), *checks]
             raw = raw.withColumns({name: F.lit(None).cast("string") for name in absent})
         reports.append(rules.rule_report(raw, dataset.name, checks))
-        completed.append(raw)
-    return stack(*reports, order_ids.unmatched_report(*completed))
+        sold.append(order_ids.sold_order_ids(raw, dataset))
+    return stack(*reports, order_ids.unmatched_report(*sold))
+
+
+def tallied_rule_report(
+    events: DataFrame, orders: DataFrame, expected: Expectations = USUAL
+) -> DataFrame:
+    """The same report from the inputs' tallies of these rules by `order_ids.sold_order_id`."""
+    reports = [
+        rules.rule_report(tally, dataset.name, rules.tallied(expected.row_rules(dataset)))
+        for dataset, tally in zip(DATASETS, (events, orders))
+    ]
+    return stack(*reports, order_ids.unmatched_report(events, orders))
 
 
 def business_rule_violations(

@@ -9,10 +9,9 @@ from cartwheel.functions.parsing import to_readable_time
 from cartwheel.operators.combine import stack
 from cartwheel.quality import rules
 from cartwheel.quality.rules import BLOCK, Failure, QualityError, Rule, Verdict
-from cartwheel.schema import DATASETS, EVENTS, ORDERS, Dataset
+from cartwheel.schema import DATASETS, EVENTS, ORDERS, TOO_LONG, Dataset
 from cartwheel.session import side_by_side
 from cartwheel.sources.deliveries import read_delivery
-from cartwheel.sources.lines import TOO_LONG
 from cartwheel.sources.scratch import materialize
 
 # Text that is present but junk passes the gate, and is caught once the fields are typed.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import day_of
@@ -10,21 +10,33 @@ from cartwheel.functions.events import is_event
 from cartwheel.functions.parsing import to_id
 from cartwheel.operators.combine import stack
 from cartwheel.quality.rules import WARN, Rule, rule_report
-from cartwheel.schema import EVENTS, ORDERS, PURCHASE
+from cartwheel.schema import EVENTS, ORDERS, PURCHASE, Dataset
 
 ORDER_WITHOUT_PURCHASE = "order_without_purchase"
 PURCHASE_WITHOUT_ORDER = "purchase_without_order"
 
 
-def unmatched_order_ids(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """The ids that only the raw purchases or only the raw orders have, and on how many rows.
+def sold_order_id(dataset: Dataset) -> Column:
+    """The typed `order_id` of a raw order or purchase event; null for any other event.
 
-    Ids are compared as whole numbers, so `102.0` in one file matches `102` in the other.
+    Ids are whole numbers, so `102.0` in one file matches `102` in the other.
     """
-    order_id = to_id(F.col("order_id")).alias("order_id")
+    order_id = to_id(F.col("order_id"))
+    sold = order_id if dataset is ORDERS else F.when(is_event(PURCHASE), order_id)
+    return sold.alias("order_id")
+
+
+def sold_order_ids(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """The typed `order_id` of each raw order or purchase event."""
+    sales = raw if dataset is ORDERS else raw.where(is_event(PURCHASE))
+    return sales.select(sold_order_id(dataset))
+
+
+def unmatched_order_ids(purchased: DataFrame, ordered: DataFrame) -> DataFrame:
+    """The typed ids that only the purchases or only the orders have, and on how many rows."""
     sides = stack(
-        events.where(is_event(PURCHASE)).select(order_id, F.lit(False).alias("is_order")),
-        orders.select(order_id, F.lit(True).alias("is_order")),
+        purchased.select("order_id", F.lit(False).alias("is_order")),
+        ordered.select("order_id", F.lit(True).alias("is_order")),
     )
     counts = sides.groupBy("order_id").agg(
         F.count("order_id").alias("row_count"), F.count_if("is_order").alias("order_rows")
@@ -37,11 +49,11 @@ def unmatched_order_ids(events: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_report(events: DataFrame, orders: DataFrame) -> DataFrame:
+def unmatched_report(purchased: DataFrame, ordered: DataFrame) -> DataFrame:
     """The number of unmatched ids in each direction, as two warnings."""
     problems = (PURCHASE_WITHOUT_ORDER, ORDER_WITHOUT_PURCHASE)
     checks = [Rule(problem, WARN, F.col("problem") == problem) for problem in problems]
-    report = rule_report(unmatched_order_ids(events, orders), EVENTS.name, checks)
+    report = rule_report(unmatched_order_ids(purchased, ordered), EVENTS.name, checks)
     side = F.when(F.col("rule") == ORDER_WITHOUT_PURCHASE, ORDERS.name).otherwise(EVENTS.name)
     return report.withColumn("dataset", side)
 

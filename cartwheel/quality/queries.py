@@ -31,7 +31,8 @@ def custom_rules_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_order_ids(spark: SparkSession, folder: str) -> DataFrame:
     """List the export's orders without a purchase event, and its purchases without an order."""
-    return order_ids.unmatched_order_ids(*tables.export(spark, folder))
+    purchased, ordered = map(order_ids.sold_order_ids, tables.export(spark, folder), DATASETS)
+    return order_ids.unmatched_order_ids(purchased, ordered)
 
 
 def purchase_order_mismatch(spark: SparkSession, folder: str) -> DataFrame:

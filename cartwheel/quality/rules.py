@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import parsing
+from cartwheel.functions.ratios import or_zero
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +39,7 @@ class Rule:
 
     def __post_init__(self) -> None:
         if self.severity not in (BLOCK, WARN):
-            raise ValueError(f"Rule {self.name}: severity is {BLOCK} or {WARN}, not {self.severity}")
+            raise ValueError(f"{self.name}: severity is {BLOCK} or {WARN}, not {self.severity}")
 
     @property
     def violations(self) -> Column:
@@ -140,6 +141,20 @@ def rule_report(
     )
 
 
+def tally(rows: DataFrame, rules: Iterable[Rule], *keys: Column) -> DataFrame:
+    """Per keys, the `row_count` and a column of violations for each rule name, in one pass.
+
+    Stored, a tally answers any number of reports without another look at the rows.
+    """
+    counts = {rule.name: rule.violations.alias(rule.name) for rule in rules}
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *counts.values())
+
+
+def tallied(rules: Iterable[Rule]) -> list[TableRule]:
+    """The same rules, for a report on a tally in place of the rows."""
+    return [TableRule(rule.name, rule.severity, or_zero(F.sum(rule.name))) for rule in rules]
+
+
 def violation_rows(
     rows: DataFrame, dataset: str, rules: Sequence[Rule], locator: str = "line_no"
 ) -> DataFrame:

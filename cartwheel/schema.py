@@ -13,6 +13,9 @@ MONEY = "decimal(18,2)"
 # The one form in which files carry a time. Times have no zone.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# The column with which CSV readers mark a record that has more fields than its header.
+TOO_LONG = "_too_long"
+
 # The tracked actions in funnel order, the site's pages, and the expected inclusive ranges.
 STEPS = ("view", "click", "add", "purchase")
 VIEW, CLICK, ADD, PURCHASE = STEPS

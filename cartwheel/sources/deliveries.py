@@ -15,15 +15,15 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cartwheel.functions.csv_fields import BYTE_ORDER_MARK, count_fields, ends_inside_quotes
-from cartwheel.schema import Dataset
+from cartwheel.schema import TOO_LONG, Dataset
 from cartwheel.sources import lines
 from cartwheel.sources.csv_files import DIALECT
 from cartwheel.sources.filesystem import require_path
-from cartwheel.sources.lines import TOO_LONG
 from cartwheel.sources.scratch import materialize
 
-# The largest file that is left to a single task.
+# The largest file that is left to a single task, and the smallest that is worth splitting.
 ONE_TASK_BYTES = 256 * 2**20
+_WORTH_SPLITTING_BYTES = 32 * 2**20
 
 _MISFIT = "_misfit_record"
 
@@ -40,7 +40,7 @@ def read_delivery(
     header = _first_header(spark, path)
     names = [name for name in dataset.fields if name in header]
     if header and all(header) and len({name.lower() for name in header}) == len(header):
-        if input_files(spark, path).where(F.col("length") > one_task_bytes).isEmpty():
+        if _files_make_even_tasks(spark, path, one_task_bytes):
             return _parse(spark.read, path, header, names)
         if spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty():
             return _parse(spark.read, path, header, names, multiLine=False)
@@ -81,6 +81,13 @@ def _first_header(spark: SparkSession, path: str) -> list[str]:
     return next(csv.reader([first.value.removeprefix(BYTE_ORDER_MARK)])) if first else []
 
 
+def _files_make_even_tasks(spark: SparkSession, path: str, one_task_bytes: int) -> bool:
+    """Whether no file is too large for a task, or so much of the input that cores would idle."""
+    largest, total = input_files(spark, path).agg(F.max("length"), F.sum("length")).first()
+    fair_share = 2 * total / spark.sparkContext.defaultParallelism
+    return largest <= min(one_task_bytes, max(fair_share, _WORTH_SPLITTING_BYTES))
+
+
 def _parse(
     reader: DataFrameReader | DataStreamReader,
     path: str,

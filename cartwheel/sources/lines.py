@@ -16,10 +16,9 @@ from cartwheel.functions import csv_fields
 from cartwheel.functions.windows import so_far
 from cartwheel.operators.combine import broadcast_if_few
 from cartwheel.operators.ranking import with_running_totals
+from cartwheel.schema import TOO_LONG
 from cartwheel.sources.scratch import materialize
 
-TOO_LONG = "_too_long"
-
 _LINE = ["file_name", "line_no"]
 
 

@@ -16,10 +16,11 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from cartwheel.functions.dates import day_number
 from cartwheel.sources import filesystem
 from cartwheel.sources.csv_files import read_typed_csv, write_csv
 
@@ -29,19 +30,37 @@ FOLDERS_BEFORE_COMPACTION = 32
 # Events take about ten bytes each, so a row group of the usual 128 MB is too much for one task.
 PARQUET_OPTIONS = {"parquet.block.row.count.limit": 500_000}
 
-_PUBLISHED = "_published"
-_WORKING = "_working"
+# The hidden column of a dated table: each row's date, as days since 1970.
+STORED_DAY = "_day"
+
+_POINTERS = ("_published", "_working", "_staging")
+_PUBLISHED, _WORKING, _STAGING = _POINTERS
 _VERSION = "version"
 _REMOVED = "_removed"
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a Parquet table's rows are arranged, so that a scan can skip most of them.
+
+    Spark skips row groups by a date but not by a time without a zone. A table that is `dated_by` a
+    time column is therefore sorted by that column's `STORED_DAY`, which is written beside it.
+    """
+
+    partition_by: Sequence[str] = ()
+    dated_by: str | None = None
+
+
+PLAIN = Layout()
+
+
 @dataclass(frozen=True)
 class Table:
     """Where a table's rows are and how to read them."""
 
     folders: Sequence[str]
     schema: dict
-    partition_by: Sequence[str] = ()
+    layout: Layout = PLAIN
     key: Sequence[str] = ()
     csv_header: Sequence[str] = ()
 
@@ -65,8 +84,12 @@ class Snapshot:
             raise FileNotFoundError(f"No table {name} under {self.root}")
         return [f"{self.root}/{name}/{folder}" for folder in self.tables[name].folders]
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows. They stay readable, and the same, after later changes."""
+    def read(self, name: str, days: Column | None = None) -> DataFrame:
+        """The table's rows. They stay readable, and the same, after later changes.
+
+        `days` is a condition on the `STORED_DAY` of a dated table. It is applied as files are
+        scanned, so in a keyed table it must keep a key's later versions if it keeps an earlier one.
+        """
         base, *later = self.paths(name)
         table = self.tables[name]
         schema = StructType.fromJson(table.schema)
@@ -74,31 +97,35 @@ class Snapshot:
             labelled = [StructField(h, f.dataType) for h, f in zip(table.csv_header, schema)]
             return read_typed_csv(self.spark, base, StructType(labelled)).toDF(*schema.names)
         columns = [f"`{column}`" for column in schema.names]
-        reader = self.spark.read.option("basePath", f"{self.root}/{name}")
-        reader = reader.schema(schema.add(_REMOVED, "boolean").add(_VERSION, "string"))
-        if not (table.key and later):
-            return reader.parquet(base, *later).select(*columns)
+        schema.add(STORED_DAY, "integer").add(_REMOVED, "boolean").add(_VERSION, "string")
+        reader = self.spark.read.option("basePath", f"{self.root}/{name}").schema(schema)
 
-        changes = reader.parquet(*later)
+        def scan(*paths: str) -> DataFrame:
+            rows = reader.parquet(*paths)
+            return rows.where(days) if table.layout.dated_by and days is not None else rows
+
+        if not (table.key and later):
+            return scan(base, *later).select(*columns)
+        changes = scan(*later)
         newest_first = Window.partitionBy(*table.key).orderBy(F.desc(_VERSION), _REMOVED)
         changed = changes.withColumn("_age", F.row_number().over(newest_first))
-        untouched = reader.parquet(base).join(changes, list(table.key), "left_anti")
+        untouched = scan(base).join(changes, list(table.key), "left_anti")
         return untouched.select(*columns).union(
             changed.where((F.col("_age") == 1) & F.col(_REMOVED).isNull()).select(*columns)
         )
 
-    def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
+    def read_or_empty(self, name: str, like: DataFrame, days: Column | None = None) -> DataFrame:
         """The table's rows, or no rows with the columns of `like` before its first write."""
-        return self.read(name) if name in self else like.limit(0)
+        return self.read(name, days) if name in self else like.limit(0)
 
 
 class Draft(Snapshot):
     """The next snapshot while it is written. It can be read and checked, but only by its writer."""
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> None:
         """Make these rows the whole table."""
-        folder = self._write(name, rows, partition_by)
-        self.tables[name] = Table([folder], rows.schema.jsonValue(), partition_by)
+        folder = self._write(name, rows, layout)
+        self.tables[name] = Table([folder], rows.schema.jsonValue(), layout)
 
     def export(self, name: str, rows: DataFrame, header: Sequence[str] | None = None) -> None:
         """Make these rows the whole table, as CSV. `header` relabels its columns in the files."""
@@ -106,40 +133,48 @@ class Draft(Snapshot):
         write_csv(rows.toDF(*header), f"{self.root}/{name}/{folder}")
         self.tables[name] = Table([folder], rows.schema.jsonValue(), csv_header=header)
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows to a Parquet table; `partition_by` lays it out if it is new."""
-        table = self.tables.get(name, Table([], rows.schema.jsonValue(), partition_by))
+    def append(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> None:
+        """Add rows to a Parquet table, which gets the `layout` if it is new."""
+        table = self.tables.get(name, Table([], rows.schema.jsonValue(), layout))
         rows = rows.to(StructType.fromJson(table.schema).toNullable())
-        folder = self._write(name, rows, table.partition_by)
-        self.tables[name] = Table([*table.folders, folder], table.schema, table.partition_by)
+        folder = self._write(name, rows, table.layout)
+        self.tables[name] = Table([*table.folders, folder], table.schema, table.layout)
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        remove: DataFrame | None = None,
+        dated_by: str | None = None,
     ) -> None:
-        """Replace or add one row per key, and drop the keys in `remove` that get no new row.
+        """Replace or add one row per key, and drop the stored rows `remove` that get no new one.
 
         Only the changes are written; reading resolves them. Keys must not be null.
         """
         if name in self and len(self.tables[name].folders) >= FOLDERS_BEFORE_COMPACTION:
             self.compact(name)
-        schema = rows.schema.jsonValue()
+        schema, layout = rows.schema.jsonValue(), Layout(dated_by=dated_by)
         earlier = self.tables[name].folders if name in self else []
         if earlier and remove is not None:
-            removals = remove.select(*key, F.lit(True).alias(_REMOVED))
+            removals = remove.withColumn(_REMOVED, F.lit(True))
             rows = rows.unionByName(removals, allowMissingColumns=True)
-        self.tables[name] = Table([*earlier, self._write(name, rows)], schema, key=key)
+        self.tables[name] = Table([*earlier, self._write(name, rows, layout)], schema, layout, key)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by many small changes as a single folder."""
-        self.replace(name, self.read(name), self.tables[name].partition_by)
+        self.replace(name, self.read(name), self.tables[name].layout)
 
     def adopt(self, other: Snapshot, names: Sequence[str]) -> None:
-        """Take over tables from the same root's workspace, without copying a row."""
+        """Take over tables from another set under the same root, without copying a row."""
         self.tables.update({name: other.tables[name] for name in names})
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, name: str, rows: DataFrame, layout: Layout) -> str:
+        if layout.dated_by:
+            rows = rows.withColumn(STORED_DAY, day_number(layout.dated_by))
+            rows = rows.sortWithinPartitions(*layout.partition_by, STORED_DAY)
         folder = self._new_folder(name)
-        writer = rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by)
+        writer = rows.write.options(**PARQUET_OPTIONS).partitionBy(*layout.partition_by)
         writer.parquet(f"{self.root}/{name}/{folder}")
         return folder
 
@@ -160,13 +195,20 @@ class Store:
         """A second set of tables under this root, for work that readers are not to see yet."""
         return Store(self.spark, self.root, _WORKING)
 
+    def staging(self) -> Store:
+        """A third set of tables, for typed rows that have not been accepted for loading yet."""
+        return Store(self.spark, self.root, _STAGING)
+
     def current(self) -> Snapshot:
         """The latest committed snapshot; an empty one for a new root."""
         latest = filesystem.last_match(self.spark, f"{self._pointers}/*.json")
         if latest is None:
             return Snapshot(self.spark, self.root, 0, {}, {})
         saved = json.loads(filesystem.read_text(self.spark, latest))
-        tables = {name: Table(**table) for name, table in saved["tables"].items()}
+        tables = {
+            name: Table(**{**table, "layout": Layout(**table["layout"])})
+            for name, table in saved["tables"].items()
+        }
         return Snapshot(self.spark, self.root, saved["number"], tables, saved["notes"])
 
     def read(self, name: str) -> DataFrame:
@@ -188,7 +230,7 @@ class Store:
 
         Ask while no job is writing, since a folder that is being written is not in use yet either.
         """
-        snapshots = [Store(self.spark, self.root, p).current() for p in (_PUBLISHED, _WORKING)]
+        snapshots = [Store(self.spark, self.root, pointer).current() for pointer in _POINTERS]
         names = {name for snapshot in snapshots for name in snapshot.tables}
         in_use = {path for s in snapshots for name in s.tables for path in s.paths(name)}
         present = {

@@ -13,8 +13,9 @@ from cartwheel.functions.events import is_event
 from cartwheel.functions.ratios import or_zero
 from cartwheel.journeys.visits import VISIT_GAP, chain_pieces, visit_pieces
 from cartwheel.operators.combine import matching, stack
-from cartwheel.schema import ADD, PURCHASE, TIME, VIEW
-from cartwheel.sources.store import Draft, Store
+from cartwheel.schema import ADD, PURCHASE, VIEW
+from cartwheel.sources.scratch import materialize
+from cartwheel.sources.store import STORED_DAY, Draft, Store
 from cartwheel.streaming.lateness import PATIENCE_DAYS, is_too_late, note_late_rows
 from cartwheel.streaming.sink import into_store
 
@@ -41,19 +42,19 @@ def sliding_page_views(
         return marked.groupBy("late", "start", "page").count()
 
     def apply(draft: Draft, slides: DataFrame) -> None:
-        late, earliest = _late_and_earliest(slides, "count", "start")
-        note_late_rows(draft, PAGE_VIEWS, late)
         starts = [F.col("start") - F.lit(back * slide) for back in range(slides_per_window)]
+        late, in_reach = _late_and_reach(slides, "count", starts[-1])
+        note_late_rows(draft, PAGE_VIEWS, late)
         gains = (
             slides.where(~F.col("late"))
             .withColumn("window_start", F.explode(F.array(*starts)))
             .groupBy(*key)
             .agg(F.sum("count").alias("page_views"))
         )
-        in_reach = F.col("window_start") > earliest - F.lit(slides_per_window * slide)
-        before = draft.read_or_empty(PAGE_VIEWS, gains).where(in_reach).toDF(*key, "before")
+        before = draft.read_or_empty(PAGE_VIEWS, gains, in_reach).toDF(*key, "before")
         total = (F.col("page_views") + or_zero("before")).alias("page_views")
-        draft.upsert(PAGE_VIEWS, gains.join(before, key, "left").select(*key, total), key)
+        totals = gains.join(before, key, "left").select(*key, total)
+        draft.upsert(PAGE_VIEWS, totals, key, dated_by="window_start")
 
     return into_store(events.where(is_event(VIEW)), store, PAGE_VIEWS, apply, condense)
 
@@ -71,25 +72,24 @@ def live_visits(
     """
 
     def condense(batch: DataFrame) -> DataFrame:
-        late = is_too_late(patience_days)
-        pieces = visit_pieces(
-            batch.where(~late),
+        return visit_pieces(
+            batch.withColumn("late", is_too_late(patience_days)),
             F.count("*").alias("event_count"),
             F.count_if(is_event(PURCHASE)).alias("purchases"),
             F.max(F.when(is_event(ADD), F.col("datetime"))).alias("added_at"),
             F.max(F.when(is_event(PURCHASE), F.col("datetime"))).alias("purchased_at"),
-            F.lit(False).alias("late"),
             gap=gap,
+            apart_by=["late"],
         )
-        dropped = batch.where(late).agg(F.count("*").alias("event_count"), F.lit(True).alias("late"))
-        return stack(pieces, dropped)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        late, earliest = _late_and_earliest(batch, "event_count", "started_at")
+        late, in_reach = _late_and_reach(batch, "event_count", F.col("started_at") - F.lit(gap))
         note_late_rows(draft, VISITS, late)
         pieces = batch.where(~F.col("late"))
-        recent = draft.read_or_empty(VISITS, pieces).where(F.col("ended_at") >= earliest - F.lit(gap))
-        touched = matching(recent, pieces, "user_id")
+        touched = pieces.limit(0)
+        if VISITS in draft:
+            recent = draft.read(VISITS, in_reach)
+            touched = materialize(matching(recent, pieces, "user_id"), "touched")
         chained = chain_pieces(
             stack(touched, pieces),
             *[F.sum(name).alias(name) for name in ("event_count", "purchases")],
@@ -98,7 +98,7 @@ def live_visits(
         )
         cart_left = F.coalesce(F.col("added_at") > F.col("purchased_at"), F.isnotnull("added_at"))
         visits = chained.drop("visit_no").withColumn("cart_left", cart_left)
-        draft.upsert(VISITS, visits, ["user_id", "started_at"], remove=touched)
+        draft.upsert(VISITS, visits, ["user_id", "started_at"], remove=touched, dated_by="ended_at")
 
     needed = events.select("user_id", "datetime", "event_name", "delivered_on")
     return into_store(needed, store, VISITS, apply, condense)
@@ -109,13 +109,13 @@ def published_visits(store: Store) -> DataFrame:
     return store.read(VISITS).drop("added_at", "purchased_at")
 
 
-def _late_and_earliest(batch: DataFrame, count: str, time: str) -> tuple[int, Column]:
-    """The late events of a condensed batch, and its earliest other time as a constant.
+def _late_and_reach(batch: DataFrame, count: str, reach: Column) -> tuple[int, Column]:
+    """The late events of a condensed batch, and the stored days that its other rows can change.
 
-    As a constant, the time lets the scan of the stored table skip everything older.
+    `reach` is the earliest stored time that a row bears on. Older days are then not read at all.
     """
-    late, earliest = batch.agg(
+    late, first_day = batch.agg(
         or_zero(F.sum(F.when(F.col("late"), F.col(count)))),
-        F.min(F.when(~F.col("late"), F.col(time))).cast("string"),
+        F.min(F.when(~F.col("late"), F.unix_date(reach.cast("date")))),
     ).first()
-    return late, F.lit(earliest).cast(TIME)
+    return late, F.col(STORED_DAY) >= F.lit(first_day)

@@ -20,7 +20,6 @@ from cartwheel.plans.merging import append_to_events, unseen_events
 from cartwheel.plans.quarantine import accepted, quarantine_name, rejected, without_accepted_text
 from cartwheel.schema import EVENTS, ORDERS
 from cartwheel.session import side_by_side
-from cartwheel.sources.lines import TOO_LONG
 from cartwheel.sources.scratch import materialize
 from cartwheel.sources.store import Draft, Store
 from cartwheel.streaming.sink import into_store
@@ -41,9 +40,6 @@ def validated_events(raw: DataFrame, store: Store) -> DataStreamWriter:
         )
 
     checked = screened(raw, EVENTS)
-    if TOO_LONG in raw.columns:
-        outcome = F.when(F.col(TOO_LONG), "too_many_fields").otherwise(F.col("outcome"))
-        checked = checked.withColumn("outcome", outcome)
     return into_store(checked, store, "validated_events", apply, without_accepted_text)
 
 
@@ -78,8 +74,8 @@ def current_orders(raw: DataFrame, store: Store) -> DataStreamWriter:
     """
 
     def condense(batch: DataFrame) -> DataFrame:
-        usable = typed(batch, ORDERS).select("line_no", *ORDERS.fields).dropna()
-        return with_calendar(latest_versions(usable, "order_id"))
+        usable = screened(batch, ORDERS).where(F.col("outcome") == LOADED)
+        return with_calendar(latest_versions(usable.select("line_no", *ORDERS.fields), "order_id"))
 
     def apply(draft: Draft, offered: DataFrame) -> None:
         stored = matching(draft.read_or_empty(CURRENT_ORDERS, offered), offered, "order_id")

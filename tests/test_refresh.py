@@ -114,13 +114,13 @@ def test_a_stopped_run_resumes_and_a_rerun_repeats(spark, store, tmp_path):
 
     def outage(step):
         tried.append(step)
-        if step == "load_orders" or tried == ["receive"]:
+        if step == "load_orders" or tried == ["inspect"]:
             raise OSError("disk unavailable")
 
     with pytest.raises(OSError):
         full_refresh(spark, *paths, store.root, after_step=outage)
     finished = finished_steps(store)
-    assert tried == ["receive", *finished, "load_orders", "load_orders"]
+    assert tried == ["inspect", *finished, "load_orders", "load_orders"]
     assert finished[-1] == "load_events" and not store.current().tables
 
     redone = []

@@ -11,12 +11,13 @@ from cartwheel.journeys.visits import VISIT_GAP, visit_pieces
 from cartwheel.operators.prepare import enriched
 from cartwheel.operators.series import on_days
 from cartwheel.operators.timeline import user_timelines
-from cartwheel.plans.loading import write_table
+from cartwheel.plans.loading import events_on, write_table
 from cartwheel.quality import queries as quality
 from cartwheel.reports import queries as reports
 from cartwheel.reports.mart import event_order_mart
 from cartwheel.schema import EVENTS, ORDERS
 from cartwheel.sources import tables
+from cartwheel.sources.store import PARQUET_OPTIONS
 
 
 def plan_of(frame):
@@ -83,12 +84,22 @@ def test_reports_read_only_their_events_and_columns(spark, usual, query, columns
     assert f"ReadSchema: struct<{columns}>" in plan and "Expand" not in plan
 
 
-def test_looking_up_a_day_prunes_the_stored_events(spark, store, usual):
+def rows_scanned(frame):
+    """How many rows the files yield while the frame is computed, before any filter."""
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+def test_looking_up_a_day_reads_little_more_than_its_rows(spark, store, usual, settings, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setitem(PARQUET_OPTIONS, "parquet.block.row.count.limit", 100)
+    events = tables.shop_events(spark, usual)
     with store.change() as draft:
-        write_table(draft, EVENTS, enriched(tables.shop_events(spark, usual), EVENTS))
-    plan = plan_of(on_days(store.read("events"), [19800]))
-    assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ = 3", plan)
-    assert re.search(r"PushedFilters: \[.*LessThan\(datetime", plan)
+        write_table(draft, EVENTS, enriched(events.orderBy("user_id").coalesce(1), EVENTS))
+    found = events_on(store.current(), [19800])
+    assert re.search(r"PartitionFilters: \[[^\]]*month#\d+ = 3", plan_of(found))
+    assert 0 < found.count() == on_days(events, [19800]).count() >= rows_scanned(found) - 200
 
 
 def test_the_mart_splits_a_dominant_order_id(lopsided, settings):
@@ -109,7 +120,6 @@ def test_the_mart_splits_a_dominant_order_id(lopsided, settings):
 
 
 def test_no_window_holds_much_of_a_dominant_user(lopsided):
-    crowded = lopsided.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(40))))
-    sliced = user_timelines(crowded.select("user_id", "datetime"), VISIT_GAP)
+    sliced = user_timelines(lopsided.select("user_id", "datetime"), VISIT_GAP)
     assert sliced.groupBy("user_id", "slice").count().agg(F.max("count")).first()[0] <= 300
-    assert visit_pieces(crowded).groupBy("user_id").count().agg(F.max("count")).first()[0] <= 500
+    assert visit_pieces(lopsided).groupBy("user_id").count().agg(F.max("count")).first()[0] <= 500

@@ -8,12 +8,11 @@ from pathlib import Path
 import pytest
 
 from cartwheel.quality.uploads import file_audit
-from cartwheel.schema import EVENTS, ORDERS
+from cartwheel.schema import EVENTS, ORDERS, TOO_LONG
 from cartwheel.sources import scratch
 from cartwheel.sources.csv_files import read_typed_csv, write_csv
 from cartwheel.sources.deliveries import ONE_TASK_BYTES, read_delivery, read_numbered_delivery
 from cartwheel.sources.inbox import read_uploads, scan_inbox
-from cartwheel.sources.lines import TOO_LONG
 from cartwheel.sources.tables import shop_events, small_table
 from tests.support import rows
 

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from cartwheel.sources import store as store_module
-from cartwheel.sources.store import Store
+from cartwheel.sources.store import Layout, Store
 from cartwheel.sources.tables import small_table
 from tests.support import rows
 
@@ -48,7 +48,7 @@ def test_the_second_of_two_writers_fails(spark, store):
 def test_appends_match_columns_by_name_and_keep_the_layout(spark, store):
     for records in ([], [(1, 7), (2, None)], []):
         with store.change() as draft:
-            draft.append("a", pairs(spark, records), partition_by=["value"])
+            draft.append("a", pairs(spark, records), Layout(partition_by=["value"]))
     with store.change() as draft:
         draft.append("a", pairs(spark, [(3, 8)]).select("value", "id"))
         draft.compact("a")
