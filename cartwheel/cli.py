@@ -4,49 +4,37 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
+from argparse import Namespace
 from collections.abc import Callable, Sequence
-from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from cartwheel.customers import queries as customers
-from cartwheel.journeys import queries as journeys
-from cartwheel.models import queries as models
-from cartwheel.plans import publishing
-from cartwheel.plans import queries as plans
+from cartwheel.named_queries import named_queries
+from cartwheel.plans.merging import incremental_refresh
+from cartwheel.plans.quarantine import refresh_with_quarantine
 from cartwheel.plans.refresh import full_refresh
-from cartwheel.quality import gate
-from cartwheel.quality import queries as quality
-from cartwheel.quality.business import business_rule_report
+from cartwheel.quality import gate, uploads
+from cartwheel.quality.business import USUAL, Expectations, business_rule_report
+from cartwheel.quality.listings import LISTINGS
 from cartwheel.quality.rules import REPORT_COLUMNS, QualityError, Verdict
-from cartwheel.reports import queries as reports
 from cartwheel.reports.adhoc import run_sql
 from cartwheel.reports.labels import RUSSIAN
-from cartwheel.schema import EVENTS, ORDERS
+from cartwheel.schema import EVENTS
 from cartwheel.session import build_session
-from cartwheel.sketches import queries as sketches
 from cartwheel.sources.csv_files import write_csv
+from cartwheel.sources.deliveries import read_numbered_delivery, stream_deliveries
+from cartwheel.sources.inbox import read_uploads
 from cartwheel.sources.scratch import materialize
 from cartwheel.sources.store import Store
+from cartwheel.streaming.ingest import validated_events
+from cartwheel.streaming.sink import catch_up
 
-Query = Callable[[SparkSession, str], DataFrame]
-
-QUERY_MODULES = (reports, quality, journeys, customers, sketches, models, plans)
 HEADER_LABELS = {"english": None, "russian": RUSSIAN}
 
 
-def named_queries(modules: Sequence[ModuleType] = QUERY_MODULES) -> dict[str, Query]:
-    """Every query that runs on a folder of the shop's tables."""
-    return {
-        name: query
-        for module in modules
-        for name, query in vars(module).items()
-        if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
-    }
-
-
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and give its exit status."""
     args = _parser().parse_args(argv)
@@ -60,78 +48,150 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _refresh(args: argparse.Namespace) -> None:
-    """Check and load two CSV inputs, and publish the tables, the mart and the reports."""
-    labels = HEADER_LABELS[args.headers]
-    outcome = full_refresh(build_session(), args.events, args.orders, args.root, labels=labels)
-    outcome.business_rules.log("The delivery")
-    for name in publishing.OUTPUTS:
-        print(name, *outcome.published.paths(name))
-
-
-def _check(args: argparse.Namespace) -> None:
+def _check(args: Namespace) -> None:
     """Report the gate's checks and the business rules on two CSV inputs, without loading them."""
     delivery = gate.open_delivery(build_session(), args.events, args.orders)
     blocking = gate.raw_value_report(*delivery).select(*REPORT_COLUMNS)
-    report = materialize(blocking.union(business_rule_report(*delivery)), "report")
+    report = materialize(blocking.union(business_rule_report(*delivery, args.expect)), "report")
     _deliver(report, args)
     Verdict.of(report).enforce()
 
 
-def _sql(args: argparse.Namespace) -> None:
-    """Run a statement on the published tables `events` and `orders`."""
-    published = Store(build_session(), args.root).current()
-    _deliver(run_sql(published.read(EVENTS.name), published.read(ORDERS.name), args.statement), args)
+def _faults(args: Namespace) -> None:
+    """List the lines or order ids of two CSV inputs that break a rule."""
+    _deliver(LISTINGS[args.listing](*_numbered_delivery(args), args.expect), args)
 
 
-def _locate(args: argparse.Namespace) -> None:
-    """Print the folders of each published table, or the folders that are no longer in use."""
-    store = Store(build_session(), args.root)
-    published = store.current()
-    in_use = [" ".join([name, *published.paths(name)]) for name in sorted(published.tables)]
-    for line in store.superseded() if args.superseded else in_use:
-        print(line)
+def _inbox(args: Namespace) -> None:
+    """Check the header and the line lengths of every file in a folder of uploads."""
+    lines = read_uploads(build_session(), args.folder)
+    _deliver(uploads.file_audit(lines).join(uploads.header_report(lines), "file_name", "left"), args)
 
 
-def _query(args: argparse.Namespace) -> None:
-    """Run a named query on a folder of Parquet tables."""
-    _deliver(named_queries()[args.name](build_session(), args.folder), args)
+def _refresh(args: Namespace) -> None:
+    """Check and load two CSV inputs, and replace the tables, the mart and the reports."""
+    settings = {"expected": args.expect, "labels": HEADER_LABELS[args.headers]}
+    outcome = full_refresh(build_session(), args.events, args.orders, args.root, **settings)
+    outcome.business_rules.log("The delivery")
+    _locate(args)
+
+
+def _salvage(args: Namespace) -> None:
+    """Refresh from the loadable rows of two CSV inputs, and quarantine the others."""
+    labels = HEADER_LABELS[args.headers]
+    refresh_with_quarantine(_store(args), *_numbered_delivery(args), labels).enforce()
+    _locate(args)
+
+
+def _update(args: Namespace) -> None:
+    """Add two CSV inputs to the stored tables, and replace the mart and the reports."""
+    incremental_refresh(_store(args), *_numbered_delivery(args), HEADER_LABELS[args.headers])
+    _locate(args)
+
+
+def _ingest(args: Namespace) -> None:
+    """Append the event files that have arrived in a folder since the last call."""
+    store = _store(args)
+    catch_up(validated_events(stream_deliveries(store.spark, args.folder, EVENTS), store))
+    _locate(args)
+
+
+def _sql(args: Namespace) -> None:
+    """Run a statement on the published tables, such as `events`, `orders` and `mart`."""
+    published = _store(args).current()
+    tables = {name: published.read(name) for name in published.tables}
+    _deliver(run_sql(published.spark, tables, args.statement), args)
 
 
-def _list(_: argparse.Namespace) -> None:
+def _locate(args: Namespace) -> None:
+    """Print the folders of each published table."""
+    published = _store(args).current()
+    for name in sorted(published.tables):
+        print(name, *published.paths(name))
+
+
+def _superseded(args: Namespace) -> None:
+    """Print the folders that no table uses any more."""
+    for folder in _store(args).superseded():
+        print(folder)
+
+
+def _compact(args: Namespace) -> None:
+    """Rewrite a table that has grown by many small appends as one folder."""
+    with _store(args).change() as draft:
+        if len(draft.paths(args.table)) > 1:
+            draft.compact(args.table)
+
+
+def _list(_: Namespace) -> None:
     """List the named queries."""
     for name, query in named_queries().items():
         print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+def _query(args: Namespace) -> None:
+    """Run a named query on a folder of Parquet tables."""
+    _deliver(named_queries()[args.name](build_session(), args.folder), args)
+
+
+def _store(args: Namespace) -> Store:
+    return Store(build_session(), args.root)
+
+
+def _numbered_delivery(args: Namespace) -> tuple[DataFrame, DataFrame]:
+    return gate.open_delivery(build_session(), args.events, args.orders, read_numbered_delivery)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.csv:
         write_csv(result, args.csv)
     else:
         result.show(args.show, truncate=60)
 
 
+def _expectations(text: str) -> Expectations:
+    return Expectations(**json.loads(text))
+
+
+_COMMANDS: dict[str, tuple[Callable[[Namespace], None], str]] = {
+    "check": (_check, "events orders --expect --csv --show"),
+    "faults": (_faults, "events orders listing --expect --csv --show"),
+    "inbox": (_inbox, "folder --csv --show"),
+    "refresh": (_refresh, "events orders root --expect --headers"),
+    "salvage": (_salvage, "events orders root --headers"),
+    "update": (_update, "events orders root --headers"),
+    "ingest": (_ingest, "folder root"),
+    "sql": (_sql, "root statement --csv --show"),
+    "locate": (_locate, "root"),
+    "superseded": (_superseded, "root"),
+    "compact": (_compact, "root table"),
+    "list": (_list, ""),
+    "query": (_query, "name folder --csv --show"),
+}
+
+
 def _parser() -> argparse.ArgumentParser:
+    details = {
+        "events": {"help": "a CSV file, folder or glob of events"},
+        "orders": {"help": "a CSV file, folder or glob of orders"},
+        "root": {"help": "the folder that holds the tables and outputs"},
+        "listing": {"choices": LISTINGS},
+        "name": {"choices": named_queries(), "metavar": "name"},
+        "--expect": {
+            "type": _expectations,
+            "default": USUAL,
+            "metavar": "JSON",
+            "help": """other expected values, such as '{"user_ids": [1, 5000000]}'""",
+        },
+        "--headers": {"choices": HEADER_LABELS, "default": "english"},
+        "--csv": {"metavar": "FOLDER", "help": "write all rows to this new folder"},
+        "--show": {"metavar": "ROWS", "type": int, "default": 40, "help": "rows to print"},
+    }
     parser = argparse.ArgumentParser("cartwheel", description="Shop analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, run: Callable, *arguments: str, result: bool = False):
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
-        for argument in arguments:
-            added.add_argument(argument)
-        if result:
-            added.add_argument("--csv", metavar="FOLDER", help="write all rows to this new folder")
-            added.add_argument("--show", metavar="ROWS", type=int, default=40, help="rows to print")
-        return added
-
-    refresh = command("refresh", _refresh, "events", "orders", "root")
-    refresh.add_argument("--headers", choices=HEADER_LABELS, default="english")
-    command("check", _check, "events", "orders", result=True)
-    command("sql", _sql, "root", "statement", result=True)
-    command("locate", _locate, "root").add_argument("--superseded", action="store_true")
-    query = command("query", _query, result=True)
-    query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("folder")
-    command("list", _list)
+    for name, (run, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments.split():
+            command.add_argument(argument, **details.get(argument, {}))
     return parser

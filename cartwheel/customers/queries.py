@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.customers import accounts, activity, profile, value
+from cartwheel.customers import accounts, activity, lifecycle, profile, value
 from cartwheel.sources import tables
 
 
@@ -18,6 +18,16 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return activity.cohort_retention(*tables.shop(spark, folder))
 
 
+def days_to_first_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how long new users take to buy for the first time."""
+    return lifecycle.days_to_first_purchase(tables.shop_events(spark, folder))
+
+
+def new_and_returning_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Split each week's revenue between first-time and returning buyers."""
+    return lifecycle.new_and_returning_revenue(*tables.shop(spark, folder))
+
+
 def buyer_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Rank all buyers by revenue, to see how few of them bring most of it."""
     return value.revenue_concentration(tables.shop_orders(spark, folder))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import day_of
 from cartwheel.operators.combine import BROADCAST_KEYS, stack
-from cartwheel.operators.prepare import LOADED, enriched, latest_versions, screened
+from cartwheel.operators.prepare import enriched, latest_versions
+from cartwheel.operators.screening import LOADED, screened
 from cartwheel.operators.series import days_with_rows
 from cartwheel.plans.loading import LAYOUT, events_on, write_table
 from cartwheel.plans.publishing import publish_outputs

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.operators.combine import stack
-from cartwheel.operators.prepare import LOADED, enriched, screened, typed
+from cartwheel.operators.prepare import typed
+from cartwheel.operators.screening import LOADED, accepted, rejected, screened, without_loaded_text
 from cartwheel.plans import loading, publishing
 from cartwheel.quality.rules import Verdict
 from cartwheel.reports.labels import Labels
@@ -25,22 +26,6 @@ def quarantine_name(dataset: Dataset) -> str:
     return f"quarantined_{dataset.name}"
 
 
-def without_accepted_text(rows: DataFrame) -> DataFrame:
-    """Screened rows that keep their raw text only where the quarantine needs it."""
-    return rows.withColumn("raw", F.when(F.col("outcome") != LOADED, F.col("raw")))
-
-
-def accepted(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """The screened rows that may be loaded, with the stored table's columns."""
-    return enriched(rows.where(F.col("outcome") == LOADED), dataset)
-
-
-def rejected(rows: DataFrame, *locators: str) -> DataFrame:
-    """The other screened rows, as the raw text that was sent, with the `reason`."""
-    faulty = rows.where(F.col("outcome") != LOADED)
-    return faulty.select(*locators, "raw.*", F.col("outcome").alias("reason"))
-
-
 def refresh_with_quarantine(
     store: Store, raw_events: DataFrame, raw_orders: DataFrame, labels: Labels | None = None
 ) -> Verdict:
@@ -54,7 +39,7 @@ def refresh_with_quarantine(
         rows = screened(raw, dataset)
         if dataset.key:
             rows = _mark_superseded(materialize(rows, "screened"), dataset.key)
-        rows = materialize(without_accepted_text(rows), "screened")
+        rows = materialize(without_loaded_text(rows), "screened")
         accepted_rows, *_ = side_by_side(
             draft.spark,
             rows.where(F.col("outcome") == LOADED).count,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +32,14 @@ def require_columns(inputs: dict[Dataset, DataFrame]) -> None:
 
 
 def open_delivery(
-    spark: SparkSession, events_path: str, orders_path: str
+    spark: SparkSession,
+    events_path: str,
+    orders_path: str,
+    read: Callable[[SparkSession, str, Dataset], DataFrame] = read_delivery,
 ) -> tuple[DataFrame, DataFrame]:
     """The raw events and orders of two CSV inputs, once both exist and have all their columns."""
     events, orders = side_by_side(
-        spark,
-        lambda: read_delivery(spark, events_path, EVENTS),
-        lambda: read_delivery(spark, orders_path, ORDERS),
+        spark, lambda: read(spark, events_path, EVENTS), lambda: read(spark, orders_path, ORDERS)
     )
     require_columns({EVENTS: events, ORDERS: orders})
     return events, orders
@@ -58,7 +61,7 @@ def fits_header() -> Rule:
 
 
 def raw_value_report(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """The gate's report on an opened delivery, with the `column_name` that a rule checks, if any."""
+    """The gate's report on an opened delivery, with the `column_name` that a rule checks."""
     reports = []
     for dataset, raw in zip(DATASETS, (events, orders)):
         checks = raw_value_rules(dataset)

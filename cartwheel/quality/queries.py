@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators.combine import stack
 from cartwheel.operators.prepare import typed
-from cartwheel.quality import business, duplicates, monitoring, order_ids, profiles, uploads
+from cartwheel.quality import (
+    business,
+    duplicates,
+    listings,
+    monitoring,
+    order_ids,
+    profiles,
+    uploads,
+)
 from cartwheel.quality.rules import Verdict
 from cartwheel.schema import DATASETS
 from cartwheel.sources import tables
@@ -23,6 +31,11 @@ def rule_violation_rows(spark: SparkSession, folder: str) -> DataFrame:
     return business.business_rule_violations(*tables.intake(spark, folder))
 
 
+def unloadable_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """List each line of the new delivery that would block a refresh, as it was sent, and why."""
+    return stack(*map(listings.unloadable_rows, tables.intake(spark, folder), DATASETS))
+
+
 def custom_rules_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Track the shop's own rules on the stored tables, delivery day by delivery day."""
     report = business.rules_by_delivery(*tables.shop(spark, folder), *business.stored_row_rules())

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
 
-from cartwheel.schema import EVENTS, ORDERS
+from pyspark.sql import DataFrame, SparkSession
 
 PURCHASES_BY_MONTH_AND_WEEKDAY = """
 SELECT e.month,
@@ -20,11 +20,13 @@ GROUP BY e.month, e.weekday
 """
 
 
-def run_sql(events: DataFrame, orders: DataFrame, statement: str, **arguments) -> DataFrame:
-    """Run a statement on the session views `events` and `orders`, which this call replaces.
+def run_sql(
+    spark: SparkSession, tables: Mapping[str, DataFrame], statement: str, **arguments
+) -> DataFrame:
+    """Run a statement on these tables, which replace any session views of the same names.
 
     `arguments` are bound to the statement's `:name` markers.
     """
-    events.createOrReplaceTempView(EVENTS.name)
-    orders.createOrReplaceTempView(ORDERS.name)
-    return events.sparkSession.sql(statement, args=arguments)
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    return spark.sql(statement, args=arguments)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.events import is_event
+from cartwheel.functions.ratios import percent
 from cartwheel.operators.combine import stack
 from cartwheel.quality.duplicates import repeated_keys
 from cartwheel.schema import VIEW
@@ -17,6 +18,16 @@ def page_popularity(events: DataFrame) -> DataFrame:
     return counted.orderBy(F.desc("page_views"), "page")
 
 
+def page_reach(events: DataFrame) -> DataFrame:
+    """Each page's views, its distinct viewers, and the share of the one who views it most."""
+    viewers = events.where(is_event(VIEW)).groupBy("page", "user_id").count()
+    return viewers.groupBy("page").agg(
+        F.sum("count").alias("page_views"),
+        F.count("*").alias("unique_users"),
+        percent(F.max("count"), F.sum("count")).alias("busiest_user_pct"),
+    )
+
+
 def page_popularity_unaudited(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Each page's `plain_views`, and the `page_views` that a join with the orders would give.
 

@@ -22,7 +22,8 @@ def sql_over_loaded_tables(
     spark: SparkSession, folder: str, statement: str = adhoc.PURCHASES_BY_MONTH_AND_WEEKDAY
 ) -> DataFrame:
     """Run an analyst's SQL on `events` and `orders`; by default, sales by month and weekday."""
-    return adhoc.run_sql(*map(enriched, tables.shop(spark, folder), DATASETS), statement)
+    loaded = {d.name: enriched(rows, d) for d, rows in zip(DATASETS, tables.shop(spark, folder))}
+    return adhoc.run_sql(spark, loaded, statement)
 
 
 def funnel_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +41,11 @@ def funnel_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return funnels.funnel_by_day(tables.shop_events(spark, folder))
 
 
+def funnel_by_page(spark: SparkSession, folder: str) -> DataFrame:
+    """Show the funnel of each page, to tell pages that sell from pages that are only seen."""
+    return funnels.funnel_by(tables.shop_events(spark, folder), ["page"])
+
+
 def funnel_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Show each product's funnel beside its booked revenue."""
     return funnels.funnel_by_product(*tables.shop(spark, folder))
@@ -86,6 +92,11 @@ def page_popularity(spark: SparkSession, folder: str) -> DataFrame:
     return pages.page_popularity(tables.shop_events(spark, folder))
 
 
+def page_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Show whether a page's views come from many users or mostly from one."""
+    return pages.page_reach(tables.shop_events(spark, folder))
+
+
 def page_popularity_unaudited(spark: SparkSession, folder: str) -> DataFrame:
     """Show how far the new delivery's repeated order ids would inflate the page report."""
     return pages.page_popularity_unaudited(*map(typed, tables.intake(spark, folder), DATASETS))

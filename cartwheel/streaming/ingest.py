@@ -8,16 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartwheel.functions.ratios import reported, share
 from cartwheel.operators.combine import matching, stack
-from cartwheel.operators.prepare import (
-    LOADED,
-    MONTHLY_MEAN,
-    latest_versions,
-    screened,
-    typed,
-    with_calendar,
-)
+from cartwheel.operators.prepare import MONTHLY_MEAN, latest_versions, typed, with_calendar
+from cartwheel.operators.screening import LOADED, accepted, rejected, screened, without_loaded_text
 from cartwheel.plans.merging import append_to_events, unseen_events
-from cartwheel.plans.quarantine import accepted, quarantine_name, rejected, without_accepted_text
+from cartwheel.plans.quarantine import quarantine_name
 from cartwheel.schema import EVENTS, ORDERS
 from cartwheel.session import side_by_side
 from cartwheel.sources.scratch import materialize
@@ -39,8 +33,7 @@ def validated_events(raw: DataFrame, store: Store) -> DataStreamWriter:
             lambda: draft.append(quarantine_name(EVENTS), rejected(unnumbered, "line_no")),
         )
 
-    checked = screened(raw, EVENTS)
-    return into_store(checked, store, "validated_events", apply, without_accepted_text)
+    return into_store(screened(raw, EVENTS), store, "validated_events", apply, without_loaded_text)
 
 
 def ingest_summary(store: Store) -> DataFrame:

@@ -1,15 +1,35 @@
-"""The command line."""
+"""The command line, on CSV files that are made up for the tests."""
+
+import csv
+from pathlib import Path
+
+import pytest
 
 from cartwheel.cli import main
-from tests.deliveries import FAULTY_EVENTS, deliver
+from tests.deliveries import FAULTY_EVENTS, FAULTY_ORDERS, deliver
+from tests.support import rows
+
+
+@pytest.fixture
+def written(spark, tmp_path_factory):
+    """Runs a command with `--csv`, and gives the sorted values of some of its columns."""
 
+    def run(arguments, *columns):
+        out = tmp_path_factory.mktemp("result") / "rows"
+        assert main([*arguments, "--csv", str(out)]) == 0
+        parts = [csv.DictReader(part.read_text("utf-8").splitlines()) for part in out.glob("part-*")]
+        return sorted(" ".join(row[name] for name in columns) for part in parts for row in part)
 
-def test_refresh_then_sql_and_locate(spark, store, tmp_path, capsys):
+    return run
+
+
+def test_refresh_then_sql_and_locate(store, tmp_path, capsys):
     assert main(["refresh", *deliver(tmp_path), store.root]) == 0
     assert f"mart {store.current().paths('mart')[0]}" in capsys.readouterr().out
-    assert main(["sql", store.root, "SELECT sum(revenue) FROM events JOIN orders USING (order_id)"]) == 0
-    assert "1449.50" in capsys.readouterr().out
-    assert main(["locate", store.root, "--superseded"]) == 0
+    for tables in ("events JOIN orders USING (order_id)", "mart"):
+        assert main(["sql", store.root, f"SELECT sum(revenue) FROM {tables}"]) == 0
+        assert "1449.5" in capsys.readouterr().out
+    assert main(["superseded", store.root]) == 0
     assert capsys.readouterr().out == ""
 
 
@@ -19,6 +39,53 @@ def test_a_refused_input_sets_the_exit_status(spark, tmp_path, capsys):
     assert "events.page_present (1)" in capsys.readouterr().err
 
 
+def test_faults_are_listed_by_their_line_in_the_file(written, tmp_path):
+    faults = ["faults", *deliver(tmp_path, FAULTY_EVENTS, FAULTY_ORDERS)]
+    unloadable = written([*faults, "unloadable_rows"], "dataset", "line_no", "datetime")
+    assert unloadable == [
+        "events 10 2024-03-01T10:08:00",
+        "events 11 not-a-date",
+        "orders 5 ",
+        "orders 6 not-a-date",
+    ]
+    assert written([*faults, "repeated_order_ids"], "order_id", "last_line") == ["201 3"]
+    assert written([*faults, "unmatched_order_ids"], "order_id") == ["201", "203", "204", "205"]
+    violations = written([*faults, "rule_violations", '--expect={"revenue": [1, 999]}'], "found_text")
+    assert "1000.01" in violations and "9.99" not in violations
+
+
+def test_salvage_then_update_then_compact(store, tmp_path):
+    too_long = "2024-03-01 10:00:00,1,1,300,12,50\n"
+    faulty = deliver(tmp_path, FAULTY_EVENTS, FAULTY_ORDERS + too_long)
+    assert main(["salvage", *faulty, store.root]) == 0
+    assert rows(store.read("quarantined_orders"), "line_no", "reason") == [
+        (2, "superseded"),
+        (5, "bad_datetime"),
+        (6, "bad_datetime"),
+        (7, "too_many_fields"),
+    ]
+    for _ in range(2):
+        assert main(["update", *deliver(tmp_path), store.root]) == 0
+        assert [store.read(name).count() for name in ("events", "orders", "mart")] == [28, 8, 28]
+    before = rows(store.read("events"))
+    assert main(["compact", store.root, "events"]) == 0
+    assert len(store.current().paths("events")) == 1 and rows(store.read("events")) == before
+
+
+def test_ingest_loads_each_arrived_file_once(store, tmp_path):
+    deliver(tmp_path)
+    for _ in range(2):
+        assert main(["ingest", str(tmp_path / "events*.csv"), store.root]) == 0
+        assert store.read("events").count() == 20
+
+
+def test_an_inbox_is_checked_file_by_file(written, tmp_path):
+    Path(tmp_path / "orders_1.csv").write_text("datetime,user_id,product_id,order_id\n1,2,3,4,5\n")
+    Path(tmp_path / "notes.txt").write_text("hello\n")
+    found = written(["inbox", str(tmp_path)], "file_name", "status", "missing_columns")
+    assert found == ["notes.txt empty ", "orders_1.csv malformed revenue"]
+
+
 def test_a_listed_query_can_be_written_as_csv(spark, awkward, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "page_popularity " in capsys.readouterr().out

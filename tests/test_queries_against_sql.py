@@ -1,8 +1,8 @@
-"""Every query that SQL can state gives that statement's rows, on usual, awkward and empty tables."""
+"""A query that SQL can state gives that statement's rows, on usual, awkward and empty tables."""
 
 import pytest
 
-from cartwheel.cli import named_queries
+from cartwheel.named_queries import named_queries
 from cartwheel.sql_files import sql_for
 from tests.support import assert_matches_sql
 
