@@ -9,6 +9,7 @@ from cartwheel.functions.dates import day_of
 from cartwheel.functions.events import is_event
 from cartwheel.functions.parsing import to_id
 from cartwheel.operators.combine import stack
+from cartwheel.operators.lookup import look_up
 from cartwheel.quality.rules import WARN, Rule, rule_report
 from cartwheel.schema import EVENTS, ORDERS, PURCHASE, Dataset
 
@@ -75,7 +76,8 @@ def purchase_order_mismatch(events: DataFrame, orders: DataFrame) -> DataFrame:
         F.when(~F.col("event_product_id").eqNullSafe(F.col("order_product_id")), "product"),
         F.when(day_of("event_at") != day_of("order_at"), "date"),
     )
-    pairs = side(events.where(is_event(PURCHASE)), "event").join(side(orders, "order"), "order_id")
+    purchases = side(events.where(is_event(PURCHASE)), "event")
+    pairs = look_up(purchases, side(orders, "order"), "order_id")
     return pairs.select(
         "order_id",
         "event_at",

@@ -6,17 +6,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Purchases are counted before the join, so that an order id that keeps firing fills no task.
 PURCHASES_BY_MONTH_AND_WEEKDAY = """
-SELECT e.month,
-       e.weekday,
-       count(*) AS purchases,
-       count(DISTINCT e.user_id) AS buyers,
-       CAST(sum(o.revenue) AS DOUBLE) AS revenue,
-       avg(o.average_revenue_for_month) AS average_revenue
-FROM events e
+WITH sales AS (
+    SELECT order_id, user_id, month, weekday, count(*) AS times
+    FROM events
+    WHERE event_name = 'purchase'
+    GROUP BY order_id, user_id, month, weekday
+)
+SELECT s.month,
+       s.weekday,
+       sum(s.times) AS purchases,
+       count(DISTINCT s.user_id) AS buyers,
+       CAST(sum(s.times * o.revenue) AS DOUBLE) AS revenue,
+       sum(s.times * o.average_revenue_for_month) / sum(s.times) AS average_revenue
+FROM sales s
 JOIN orders o USING (order_id)
-WHERE e.event_name = 'purchase'
-GROUP BY e.month, e.weekday
+GROUP BY s.month, s.weekday
 """
 
 

@@ -5,20 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.operators.combine import stack
+from cartwheel.operators.lookup import look_up
 from cartwheel.operators.prepare import MONTHLY_MEAN
 
 
 def event_order_mart(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Every loaded event with its order's revenue and that order's monthly mean, if it has one.
 
-    Most events have no order id. They bypass the join, where they would all share one task, and
-    are never shuffled. Adaptive execution splits an order id that dominates the rest.
+    Most events have no order id, and are never shuffled.
     """
     amounts = orders.select("order_id", "revenue", MONTHLY_MEAN)
-    names_order = F.col("order_id").isNotNull()
-    joined = events.where(names_order).join(amounts, "order_id", "left")
-    return stack(joined, events.where(~names_order)).select(
+    return look_up(events, amounts, "order_id", keep_unmatched=True).select(
         "user_id",
         F.col("datetime").alias("visited_at"),
         "weekday",

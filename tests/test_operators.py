@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import graph, ranking, timeline
 from cartwheel.operators.combine import matching
+from cartwheel.operators.lookup import look_up
 from cartwheel.operators.prepare import latest_versions, with_group_mean
 from cartwheel.sources.tables import small_table
 from tests.support import rows
@@ -116,6 +117,14 @@ def test_keys_are_broadcast_only_while_few(spark, settings, few, join):
     assert join in found._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_look_up_is_a_plain_join_whichever_keys_are_frequent(spark, how):
+    keys = [None] * 3000 + [1] * 3000 + [2] * 3000 + [3, 4, 4]
+    left = small_table(spark, enumerate(keys), "position int, id bigint")
+    table = small_table(spark, [(1, "a"), (1, "b"), (4, None), (None, "c")], "id bigint, note string")
+    assert rows(look_up(left, table, "id", how == "left")) == rows(left.join(table, "id", how))
+
+
 def test_group_means_keep_their_precision_and_skip_nulls(spark):
     records = [(1, 0), (1, 0), (1, 1), (1, None), (2, None), (None, 5)]
     table = small_table(spark, records, "kind int, value decimal(18,2)")

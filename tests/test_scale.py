@@ -13,6 +13,7 @@ from cartwheel.operators.series import on_days
 from cartwheel.operators.timeline import user_timelines
 from cartwheel.plans.loading import events_on, write_table
 from cartwheel.quality import queries as quality
+from cartwheel.quality.order_ids import purchase_order_mismatch
 from cartwheel.reports import queries as reports
 from cartwheel.reports.mart import event_order_mart
 from cartwheel.schema import EVENTS, ORDERS
@@ -34,8 +35,9 @@ def lopsided(spark):
     """A third of the events are copies of one purchase, and another third the guest's."""
     n, kind = F.col("id"), F.col("id") % 3
     seconds = F.when(kind == 0, 0).otherwise(n * 10)
+    new_year = F.lit("2024-01-01").cast("timestamp_ntz")
     return spark.range(90000, numPartitions=8).select(
-        F.timestamp_add("second", seconds, F.lit("2024-01-01").cast("timestamp_ntz")).alias("datetime"),
+        F.timestamp_add("second", seconds, new_year).alias("datetime"),
         F.when(kind < 2, kind).otherwise(n).alias("user_id"),
         F.lit("purchase").alias("event_name"),
         F.lit("cart").alias("page"),
@@ -65,7 +67,7 @@ def lopsided(spark):
         customers.user_profile,
     ],
 )
-def test_large_inputs_mean_no_broadcast_no_nested_loop_and_no_python(spark, settings, awkward, query):
+def test_large_inputs_mean_no_broadcast_nested_loop_or_python(spark, settings, awkward, query):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert not re.search("Broadcast|Cartesian|Python|Arrow", plan_of(query(spark, awkward)))
 
@@ -91,7 +93,7 @@ def rows_scanned(frame):
     return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
 
 
-def test_looking_up_a_day_reads_little_more_than_its_rows(spark, store, usual, settings, monkeypatch):
+def test_looking_up_a_day_reads_little_else(spark, store, usual, settings, monkeypatch):
     settings({"spark.sql.adaptive.enabled": "false"})
     monkeypatch.setitem(PARQUET_OPTIONS, "parquet.block.row.count.limit", 100)
     events = tables.shop_events(spark, usual)
@@ -102,21 +104,17 @@ def test_looking_up_a_day_reads_little_more_than_its_rows(spark, store, usual, s
     assert 0 < found.count() == on_days(events, [19800]).count() >= rows_scanned(found) - 200
 
 
-def test_the_mart_splits_a_dominant_order_id(lopsided, settings):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "64",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000",
-        }
-    )
-    events = lopsided.withColumn("page", F.md5(F.monotonically_increasing_id().cast("string")))
-    orders = lopsided.where("user_id > 0")
-    mart = event_order_mart(enriched(events, EVENTS), enriched(orders, ORDERS))
-    assert mart.toArrow().num_rows == 90000
-    assert "SortMergeJoin(skew=true)" in plan_of(mart)
+def rows_per_task(frame):
+    return [count for _, count in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("join", [event_order_mart, purchase_order_mismatch])
+def test_copies_of_one_purchase_do_not_meet_in_one_task(lopsided, settings, join):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    orders = lopsided.distinct().withColumn("product_id", F.lit(2))
+    joined = join(enriched(lopsided, EVENTS), enriched(orders, ORDERS)).dropna()
+    sizes = rows_per_task(joined)
+    assert sum(sizes) == 90000 and max(sizes) < 9000
 
 
 def test_no_window_holds_much_of_a_dominant_user(lopsided):
