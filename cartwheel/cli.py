@@ -65,7 +65,8 @@ def _faults(args: Namespace) -> None:
 def _inbox(args: Namespace) -> None:
     """Check the header and the line lengths of every file in a folder of uploads."""
     lines = read_uploads(build_session(), args.folder)
-    _deliver(uploads.file_audit(lines).join(uploads.header_report(lines), "file_name", "left"), args)
+    report = uploads.file_audit(lines).join(uploads.header_report(lines), "file_name", "left")
+    _deliver(report.orderBy("file_name"), args)
 
 
 def _refresh(args: Namespace) -> None:

@@ -14,7 +14,7 @@ from cartwheel.schema import PURCHASE
 
 
 def days_to_first_purchase(events: DataFrame) -> DataFrame:
-    """Per number of `days` from a user's first event to their first purchase: how many take so long.
+    """The users per number of `days` from their first event to their first purchase.
 
     `converted_pct` is the share of all users who have bought by then; the overall funnel shows only
     where it ends up. Those who have not bought are in a row of their own, with null days.
@@ -32,7 +32,7 @@ def days_to_first_purchase(events: DataFrame) -> DataFrame:
 
 
 def new_and_returning_revenue(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """The weekly report's buyers and revenue, split by whether it is the buyer's first week in it."""
+    """The weekly report's buyers and revenue, split by whether it is the buyer's first week."""
     buyer_weeks = (
         purchase_revenue(events, orders, "user_id", day_of().alias("day"))
         .groupBy("user_id", *week_columns(F.col("day")))

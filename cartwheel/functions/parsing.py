@@ -57,7 +57,7 @@ def to_text(text: Column) -> Column:
 
 
 def to_id(text: Column) -> Column:
-    """A whole number that fits a bigint, to the last digit: `102.0`, `+102` and `1.02e2` are 102."""
+    """A whole number that fits a bigint, exactly: `102.0`, `+102` and `1.02e2` are 102."""
     exact = _to_decimal(text, "decimal(38,19)").cast("string")
     whole_digits = F.regexp_extract(exact, r"\A(-?[1-9]\d*)\.0+\z", 1)
     return (

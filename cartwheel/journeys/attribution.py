@@ -50,7 +50,7 @@ def cart_abandonment(events: DataFrame, within: timedelta = timedelta(hours=24))
 def last_click(
     events: DataFrame, orders: DataFrame, within: timedelta = timedelta(days=7)
 ) -> DataFrame:
-    """Each order with the page where its buyer last clicked the product `within` the time before."""
+    """Each order with the page of its buyer's last click on the product, `within` a limit."""
     clicks = events.where(is_event(CLICK) & F.col("product_id").isNotNull())
     found = nearest_marks(orders, clicks, _USER_AND_PRODUCT, within, detail="page")
     clicked = found.where(F.col("marked_at").isNotNull())

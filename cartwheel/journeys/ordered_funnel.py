@@ -25,7 +25,7 @@ def ordered_funnel(
     that started last has the most time left, so each step only needs the latest start that reaches
     it: a running maximum, where a join would pair every view with every click.
     """
-    step = (F.array_position(F.lit(list(steps)), F.col("event_name")) - 1).alias("step")
+    step = F.coalesce(*[F.when(is_event(name), n) for n, name in enumerate(steps)]).alias("step")
     taken = events.where(is_event(*steps)).select("user_id", "datetime", step)
 
     # Each pass gives the rows of one more step their `start`, and drops those without one in time.

@@ -99,7 +99,7 @@ def _journey_steps(views_and_purchases: DataFrame) -> DataFrame:
     """
     page = F.when(is_event(VIEW), F.col("page")).alias("page")
     actions = views_and_purchases.select("user_id", "datetime", page)
-    steps = stack(*split_off_busy_users(actions, day_of()))
+    steps = stack(*split_off_busy_users(actions, day_of().alias("day")))
     in_order = Window.partitionBy("user_id", "day").orderBy("datetime", F.asc_nulls_last("page"))
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first_purchase = F.min(F.when(F.col("page").isNull(), F.col("datetime"))).over(whole)

@@ -23,7 +23,7 @@ HALF_LIVES_IN_WEEKS = (1, 2, 4, 8, 16, 52)
 def product_revenue_forecast(
     orders: DataFrame, weeks: int = 4, holdout_days: int = HOLDOUT_DAYS
 ) -> DataFrame:
-    """Per product ordered before the holdout and week from its start: forecast and actual revenue."""
+    """Forecast and actual revenue per week of the holdout, for products ordered before it."""
     start = holdout_start(orders, holdout_days)
     weekly = orders.groupBy("product_id", F.floor((day_number() - start) / 7).alias("week")).agg(
         reported(F.sum("revenue")).alias("revenue")

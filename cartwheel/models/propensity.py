@@ -26,7 +26,7 @@ HORIZON_DAYS = 28
 def purchase_propensity(
     events: DataFrame, holdout_days: int = HOLDOUT_DAYS, training_periods: int = 4
 ) -> DataFrame:
-    """Each user seen before the holdout with the `probability` of a purchase, and if they `bought`."""
+    """Each user seen before the holdout: the `probability` of a purchase, and if they `bought`."""
     start = holdout_start(events, holdout_days)
     starts = [start - HORIZON_DAYS * back for back in range(training_periods + 1)]
     examples = materialize(_examples(events, starts), "examples")
@@ -68,7 +68,8 @@ def _examples(events: DataFrame, starts: Sequence[int]) -> DataFrame:
     ]
     bought = F.bool_or(age.between(1 - HORIZON_DAYS, 0) & (F.col("purchases") > 0))
     return (
-        user_days.withColumn("start", F.explode(F.lit(list(starts))))
+        user_days.repartition("user_id")
+        .withColumn("start", F.explode(F.lit(list(starts))))
         .groupBy("user_id", "start")
         .agg(F.array(*features).alias("features"), bought.alias("bought"), tenure.alias("tenure"))
         .where(F.col("tenure") >= 1)

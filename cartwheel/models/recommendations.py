@@ -134,10 +134,12 @@ def _by_least_squares(
     items = with_running_totals(sold, ["product_id"], {"item": F.lit(1)})
     rated = interests.join(items, "product_id")
     owned = F.collect_list(F.when(F.col("ordered"), F.col("item"))).alias("owned")
-    users = with_running_totals(rated.groupBy("user_id").agg(owned), ["user_id"], {"user": F.lit(1)})
+    owners = rated.groupBy("user_id").agg(owned)
+    users = with_running_totals(owners, ["user_id"], {"user": F.lit(1)})
     ratings = rated.join(users, "user_id").select("user", "item", F.log1p("days").alias("rating"))
     blocks = interests.sparkSession.sparkContext.defaultParallelism
-    model = ALS(rank=tastes, implicitPrefs=True, alpha=2.0, seed=0).setNumBlocks(blocks).fit(ratings)
+    learner = ALS(rank=tastes, implicitPrefs=True, alpha=2.0, seed=0).setNumBlocks(blocks)
+    model = learner.fit(ratings)
 
     # Each buyer is offered enough products to have `top` left once their own are taken out.
     enough = F.pow(4, F.ceil(F.log(4.0, F.size("owned") + top))).cast("int")

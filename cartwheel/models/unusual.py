@@ -72,6 +72,7 @@ class _Normal:
 def browsing_signals(events: DataFrame) -> DataFrame:
     """One row per user with their `event_count` and the `SIGNALS`."""
     minute = F.window("datetime", "1 minute")["start"]
+    other_events = F.sum("events") - F.sum("views")
     rhythm = (
         events.withColumn("minute", minute)
         .groupBy("user_id", "minute")
@@ -88,7 +89,7 @@ def browsing_signals(events: DataFrame) -> DataFrame:
             F.sum("events").alias("event_count"),
             F.max("peak").alias("peak_events_per_minute"),
             F.avg("events").alias("events_per_active_day"),
-            (F.sum("views") / (F.sum("events") - F.sum("views") + 1)).alias("views_per_other_event"),
+            (F.sum("views") / (other_events + 1)).alias("views_per_other_event"),
             F.avg("hours").alias("hours_per_active_day"),
             F.count("*").alias("active_days"),
         )

@@ -13,12 +13,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cartwheel.functions.dates import epoch_micros, micros
+from cartwheel.functions.dates import day_of, epoch_micros, micros
 from cartwheel.functions.ratios import whole_quotient
 from cartwheel.functions.windows import so_far
 from cartwheel.operators.combine import stack
 
-# A user is busy if one window would get this many of their rows, or if they have this share of all.
+# A user is busy with this many rows in one period, or with this share of all rows.
 BUSY_ROWS = 100_000
 BUSY_SHARE = 0.2
 
@@ -34,7 +34,8 @@ def split_off_busy_users(rows: DataFrame, *period: Column) -> tuple[DataFrame, D
     only picks a row's route; every row is in exactly one of the two results.
     """
     fraction = min(_SIGHTINGS_IF_BUSY / BUSY_ROWS, 1.0)
-    sightings = rows.sample(fraction, seed=0).groupBy("user_id", *period).count()
+    sampled = rows.select("user_id", *period).sample(fraction, seed=0)
+    sightings = sampled.groupBy(*sampled.columns).count()
     everyone = sightings.agg(F.sum("count")).scalar()
     crowding = (
         sightings.groupBy("user_id")
@@ -53,9 +54,8 @@ def user_timelines(rows: DataFrame, reach: timedelta) -> DataFrame:
 
     Ordinary users get long slices, which need few copies. Busy users get short ones.
     """
-    long, short = 32 * reach, 4 * reach
-    ordinary, busy = split_off_busy_users(rows, _slice_of(epoch_micros(F.col("datetime")), long))
-    return stack(in_slices(ordinary, reach, long), in_slices(busy, reach, short))
+    ordinary, busy = split_off_busy_users(rows, day_of().alias("day"))
+    return stack(in_slices(ordinary, reach, 32 * reach), in_slices(busy, reach, 4 * reach))
 
 
 def in_slices(
@@ -114,7 +114,8 @@ def nearest_marks(
     in_reach = F.col("tick") - F.col("mark.tick") <= micros(reach)
     found = [F.when(in_reach, F.col("mark")[name]).alias(name) for name in ["marked_at", *details]]
     return (
-        in_slices(instants, reach, 2 * reach, reverse=forward)
+        in_slices(instants, reach, 4 * reach, reverse=forward)
+        .where(F.col("own") | F.col("marked"))
         .withColumn("mark", latest_mark)
         .where(F.col("own") & (F.col("probes") > 0))
         .select(*keys, "datetime", "probes", *found)

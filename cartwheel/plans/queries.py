@@ -34,21 +34,21 @@ def export_reports(
 
 
 def mart_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Rehearse the recurring mart export: publish twice to one place, and read back what is there."""
+    """Rehearse the recurring mart export: publish twice to one place, and read it back."""
     root = scratch_folder(spark, "rehearsal")
     export_mart(spark, folder, root)
     return export_mart(spark, folder, root)
 
 
 def report_bundle_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Rehearse the recurring report export: publish twice to one place, and measure what is there."""
+    """Rehearse the recurring report export: publish twice to one place, and measure the set."""
     root = scratch_folder(spark, "rehearsal")
     export_reports(spark, folder, root)
     return export_reports(spark, folder, root)
 
 
 def post_load_audit(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Load the new delivery as it is, and audit the tables; they are published only if they pass."""
+    """Load the new delivery as it is and audit the tables, which are published if they pass."""
     events, orders = tables.intake(spark, folder)
     report, verdict = loading.load_and_audit(
         store_at(spark, root), prepare_events(events), prepare_orders(orders)

@@ -45,7 +45,7 @@ def fold_into_user_funnel(store: Store, events: DataFrame, delivery: str) -> boo
 
 
 def user_funnel_after(store: Store, delivery: str) -> DataFrame:
-    """The stored per-user funnel, with whether the latest delivery inserted, updated or kept a row."""
+    """The stored per-user funnel, with whether the delivery inserted, updated or kept each row."""
     change = (
         F.when(F.col("first_delivery") == delivery, INSERTED)
         .when(F.col("last_delivery") == delivery, UPDATED)

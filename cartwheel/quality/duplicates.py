@@ -28,7 +28,7 @@ def repeated_events(events: DataFrame) -> DataFrame:
 
 
 def duplicate_order_ids(raw_orders: DataFrame) -> DataFrame:
-    """Ids that a delivery holds more than once. One version means plain copies; more, a conflict."""
+    """Ids that a delivery repeats. One version means plain copies; more, a conflict."""
     content = F.struct(*[name for name in ORDERS.fields if name != ORDERS.key])
     counted = (
         typed(raw_orders, ORDERS)

@@ -62,7 +62,8 @@ def replacement_preview(stored: DataFrame, incoming: DataFrame, dataset: Dataset
     """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.trunc(day_of(), "month").alias("month"), "user_id", F.lit(1).alias(name))
+        month = F.trunc(day_of(), "month").alias("month")
+        return rows.select(month, "user_id", F.lit(1).alias(name))
 
     sides = ("stored", "incoming")
     return (

@@ -20,7 +20,7 @@ _ANY_VALUE = "decimal(21,2)"
 
 
 def numeric_profile(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """Per id and amount field: how many texts are missing, convert or are lost, and the extremes."""
+    """Per numeric field: how many texts are missing, convert or are lost, and the extremes."""
     names = [name for name, kind in dataset.fields.items() if kind in (ID, MONEY)]
     values = raw.select(
         *[parsing.is_missing(F.col(name)).alias(f"{name}_missing") for name in names],

@@ -13,7 +13,7 @@ from cartwheel.sources.scratch import materialize
 
 
 def header_report(lines: DataFrame) -> DataFrame:
-    """Per events or orders file: the required columns that its header lacks, and how many it adds."""
+    """Per events or orders file: the columns that its header lacks, and how many it adds."""
     extra = F.filter("header", lambda name: ~F.array_contains("needs", name))
     return (
         upload_headers(lines)

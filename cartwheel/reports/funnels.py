@@ -77,6 +77,7 @@ def funnel_calendar_cube(events: DataFrame, steps: Sequence[str] = STEPS) -> Dat
     levels = [["user_id", *level] for level in (keys, keys[:1], keys[1:], [])]
     per_level = (
         _steps_taken(dated, keys, steps, flags)
+        .repartition("user_id")
         .groupingSets(levels, "user_id", *keys)
         .agg(*[F.bool_or(flag).alias(flag) for flag in flags])
     )

@@ -16,7 +16,7 @@ from cartwheel.operators.salting import merge_group
 def monthly_revenue_percentiles(
     orders: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 2000
 ) -> DataFrame:
-    """Per month number, percentiles of the order value whose rank is off by 1 / accuracy at most."""
+    """Per month number, order value percentiles whose rank is off by 1 / accuracy at most."""
     fractions = [percent / 100 for percent in percents]
     months = orders.groupBy(F.month(day_of()).alias("month")).agg(
         F.count("*").alias("order_count"),

@@ -66,7 +66,8 @@ def whole_records(lines: DataFrame) -> DataFrame:
     """
     text = F.col("line_text")
     odd = lines.where(csv_fields.count_character(text, '"') % 2 == 1)
-    ends = materialize(odd.select(*_LINE, csv_fields.ends_inside_quotes(text).alias("opens")), "odd")
+    opens = csv_fields.ends_inside_quotes(text).alias("opens")
+    ends = materialize(odd.select(*_LINE, opens), "ends")
     if ends.where("opens").isEmpty():
         return lines
     ends = with_running_totals(ends, ["line_no"], {"nth": F.lit(1)}, by=["file_name"])

@@ -31,11 +31,13 @@ LIMITS = [timedelta(seconds=s) for s in (0, 0, 0, 1, 1, 60, 60, 900, 1800, 1800,
 NUDGES = [timedelta(microseconds=m) for m in (0, 0, 0, 0, 1, -1)]
 USERS = [1] * 16 + [*range(2, 34), 0, -1, 10001, 2**62]
 NAMES = [*STEPS * 5, *["view"] * 10, "View", " click", "add ", "scroll", "", "NA"]
-ODD_PAGES = ["", " ", "Cart", " pdp ", "pdp>cart", 'a,"b"', "c\\", "d\r\ne", "\n", "ｃart", "🍐", "null"]
+ODD_PAGES = ["", " ", "Cart", " pdp ", "pdp>cart"]
+ODD_PAGES += ['a,"b"', "c\\", "d\r\ne", "\n", "ｃart", "🍐", "null"]
 PRODUCTS = [None, None, 1, 1, 1, 2, 2, 3, 4, 5, 0, 501]
 AMOUNTS = ["10.00", "10.00", "10.00", "9.99", "25.50", "0.00", "-49.90", "1000.00", "123456789.01"]
 ID_FORMS = ["{}"] * 6 + ["{}.0", " {} ", "{}e0", "{}0E-1", "{}."]
-BAD_NUMBERS = [None, "", "NaN", "#N/A N/A", " ", "abc", "12.5", "17d", "１２", "1e19", "7\n", ".", "1,5"]
+BAD_NUMBERS = [None, "", "NaN", "#N/A N/A", " "]
+BAD_NUMBERS += ["abc", "12.5", "17d", "１２", "1e19", "7\n", ".", "1,5"]
 BAD_TIMES = [
     None,
     "None",
@@ -63,12 +65,17 @@ def write_awkward_shop(folder: Path, seed: int = 0, with_rows: bool = True) -> s
     resent = [(*o[:4], Decimal(rng.choice(AMOUNTS))) for o in rng.choices(orders, k=60)]
     event_intake = _as_text(rng, events[:200] + exported_events[:300], EVENTS, faults=0.06)
     order_intake = _as_text(rng, resent + exported_orders[:60] + orders[:30], ORDERS, faults=0.06)
+    other_names = {"add": "signup", "": None}
     other_events = [
-        (e[0] if n % 9 else None, e[1] if n % 7 else None, {"add": "signup", "": None}.get(e[2], e[2]))
+        (e[0] if n % 9 else None, e[1] if n % 7 else None, other_names.get(e[2], e[2]))
         for n, e in enumerate(events)
     ]
     tables = {
-        "shop_events": (events, [*EVENTS.fields, "delivered_on"], [TIME, ID, TEXT, TEXT, ID, ID, DATE]),
+        "shop_events": (
+            events,
+            [*EVENTS.fields, "delivered_on"],
+            [TIME, ID, TEXT, TEXT, ID, ID, DATE],
+        ),
         "shop_orders": (
             orders,
             [*ORDERS.fields, "delivered_on"],
@@ -134,15 +141,18 @@ def _raw_table(records, dataset: Dataset) -> tuple:
 def _inbox() -> list[tuple]:
     events, orders = ",".join(EVENTS.fields), ",".join(ORDERS.fields)
     data = ["a,b,c,d,e,f", "a,b,c,d,e", "", "  ", "\t", ",,,,,,", '"x,1","say ""hi""",NA,"NA",\\']
+    misspelt = events.replace("user_id", "User_ID").replace(",page", ", page")
     files = {
         "events_plain.csv": [events, *data, events, '"datetime"' + events[8:], "\ufeff" + events],
         "events_late header+%.csv": ["", " ", "\ufeff" + events, *data],
         "events_repeats.csv": [f",page,{events},revenue,", *data],
-        "events_misspelt.csv": [events.replace("user_id", "User_ID").replace(",page", ", page"), *data],
+        "events_misspelt.csv": [misspelt, *data],
         "events_blank.csv": ["", "   "],
         "orders_reordered.csv": ['\ufeff"revenue","order_id",product_id,user_id,"datetime"', *data],
         "orders_semicolons.csv": [orders.replace(",", ";"), "1;2;3;4;5"],
         "orders_header_only.csv": [orders],
         "orders.csv": [orders, *data],
     }
-    return [(name, 2 * n - 3, line) for name, lines in files.items() for n, line in enumerate(lines)]
+    return [
+        (name, 2 * n - 3, line) for name, lines in files.items() for n, line in enumerate(lines)
+    ]

@@ -17,8 +17,9 @@ def written(spark, tmp_path_factory):
     def run(arguments, *columns):
         out = tmp_path_factory.mktemp("result") / "rows"
         assert main([*arguments, "--csv", str(out)]) == 0
-        parts = [csv.DictReader(part.read_text("utf-8").splitlines()) for part in out.glob("part-*")]
-        return sorted(" ".join(row[name] for name in columns) for part in parts for row in part)
+        parts = [part.read_text("utf-8").splitlines() for part in out.glob("part-*")]
+        records = [record for lines in parts for record in csv.DictReader(lines)]
+        return sorted(" ".join(record[name] for name in columns) for record in records)
 
     return run
 
@@ -50,7 +51,8 @@ def test_faults_are_listed_by_their_line_in_the_file(written, tmp_path):
     ]
     assert written([*faults, "repeated_order_ids"], "order_id", "last_line") == ["201 3"]
     assert written([*faults, "unmatched_order_ids"], "order_id") == ["201", "203", "204", "205"]
-    violations = written([*faults, "rule_violations", '--expect={"revenue": [1, 999]}'], "found_text")
+    cheaper = '--expect={"revenue": [1, 999]}'
+    violations = written([*faults, "rule_violations", cheaper], "found_text")
     assert "1000.01" in violations and "9.99" not in violations
 
 

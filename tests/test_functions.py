@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from cartwheel.functions import csv_fields, dates, parsing
 from cartwheel.functions.ratios import percent
 from cartwheel.sources.tables import small_table
-from tests.support import in_order
 
 
 def evaluate(spark, texts, *readings):

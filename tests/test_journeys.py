@@ -55,7 +55,8 @@ def test_removal_effects_match_an_iterated_chain(spark, request, tables):
     def chances(without=None):
         chance = Counter(bought=1)
         for _, state in itertools.product(range(2000), moves.keys() - {without}):
-            chance[state] = sum(n * chance[t] for t, n in moves[state].items()) / moves[state].total()
+            onward = moves[state]
+            chance[state] = sum(n * chance[t] for t, n in onward.items()) / onward.total()
         return chance
 
     found, whole = rows(paths.removal_attribution(events)), chances()

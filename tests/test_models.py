@@ -93,7 +93,8 @@ def test_a_buyer_gets_all_candidates_if_there_are_few(spark, limit):
     orders = [order(n, at(days=-28), user=u, product=p) for n, (u, p) in enumerate(earlier)]
     orders += [order(98, at(days=-27), user=3, product=1), order(99, user=4, product=9)]
     events = events_of(spark, [event(at(days=-40), user=5, product=8)])
-    found = recommendations.recommend_products(events, orders_of(spark, orders), small_catalogue=limit)
+    sales = orders_of(spark, orders)
+    found = recommendations.recommend_products(events, sales, small_catalogue=limit)
     assert rows(found, "user_id", "product_id") == [(3, 1), (2**40, 2), (2**40, 3)]
 
 
@@ -130,10 +131,12 @@ def test_the_forecast_beats_repeating_last_week(spark):
     assert np.allclose(found.actual_revenue, [actual.get(cell, 0) for cell in cells])
 
     def revenue_of_last(days):
-        return before[before.datetime >= start - timedelta(days)].groupby("product_id").revenue.sum()
+        recent = before[before.datetime >= start - timedelta(days)]
+        return recent.groupby("product_id").revenue.sum()
 
     naive = found.product_id.map(revenue_of_last(7)).fillna(0)
-    errors = [(guess - found.actual_revenue).abs().mean() for guess in (found.forecast_revenue, naive)]
+    guesses = found.forecast_revenue, naive
+    errors = [(guess - found.actual_revenue).abs().mean() for guess in guesses]
     assert errors[0] < errors[1] and found.forecast_revenue.min() >= 0
     assert found.forecast_revenue.sum() == pytest.approx(revenue_of_last(28).sum())
 

@@ -20,15 +20,16 @@ from tests.support import rows
 
 @pytest.mark.parametrize("forward", [False, True])
 def test_nearest_marks_across_slices_and_the_epoch(spark, forward):
-    rng, reach = random.Random(1), timedelta(seconds=5)
+    rng, reach, epoch = random.Random(1), timedelta(seconds=5), datetime(1970, 1, 1)
 
     def moments():
         seconds = [(rng.choice([1, 1, 2]), rng.randrange(-200, 200)) for _ in range(150)]
-        return [(k, datetime(1970, 1, 1) + timedelta(seconds=s), rng.choice("ab")) for k, s in seconds]
+        return [(k, epoch + timedelta(seconds=s), rng.choice("ab")) for k, s in seconds]
 
     def nearest(key, time):
         distances = [(at - time if forward else time - at, d, at) for k, at, d in marks if k == key]
-        _, detail, at = min((m for m in distances if timedelta() <= m[0] <= reach), default=[None] * 3)
+        in_reach = [mark for mark in distances if timedelta() <= mark[0] <= reach]
+        _, detail, at = min(in_reach, default=[None] * 3)
         return at, detail
 
     probes, marks = moments(), moments()
@@ -60,7 +61,9 @@ def test_a_small_share_is_busy_only_if_it_crowds_one_period(spark, monkeypatch):
 def test_running_totals_and_quantiles_over_many_ranges(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(2)
-    records = [(rng.choice("aaaabc"), rng.choice([5, 5, rng.randrange(-9, 99)]), n) for n in range(500)]
+    records = [
+        (rng.choice("aaaabc"), rng.choice([5, 5, rng.randrange(-9, 99)]), n) for n in range(500)
+    ]
     records.append(("d", 1, 500))
     table = small_table(spark, records, "kind string, value int, id int")
     groups = {kind: sorted(r for r in records if r[0] == kind) for kind in "abcd"}
@@ -121,7 +124,8 @@ def test_keys_are_broadcast_only_while_few(spark, settings, few, join):
 def test_a_look_up_is_a_plain_join_whichever_keys_are_frequent(spark, how):
     keys = [None] * 3000 + [1] * 3000 + [2] * 3000 + [3, 4, 4]
     left = small_table(spark, enumerate(keys), "position int, id bigint")
-    table = small_table(spark, [(1, "a"), (1, "b"), (4, None), (None, "c")], "id bigint, note string")
+    notes = [(1, "a"), (1, "b"), (4, None), (None, "c")]
+    table = small_table(spark, notes, "id bigint, note string")
     assert rows(look_up(left, table, "id", how == "left")) == rows(left.join(table, "id", how))
 
 

@@ -83,7 +83,13 @@ def test_the_mart_is_plain_csv_under_the_callers_labels(refreshed):
         (FAULTY_EVENTS, FAULTY_ORDERS, "raw_values", "revenue_present", 3),
         ("2024-01-01 00:00:00,1,view,a,b,1,2\n", CLEAN_ORDERS, "raw_values", "fits_header", 1),
         ("2024-01-01T00:00:00,1,view,pdp,,\n" * 2, "", "staging", "not_empty", 3),
-        ("2024-01-01 00:00:00,abc,view,pdp,,\n", "2024-01-01 00:00:00,1,,,5\n", "load", "user_id", 2),
+        (
+            "2024-01-01 00:00:00,abc,view,pdp,,\n",
+            "2024-01-01 00:00:00,1,,,5\n",
+            "load",
+            "user_id",
+            2,
+        ),
         (CLEAN_EVENTS, CLEAN_ORDERS * 2, "audit", "unique_order_id", 6),
     ],
     ids=["missing_values", "long_record", "inexact_and_empty", "untypable", "repeated_ids"],
@@ -138,7 +144,8 @@ def test_a_corrected_input_starts_afresh_and_warnings_do_not_block(spark, store,
     with pytest.raises(RefreshBlocked):
         full_refresh(spark, *deliver(tmp_path, orders=CLEAN_ORDERS * 2), store.root)
     unusual_order = "2024-01-01 00:00:00,1,1,999,5\n"
-    outcome = full_refresh(spark, *deliver(tmp_path, orders=CLEAN_ORDERS + unusual_order), store.root)
+    corrected = deliver(tmp_path, orders=CLEAN_ORDERS + unusual_order)
+    outcome = full_refresh(spark, *corrected, store.root)
     assert not outcome.skipped_steps and store.read("orders").count() == 7
     warnings = [failure.rule for failure in outcome.business_rules.failures]
     assert warnings == ["order_without_purchase", "revenue_range"]

@@ -13,8 +13,8 @@ from tests.support import rows
 
 
 def test_rolled_up_users_are_within_five_percent(spark, folder):
-    users = defaultdict(list)
-    for time, user, name in rows(tables.shop_events(spark, folder), "datetime", "user_id", "event_name"):
+    events, users = tables.shop_events(spark, folder), defaultdict(list)
+    for time, user, name in rows(events, "datetime", "user_id", "event_name"):
         for period in (f"{time:%Y-%m}", f"{time:%Y}", "all") if name in STEPS else ():
             users[period, name].append(user)
     found = rows(queries.approx_funnel_rollup(spark, folder))
@@ -24,11 +24,13 @@ def test_rolled_up_users_are_within_five_percent(spark, folder):
 
 
 def test_overlaps_hold_for_audiences_far_larger_than_a_sketch(spark):
-    spans = dict(zip(PAGES, [(0, 300000), (200000, 400000), (0, 40), (10**6, 10**6 + 90000), (5, 9)]))
+    bounds = [(0, 300000), (200000, 400000), (0, 40), (10**6, 10**6 + 90000), (5, 9)]
+    spans = dict(zip(PAGES, bounds))
     views = spark.range(0).select(F.col("id").alias("user_id"), F.lit("").alias("page"))
     for page, span in spans.items():
         views = views.union(spark.range(*span).select("id", F.lit(page)))
-    found = rows(audiences.audience_overlap(views.union(views).withColumn("event_name", F.lit("view"))))
+    twice = views.union(views).withColumn("event_name", F.lit("view"))
+    found = rows(audiences.audience_overlap(twice))
     assert len(found) == 15
     for a, b, either, both in found:
         one, other = (set(range(*spans.get(page, [0]))) for page in (a, b))
@@ -61,7 +63,8 @@ def test_heavy_hitters_are_exactly_the_ids_with_one_percent(spark, folder):
 def test_a_flood_of_nulls_hides_no_heavy_hitter(spark):
     value = F.when(F.col("id") % 10000 == 0, -1).when(F.col("id") % 100 == 0, F.col("id"))
     sparse = spark.range(10**6, numPartitions=7).select(value.alias("product_id"))
-    assert rows(distributions.heavy_hitters(sparse, ["product_id"])) == [("product_id", -1, 10000, 100)]
+    found = distributions.heavy_hitters(sparse, ["product_id"])
+    assert rows(found) == [("product_id", -1, 10000, 100)]
 
 
 def test_heavy_hitters_among_far_more_ids_than_counters(spark):

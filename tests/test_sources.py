@@ -36,7 +36,8 @@ def hard_texts(alphabet: str, longest: int) -> list[str]:
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
     texts = [None, "NA", "🍐" * 9000, *hard_texts('\r\n"\\, a\0\ufeff#', 3)]
-    table = small_table(spark, [(t, n, t) for n, t in enumerate(texts)], "a string, n int, b string")
+    records = [(text, number, text) for number, text in enumerate(texts)]
+    table = small_table(spark, records, "a string, n int, b string")
     write_csv(table, str(tmp_path / "out"))
     assert rows(read_typed_csv(spark, str(tmp_path / "out"), table.schema)) == rows(table)
 

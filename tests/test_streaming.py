@@ -94,7 +94,8 @@ def test_shuffled_batches_and_crashes_give_the_batch_result(
 def test_arriving_files_are_loaded_or_quarantined(spark, store, tmp_path):
     inbox = Path(tmp_path / "inbox")
     inbox.mkdir()
-    for number, lines in enumerate([CLEAN_EVENTS, FAULTY_EVENTS + "2024-03-01 10:00:00,1,a,b,c,d,e"]):
+    too_long = "2024-03-01 10:00:00,1,a,b,c,d,e"
+    for number, lines in enumerate([CLEAN_EVENTS, FAULTY_EVENTS + too_long]):
         (inbox / f"{number}.csv").write_text(",".join(EVENTS.fields) + "\n" + lines)
         catch_up(ingest.validated_events(stream_deliveries(spark, str(inbox), EVENTS), store))
     assert store.read("events").count() == 28 and store.read("events").columns == [*EVENTS.columns]
@@ -123,7 +124,8 @@ def test_an_alert_is_raised_when_due_and_amended_later(spark, store, feed):
         feed(orders.order_alerts, events_of(spark, events), orders_of(spark, sales))
         return rows(store.read(orders.ALERTS), "order_id", "problem")
 
-    assert deliver([event(at(), "purchase", order=1), event(at(days=3))], [order(2), order(3)]) == []
+    first_days = [event(at(), "purchase", order=1), event(at(days=3))]
+    assert deliver(first_days, [order(2), order(3)]) == []
     assert deliver([event(at(days=4), order=2)], [order(4, at(days=4))]) == [
         (1, "purchase_without_order"),
         (2, "order_without_purchase"),
@@ -136,7 +138,8 @@ def test_an_alert_is_raised_when_due_and_amended_later(spark, store, feed):
 
 
 def test_a_late_event_joins_two_published_visits(spark, store, feed):
-    feed(browsing.live_visits, events_of(spark, [event(at(), "add"), event(at(hours=1), "purchase")]))
+    apart = [event(at(), "add"), event(at(hours=1), "purchase")]
+    feed(browsing.live_visits, events_of(spark, apart))
     assert rows(browsing.published_visits(store), "started_at", "cart_left") == [
         (at(), True),
         (at(hours=1), False),

@@ -15,7 +15,8 @@ from tests.support import at, day, event, events_of, order, orders_of, raw_of, r
 
 
 def load(store, events=CLEAN_EVENTS, orders=CLEAN_ORDERS):
-    raw_events, raw_orders = raw_of(store.spark, EVENTS, events), raw_of(store.spark, ORDERS, orders)
+    raw_events = raw_of(store.spark, EVENTS, events)
+    raw_orders = raw_of(store.spark, ORDERS, orders)
     loading.replace_tables(store, prepare_events(raw_events), prepare_orders(raw_orders))
 
 
@@ -55,7 +56,8 @@ def test_the_quarantine_keeps_line_text_and_reason(spark, store):
 
     hopeless = raw_of(spark, ORDERS, "soon,1,1,1,1")
     assert not quarantine.refresh_with_quarantine(store, raw[0], hopeless).passed
-    assert [store.read(name).count() for name in ("quarantined_orders", "orders", "mart")] == [1, 2, 8]
+    sizes = [store.read(name).count() for name in ("quarantined_orders", "orders", "mart")]
+    assert sizes == [1, 2, 8]
 
 
 def test_a_report_set_is_replaced_as_a_whole(spark, store):
