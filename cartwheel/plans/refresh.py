@@ -1,15 +1,13 @@
 """The full refresh: from two CSV inputs to the published tables, mart and reports.
 
-Each step writes to the store's workspace, and is recorded as finished in the same commit as its
-tables. Only the last step touches what readers see, and it switches all outputs at once. So a
-blocked or crashed run changes nothing for readers, and the next run carries on where it stopped.
+Only the last step touches what readers see, and it switches all outputs at once. So a blocked or
+crashed run changes nothing for readers, and the next run carries on where it stopped.
 
 The CSV is read twice, to check it and to type it, and its rows are written once.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.plans import loading, publishing, staging
+from cartwheel.plans.steps import Step, finished_steps, run_step
 from cartwheel.quality import gate, rules
 from cartwheel.quality.business import USUAL, Expectations, tallied_rule_report
 from cartwheel.quality.order_ids import sold_order_id
@@ -29,8 +28,6 @@ from cartwheel.sources.deliveries import input_files
 from cartwheel.sources.store import Draft, Snapshot, Store
 from cartwheel.sources.tables import small_table
 
-log = logging.getLogger(__name__)
-
 STAGES = ("raw_values", "staging", "load", "audit", "publish")
 BUSINESS_RULES = "business_rules"
 
@@ -80,41 +77,25 @@ def full_refresh(
     Raises `FileNotFoundError` for a missing input, `QualityError` for missing columns, and
     `RefreshBlocked` if the rows fail a blocking check.
     """
-    delivery = gate.open_delivery(spark, events_path, orders_path)
     store = Store(spark, root)
-    steps = _Steps(store, dict(zip(DATASETS, delivery)), expected, labels).in_order()
     inputs = repr((_file_stamps(spark, events_path, orders_path), expected, labels))
+    finished = finished_steps(store, inputs)
+    skipped = () if "release" in finished else tuple(finished)
+    delivery = () if "stage" in skipped else gate.open_delivery(spark, events_path, orders_path)
 
-    earlier = store.workspace().current().notes.get("refresh", {})
-    resumable = earlier.get("inputs") == inputs and len(earlier["finished"]) < len(steps)
-    skipped = tuple(finished_steps(store)) if resumable else ()
-
-    def run(number: int, draft: Draft) -> None:
-        name, _, work = steps[number]
-        work(draft)
-        if after_step:
-            after_step(name)
-        finished = [name for name, _, _ in steps[: number + 1]]
-        draft.notes["refresh"] = {"inputs": inputs, "finished": finished, "as_of": draft.number}
-
-    for number in range(len(skipped), len(steps)):
-        name, stage, _ = steps[number]
+    done = list(skipped)
+    steps = _Refresh(store, dict(zip(DATASETS, delivery)), expected, labels).steps()
+    for step in steps[len(skipped) :]:
         try:
-            _commit_with_retries(store.workspace(), name, partial(run, number), retries)
+            run_step(store, step, inputs, done, retries, after_step)
         except QualityError as error:
-            raise RefreshBlocked(stage, error.failures) from None
+            raise RefreshBlocked(step.stage, error.failures) from None
+        done.append(step.name)
 
     published = store.current()
     return RefreshOutcome(published, Verdict.of(published.read(BUSINESS_RULES)), skipped)
 
 
-def finished_steps(store: Store) -> list[str]:
-    """The steps that the latest refresh finished; none if another job used the workspace since."""
-    work = store.workspace().current()
-    progress = work.notes.get("refresh", {})
-    return progress["finished"] if progress.get("as_of") == work.number else []
-
-
 def stage_report(store: Store, blocked: RefreshBlocked | None = None) -> DataFrame:
     """How each stage of a run went, beside the number of rows that are stored after it."""
     passed = STAGES.index(blocked.stage) if blocked else len(STAGES)
@@ -132,7 +113,7 @@ def stage_report(store: Store, blocked: RefreshBlocked | None = None) -> DataFra
 
 
 @dataclass(frozen=True)
-class _Steps:
+class _Refresh:
     """The work of one refresh. Each step reads what the steps before it left in the workspace."""
 
     store: Store
@@ -140,18 +121,17 @@ class _Steps:
     expected: Expectations
     labels: Labels | None
 
-    def in_order(self) -> list[tuple[str, str, Callable[[Draft], None]]]:
-        """Each step's name, the stage that it belongs to, and its work."""
+    def steps(self) -> list[Step]:
         return [
-            ("inspect", "raw_values", partial(_for_both, self.inspect)),
-            ("report_business_rules", "raw_values", self.report_business_rules),
-            ("stage", "staging", self.stage_both),
-            ("require_values", "load", partial(_for_both, self.require_values)),
-            ("load_events", "load", partial(self.load, EVENTS)),
-            ("load_orders", "load", partial(self.load, ORDERS)),
-            ("audit", "audit", self.audit),
-            ("export", "publish", partial(publishing.publish_outputs, labels=self.labels)),
-            ("release", "publish", self.release),
+            Step("inspect", "raw_values", partial(_for_both, self.inspect)),
+            Step("report_business_rules", "raw_values", self.report_business_rules),
+            Step("stage", "staging", self.stage_both),
+            Step("require_values", "load", partial(_for_both, self.require_values)),
+            Step("load_events", "load", partial(self.load, EVENTS)),
+            Step("load_orders", "load", partial(self.load, ORDERS)),
+            Step("audit", "audit", self.audit),
+            Step("export", "publish", partial(publishing.publish_outputs, labels=self.labels)),
+            Step("release", "publish", self.release),
         ]
 
     def inspect(self, dataset: Dataset, draft: Draft) -> None:
@@ -207,20 +187,6 @@ def _for_both(work: Callable[[Dataset, Draft], None], draft: Draft) -> None:
     Verdict(of_events + of_orders).enforce()
 
 
-def _commit_with_retries(
-    workspace: Store, name: str, work: Callable[[Draft], None], retries: int
-) -> None:
-    for tries_left in range(retries, -1, -1):
-        try:
-            with workspace.change() as draft:
-                work(draft)
-            return
-        except Exception as error:
-            if isinstance(error, QualityError) or not tries_left:
-                raise
-            log.warning("Step %s failed and is tried again: %s", name, error)
-
-
 def _file_stamps(spark: SparkSession, *paths: str) -> tuple:
     """The paths, with a digest of the names, sizes and change times of their files."""
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))

@@ -71,6 +71,8 @@ def stream_deliveries(spark: SparkSession, path: str, dataset: Dataset, **option
 
 def input_files(spark: SparkSession, *paths: str) -> DataFrame:
     """The `path`, `length` and `modificationTime` of the files of inputs. None is opened."""
+    for path in paths:
+        require_path(spark, path)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return reader.load(list(paths)).drop("content")
 

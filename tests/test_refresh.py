@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from cartwheel.plans import publishing
-from cartwheel.plans.refresh import RefreshBlocked, finished_steps, full_refresh, stage_report
+from cartwheel.plans.refresh import RefreshBlocked, full_refresh, stage_report
+from cartwheel.plans.steps import finished_steps
 from cartwheel.quality.rules import QualityError
 from cartwheel.reports.labels import RUSSIAN
 from cartwheel.sources.store import Store
