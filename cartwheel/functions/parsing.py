@@ -81,13 +81,18 @@ def to_exact_time(text: Column) -> Column:
 
 def to_readable_time(text: Column) -> Column:
     """A time in a looser ISO form: unpadded, with a `T` or a fraction, or cut short."""
-    return F.when(text.rlike(_READABLE_TIME), text.try_cast(TIME))
+    return F.coalesce(to_exact_time(text), F.when(text.rlike(_READABLE_TIME), text.try_cast(TIME)))
 
 
 def is_number_between(text: Column, low: float, high: float) -> Column:
-    """True if the text is a number from `low` to `high`, however many digits it has; never null."""
-    inside = (_compare(text, low) >= 0) & (_compare(text, high) <= 0)
-    return F.when(text.rlike(_NUMBER), inside).otherwise(False)
+    """True if the text is a number from `low` to `high`, however many digits it has; never null.
+
+    A double settles it, unless the text rounds to a bound itself. Then its digits decide.
+    """
+    rounded = text.try_cast("double")
+    high_enough = (rounded > low) | ((rounded == low) & ~text.rlike(_just_beyond(low, -1)))
+    low_enough = (rounded < high) | ((rounded == high) & ~text.rlike(_just_beyond(high, 1)))
+    return F.when(text.rlike(_NUMBER), high_enough & low_enough).otherwise(False)
 
 
 def _to_decimal(number: Column, decimal_type: str) -> Column:
@@ -96,20 +101,14 @@ def _to_decimal(number: Column, decimal_type: str) -> Column:
     return tamed.try_cast(decimal_type)
 
 
-def _compare(number: Column, bound: float) -> Column:
-    """-1, 0 or 1 as the number's text is below, at or above the bound.
+def _just_beyond(bound: float, side: int) -> str:
+    """Of the numbers that round to the bound, a pattern for those below (-1) or above (1) it.
 
-    A double settles it unless the text rounds to the bound itself. Its digits then either are the
-    bound's, continue them (1000.00…01) or fall just short of them (999.99…9).
+    Away from zero they continue the bound's digits (1000.00…01). Towards zero they fall short of
+    them (999.99…9).
     """
-    rounded = number.try_cast("double")
-    digits = F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))
-    bound_digits = "".join(map(str, Decimal(str(bound)).as_tuple().digits)).strip("0")
-    outward = F.when(number.rlike(r"\A *-"), -1).otherwise(1)
-    return (
-        F.when(rounded > bound, 1)
-        .when(rounded < bound, -1)
-        .when(digits == bound_digits, 0)
-        .when(digits.startswith(bound_digits), outward)
-        .otherwise(-outward)
-    )
+    if bound == 0:
+        return r"\A *-[0.]*+[1-9]" if side < 0 else r"\A[ +]*+[0.]*+[1-9]"
+    significant = "".join(map(str, Decimal(str(bound)).as_tuple().digits)).strip("0")
+    digits = r"\.?".join(significant)
+    return r"\A[ +-]*+[0.]*+" + (f"{digits}[0.]*+[1-9]" if bound * side > 0 else f"(?!{digits})")

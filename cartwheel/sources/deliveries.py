@@ -23,7 +23,7 @@ from cartwheel.sources.scratch import materialize
 
 # The largest file that is left to a single task, and the smallest that is worth splitting.
 ONE_TASK_BYTES = 256 * 2**20
-_WORTH_SPLITTING_BYTES = 32 * 2**20
+_WORTH_SPLITTING_BYTES = 16 * 2**20
 
 _MISFIT = "_misfit_record"
 

@@ -62,10 +62,11 @@ def whole_records(lines: DataFrame) -> DataFrame:
     """Rejoin each record that has a line break inside quotes, under the number of its first line.
 
     The first and last line of such a record have an odd number of quotes, and no other line has.
-    So only those lines are put in order; every two of them enclose a record.
+    So only those lines are put in order; every two of them enclose a record. Lines must be numbered
+    through all files.
     """
     text = F.col("line_text")
-    odd = lines.where(csv_fields.count_character(text, '"') % 2 == 1)
+    odd = lines.where(text.contains('"') & (csv_fields.count_character(text, '"') % 2 == 1))
     opens = csv_fields.ends_inside_quotes(text).alias("opens")
     ends = materialize(odd.select(*_LINE, opens), "ends")
     if ends.where("opens").isEmpty():
@@ -79,27 +80,25 @@ def whole_records(lines: DataFrame) -> DataFrame:
     parts = materialize(
         ends.groupBy("file_name", F.shiftright(F.col("nth") + 1, 1))
         .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
-        .select("file_name", enclosed, "first"),
+        .select(enclosed, "first"),
         "parts",
     )
     texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    rejoined = lines.join(parts, _LINE).groupBy("file_name", "first").agg(F.array_join(texts, "\n"))
-    rejoined = materialize(rejoined.toDF(*_LINE, "line_text"), "records")
-    return lines.join(parts, _LINE, "left_anti").unionByName(rejoined)
+    records = lines.join(parts, "line_no").groupBy("file_name", F.col("first").alias("line_no"))
+    rejoined = materialize(records.agg(F.array_join(texts, "\n").alias("line_text")), "records")
+    return lines.join(parts, "line_no", "left_anti").unionByName(rejoined)
 
 
 def headers(lines: DataFrame) -> DataFrame:
     """Each file's `header` fields and `header_line`: those of its first line that is not blank."""
-    first = F.min(F.when(_has_text(), F.struct("line_no", "line_text")))
-    text = F.regexp_replace("first.line_text", rf"\A{csv_fields.BYTE_ORDER_MARK}", "")
-    return (
-        lines.groupBy("file_name")
-        .agg(first.alias("first"))
-        .select(
-            "file_name",
-            F.coalesce(csv_fields.split_fields(text), F.array()).alias("header"),
-            F.col("first.line_no").alias("header_line"),
-        )
+    first = F.min(F.when(_has_text(), F.col("line_no"))).alias("line_no")
+    starts = materialize(lines.groupBy("file_name").agg(first), "starts")
+    early = lines.where(F.col("line_no") <= starts.agg(F.max("line_no")).scalar())
+    text = F.regexp_replace("line_text", rf"\A{csv_fields.BYTE_ORDER_MARK}", "")
+    return starts.join(early.join(starts, _LINE, "left_semi"), _LINE, "left").select(
+        "file_name",
+        F.coalesce(csv_fields.split_fields(text), F.array()).alias("header"),
+        F.col("line_no").alias("header_line"),
     )
 
 

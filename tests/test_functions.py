@@ -71,6 +71,7 @@ def test_enormous_exponents_are_settled_without_expanding_them(spark):
     "low, high, inside, outside",
     [
         (-5, 0, ["-5", "-0", "-1e-400", "-4." + "9" * 30], ["1e-400", "-5." + "0" * 30 + "1"]),
+        (0, 10.5, ["-0", "1e-400", "1.05e1", "10.4" + "9" * 30], ["-1e-400", f"10.5{1:030}"]),
         (0.1, 99, [".1", "99.0", "98." + "9" * 30], ["0.0" + "9" * 30, "99." + "0" * 30 + "1"]),
     ],
 )
