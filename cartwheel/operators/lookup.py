@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.combine import broadcast_if_few, stack
 
+# The most rows of a table that is sent to every executor as a whole.
+SMALL_TABLE_ROWS = 500_000
+
 # A key is frequent if a sample of 1% has it this often, which takes about a thousand rows.
 _SAMPLE = 0.01
 _SIGHTINGS = 10
@@ -16,13 +19,17 @@ _MOST_FREQUENT_KEYS = 10_000
 def look_up(rows: DataFrame, table: DataFrame, key: str, keep_unmatched: bool = False) -> DataFrame:
     """The inner join of `rows` with the narrow `table`, or with `keep_unmatched` the left join.
 
-    Rows with a null or a frequent key are not shuffled, since they would share one task; the few
-    table rows that they need are broadcast. Adaptive execution is no help with copies of a row: it
-    measures skew in compressed bytes, and copies compress to almost nothing.
+    A small table is broadcast. With a larger one, rows with a null or a frequent key are still not
+    shuffled, since they would share one task; only the table rows that they need are broadcast.
+    Adaptive execution is no help with copies of a row: it measures skew in compressed bytes, and
+    copies compress to almost nothing.
 
     Frequent keys are spotted in a sample. That picks a row's route, and never changes the result.
     """
     how = "left" if keep_unmatched else "inner"
+    if table.count() <= SMALL_TABLE_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+
     sightings = rows.select(key).dropna().sample(_SAMPLE, seed=0).groupBy(key).count()
     by_frequency = sightings.where(F.col("count") >= _SIGHTINGS).orderBy(F.desc("count"))
     frequent = [row[key] for row in by_frequency.head(_MOST_FREQUENT_KEYS)]

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
+from bisect import bisect_right
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import day_of
-from cartwheel.operators.combine import BROADCAST_KEYS, stack
+from cartwheel.operators.combine import BROADCAST_KEYS, broadcast_if_few, matching, stack
 from cartwheel.operators.prepare import enriched, latest_versions
 from cartwheel.operators.screening import LOADED, screened
-from cartwheel.operators.series import days_with_rows
+from cartwheel.operators.series import days_with_rows, on_days
 from cartwheel.plans.loading import LAYOUT, events_on, write_table
 from cartwheel.plans.publishing import publish_outputs
 from cartwheel.reports.labels import Labels
@@ -64,13 +66,15 @@ def _merge_orders(draft: Draft, raw: DataFrame) -> Merge:
     content = F.struct(*ORDERS.fields)
     winners = latest_versions(usable, "order_id").select(*ORDERS.fields)
     stored = draft.read_or_empty(ORDERS.name, winners).select(*ORDERS.fields)
-    compared = winners.join(stored.select("order_id", content.alias("before")), "order_id", "left")
+    before = matching(stored, usable, "order_id").select("order_id", content.alias("before"))
+    compared = winners.join(before, "order_id", "left")
     change = F.when(F.col("before").isNull(), INSERTED).when(F.col("before") != content, UPDATED)
     changes = materialize(
         compared.select(*ORDERS.fields, change.alias("change_type")).dropna(), "changes"
     )
     if ORDERS.name not in draft or not changes.isEmpty():
-        merged = stack(stored.join(changes, "order_id", "left_anti"), changes)
+        changed_ids = broadcast_if_few(changes.select("order_id"))
+        merged = stack(stored.join(changed_ids, "order_id", "left_anti"), changes)
         write_table(draft, ORDERS, enriched(merged, ORDERS))
     return Merge(changes, rejected)
 
@@ -106,18 +110,21 @@ def append_to_events(draft: Draft, events: DataFrame) -> None:
 def unseen_events(draft: Draft, offered: DataFrame, few: int = BROADCAST_KEYS) -> DataFrame:
     """The distinct events among the materialized `offered` ones that are not stored, however old.
 
-    Only the days on offer are read. Up to `few` offered events are also broadcast as hashes, which
-    keeps nearly all stored rows out of the shuffle. Equality is then decided on the whole event.
+    Only the days on offer are read. Late events touch many days with a few rows each; up to `few`
+    of them are broadcast as hashes, which keeps nearly all stored rows of those days out of the
+    shuffle. Equality is then decided on the whole event.
     """
     fields = list(EVENTS.fields)
     if EVENTS.name not in draft:
         return offered.select(*fields).distinct()
-    days = days_with_rows(offered)
-    stored = events_on(draft, days)
-    if sum(days.values()) <= few:
-        digest = F.xxhash64(*fields).alias("digest")
-        digests = F.broadcast(offered.select(digest))
-        stored = stored.select("*", digest).join(digests, "digest", "left_semi")
+    sizes = days_with_rows(offered)
+    days = sorted(sizes, key=sizes.get)
+    light = bisect_right(list(accumulate(map(sizes.get, days))), few)
+
+    digest = F.xxhash64(*fields).alias("digest")
+    digests = F.broadcast(on_days(offered, days[:light]).select(digest))
+    suspects = events_on(draft, days[:light]).select("*", digest).join(digests, "digest", "semi")
+    stored = stack(suspects, events_on(draft, days[light:]))
     return (
         stack(offered.select(*fields), stored.select(*fields, F.lit(1).alias("stored")))
         .groupBy(*fields)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from cartwheel.functions.dates import day_of
 from cartwheel.functions.events import count_names
 from cartwheel.functions.ratios import or_zero, reported
-from cartwheel.operators.combine import stack
+from cartwheel.operators.combine import matching, stack
 from cartwheel.operators.purchases import purchase_revenue
 from cartwheel.operators.series import days_with_rows, on_days
 from cartwheel.plans.merging import INSERTED, KEPT, UPDATED
 from cartwheel.reports.funnels import rates, user_step_counts
+from cartwheel.sources.scratch import materialize
 from cartwheel.sources.store import Store
 
 USER_FUNNEL = "user_funnel"
@@ -31,19 +32,28 @@ def fold_into_user_funnel(store: Store, events: DataFrame, delivery: str) -> boo
     counts = count_names()
     new = user_step_counts(events).withColumn("first_delivery", F.lit(delivery))
     with store.change() as draft:
-        old = draft.read_or_empty(USER_FUNNEL, new)
-        totals = new.alias("new").join(old.alias("old"), "user_id", "left")
-        totals = totals.select(
-            "user_id",
-            *[(F.col(f"new.{name}") + or_zero(f"old.{name}")).alias(name) for name in counts],
-            F.coalesce("old.first_delivery", "new.first_delivery").alias("first_delivery"),
-            F.lit(delivery).alias("last_delivery"),
-        )
+        totals = _added_to(draft.read(USER_FUNNEL), new) if USER_FUNNEL in draft else new
+        totals = totals.withColumn("last_delivery", F.lit(delivery))
         draft.upsert(USER_FUNNEL, totals.select("*", *rates(counts)), ["user_id"])
         draft.notes[USER_FUNNEL] = [*applied, delivery]
     return True
 
 
+def _added_to(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The new counts plus their users' stored ones."""
+    new = materialize(new, "counts")
+    old = matching(stored, new, "user_id")
+    return (
+        new.alias("new")
+        .join(old.alias("old"), "user_id", "left")
+        .select(
+            "user_id",
+            *[(F.col(f"new.{n}") + or_zero(f"old.{n}")).alias(n) for n in count_names()],
+            F.coalesce("old.first_delivery", "new.first_delivery").alias("first_delivery"),
+        )
+    )
+
+
 def user_funnel_after(store: Store, delivery: str) -> DataFrame:
     """The stored per-user funnel, with whether the delivery inserted, updated or kept each row."""
     change = (

@@ -21,8 +21,9 @@ def live_funnel(events: DataFrame, store: Store) -> DataStreamWriter:
     """Publish the exact overall funnel after each batch, by adding the users new to each step.
 
     The state holds the time of the batch in which a user first took each step, so a step is new
-    when that is also the user's latest batch. Dropping duplicates would tell the same, but would
-    send all of a busy user's events to one task, where an aggregation combines them first.
+    when that is also the user's latest batch; the clock must not be set back between batches.
+    Dropping duplicates would tell the same, but would send all of a busy user's events to one
+    task, where an aggregation combines them first.
     """
     counts = unique_names()
     first_batches = [

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.operators import timeline
+from cartwheel.operators import lookup, timeline
 from cartwheel.session import build_session
 from cartwheel.sources.store import Store
 from tests.awkward_shop import write_awkward_shop
@@ -46,6 +46,12 @@ def settings(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture(params=[lookup.SMALL_TABLE_ROWS, 0], ids=["small_table", "large_table"])
+def either_look_up(request, monkeypatch):
+    """Makes look-ups take each of their two ways in turn."""
+    monkeypatch.setattr(lookup, "SMALL_TABLE_ROWS", request.param)
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     return write_awkward_shop(tmp_path_factory.mktemp("awkward"))

@@ -121,6 +121,7 @@ def test_keys_are_broadcast_only_while_few(spark, settings, few, join):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.usefixtures("either_look_up")
 def test_a_look_up_is_a_plain_join_whichever_keys_are_frequent(spark, how):
     keys = [None] * 3000 + [1] * 3000 + [2] * 3000 + [3, 4, 4]
     left = small_table(spark, enumerate(keys), "position int, id bigint")

@@ -22,6 +22,12 @@ def test_busy_users_change_no_result(spark, name, awkward_and_busy):
     assert_matches_sql(spark, STATED[name], awkward_and_busy)
 
 
+@pytest.mark.parametrize("name", ["event_order_mart", "purchase_order_mismatch"])
+@pytest.mark.usefixtures("either_look_up")
+def test_the_number_of_orders_changes_no_result(spark, name, awkward):
+    assert_matches_sql(spark, STATED[name], awkward)
+
+
 @pytest.mark.parametrize("name", OTHERS)
 def test_query_without_sql_copes_with_empty_tables(spark, name, empty):
     fixed_rows = {"approx_audience_overlap": 15, "export_reports": 4}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartwheel.customers import queries as customers
 from cartwheel.journeys import queries as journeys
 from cartwheel.journeys.visits import VISIT_GAP, visit_pieces
+from cartwheel.operators import lookup
 from cartwheel.operators.prepare import enriched
 from cartwheel.operators.series import on_days
 from cartwheel.operators.timeline import user_timelines
@@ -109,11 +110,14 @@ def rows_per_task(frame):
 
 
 @pytest.mark.parametrize("join", [event_order_mart, purchase_order_mismatch])
-def test_copies_of_one_purchase_do_not_meet_in_one_task(lopsided, settings, join):
+def test_copies_of_one_purchase_do_not_meet_in_one_task(lopsided, settings, monkeypatch, join):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
-    orders = lopsided.distinct().withColumn("product_id", F.lit(2))
-    joined = join(enriched(lopsided, EVENTS), enriched(orders, ORDERS)).dropna()
-    sizes = rows_per_task(joined)
+    events = enriched(lopsided, EVENTS)
+    orders = enriched(lopsided.distinct().withColumn("product_id", F.lit(2)), ORDERS)
+    assert rows_per_task(join(events, orders).dropna()) == rows_per_task(events)
+
+    monkeypatch.setattr(lookup, "SMALL_TABLE_ROWS", 0)
+    sizes = rows_per_task(join(events, orders).dropna())
     assert sum(sizes) == 90000 and max(sizes) < 9000
 
 

@@ -162,3 +162,15 @@ def test_a_view_from_the_future_does_not_shut_out_later_ones(spark, store, feed)
     starts = [at(minutes=minute) for minute in range(-45, 30, 15)]
     assert rows(found, "window_start", "page_views") == list(zip(starts, [1, 2, 2, 2, 1]))
     assert late_rows(store.current(), browsing.PAGE_VIEWS) == 2
+
+
+def test_rows_just_after_midnight_reach_back_into_the_stored_day_before(spark, store, feed):
+    def both(events, store):
+        catch_up(browsing.sliding_page_views(events, store))
+        return browsing.live_visits(events, store)
+
+    for minutes in (-10, 10, 30):
+        feed(both, events_of(spark, [event(at(hours=12, minutes=minutes))]))
+    assert rows(browsing.published_visits(store), "event_count") == [(3,)]
+    counts = rows(store.read(browsing.PAGE_VIEWS), "window_start", "page_views")
+    assert [count for _, count in counts] == [1, 2, 2, 3, 2, 1, 1]

@@ -96,9 +96,9 @@ def test_appending_stores_each_new_event_once(spark, store):
     load(store, CLEAN_EVENTS * 2)
     raw = raw_of(spark, EVENTS, CLEAN_EVENTS + FAULTY_EVENTS * 2)
     usable = typed(raw, EVENTS).dropna(subset=EVENTS.required_fields)
-    without_broadcast = rows(merging.unseen_events(store.current(), usable, few=0))
+    other_ways = [rows(merging.unseen_events(store.current(), usable, few)) for few in (0, 10)]
     first, second = merging.append_events(store, raw), merging.append_events(store, raw)
-    assert rows(first.changes) == without_broadcast
+    assert other_ways == [rows(first.changes)] * 2
     assert (first.rejected_rows, first.changes.count(), second.changes.count()) == (4, 8, 0)
     assert store.read("events").count() == 48
 
