@@ -27,6 +27,7 @@ from cartwheel.session import build_session
 from cartwheel.sources.csv_files import write_csv
 from cartwheel.sources.deliveries import read_numbered_delivery, stream_deliveries
 from cartwheel.sources.inbox import read_uploads
+from cartwheel.sources.lines import StrayQuote
 from cartwheel.sources.scratch import materialize
 from cartwheel.sources.store import Store
 from cartwheel.streaming.ingest import validated_events
@@ -42,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.run(args)
-    except (FileNotFoundError, QualityError) as refusal:
+    except (FileNotFoundError, QualityError, StrayQuote) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

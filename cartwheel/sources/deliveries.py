@@ -9,7 +9,7 @@ from __future__ import annotations
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
@@ -100,5 +100,15 @@ def _parse(
     schema = StructType([StructField(name, StringType()) for name in (*header, _MISFIT)])
     reader = reader.options(**DIALECT, enforceSchema=False, columnNameOfCorruptRecord=_MISFIT)
     records = reader.options(**options).schema(schema).csv(path)
-    too_long = F.coalesce(count_fields(F.col(_MISFIT)) > len(header), F.lit(False))
-    return records.select(*names, too_long.alias(TOO_LONG))
+    last_field = F.col("`{}`".format(header[-1].replace("`", "``")))
+    too_long = (count_fields(F.col(_MISFIT)) > len(header)) | _holds_record(last_field, len(header))
+    return records.select(*names, F.coalesce(too_long, F.lit(False)).alias(TOO_LONG))
+
+
+def _holds_record(field: Column, width: int) -> Column:
+    """True if a later line of the field has a time and a whole record's commas.
+
+    A quote left open in the last field swallows the lines after it, and the record still fits.
+    """
+    record = rf"\n(?=[^\n]*\d\d:\d\d:\d\d)(?:[^,\n]*+,){{{width - 1}}}"
+    return field.contains("\n") & field.rlike(record)

@@ -22,6 +22,10 @@ from cartwheel.sources.scratch import materialize
 _LINE = ["file_name", "line_no"]
 
 
+class StrayQuote(ValueError):
+    """A quote neither opens nor closes a field, so it is unknown where a file's records end."""
+
+
 def numbered(text: DataFrame, file_name: Column, per_file: bool = True) -> DataFrame:
     """Number lines that were read as text: from 1 in each file, or through all in name order.
 
@@ -74,7 +78,7 @@ def whole_records(lines: DataFrame) -> DataFrame:
     ends = with_running_totals(ends, ["line_no"], {"nth": F.lit(1)}, by=["file_name"])
     unpaired = (F.col("nth") % 2 == 1) & (~F.col("opens") | (F.col("nth") == F.col("nth_overall")))
     if stray := ends.where(unpaired).head():
-        raise ValueError(f"{stray.file_name} has a stray quote in line {stray.line_no}")
+        raise StrayQuote(f"{stray.file_name} has a stray quote in line {stray.line_no}")
 
     enclosed = F.explode(F.sequence("first", "last")).alias("line_no")
     parts = materialize(

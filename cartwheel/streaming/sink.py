@@ -23,17 +23,23 @@ def into_store(
     The batch's number is committed together with its changes, so a batch that Spark replays after
     a crash is recognised. `apply` gets the batch, or what `condense` leaves of it, as a table that
     it may read many times. A stream that aggregates delivers the groups that changed.
+
+    A stream that has lost its checkpoint numbers its batches anew, and is refused.
     """
     last_batch = f"{job}.last_batch"
 
     def commit(batch: DataFrame, number: int) -> None:
-        if number <= store.current().notes.get(last_batch, -1):
+        stream_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        known_id, applied = store.current().notes.get(last_batch, (stream_id, -1))
+        if known_id != stream_id:
+            raise RuntimeError(f"{job} has written to {store.root} from another checkpoint")
+        if number <= applied:
             # The batch must still be computed, for Spark to save the stream's own state.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(), store.change() as draft:
             apply(draft, materialize(condense(batch) if condense else batch, job, store.spark))
-            draft.notes[last_batch] = number
+            draft.notes[last_batch] = (stream_id, number)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)
     return writer.option("checkpointLocation", f"{store.root}/_checkpoints/{job}")

@@ -30,6 +30,14 @@ def test_the_gate_counts_every_column_and_blocks(spark, tmp_path):
         verdict.enforce()
 
 
+@pytest.mark.parametrize("ending", ['"pdp,1,', 'pdp,"1,', 'pdp,1,"7'])
+def test_an_unclosed_quote_that_swallows_later_lines_is_blocked(spark, tmp_path, ending):
+    # The broken line is made up for the test.
+    events = f"2023-01-01 08:00:00,1,view,{ending}\n{CLEAN_EVENTS * 100}"
+    _, verdict = gate.check_delivery(spark, *deliver(tmp_path, events))
+    assert [failure.rule for failure in verdict.blocking] == ["fits_header"]
+
+
 def test_business_rules_only_warn(spark):
     report = business.business_rule_report(
         raw_of(spark, EVENTS, FAULTY_EVENTS), raw_of(spark, ORDERS, FAULTY_ORDERS)

@@ -56,6 +56,7 @@ def test_a_missing_input_is_named(spark, tmp_path):
         f"{ORDER_HEADER}\nt,u,p,o,r",
         f"\ufeff{ORDER_HEADER}\r\n\r\nt,u,p,o,r\r\n",
         '\n"revenue",note,order_id,product_id,user_id,datetime\nr,"x,y",o,p,"u",t\n',
+        f"{ORDER_HEADER},a.`b\nt,u,p,o,r,other\n",
         f",User_ID,{ORDER_HEADER},revenue\n0,other,t,u,p,o,r,again\n",
     ],
 )

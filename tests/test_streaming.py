@@ -174,3 +174,13 @@ def test_rows_just_after_midnight_reach_back_into_the_stored_day_before(spark, s
     assert rows(browsing.published_visits(store), "event_count") == [(3,)]
     counts = rows(store.read(browsing.PAGE_VIEWS), "window_start", "page_views")
     assert [count for _, count in counts] == [1, 2, 2, 3, 2, 1, 1]
+
+
+def test_a_stream_without_its_checkpoint_is_refused(spark, store, feed, tmp_path):
+    def elsewhere(events, store):
+        writer = funnels.live_user_funnel(events, store)
+        return writer.option("checkpointLocation", str(tmp_path / "new"))
+
+    feed(funnels.live_user_funnel, events_of(spark, [event(at())]))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        feed(elsewhere, events_of(spark, [event(at(), user=2)]))
