@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Sequence
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -50,15 +51,18 @@ def read_delivery(
 def read_numbered_delivery(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """The same fields with the `line_no` on which each record starts, at the cost of one copy.
 
-    Several files are numbered through in the order of their names, and each is read by its own
-    header. Jobs need the number to tell which version of an order came last.
+    Jobs need the number to tell which version of an order came last. Several files are numbered
+    through in the order of their names. Each is read by its own header, and a field that any of
+    those lacks is left out.
     """
-    header = _first_header(spark, path)
-    names = [name for name in dataset.fields if name in header]
+    require_path(spark, path)
     text = spark.read.text(path, lineSep="\n")
     all_lines = lines.numbered(text, F.col("_metadata.file_path"), per_file=False)
     records = lines.without_carriage_returns(lines.whole_records(all_lines))
     file_headers = materialize(lines.headers(records), "headers")
+    in_every_file = [F.bool_and(F.array_contains("header", name)) for name in dataset.fields]
+    found = file_headers.where(F.size("header") > 0).agg(*in_every_file).first()
+    names = list(compress(dataset.fields, found))
     return lines.fields_by_name(records, file_headers, names).select("line_no", *names, TOO_LONG)
 
 

@@ -85,6 +85,14 @@ def test_parts_with_different_headers_are_never_misread(spark, tmp_path):
             read_delivery(spark, str(tmp_path), ORDERS, limit).collect()
 
 
+def test_a_column_that_one_part_lacks_is_absent_rather_than_null(spark, tmp_path):
+    file_with(tmp_path / "a.csv", f"{ORDER_HEADER}\n" + "t,u,p,o,r\n" * 9)
+    file_with(tmp_path / "b.csv", "datetime,user_id,product_id,revenue\nt,u,p,r\n")
+    file_with(tmp_path / "c.csv", "\n")
+    raw = read_numbered_delivery(spark, str(tmp_path), ORDERS)
+    assert raw.columns == ["line_no", "datetime", "user_id", "product_id", "revenue", TOO_LONG]
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_large_file_with_line_breaks_in_fields_is_split(spark, tmp_path, settings, line_end):
     records = [(str(n), "u", t, "p", "q", t) for n, t in enumerate(hard_texts('\r\n", a', 4)[1:])]
