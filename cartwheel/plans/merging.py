@@ -97,9 +97,8 @@ def append_events(store: Store, raw: DataFrame) -> Merge:
 
 def _append_events(draft: Draft, raw: DataFrame) -> Merge:
     usable, rejected = _usable_rows(raw, EVENTS)
-    added = materialize(unseen_events(draft, usable), "unseen")
-    append_to_events(draft, added)
-    return Merge(added, rejected)
+    append_to_events(draft, unseen_events(draft, usable))
+    return Merge(draft.last_appended(EVENTS.name).select(*EVENTS.fields), rejected)
 
 
 def append_to_events(draft: Draft, events: DataFrame) -> None:
@@ -117,14 +116,11 @@ def unseen_events(draft: Draft, offered: DataFrame, few: int = BROADCAST_KEYS) -
     fields = list(EVENTS.fields)
     if EVENTS.name not in draft:
         return offered.select(*fields).distinct()
-    sizes = days_with_rows(offered)
-    days = sorted(sizes, key=sizes.get)
-    light = bisect_right(list(accumulate(map(sizes.get, days))), few)
-
+    light, heavy = _light_and_heavy_days(days_with_rows(offered), few)
     digest = F.xxhash64(*fields).alias("digest")
-    digests = F.broadcast(on_days(offered, days[:light]).select(digest))
-    suspects = events_on(draft, days[:light]).select("*", digest).join(digests, "digest", "semi")
-    stored = stack(suspects, events_on(draft, days[light:]))
+    digests = F.broadcast(on_days(offered, light).select(digest))
+    suspects = events_on(draft, light).select("*", digest).join(digests, "digest", "left_semi")
+    stored = stack(suspects, events_on(draft, heavy))
     return (
         stack(offered.select(*fields), stored.select(*fields, F.lit(1).alias("stored")))
         .groupBy(*fields)
@@ -134,6 +130,16 @@ def unseen_events(draft: Draft, offered: DataFrame, few: int = BROADCAST_KEYS) -
     )
 
 
+def _light_and_heavy_days(sizes: dict[int, int], few: int) -> tuple[list[int], list[int]]:
+    """All days if they have only `few` rows; else as many sparse days as do, and the others."""
+    days = sorted(sizes, key=sizes.get)
+    counts = [sizes[day] for day in days]
+    light = bisect_right(list(accumulate(counts)), few)
+    if light < len(days):
+        light = min(light, bisect_right(counts, counts[-1] / 10))
+    return days[:light], days[light:]
+
+
 def daily_growth(before: DataFrame, added: DataFrame, after: DataFrame) -> DataFrame:
     """Per date, the events stored before an append, those appended, and those stored after it."""
     parts = {"rows_before": before, "rows_added": added, "rows_after": after}

@@ -114,6 +114,12 @@ class Snapshot:
             changed.where((F.col("_age") == 1) & F.col(_REMOVED).isNull()).select(*columns)
         )
 
+    def last_appended(self, name: str) -> DataFrame:
+        """The rows that the latest append added to the table."""
+        table = self.tables[name]
+        newest = {name: Table(table.folders[-1:], table.schema, table.layout)}
+        return Snapshot(self.spark, self.root, self.number, newest, {}).read(name)
+
     def read_or_empty(self, name: str, like: DataFrame, days: Column | None = None) -> DataFrame:
         """The table's rows, or no rows with the columns of `like` before its first write."""
         return self.read(name, days) if name in self else like.limit(0)

@@ -96,13 +96,22 @@ def test_appending_stores_each_new_event_once(spark, store):
     load(store, CLEAN_EVENTS * 2)
     raw = raw_of(spark, EVENTS, CLEAN_EVENTS + FAULTY_EVENTS * 2)
     usable = typed(raw, EVENTS).dropna(subset=EVENTS.required_fields)
-    other_ways = [rows(merging.unseen_events(store.current(), usable, few)) for few in (0, 10)]
+    without_broadcast = rows(merging.unseen_events(store.current(), usable, few=0))
     first, second = merging.append_events(store, raw), merging.append_events(store, raw)
-    assert other_ways == [rows(first.changes)] * 2
+    assert rows(first.changes) == without_broadcast
     assert (first.rejected_rows, first.changes.count(), second.changes.count()) == (4, 8, 0)
     assert store.read("events").count() == 48
 
 
+def test_copies_are_found_on_crowded_and_on_sparse_days(spark, store):
+    today = [event(at(seconds=n)) for n in range(100)]
+    late = [event(at(days=-n), user=user) for n in range(1, 4) for user in (1, 2)]
+    with store.change() as draft:
+        merging.append_to_events(draft, events_of(spark, (today + late)[::2]))
+    unseen = merging.unseen_events(draft, events_of(spark, today + late), few=5)
+    assert rows(unseen) == sorted(record[:-1] for record in (today + late)[1::2])
+
+
 def test_a_delivery_is_folded_in_once_even_after_a_restart(spark, store):
     deliveries = {
         "first": [event(at(), user=1), event(at(), user=2)],
