@@ -9,10 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.llm import warc
+from cartwheel.llm.bpe import decoded, encode_documents, load_tokenizer
 from cartwheel.llm.html_text import main_text
+from cartwheel.llm.jaccard import similarity_groups
 from cartwheel.llm.language import identified_language, train_filters
+from cartwheel.llm.neighbours import build_index, nearest_neighbours
 from cartwheel.llm.packing import pack_documents
 from cartwheel.llm.personal_data import KINDS, personal_spans
+from cartwheel.llm.quality import fit_log_ratios, quality_verdict, trusted_documents
+from cartwheel.sources.scratch import scratch_folder
 from cartwheel.sources.tables import read_table
 
 
@@ -21,6 +27,11 @@ def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(read_table(spark, folder, "documents"))
 
 
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of those linked by a 3-word shingle similarity of 0.9 or more."""
+    return similarity_groups(read_table(spark, folder, "documents"), width=3, threshold=0.9)
+
+
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, learnt from two thirds of them; the others are `held_out`."""
     documents = read_table(spark, folder, "documents")
@@ -31,6 +42,17 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of what they decode to."""
+    tokenizer = load_tokenizer("word_bpe_49k.json")
+    return encode_documents(read_table(spark, folder, "documents"), tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decoded(spark, tokenizer, "ids"), 256).alias("decoded_sha256"),
+    )
+
+
 def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's main text and its length."""
     pages = read_table(spark, folder, "pages")
@@ -38,6 +60,41 @@ def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts, score and verdict, against those that are labelled as good."""
+    documents = read_table(spark, folder, "documents")
+    trusted = trusted_documents(documents, read_table(spark, folder, "labels"))
+    verdict = quality_verdict("text", fit_log_ratios(trusted, documents))
+    return documents.select("doc_id", F.inline(F.array(verdict)))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest of all vectors for each one whose id is a multiple of 50."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, and describe each record as it reads back.
+
+    A response's size and digest are measured; a revisit has those that its headers declare.
+    """
+    chunks = warc.page_chunks(read_table(spark, folder, "pages"))
+    records = warc.read_archives(warc.write_archives(chunks, scratch_folder(spark, "warc")))
+    header = F.col("headers")
+    revisits = header["WARC-Type"] == "revisit"
+    size = F.regexp_extract(F.col("http_head").cast("string"), r"Content-Length: (\d+)", 1)
+    digest = F.substring_index(header["WARC-Payload-Digest"], ":", -1)
+    return records.where("is_last").select(
+        header[warc.PAGE_ID].cast("long").alias("page_id"),
+        F.when(revisits, size.cast("long")).otherwise(F.col("bytes_so_far")).alias("payload_bytes"),
+        F.when(revisits, digest).otherwise(F.col("sha1_so_far")).alias("payload_digest"),
+        header["WARC-Type"].alias("record_type"),
+        header[warc.REFERS_TO_PAGE_ID].cast("long").alias("refers_to"),
+        (F.col("chunk_no") + 1).alias("n_chunks"),
+    )
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and digest of plain identifiers, and its spans with disguised ones."""
     documents = read_table(spark, folder, "documents")
@@ -47,7 +104,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter(plain, lambda span: span.kind == kind)).cast("long")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        places = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(places, ",")
 
     return documents.select("doc_id", personal_spans("text").alias("found")).select(
         "doc_id",
