@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +16,15 @@ from cartwheel.sources.store import PARQUET_OPTIONS, Store
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_tables: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that all executors can reach, and that lasts as long as the application."""
+    return _new_folder(spark, purpose).path
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
@@ -27,7 +33,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     folder = TemporaryFolder(spark, shared, f"cartwheel-{purpose}")
     if scope := _scope.get():
         scope.callback(folder.remove)
-    return folder.path
+    return folder
 
 
 @contextmanager
@@ -50,6 +56,14 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     size and lets later steps read single columns.
     """
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.options(**PARQUET_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, purpose)
+    rows.write.options(**PARQUET_OPTIONS).parquet(f"{folder.path}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that `materialize` gave, once nothing is going to read them again."""
+    for table in tables:
+        _tables.pop(table).remove()
