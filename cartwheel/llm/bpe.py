@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartwheel.llm.staging import staged
-from cartwheel.llm.text import offsets_of, words
+from cartwheel.llm.text import Words, offsets_of, slices, split_words, text_or_empty, words
+from cartwheel.sources.scratch import release
 
 # At most so many words of at most so many bytes are broadcast: usually 20 MB, and never over 90.
 COMMON_WORDS = 1 << 19
@@ -61,22 +62,20 @@ def encode_documents(
     Other columns are ignored, and no rows give no rows.
     """
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    texts = documents.select(key.alias("key"), words("text").alias("words"))
+    texts = documents.select(key.alias("key"), text_or_empty("text").alias("text"))
     table = staged(_word_table(texts, tokenizer), "words")
     is_common = _common(table, common_words)
-    common = documents.sparkSession.sparkContext.broadcast(
-        table.where(is_common).toArrow().sort_by([("uses", "descending")]).combine_chunks()
-    )
+    by_rank = table.where(is_common).toArrow().sort_by([("uses", "descending")])
+    common = documents.sparkSession.sparkContext.broadcast(by_rank.drop("uses").combine_chunks())
 
-    rare_uses = _uses(texts).join(F.broadcast(table.where(is_common)), "word", "left_anti")
-    placed = rare_uses.join(table.where(~is_common), "word").select("key", "position", "ids")
+    uses = texts.select("key", F.posexplode(_rare_words(common)).alias("position", "word"))
+    placed = staged(uses.join(table.where(~is_common), "word").drop("word", "uses"), "rare-uses")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    rare = staged(placed, "rare-uses").groupBy("key").agg(in_order.alias("rare"))
+    rare = staged(placed.groupBy("key").agg(in_order.alias("rare")), "rare-words")
+    release(table, placed)
 
-    ranked = texts.select("key", _packed_ranks(common, F.col("words")).alias("ranks"))
-    return ranked.join(staged(rare, "rare-words"), "key", "left").select(
-        "key.doc_id", _joined_ids(common, F.col("ranks"), F.col("rare")).alias("ids")
-    )
+    ranked = texts.select("key", _packed_ranks(common).alias("ranks"))
+    return ranked.join(rare, "key", "left").select("key.doc_id", _joined_ids(common).alias("ids"))
 
 
 def decoded(spark: SparkSession, tokenizer: Tokenizer, ids: Column | str) -> Column:
@@ -92,24 +91,17 @@ def decoded(spark: SparkSession, tokenizer: Tokenizer, ids: Column | str) -> Col
     def join_pieces(arrays: pa.Array) -> pa.Array:
         matches = pc.index_in(arrays.flatten(), value_set=pieces.value["id"])
         has_match = matches.is_valid().to_numpy(zero_copy_only=False)
-        offsets = offsets_of(has_match)[_offsets(arrays)]
+        offsets = offsets_of(has_match)[offsets_of(arrays.value_lengths().fill_null(0).to_numpy())]
         found = pieces.value["piece"].take(matches.drop_null())
         return pc.binary_join(pa.ListArray.from_arrays(offsets, found, mask=arrays.is_null()), " ")
 
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
-        starts = range(0, len(arrays), _TEXTS_AT_ONCE)
-        return pa.concat_arrays([join_pieces(arrays.slice(at, _TEXTS_AT_ONCE)) for at in starts])
+        return _in_steps(join_pieces, arrays)
 
     return decode(ids)
 
 
-def _uses(texts: DataFrame) -> DataFrame:
-    # A plain explode would make Spark split each text again, to filter out the empty arrays first.
-    uses = texts.select("key", F.posexplode_outer("words").alias("position", "word"))
-    return uses.where(F.col("word").isNotNull())
-
-
 def _word_table(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each distinct `word` with its number of `uses` and its `ids`."""
     spark = texts.sparkSession
@@ -123,8 +115,8 @@ def _word_table(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             lengths = np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(batch))
             yield pa.ListArray.from_arrays(offsets_of(lengths), pa.array(tokens.ids, pa.int32()))
 
-    counts = _uses(texts).groupBy("word").agg(F.count("*").alias("uses"))
-    return counts.withColumn("ids", encode("word"))
+    uses = texts.select(F.explode(words("text")).alias("word"))
+    return uses.groupBy("word").agg(F.count("*").alias("uses")).withColumn("ids", encode("word"))
 
 
 def _common(table: DataFrame, limit: int) -> Column:
@@ -139,38 +131,64 @@ def _common(table: DataFrame, limit: int) -> Column:
     return is_short
 
 
-def _packed_ranks(common: Broadcast, all_words: Column) -> Column:
-    """A text as its words' ranks among the common words, -1 for a rare one, deflated.
+def _ranked(texts: pa.Array, common: pa.Table) -> Iterator[tuple[Words, np.ndarray]]:
+    """The words of each slice of the texts, with their ranks among the common ones; -1 if rare."""
+    parts = [split_words(texts[part]) for part in slices(texts)]
+    vocabularies = pa.chunked_array([part.vocabulary for part in parts])
+    ranks = pc.index_in(vocabularies, value_set=common["word"]).fill_null(-1).to_numpy()
+    for part in parts:
+        yield part, ranks[part.codes]
+        ranks = ranks[len(part.vocabulary) :]
 
-    In this form a text goes through the shuffle in under a third of its size.
-    """
+
+def _rare_words(common: Broadcast) -> Column:
+    """The words of `text` that are not common, in order."""
+
+    @F.arrow_udf("array<string>")
+    def pick(texts: pa.Array) -> pa.Array:
+        picked = []
+        for part, ranks in _ranked(texts, common.value):
+            rare = part.vocabulary.take(part.codes[ranks < 0])
+            picked.append(pa.ListArray.from_arrays(offsets_of(ranks < 0)[part.offsets], rare))
+        return pa.concat_arrays(picked)
+
+    return pick("text")
+
+
+def _packed_ranks(common: Broadcast) -> Column:
+    """The deflated ranks of the words of `text`, which go through a shuffle in a third of its size."""
 
     @F.arrow_udf("binary")
     def pack(texts: pa.Array) -> pa.Array:
-        ranks = pc.index_in(texts.flatten(), value_set=common.value["word"]).fill_null(-1)
-        planes = ranks.to_numpy().view(np.uint8).reshape(-1, 4).T
-        runs = pairwise(_offsets(texts))
-        return pa.array([zlib.compress(planes[:, a:b].tobytes(), 1) for a, b in runs], pa.binary())
+        packed = []
+        for part, ranks in _ranked(texts, common.value):
+            planes = ranks.view(np.uint8).reshape(-1, 4).T
+            packed += [zlib.compress(planes[:, a:b].tobytes(), 1) for a, b in pairwise(part.offsets)]
+        return pa.array(packed, pa.binary())
 
-    return pack(all_words)
+    return pack("text")
 
 
-def _joined_ids(common: Broadcast, packed_ranks: Column, rare_ids: Column) -> Column:
-    """The ids of a text's words in order: by rank if common, else the next of its `rare_ids`."""
+def _joined_ids(common: Broadcast) -> Column:
+    """The ids of a text's words in order: by their `ranks` if common, else the next of `rare`."""
 
-    @F.arrow_udf("array<int>")
-    def join(packed: pa.Array, rare: pa.Array) -> pa.Array:
+    def join_ids(packed: pa.Array, rare: pa.Array) -> pa.Array:
         planes = [np.frombuffer(zlib.decompress(text.as_py()), np.uint8) for text in packed]
         ranks = np.concatenate([text.reshape(4, -1).T.ravel() for text in planes]).view(np.int32)
-        known = common.value["ids"].combine_chunks().cast(_IDS)
-        by_rank = pa.concat_arrays([known, rare.flatten().cast(_IDS)])
-        ranks[ranks < 0] = np.arange(len(known), len(by_rank))
+        sides = [*common.value["ids"].chunks, rare.flatten()]
+        by_rank = pa.concat_arrays([side.cast(_IDS) for side in sides])
+        ranks[ranks < 0] = np.arange(len(common.value), len(by_rank))
         per_word = by_rank.take(ranks)
         word_offsets = offsets_of(np.array([len(text) // 4 for text in planes]))
         return pa.ListArray.from_arrays(per_word.offsets.take(word_offsets), per_word.values)
 
-    return join(packed_ranks, rare_ids)
+    @F.arrow_udf("array<int>")
+    def join(packed: pa.Array, rare: pa.Array) -> pa.Array:
+        return _in_steps(join_ids, packed, rare)
+
+    return join("ranks", "rare")
 
 
-def _offsets(arrays: pa.Array) -> np.ndarray:
-    return offsets_of(arrays.value_lengths().fill_null(0).to_numpy())
+def _in_steps(work: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    steps = (slice(at, at + _TEXTS_AT_ONCE) for at in range(0, len(columns[0]), _TEXTS_AT_ONCE))
+    return pa.concat_arrays([work(*[column[step] for column in columns]) for step in steps])

@@ -35,9 +35,10 @@ _ANNOTATIONS = ("$schema", "default", "description", "examples", "format", "titl
 
 def parsed(text: Column) -> Column:
     """The text as a variant; null unless it is exactly one JSON value, without repeated keys."""
-    # Spark stops reading after the first value, so only inside brackets does what follows count.
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.size(enclosed.cast("array<variant>")) == 1, F.try_parse_json(text))
+    # Spark ignores what follows the first value. No such rest fits both an array and an object.
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).cast("array<variant>")
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(F.size(in_array) == 1, F.variant_get(in_object, "$.value", "variant"))
 
 
 def conforms(value: Column, schema: Mapping | bool) -> Column:

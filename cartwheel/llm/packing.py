@@ -21,7 +21,7 @@ from cartwheel.llm.text import words
 from cartwheel.session import shuffle_width
 from cartwheel.sources.scratch import materialize
 
-# Best fit wastes less than a bin or two per shard, so larger shards would gain next to nothing.
+# So many pieces leave best fit enough small ones to fill its gaps; larger shards gain little.
 PIECES_PER_SHARD = 4096
 
 _SHARD_SHIFT = 32
