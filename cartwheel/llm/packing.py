@@ -1,15 +1,17 @@
 """Packing documents into training sequences by best fit, keeping conflicting ones apart.
 
 As in Ding et al., "Fewer Truncations Improve Language Modeling" (2024), only a document that is
-longer than a sequence is cut, and the pieces are placed longest first into the fullest bin that
-has room. Here a bin must also be compatible: it takes no second piece of a duplicate cluster, from
-which a model would learn to copy, and only so many pieces of one source.
+longer than a sequence is cut, and each piece goes into the fullest bin that has room. Here a bin
+must also be compatible: it takes no second piece of a duplicate cluster, from which a model would
+learn to copy, and only so many pieces of one source. Long pieces and those with many conflicts are
+placed first, as in Muritiba et al., "Algorithms for the Bin Packing Problem with Conflicts" (2010).
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -26,6 +28,9 @@ PIECES_PER_SHARD = 4096
 
 _SHARD_SHIFT = 32
 
+# A piece that conflicts with every bin is placed as early as one that is this much of a bin longer.
+_CONFLICT_WEIGHT = 0.25
+
 
 def pack_documents(
     documents: DataFrame,
@@ -55,10 +60,10 @@ def pack_documents(
     pieces = materialize(_pieces(_measured(documents, size, cluster), capacity), "pieces")
     shards = max(1, math.ceil(pieces.count() / pieces_per_shard))
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(shards)))
-    order = [("n_tokens", "descending"), *[(name, "ascending") for name in pieces.columns[:-1]]]
+    by_id = [(name, "ascending") for name in pieces.columns]
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by(order)
+        shard = _hardest_first(shard.sort_by(by_id), capacity, per_source)
         first_bin = shard["shard"][0].as_py() << _SHARD_SHIFT
         sizes = [size for size in shard["n_tokens"].to_pylist() if size]
         sources, clusters = _bits(shard["source"]), _bits(shard["cluster"])
@@ -113,6 +118,28 @@ class _Bin:
         self.clusters |= cluster
 
 
+def _hardest_first(shard: pa.Table, capacity: int, per_source: int | None) -> pa.Table:
+    """The pieces by their size plus the share of bins that their like can bar; empty ones last."""
+    sizes = shard["n_tokens"].to_pylist()
+    fewest_bins = max(1, math.ceil(sum(sizes) / capacity))
+    barred = [
+        of_cluster + of_source / (per_source or math.inf)
+        for of_cluster, of_source in zip(_peers(shard["cluster"]), _peers(shard["source"]))
+    ]
+    weights = [
+        size and size / capacity + _CONFLICT_WEIGHT * bins / fewest_bins
+        for size, bins in zip(sizes, barred)
+    ]
+    return shard.take(sorted(range(len(shard)), key=lambda row: -weights[row]))
+
+
+def _peers(column: pa.ChunkedArray) -> list[int]:
+    """How many pieces have each piece's value; 0 for null."""
+    values = column.to_pylist()
+    counts = Counter(value for value in values if value is not None)
+    return [counts[value] for value in values]
+
+
 def _bits(values: pa.ChunkedArray) -> list[int]:
     """One bit for each distinct value of a shard, so that the bitmaps are exact; 0 for null."""
     codes = values.combine_chunks().dictionary_encode().indices.to_pylist()
