@@ -24,14 +24,22 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartwheel.llm.staging import staged
-from cartwheel.llm.text import Words, offsets_of, slices, split_words, text_or_empty, words
+from cartwheel.llm.text import (
+    Words,
+    bound_batches,
+    offsets_of,
+    slices,
+    split_words,
+    text_or_empty,
+    words,
+)
 from cartwheel.sources.scratch import release
 
 # At most so many words of at most so many bytes are broadcast: usually 20 MB, and never over 90.
 COMMON_WORDS = 1 << 19
 _LONGEST_COMMON_WORD = 32
 
-_TEXTS_AT_ONCE = 512
+_TEXTS_AT_ONCE = 128
 _IDS = pa.list_(pa.int32())
 
 
@@ -61,6 +69,7 @@ def encode_documents(
     A null or wordless text has no ids. Every row gives one row, also if its id is null or repeated.
     Other columns are ignored, and no rows give no rows.
     """
+    bound_batches()
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     texts = documents.select(key.alias("key"), text_or_empty("text").alias("text"))
     table = staged(_word_table(texts, tokenizer), "words")
@@ -84,6 +93,7 @@ def decoded(spark: SparkSession, tokenizer: Tokenizer, ids: Column | str) -> Col
     The id-to-piece table is as small as the vocabulary, so it is broadcast and joined within each
     array, and no token is shuffled. Null and unknown ids find no piece; a null array stays null.
     """
+    bound_batches()
     vocabulary = tokenizer.get_vocab(with_added_tokens=True)
     table = pa.record_batch({"id": list(vocabulary.values()), "piece": list(vocabulary)})
     pieces = spark.sparkContext.broadcast(table)

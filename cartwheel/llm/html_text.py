@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartwheel.llm.text import text_or_empty
+from cartwheel.llm.text import bound_batches, text_or_empty
 
 _FEED_CHARACTERS = 1 << 16
 
@@ -61,6 +61,7 @@ def main_text(html: Column | str, sigma: float = 1.0) -> Column:
     equally much dense text the first wins. Pages of any length are read whole, each by itself, so
     repeated rows get equal results and no other column matters.
     """
+    bound_batches()
 
     @F.arrow_udf("string")
     def extract_all(pages: pa.Array) -> pa.Array:

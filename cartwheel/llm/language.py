@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.text import (
+    bound_batches,
     extend_hashes,
     offsets_of,
     run_sums,
@@ -61,6 +62,7 @@ def train_filters(
     filter gets; the second keeps out quotations and wrong labels, which in a large corpus would
     otherwise put every n-gram into every language. Repeated rows count each time.
     """
+    bound_batches()
     examples = labelled.select(F.col(label).cast("string"), text_or_empty(text)).toDF("lang", "text")
     partial = examples.dropna().mapInArrow(_count_grams, "lang string, gram long, n long")
     with scratch_scope():
@@ -84,6 +86,7 @@ def identified_language(spark: SparkSession, filters: LanguageFilters, text: Col
     better attested language. A text that is null or has no letter is `und` with score 0, and so
     is every text if the filters were trained on no rows.
     """
+    bound_batches()
     shared = spark.sparkContext.broadcast(tuple(filters))
 
     @F.arrow_udf("lang string, score double")

@@ -24,7 +24,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from cartwheel.llm.text import text_or_empty
+from cartwheel.llm.text import bound_batches, text_or_empty
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -108,6 +108,7 @@ def _on_suspects(
     text: Column | str, inspect: Callable[[str], object], kind: pa.DataType, otherwise: object
 ) -> Column:
     """Inspect the texts that hold a clue; one vectorised scan clears all others."""
+    bound_batches()
 
     @F.arrow_udf(from_arrow_type(kind))
     def inspect_suspects(texts: pa.Array) -> pa.Array:

@@ -12,13 +12,25 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 # A task works on about this much text at a time, which bounds its temporary arrays.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches() -> None:
+    """Have the session hand Python a few slices at a time, unless it has a limit of its own.
+
+    Spark's usual batch of texts takes tens of megabytes, several times over, outside the heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, 3 * SLICE_BYTES)
 
 
 def text_or_empty(text: Column | str) -> Column:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cartwheel.llm.staging import staged
+from cartwheel.llm.text import bound_batches
 from cartwheel.operators.combine import broadcast_if_few
 from cartwheel.session import shuffle_width
 
@@ -121,6 +122,7 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
     of its own. An archive gets its name only when it is complete, and a task that is run again
     replaces its own archive. Other files in the folder are left alone, and no rows write no archive.
     """
+    bound_batches()
     job = uuid4().hex[:12]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
