@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.text import extend_hashes, slices, split_words
+from cartwheel.llm.text import bound_batches, extend_hashes, slices, split_words
 
 # The frequency sketch is summed in stripes. Its 4 million counters take 16 MB on every executor.
 _STRIPES = 64
@@ -71,6 +71,7 @@ def signatures(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     The prefix holds the set's rarest shingles. If two sets reach the threshold, their prefixes
     share at least as many shingles as the lower of their `matches`.
     """
+    bound_batches()
     counts = _document_frequencies(texts.select("text"), width)
     noise = int(np.median(counts))
     shared = texts.sparkSession.sparkContext.broadcast(counts)
