@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -13,16 +14,20 @@ from pyspark.sql import functions as F
 from cartwheel.functions.ratios import or_zero
 from cartwheel.operators.combine import stack
 from cartwheel.operators.salting import with_group_aggregate
-from cartwheel.sources.scratch import materialize
+from cartwheel.sources.scratch import materialize, release
 
-# A summed link matrix with no more entries than this takes at most 24 MB.
-SMALL_MATRIX_ENTRIES = 1_000_000
+# The more edges a task holds, the more of a component it joins without a shuffle. These take 4 MB.
+EDGES_PER_TASK = 250_000
 
 # So many Arrow batches hold two million edges, or 32 MB.
 _BATCHES_PER_BLOCK = 200
 
+_STEPS_PER_WRITE = 10
 
-def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
+
+def connected_components(
+    links: DataFrame, one: str, other: str, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Each linked `node` with its `component`, which is named after the component's lowest node.
 
     Each task first turns the links that it holds into stars. What still connects across tasks is
@@ -30,14 +35,19 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     MapReduce and Beyond" (2014). No step adds links, and the number of steps grows only with the
     logarithm of the longest chain.
     """
-    edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
+    edges = materialize(links.select(*ends), "edges")
     while True:
-        edges = materialize(_stars_within_tasks(edges), "stars")
-        if _is_star_forest(edges):
+        tasks = max(1, math.ceil(edges.count() / edges_per_task))
+        stars = materialize(_stars_within_tasks(edges.coalesce(tasks)), "stars")
+        release(edges)
+        if _is_star_forest(stars):
             break
-        edges = _small_star(materialize(_large_star(edges), "stars"))
-    centres = edges.select(F.col("low").alias("high"), "low").distinct()
-    return edges.union(centres).toDF("node", "component")
+        lowered = materialize(_large_star(stars), "edges")
+        edges = materialize(_small_star(lowered), "edges")
+        release(stars, lowered)
+    centres = stars.select(F.col("low").alias("high"), "low").distinct()
+    return stars.union(centres).toDF("node", "component")
 
 
 def _stars_within_tasks(edges: DataFrame) -> DataFrame:
@@ -92,78 +102,57 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return degrees.where((F.col("is_high") == 1) & (F.col("n") > 1)).isEmpty()
 
 
-def page_rank(
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    small_matrix: int = SMALL_MATRIX_ENTRIES,
-) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each `node` with its `incoming_weight` and converged PageRank `score`; scores add up to 1.
 
     `links` has a `source`, a `target` and a positive `weight`. Every node must occur as a target;
     a row with a null source names a node without linking to it.
 
-    Spark sums the links into a matrix. One of at most `small_matrix` entries is iterated in
-    memory; a larger one is iterated with a join per step.
+    A step is one join and one sum. The scores are written after every few steps, in place of the
+    earlier ones, until those steps together have moved them by no more than `tolerance`.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    summed = links.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-    matrix = materialize(summed, "links")
-    real = matrix.where(F.col("source").isNotNull())
-    incoming = F.when(F.col("source").isNotNull(), F.col("weight"))
-    nodes = (
-        stack(
-            matrix.select(F.col("target").alias("node"), incoming.alias("incoming_weight")),
-            real.select(F.col("source").alias("node"), F.col("weight").alias("outgoing_weight")),
-        )
-        .groupBy("node")
-        .agg(*[or_zero(F.sum(name)).alias(name) for name in ("incoming_weight", "outgoing_weight")])
-    )
-    iterate = _rank_small_matrix if matrix.count() <= small_matrix else _rank_by_joins
-    return iterate(nodes, real, damping, tolerance).select("node", "incoming_weight", "score")
-
-
-def _rank_small_matrix(
-    nodes: DataFrame, links: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    table, entries = nodes.toArrow().sort_by("node"), links.toArrow()
-    size = table.num_rows
-    source, target = (np.searchsorted(table["node"], entries[end]) for end in ("source", "target"))
-    chance = damping * entries["weight"].to_numpy() / table["outgoing_weight"].to_numpy()[source]
-    score, change = np.ones(size) / max(size, 1), np.inf
-    while size and change > tolerance:
-        followed = np.bincount(target, score[source] * chance, size)
-        updated = followed + (1 - followed.sum()) / size
-        score, change = updated, np.abs(updated - score).sum()
-    return nodes.sparkSession.createDataFrame(table.append_column("score", pa.array(score)))
-
-
-def _rank_by_joins(
-    nodes: DataFrame, links: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    nodes = materialize(nodes, "nodes")
-    size = nodes.count()
-    ranks = nodes.withColumns({"score": F.lit(1 / size), "before": F.lit(0.0)})
+    nodes, moves = _nodes_and_moves(links, damping)
+    size = max(nodes.count(), 1)
+    ranks = materialize(nodes.withColumns({"score": F.lit(1 / size), "moved": F.lit(1.0)}), "ranks")
     while True:
-        change, linked = ranks.agg(
-            F.sum(F.abs(F.col("score") - F.col("before"))),
+        moved, total, linked = ranks.agg(
+            or_zero(F.sum("moved")),
+            F.sum("score"),
             or_zero(F.sum(F.when(F.col("outgoing_weight") > 0, F.col("score")))),
         ).first()
-        if change <= tolerance:
-            return ranks
-        flow = damping * F.col("score") * F.col("weight") / F.col("outgoing_weight")
-        flows = links.join(ranks.withColumnRenamed("node", "source"), "source").select(
-            F.col("target").alias("node"), flow.alias("flow")
-        )
-        updated = (
-            stack(ranks, flows)
-            .groupBy("node")
-            .agg(
-                F.max("incoming_weight").alias("incoming_weight"),
-                F.max("outgoing_weight").alias("outgoing_weight"),
-                (or_zero(F.sum("flow")) + (1 - damping * linked) / size).alias("score"),
-                F.max("score").alias("before"),
-            )
-        )
-        ranks = materialize(updated, "ranks")
+        if moved <= tolerance:
+            release(nodes, moves)
+            return ranks.select("node", "incoming_weight", (F.col("score") / total).alias("score"))
+        # A jump that is out of date only scales the limit, so one serves for all these steps.
+        scores, jump = ranks.select("node", "score"), (total - damping * linked) / size
+        for _ in range(_STEPS_PER_WRITE):
+            arrivals = moves.join(scores.toDF("source", "score"), "source").groupBy("node")
+            scores = arrivals.agg((F.sum(F.col("score") * F.col("chance")) + jump).alias("score"))
+        compared = ranks.withColumnRenamed("score", "before").join(scores, "node")
+        updated = compared.withColumn("moved", F.abs(F.col("score") - F.col("before")))
+        earlier, ranks = ranks, materialize(updated.drop("before"), "ranks")
+        release(earlier)
+
+
+def _nodes_and_moves(links: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
+    """Each node's weights, and the `chance` of following a link from a `source` to a `node`."""
+    summed = links.groupBy("source", F.col("target").alias("node")).sum("weight")
+    matrix = materialize(summed.toDF("source", "node", "weight"), "links")
+    real = matrix.where(F.col("source").isNotNull())
+    incoming = F.when(F.col("source").isNotNull(), F.col("weight"))
+    weights = stack(
+        matrix.select("node", incoming.alias("incoming_weight")),
+        real.select(F.col("source").alias("node"), F.col("weight").alias("outgoing_weight")),
+    )
+    sums = [or_zero(F.sum(name)).alias(name) for name in ("incoming_weight", "outgoing_weight")]
+    nodes = materialize(weights.groupBy("node").agg(*sums), "nodes")
+
+    chance = (damping * F.col("weight") / F.col("outgoing_weight")).alias("chance")
+    followed = real.join(nodes.withColumnRenamed("node", "source"), "source")
+    # A move to itself that is never made keeps a node without incoming links in every step.
+    stays = nodes.select(F.col("node").alias("source"), "node", F.lit(0.0))
+    moves = materialize(followed.select("source", "node", chance).union(stays), "moves")
+    release(matrix)
+    return nodes, moves

@@ -90,13 +90,13 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark, settings, monkeypatc
     chain = random.Random(3).sample(range(-100, 100), 200)
     links = [*zip(chain, chain[1:]), *[(900, leaf) for leaf in range(500, 800)]]
     links += [(2**62, 1000), (1000, 2**62), (5000, 5000)]
-    found = graph.connected_components(small_table(spark, links, "a bigint, b bigint"), "a", "b")
+    table = small_table(spark, links, "a bigint, b bigint")
+    found = graph.connected_components(table, "a", "b", edges_per_task=100)
     expected = dict.fromkeys(chain, -100) | dict.fromkeys([*range(500, 800), 900], 500)
     assert rows(found) == sorted((expected | {1000: 1000, 2**62: 1000}).items())
 
 
-@pytest.mark.parametrize("small_matrix", [graph.SMALL_MATRIX_ENTRIES, 0])
-def test_page_rank_is_the_stationary_distribution(spark, small_matrix):
+def test_page_rank_is_the_stationary_distribution(spark):
     rng, size = random.Random(4), 12
     links = [(rng.randrange(9), rng.randrange(11), rng.randint(1, 4)) for _ in range(300)]
     weights = np.zeros((size, size))
@@ -107,7 +107,7 @@ def test_page_rank_is_the_stationary_distribution(spark, small_matrix):
 
     named = links + [(None, node, 1) for node in range(size)]
     table = small_table(spark, named, "source bigint, target bigint, weight int")
-    _, incoming, scores = zip(*rows(graph.page_rank(table, small_matrix=small_matrix)))
+    _, incoming, scores = zip(*rows(graph.page_rank(table)))
     assert list(incoming) == weights.sum(axis=0).tolist()
     assert scores == pytest.approx(expected, abs=1e-10)
 
