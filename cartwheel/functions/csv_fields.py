@@ -1,15 +1,43 @@
-"""Splitting a CSV record whose width is unknown, which `from_csv` cannot do."""
+"""The grammar of delivered CSV, for records whose width is unknown, which `from_csv` cannot split.
+
+A field that starts with a quote runs to its closing quote, with `""` for a quote inside, and must
+end there. Any other quote is ordinary, and so is a backslash. Outside quoted fields, a comma ends
+a field, and a line feed or a carriage return ends a record.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "﻿"
+
+# How a line ends: outside or inside a quoted field, or after a field that outlasts its closing quote.
+OUTSIDE, INSIDE, BROKEN = range(3)
 
 _OPENED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPENED}"|(?!")[^,\r]*+)'
+_EARLIER_FIELDS = rf"\A(?:{_FIELD}[,\r])*+"
+_RECORD_AND_END = rf"({_FIELD}(?:,{_FIELD})*+)\r"
 _COMMA_AND_FIELD = rf',((?:{_OPENED}")?[^,]*+)'
-_LAST_FIELD_OPEN = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
+
+
+def ending(line: Column, start: int) -> Column:
+    """How a line ends if it starts `OUTSIDE` or `INSIDE` a quoted field."""
+    text = F.concat(F.lit('"'), line) if start == INSIDE else line
+    return (
+        F.when(~line.contains('"'), start)
+        .when(text.rlike(rf"{_EARLIER_FIELDS}{_FIELD}\z"), OUTSIDE)
+        .when(text.rlike(rf"{_EARLIER_FIELDS}{_OPENED}\z"), INSIDE)
+        .otherwise(BROKEN)
+        .cast("byte")
+    )
+
+
+def split_records(text: Column) -> Column:
+    """The records, but for blank ones, of a well-formed text in which carriage returns end them."""
+    records = F.regexp_extract_all(F.concat(text, F.lit("\r")), F.lit(_RECORD_AND_END))
+    return F.filter(records, lambda record: F.trim(record) != "")
 
 
 def split_fields(record: Column) -> Column:
@@ -34,11 +62,6 @@ def count_fields(record: Column) -> Column:
     return F.when(record.contains('"'), quoted).otherwise(count_character(record, ",") + 1)
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """True if a record that starts on this line goes on in the next."""
-    return line.contains('"') & line.rlike(_LAST_FIELD_OPEN)
-
-
 def count_character(text: Column, character: str) -> Column:
     """How often an ASCII character occurs in the text."""
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))

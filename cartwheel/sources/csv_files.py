@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,19 @@ DIALECT = {
     "timestampNTZFormat": TIME_FORMAT,
 }
 
+# A part whose fields may hold line breaks is read back by one task, so none grows beyond this.
+ROWS_PER_PART = 2_000_000
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of parts, each with a header. Null is empty and empty text is `""`."""
-    rows.write.options(**DIALECT).csv(path)
+    rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_PART).csv(path)
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_typed_csv(
+    spark: SparkSession, path: str | Sequence[str], schema: StructType, **options
+) -> DataFrame:
     """Read back what `write_csv` wrote, telling null from empty text."""
     # Spark also reads `""` as null unless null is given a spelling that no field has.
-    reader = spark.read.options(**DIALECT, mode="FAILFAST", nullValue=uuid4().hex)
+    reader = spark.read.options(**DIALECT, mode="FAILFAST", nullValue=uuid4().hex, **options)
     return reader.schema(schema).csv(path)

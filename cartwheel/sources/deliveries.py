@@ -1,118 +1,65 @@
-"""Delivered CSV inputs, read as text by header name.
+"""Delivered CSV inputs, read as text by header name. `functions.csv_fields` has the grammar.
 
-Columns may come in any order. Of repeated names the first counts, other columns are dropped and a
-short record is padded with nulls. The column `TOO_LONG` marks records with fields left over.
+Each file is read by its own header, so columns may come in any order. Of repeated names the first
+counts, other columns are dropped, blank lines are skipped and a short record is padded with nulls.
 """
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Sequence
-from itertools import compress
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
-from cartwheel.functions.csv_fields import BYTE_ORDER_MARK, count_fields, ends_inside_quotes
 from cartwheel.schema import TOO_LONG, Dataset
-from cartwheel.sources import lines
-from cartwheel.sources.csv_files import DIALECT
-from cartwheel.sources.filesystem import require_path
-from cartwheel.sources.scratch import materialize
+from cartwheel.sources.filesystem import literal, require_path
+from cartwheel.sources.lines import with_fields, with_positions
+from cartwheel.sources.records import Records, read_records
 
-# The largest file that is left to a single task, and the smallest that is worth splitting.
-ONE_TASK_BYTES = 256 * 2**20
-_WORTH_SPLITTING_BYTES = 16 * 2**20
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
-_MISFIT = "_misfit_record"
 
+def read_delivery(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+    """The `named_fields` of a file, folder or glob. Raises `MalformedCsv` for broken quoting."""
+    return named_fields(delivered_records(spark, path, dataset))
 
-def read_delivery(
-    spark: SparkSession, path: str, dataset: Dataset, one_task_bytes: int = ONE_TASK_BYTES
-) -> DataFrame:
-    """Those of the dataset's fields that the header of a file, folder or glob names.
 
-    Spark's CSV reader does the work where it can, and fails if the files' headers differ. It
-    cannot split a large file with line breaks inside quotes, nor take a header with empty or
-    repeated names; those are read line by line.
-    """
-    header = _first_header(spark, path)
-    names = [name for name in dataset.fields if name in header]
-    if header and all(header) and len({name.lower() for name in header}) == len(header):
-        if _files_make_even_tasks(spark, path, one_task_bytes):
-            return _parse(spark.read, path, header, names)
-        if spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty():
-            return _parse(spark.read, path, header, names, multiLine=False)
-    return read_numbered_delivery(spark, path, dataset).drop("line_no")
-
-
-def read_numbered_delivery(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    """The same fields with the `line_no` on which each record starts, at the cost of one copy.
-
-    Jobs need the number to tell which version of an order came last. Several files are numbered
-    through in the order of their names. Each is read by its own header, and a field that any of
-    those lacks is left out.
-    """
-    require_path(spark, path)
-    text = spark.read.text(path, lineSep="\n")
-    all_lines = lines.numbered(text, F.col("_metadata.file_path"), per_file=False)
-    records = lines.without_carriage_returns(lines.whole_records(all_lines))
-    file_headers = materialize(lines.headers(records), "headers")
-    in_every_file = [F.bool_and(F.array_contains("header", name)) for name in dataset.fields]
-    found = file_headers.where(F.size("header") > 0).agg(*in_every_file).first()
-    names = list(compress(dataset.fields, found))
-    return lines.fields_by_name(records, file_headers, names).select("line_no", *names, TOO_LONG)
-
-
-def stream_deliveries(spark: SparkSession, path: str, dataset: Dataset, **options) -> DataFrame:
-    """The fields of CSV files as they arrive; each must have exactly the dataset's header."""
+def delivered_records(spark: SparkSession, path: str, dataset: Dataset) -> Records:
+    """The records of a file, folder or glob. Raises `FileNotFoundError` if there is none."""
     require_path(spark, path)
-    names = list(dataset.fields)
-    return _parse(spark.readStream, path, names, names, **options)
+    return _records(spark, [path], dataset)
 
 
-def input_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """The `path`, `length` and `modificationTime` of the files of inputs. None is opened."""
-    for path in paths:
-        require_path(spark, path)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(list(paths)).drop("content")
+def named_fields(records: Records) -> DataFrame:
+    """Each record's `line_no`, the fields that all headers name, and `TOO_LONG` if it has more.
 
+    Jobs need the number to tell which version of an order came last.
+    """
+    layouts = with_positions(records.headers, records.names)
+    fields = with_fields(records.data.join(layouts, "header_line"), records.names)
+    return fields.select("line_no", *records.names, TOO_LONG)
 
-def _first_header(spark: SparkSession, path: str) -> list[str]:
-    require_path(spark, path)
-    first = spark.read.text(path).where(F.trim("value") != "").head()
-    return next(csv.reader([first.value.removeprefix(BYTE_ORDER_MARK)])) if first else []
 
+def arriving_files(spark: SparkSession, path: str, **options) -> DataFrame:
+    """A stream of the `path` of each file that appears in a folder or glob. None is opened."""
+    require_path(spark, path)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
+    return reader.options(**options).load(path).select("path")
 
-def _files_make_even_tasks(spark: SparkSession, path: str, one_task_bytes: int) -> bool:
-    """Whether no file is too large for a task, or so much of the input that cores would idle."""
-    largest, total = input_files(spark, path).agg(F.max("length"), F.sum("length")).first()
-    fair_share = 2 * total / spark.sparkContext.defaultParallelism
-    return largest <= min(one_task_bytes, max(fair_share, _WORTH_SPLITTING_BYTES))
 
+def read_arrivals(files: DataFrame, dataset: Dataset) -> DataFrame:
+    """The files of one batch of `arriving_files`, read as one delivery."""
+    paths = [literal(path) for (path,) in files.select("path").collect()]
+    return named_fields(_records(files.sparkSession, paths, dataset))
 
-def _parse(
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    header: Sequence[str],
-    names: Sequence[str],
-    **options,
-) -> DataFrame:
-    schema = StructType([StructField(name, StringType()) for name in (*header, _MISFIT)])
-    reader = reader.options(**DIALECT, enforceSchema=False, columnNameOfCorruptRecord=_MISFIT)
-    records = reader.options(**options).schema(schema).csv(path)
-    last_field = F.col("`{}`".format(header[-1].replace("`", "``")))
-    too_long = (count_fields(F.col(_MISFIT)) > len(header)) | _holds_record(last_field, len(header))
-    return records.select(*names, F.coalesce(too_long, F.lit(False)).alias(TOO_LONG))
 
+def input_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The `path`, `length` and `modificationTime` of the files of inputs. None is opened."""
+    for path in paths:
+        require_path(spark, path)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(list(paths)).drop("content")
 
-def _holds_record(field: Column, width: int) -> Column:
-    """True if a later line of the field has a time and a whole record's commas.
 
-    A quote left open in the last field swallows the lines after it, and the record still fits.
-    """
-    record = rf"\n(?=[^\n]*\d\d:\d\d:\d\d)(?:[^,\n]*+,){{{width - 1}}}"
-    return field.contains("\n") & field.rlike(record)
+def _records(spark: SparkSession, paths: Sequence[str], dataset: Dataset) -> Records:
+    return read_records(spark, paths, dataset.name, list(dataset.fields))

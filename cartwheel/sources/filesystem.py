@@ -1,11 +1,22 @@
-"""The few file operations that DataFrames lack, on whatever file system Spark can reach."""
+"""The few file operations that DataFrames lack, on whatever file system Spark can reach.
+
+Nothing here can remove a path unless this very process has made it.
+"""
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_made: set[str] = set()
+
+
+def literal(path: str) -> str:
+    """The glob that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
 
 def require_path(spark: SparkSession, path: str) -> None:
     """Raise `FileNotFoundError` with the path unless the file, folder or glob matches something."""
@@ -14,11 +25,11 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"Input not found: {path}")
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those that match the glob."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def names_in(spark: SparkSession, folder: str, pattern: str = "*", last: int = 0) -> list[str]:
+    """The sorted names in a folder that match a glob, or the `last` few; none if it is absent."""
+    system, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    matches = system.globStatus(location) or []
+    return [matches[index].getPath().getName() for index in range(len(matches))[-last:]]
 
 
 def child_sizes(spark: SparkSession, folder: str) -> dict[str, int | None]:
@@ -30,6 +41,12 @@ def child_sizes(spark: SparkSession, folder: str) -> dict[str, int | None]:
     }
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -51,6 +68,43 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(unfinished, location):
         raise FileExistsError(f"Another writer has created {path}")
+    _made.add(path)
+
+
+def move_matching(spark: SparkSession, folder: str, pattern: str, target: str) -> None:
+    """Move the files of a folder that match a glob into another, which is made if need be."""
+    system, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    if matches := system.globStatus(location):
+        destination = _locate(spark, target)[1]
+        system.mkdirs(destination)
+        for source in (match.getPath() for match in matches):
+            if not system.rename(source, _path(spark, destination, source.getName())):
+                raise OSError(f"Could not move {source} to {target}")
+
+
+def unique_path(parent: str, prefix: str) -> str:
+    """A path that nobody else can have used, for the caller to write to."""
+    path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a file of `create_text`, or all or part of a `unique_path`, of this process.
+
+    Any other path is left alone, and gives False.
+    """
+    if ".." in path.split("/") or _made.isdisjoint([path, *ancestors(path)]):
+        return False
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+    _made.discard(path)
+    return True
+
+
+def ancestors(path: str) -> list[str]:
+    """The folders that a path lies in."""
+    return [path[: slash.start()] for slash in re.finditer("/", path)]
 
 
 class TemporaryFolder:
@@ -69,5 +123,9 @@ class TemporaryFolder:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _path(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _path(spark: SparkSession, *parts):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(*parts)

@@ -14,7 +14,14 @@ from cartwheel.functions.parsing import to_text
 from cartwheel.schema import DATASETS, Dataset
 from cartwheel.session import side_by_side
 from cartwheel.sources import filesystem
-from cartwheel.sources.lines import fields_by_name, headers, numbered, without_carriage_returns
+from cartwheel.sources.lines import (
+    data_lines,
+    headers,
+    numbered,
+    with_fields,
+    with_positions,
+    without_carriage_returns,
+)
 from cartwheel.sources.scratch import materialize
 from cartwheel.sources.tables import small_table
 
@@ -84,7 +91,8 @@ def scan_by_header(lines: DataFrame, datasets: Sequence[Dataset] = DATASETS) ->
     usable = F.col("dataset").isNotNull() & (F.size("lacking") == 0)
     needed_only = F.transform("header", lambda name: F.when(F.array_contains("needs", name), name))
     names = list(dict.fromkeys(name for dataset in datasets for name in dataset.fields))
-    data = fields_by_name(lines, files.where(usable).withColumn("header", needed_only), names)
+    layouts = with_positions(files.where(usable).withColumn("header", needed_only), names)
+    data = with_fields(data_lines(lines, layouts), names)
     fits = count_fields(F.col("line_text")) <= F.size("header")
     return InboxScan(
         records=data.where(fits).select(

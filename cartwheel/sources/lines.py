@@ -1,8 +1,7 @@
 """CSV files as lines: rows of `file_name`, `line_no` and `line_text`.
 
-Spark's CSV reader gives all files the columns of one of them, knows no line numbers, and reads a
-file in a single task if its fields may hold line breaks. Lines have none of these limits: any file
-is split over many tasks, and each line is joined with the header of its own file.
+Spark's CSV reader gives all files the columns of one of them, and knows no line numbers. Here each
+line is joined with the header of its own file.
 """
 
 from __future__ import annotations
@@ -15,19 +14,14 @@ from pyspark.sql import functions as F
 from cartwheel.functions import csv_fields
 from cartwheel.functions.windows import so_far
 from cartwheel.operators.combine import broadcast_if_few
-from cartwheel.operators.ranking import with_running_totals
 from cartwheel.schema import TOO_LONG
 from cartwheel.sources.scratch import materialize
 
 _LINE = ["file_name", "line_no"]
 
 
-class StrayQuote(ValueError):
-    """A quote neither opens nor closes a field, so it is unknown where a file's records end."""
-
-
-def numbered(text: DataFrame, file_name: Column, per_file: bool = True) -> DataFrame:
-    """Number lines that were read as text: from 1 in each file, or through all in name order.
+def numbered(text: DataFrame, file_name: Column) -> DataFrame:
+    """Number lines that were read as text, from 1 in each file.
 
     The scan is written out once. Spark cuts files into blocks by the number of cores, so a second
     scan would give other row ids as soon as an executor has come or gone. No line is shuffled: row
@@ -43,7 +37,7 @@ def numbered(text: DataFrame, file_name: Column, per_file: bool = True) -> DataF
         F.col("value").alias("line_text"),
     )
     scanned = materialize(scan, "lines")
-    in_order = Window.partitionBy(["file_name"] if per_file else []).orderBy("path", "start")
+    in_order = Window.partitionBy("file_name").orderBy("path", "start")
     shift = F.sum("lines").over(so_far(in_order)) - F.col("last_row")
     shifts = (
         scanned.groupBy("file_name", "path", "start", "block")
@@ -62,37 +56,6 @@ def without_carriage_returns(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_text", bare)
 
 
-def whole_records(lines: DataFrame) -> DataFrame:
-    """Rejoin each record that has a line break inside quotes, under the number of its first line.
-
-    The first and last line of such a record have an odd number of quotes, and no other line has.
-    So only those lines are put in order; every two of them enclose a record. Lines must be numbered
-    through all files.
-    """
-    text = F.col("line_text")
-    odd = lines.where(text.contains('"') & (csv_fields.count_character(text, '"') % 2 == 1))
-    opens = csv_fields.ends_inside_quotes(text).alias("opens")
-    ends = materialize(odd.select(*_LINE, opens), "ends")
-    if ends.where("opens").isEmpty():
-        return lines
-    ends = with_running_totals(ends, ["line_no"], {"nth": F.lit(1)}, by=["file_name"])
-    unpaired = (F.col("nth") % 2 == 1) & (~F.col("opens") | (F.col("nth") == F.col("nth_overall")))
-    if stray := ends.where(unpaired).head():
-        raise StrayQuote(f"{stray.file_name} has a stray quote in line {stray.line_no}")
-
-    enclosed = F.explode(F.sequence("first", "last")).alias("line_no")
-    parts = materialize(
-        ends.groupBy("file_name", F.shiftright(F.col("nth") + 1, 1))
-        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
-        .select(enclosed, "first"),
-        "parts",
-    )
-    texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    records = lines.join(parts, "line_no").groupBy("file_name", F.col("first").alias("line_no"))
-    rejoined = materialize(records.agg(F.array_join(texts, "\n").alias("line_text")), "records")
-    return lines.join(parts, "line_no", "left_anti").unionByName(rejoined)
-
-
 def headers(lines: DataFrame) -> DataFrame:
     """Each file's `header` fields and `header_line`: those of its first line that is not blank."""
     first = F.min(F.when(_has_text(), F.col("line_no"))).alias("line_no")
@@ -116,22 +79,24 @@ def data_lines(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
     return lines.where(_has_text()).join(file_headers, "file_name").where(below_header)
 
 
-def fields_by_name(lines: DataFrame, file_headers: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The data lines with a column of text for each name, and `TOO_LONG` if fields are left over.
+def with_positions(file_headers: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add what `with_fields` needs to know of each `header`. Of repeated names the first counts."""
+    positions = [F.array_position("header", name).cast("int") - 1 for name in names]
+    return file_headers.withColumns({"_positions": F.array(*positions), "_width": F.size("header")})
+
+
+def with_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add a column of text for each name, and `TOO_LONG` if fields are left over.
 
-    Of repeated names the first counts. A name that the header or a short line lacks gives null.
+    The records have been joined with their headers `with_positions` of the same names. A name that
+    the header or a short record lacks gives null.
     """
-    positions = [F.array_position("header", name).cast("int") - 1 for name in names]
-    layouts = file_headers.withColumn("_positions", F.array(*positions))
     values = {
         name: csv_fields.unquote(F.get("_fields", F.col("_positions")[index]))
         for index, name in enumerate(names)
     }
-    return (
-        data_lines(lines, layouts)
-        .withColumn("_fields", csv_fields.fields_as_written(F.col("line_text")))
-        .withColumns({**values, TOO_LONG: F.size("_fields") > F.size("header")})
-    )
+    split = records.withColumn("_fields", csv_fields.fields_as_written(F.col("line_text")))
+    return split.withColumns({**values, TOO_LONG: F.size("_fields") > F.col("_width")})
 
 
 def _has_text() -> Column:

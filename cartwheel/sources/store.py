@@ -1,9 +1,12 @@
 """Named tables under one root, replaced together or not at all.
 
 Spark's overwrite mode deletes a table before it writes the new one, so a failed job leaves
-nothing. Here every write goes to a fresh folder, `<root>/<table>/version=<n>-<random>`, and a
-small pointer file, written last, says which folders make up each table. Nothing is ever deleted:
-readers keep a whole table while a job runs, and half-written folders are never pointed to.
+nothing. Here every write goes to a fresh folder, `<root>/_tables/<table>/version=…`, and a small
+pointer file, written last, says which folders make up each table. Only then are the parts of CSV
+exports moved to their fixed paths, `<root>/<name>`, in place of the earlier ones.
+
+A replaced version stays for one more change, for those who are still reading it. Then it is
+removed if this process wrote it; what earlier runs wrote is only listed, by `superseded`.
 
 A root has one writer at a time.
 """
@@ -11,20 +14,20 @@ A root has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
-from uuid import uuid4
+from dataclasses import asdict, dataclass, field, replace
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from cartwheel.functions.dates import day_number
 from cartwheel.sources import filesystem
-from cartwheel.sources.csv_files import read_typed_csv, write_csv
+from cartwheel.sources.exports import Export
 
-# A keyed table is rewritten as one folder once it has this many, which bounds the cost of a read.
+# Folders are merged once a table has this many, which bounds the cost of a read.
 FOLDERS_BEFORE_COMPACTION = 32
 
 # Events take about ten bytes each, so a row group of the usual 128 MB is too much for one task.
@@ -35,6 +38,7 @@ STORED_DAY = "_day"
 
 _POINTERS = ("_published", "_working", "_staging")
 _PUBLISHED, _WORKING, _STAGING = _POINTERS
+_TABLES = "_tables"
 _VERSION = "version"
 _REMOVED = "_removed"
 
@@ -49,6 +53,7 @@ class Layout:
 
     partition_by: Sequence[str] = ()
     dated_by: str | None = None
+    sorted_by: Sequence[str] = ()
 
 
 PLAIN = Layout()
@@ -56,95 +61,128 @@ PLAIN = Layout()
 
 @dataclass(frozen=True)
 class Table:
-    """Where a table's rows are and how to read them."""
+    """Where a table's rows are and how to read them.
+
+    `computed` has SQL for columns whose stored values are out of date, and `notes` are a job's
+    figures about these very rows.
+    """
 
     folders: Sequence[str]
     schema: dict
     layout: Layout = PLAIN
     key: Sequence[str] = ()
-    csv_header: Sequence[str] = ()
+    export: Export | None = None
+    computed: Mapping[str, str] = field(default_factory=dict)
+    notes: Mapping = field(default_factory=dict)
+
+    @classmethod
+    def restore(cls, saved: dict) -> Table:
+        """The table that a pointer file describes."""
+        export = saved["export"] and Export(**saved["export"])
+        return cls(**{**saved, "layout": Layout(**saved["layout"]), "export": export})
 
 
 @dataclass
 class Snapshot:
-    """The tables of a store at one moment, with the notes that jobs keep beside them."""
+    """The tables of a store at one moment, those that they `replaced`, and the jobs' notes."""
 
     spark: SparkSession
     root: str
-    number: int
-    tables: dict[str, Table]
-    notes: dict
+    number: int = 0
+    tables: dict[str, Table] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
+    replaced: dict[str, Table] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
     def paths(self, name: str) -> list[str]:
-        """The folders that hold the table's files, oldest first."""
-        if name not in self:
+        """Where the table's files are, oldest first."""
+        table = self.tables.get(name, Table([], {}))
+        paths = _paths(self.root, {name: table})
+        if export := table.export:
+            paths = [*paths, f"{self.root}/{export.place}"]
+            paths = [path for path in paths if export.lies_in(self.spark, path)]
+        if not paths:
             raise FileNotFoundError(f"No table {name} under {self.root}")
-        return [f"{self.root}/{name}/{folder}" for folder in self.tables[name].folders]
+        return paths
 
     def read(self, name: str, days: Column | None = None) -> DataFrame:
-        """The table's rows. They stay readable, and the same, after later changes.
+        """The table's rows.
 
         `days` is a condition on the `STORED_DAY` of a dated table. It is applied as files are
         scanned, so in a keyed table it must keep a key's later versions if it keeps an earlier one.
         """
-        base, *later = self.paths(name)
+        base, *later = paths = self.paths(name)
         table = self.tables[name]
         schema = StructType.fromJson(table.schema)
-        if table.csv_header:
-            labelled = [StructField(h, f.dataType) for h, f in zip(table.csv_header, schema)]
-            return read_typed_csv(self.spark, base, StructType(labelled)).toDF(*schema.names)
-        columns = [f"`{column}`" for column in schema.names]
-        schema.add(STORED_DAY, "integer").add(_REMOVED, "boolean").add(_VERSION, "string")
-        reader = self.spark.read.option("basePath", f"{self.root}/{name}").schema(schema)
+        if table.export:
+            return table.export.read(self.spark, paths, schema)
 
         def scan(*paths: str) -> DataFrame:
-            rows = reader.parquet(*paths)
+            rows = self.scan(name, paths)
             return rows.where(days) if table.layout.dated_by and days is not None else rows
 
-        if not (table.key and later):
-            return scan(base, *later).select(*columns)
-        changes = scan(*later)
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc(_VERSION), _REMOVED)
-        changed = changes.withColumn("_age", F.row_number().over(newest_first))
-        untouched = scan(base).join(changes, list(table.key), "left_anti")
-        return untouched.select(*columns).union(
-            changed.where((F.col("_age") == 1) & F.col(_REMOVED).isNull()).select(*columns)
-        )
-
-    def last_appended(self, name: str) -> DataFrame:
-        """The rows that the latest append added to the table."""
+        if table.key and later:
+            changes = scan(*later)
+            newest_first = Window.partitionBy(*table.key).orderBy(F.desc(_VERSION), _REMOVED)
+            aged = changes.withColumn("_age", F.row_number().over(newest_first))
+            latest = aged.where((F.col("_age") == 1) & F.col(_REMOVED).isNull()).drop("_age")
+            rows = scan(base).join(changes, list(table.key), "left_anti").unionByName(latest)
+        else:
+            rows = scan(*paths)
+        return rows.selectExpr(*[f"{table.computed.get(c, f'`{c}`')} AS `{c}`" for c in schema.names])
+
+    def scan(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """Some of a Parquet table's files just as they are stored, hidden columns included."""
+        schema = StructType.fromJson(self.tables[name].schema)
+        schema.add(STORED_DAY, "integer").add(_REMOVED, "boolean").add(_VERSION, "string")
+        reader = self.spark.read.option("basePath", _home(self.root, name)).schema(schema)
+        return reader.parquet(*map(filesystem.literal, paths))
+
+    def last_appended(self, name: str, appends: int = 1) -> DataFrame:
+        """The rows that the latest appends added to the table."""
         table = self.tables[name]
-        newest = {name: Table(table.folders[-1:], table.schema, table.layout)}
-        return Snapshot(self.spark, self.root, self.number, newest, {}).read(name)
+        newest = {name: replace(table, folders=table.folders[-appends:])}
+        return Snapshot(self.spark, self.root, self.number, newest).read(name)
 
     def read_or_empty(self, name: str, like: DataFrame, days: Column | None = None) -> DataFrame:
         """The table's rows, or no rows with the columns of `like` before its first write."""
         return self.read(name, days) if name in self else like.limit(0)
 
 
+@dataclass
 class Draft(Snapshot):
     """The next snapshot while it is written. It can be read and checked, but only by its writer."""
 
-    def replace(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> None:
-        """Make these rows the whole table."""
-        folder = self._write(name, rows, layout)
+    written: list[str] = field(default_factory=list)
+
+    def replace(self, name: str, rows: DataFrame, layout: Layout = PLAIN, **options) -> None:
+        """Make these rows the whole table. `options` are those of Spark's Parquet writer."""
+        folder = self._write(name, rows, layout, **options)
         self.tables[name] = Table([folder], rows.schema.jsonValue(), layout)
 
-    def export(self, name: str, rows: DataFrame, header: Sequence[str] | None = None) -> None:
-        """Make these rows the whole table, as CSV. `header` relabels its columns in the files."""
-        folder, header = self._new_folder(name), header or rows.columns
-        write_csv(rows.toDF(*header), f"{self.root}/{name}/{folder}")
-        self.tables[name] = Table([folder], rows.schema.jsonValue(), csv_header=header)
+    def export(
+        self, name: str, rows: DataFrame, header: Sequence[str] = (), place: str | None = None
+    ) -> None:
+        """Make these rows the whole table, as CSV that is published at `<root>/<place or name>`.
+
+        `header` relabels its columns in the files.
+        """
+        place = place or name
+        if any(n != name and t.export and t.export.place == place for n, t in self.tables.copy().items()):
+            raise ValueError(f"Two exports cannot share the folder {place}")
+        path = self._new_folder(name)
+        export = Export.write(rows, path, place, header or rows.columns)
+        self.tables[name] = Table([path.rpartition("/")[2]], rows.schema.jsonValue(), export=export)
 
     def append(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> None:
         """Add rows to a Parquet table, which gets the `layout` if it is new."""
-        table = self.tables.get(name, Table([], rows.schema.jsonValue(), layout))
+        self.tables.setdefault(name, Table([], rows.schema.jsonValue(), layout))
+        self._merge_small_appends(name)
+        table = self.tables[name]
         rows = rows.to(StructType.fromJson(table.schema).toNullable())
-        folder = self._write(name, rows, table.layout)
-        self.tables[name] = Table([*table.folders, folder], table.schema, table.layout)
+        self.amend(name, folders=[*table.folders, self._write(name, rows, table.layout)])
 
     def upsert(
         self,
@@ -156,37 +194,59 @@ class Draft(Snapshot):
     ) -> None:
         """Replace or add one row per key, and drop the stored rows `remove` that get no new one.
 
-        Only the changes are written; reading resolves them. Keys must not be null.
+        Only the changes are written, sorted by their day or else by key; reading resolves them.
+        Keys must not be null.
         """
-        if name in self and len(self.tables[name].folders) >= FOLDERS_BEFORE_COMPACTION:
+        layout = Layout(dated_by=dated_by, sorted_by=() if dated_by else key)
+        table = self.tables.setdefault(name, Table([], rows.schema.jsonValue(), layout))
+        if len(table.folders) >= FOLDERS_BEFORE_COMPACTION:
             self.compact(name)
-        schema, layout = rows.schema.jsonValue(), Layout(dated_by=dated_by)
-        earlier = self.tables[name].folders if name in self else []
+        earlier = self.tables[name].folders
         if earlier and remove is not None:
             removals = remove.withColumn(_REMOVED, F.lit(True))
             rows = rows.unionByName(removals, allowMissingColumns=True)
-        self.tables[name] = Table([*earlier, self._write(name, rows, layout)], schema, layout, key)
+        self.amend(name, folders=[*earlier, self._write(name, rows, table.layout)], key=key)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by many small changes as a single folder."""
-        self.replace(name, self.read(name), self.tables[name].layout)
+        self.amend(name, folders=[self._write(name, self.read(name), self.tables[name].layout)])
+
+    def amend(self, name: str, **description) -> None:
+        """Change fields of a `Table`, without touching a file."""
+        self.tables[name] = replace(self.tables[name], **description)
 
     def adopt(self, other: Snapshot, names: Sequence[str]) -> None:
         """Take over tables from another set under the same root, without copying a row."""
         self.tables.update({name: other.tables[name] for name in names})
 
-    def _write(self, name: str, rows: DataFrame, layout: Layout) -> str:
+    def _merge_small_appends(self, name: str) -> None:
+        """Once there are many, merge the latest folders, but none that outweighs all after it."""
+        table = self.tables[name]
+        appends = len(list(takewhile(lambda folder: "/" not in folder, reversed(table.folders))))
+        if appends >= FOLDERS_BEFORE_COMPACTION:
+            sizes = [filesystem.total_size(self.spark, p) for p in self.paths(name)[-appends:]]
+            while len(sizes) > 2 and sizes[0] > sum(sizes[1:]):
+                del sizes[0]
+            merged = self._write(name, self.last_appended(name, len(sizes)), table.layout)
+            self.amend(name, folders=[*table.folders[: -len(sizes)], merged])
+
+    def _write(self, name: str, rows: DataFrame, layout: Layout, **options) -> str:
+        order = list(layout.sorted_by)
         if layout.dated_by:
             rows = rows.withColumn(STORED_DAY, day_number(layout.dated_by))
-            rows = rows.sortWithinPartitions(*layout.partition_by, STORED_DAY)
-        folder = self._new_folder(name)
-        writer = rows.write.options(**PARQUET_OPTIONS).partitionBy(*layout.partition_by)
-        writer.parquet(f"{self.root}/{name}/{folder}")
-        return folder
+            order.insert(0, STORED_DAY)
+        if order:
+            rows = rows.sortWithinPartitions(*layout.partition_by, *order)
+        path = self._new_folder(name)
+        writer = rows.write.options(**PARQUET_OPTIONS, **options)
+        writer.partitionBy(*layout.partition_by).parquet(path)
+        return path.rpartition("/")[2]
 
     def _new_folder(self, name: str) -> str:
         earlier = len(self.tables[name].folders) if name in self else 0
-        return f"{_VERSION}={self.number:08d}.{earlier:04d}-{uuid4().hex[:8]}"
+        prefix = f"{_VERSION}={self.number:08d}.{earlier:04d}"
+        self.written.append(path := filesystem.unique_path(_home(self.root, name), prefix))
+        return path
 
 
 class Store:
@@ -195,7 +255,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str, pointer: str = _PUBLISHED):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._pointers = f"{self.root}/{pointer}"
+        self._pointer = pointer
 
     def workspace(self) -> Store:
         """A second set of tables under this root, for work that readers are not to see yet."""
@@ -207,15 +267,14 @@ class Store:
 
     def current(self) -> Snapshot:
         """The latest committed snapshot; an empty one for a new root."""
-        latest = filesystem.last_match(self.spark, f"{self._pointers}/*.json")
-        if latest is None:
-            return Snapshot(self.spark, self.root, 0, {}, {})
-        saved = json.loads(filesystem.read_text(self.spark, latest))
-        tables = {
-            name: Table(**{**table, "layout": Layout(**table["layout"])})
-            for name, table in saved["tables"].items()
-        }
-        return Snapshot(self.spark, self.root, saved["number"], tables, saved["notes"])
+        folder = f"{self.root}/{self._pointer}"
+        latest = filesystem.names_in(self.spark, folder, "*.json", last=1)
+        if not latest:
+            return Snapshot(self.spark, self.root)
+        saved = json.loads(filesystem.read_text(self.spark, f"{folder}/{latest[0]}"))
+        for part in ("tables", "replaced"):
+            saved[part] = {name: Table.restore(table) for name, table in saved[part].items()}
+        return Snapshot(self.spark, self.root, **saved)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -225,24 +284,82 @@ class Store:
     def change(self) -> Iterator[Draft]:
         """Give a draft, and commit all of it unless the block raises."""
         now = self.current()
-        draft = Draft(self.spark, self.root, now.number + 1, now.tables, now.notes)
-        yield draft
-        tables = {name: asdict(table) for name, table in draft.tables.items()}
-        saved = json.dumps({"number": draft.number, "tables": tables, "notes": draft.notes})
-        filesystem.create_text(self.spark, f"{self._pointers}/{draft.number:08d}.json", saved)
+        self._move_exports(now)
+        draft = Draft(self.spark, self.root, now.number + 1, dict(now.tables), now.notes)
+        try:
+            yield draft
+            if self.current().number != now.number:
+                raise FileExistsError(f"Another writer has changed {self.root}")
+        except Exception:
+            self._free(draft.written)
+            raise
+        draft.replaced = {n: table for n, table in now.tables.items() if table != draft.tables.get(n)}
+        saved = {part: getattr(draft, part) for part in ("number", "tables", "notes", "replaced")}
+        text = json.dumps(saved, default=asdict)
+        filesystem.create_text(self.spark, self._pointer_file(draft.number), text)
+        self._move_exports(draft)
+        expired = {*_paths(self.root, now.replaced), *draft.written}
+        if expired := expired.difference(_paths(self.root, draft.tables)):
+            kept = [tables for s in self._all_sets() for tables in (s.tables, s.replaced)]
+            self._free(self._unused(expired, kept))
+        self._free([self._pointer_file(draft.number - 2)])
 
     def superseded(self) -> list[str]:
-        """The folders that no table uses any more, for the owner's retention policy to dispose of.
+        """The paths that no table uses any more, for the owner's retention policy to dispose of.
 
         Ask while no job is writing, since a folder that is being written is not in use yet either.
         """
-        snapshots = [Store(self.spark, self.root, pointer).current() for pointer in _POINTERS]
-        names = {name for snapshot in snapshots for name in snapshot.tables}
-        in_use = {path for s in snapshots for name in s.tables for path in s.paths(name)}
-        present = {
-            f"{self.root}/{name}/{folder}"
+        names = filesystem.names_in(self.spark, f"{self.root}/{_TABLES}")
+        versions = [
+            f"{_home(self.root, name)}/{folder}"
             for name in names
-            for folder in filesystem.child_sizes(self.spark, f"{self.root}/{name}")
-            if folder.startswith(f"{_VERSION}=")
-        }
-        return sorted(present - in_use)
+            for folder in filesystem.names_in(self.spark, _home(self.root, name), f"{_VERSION}=*")
+        ]
+        return sorted(self._unused(versions, [s.tables for s in self._all_sets()]))
+
+    def free_superseded(self) -> list[str]:
+        """Remove the superseded paths that this process wrote at once, and give the others."""
+        return self._free(self.superseded())
+
+    def _move_exports(self, snapshot: Snapshot) -> None:
+        """Swap the exports at the fixed paths. If that was cut short, doing it again completes it."""
+        if self._pointer != _PUBLISHED:
+            return
+        for tables in (snapshot.replaced, snapshot.tables):
+            for name, table in tables.items():
+                if export := table.export:
+                    ends = (*_paths(self.root, {name: table}), f"{self.root}/{export.place}")
+                    source, target = ends if tables is snapshot.tables else reversed(ends)
+                    filesystem.move_matching(self.spark, source, export.parts, target)
+
+    def _unused(self, paths: Iterable[str], kept: Iterable[Mapping[str, Table]]) -> list[str]:
+        """Those of the paths, or of the files under them, that none of the kept tables has."""
+        in_use = {path for tables in kept for path in _paths(self.root, tables)}
+        partly_used = {folder for path in in_use for folder in filesystem.ancestors(path)}
+        waiting, unused = list(paths), []
+        while waiting:
+            path = waiting.pop()
+            if not in_use.isdisjoint([path, *filesystem.ancestors(path)]):
+                continue
+            if path in partly_used:
+                waiting += [f"{path}/{name}" for name in filesystem.names_in(self.spark, path)]
+            else:
+                unused.append(path)
+        return unused
+
+    def _free(self, paths: Iterable[str]) -> list[str]:
+        return [path for path in paths if not filesystem.remove_if_own(self.spark, path)]
+
+    def _all_sets(self) -> list[Snapshot]:
+        return [Store(self.spark, self.root, pointer).current() for pointer in _POINTERS]
+
+    def _pointer_file(self, number: int) -> str:
+        return f"{self.root}/{self._pointer}/{number:08d}.json"
+
+
+def _home(root: str, name: str) -> str:
+    return f"{root}/{_TABLES}/{name}"
+
+
+def _paths(root: str, tables: Mapping[str, Table]) -> list[str]:
+    return [f"{_home(root, name)}/{folder}" for name in tables for folder in tables[name].folders]
