@@ -22,12 +22,10 @@ from cartwheel.quality.listings import LISTINGS
 from cartwheel.quality.rules import REPORT_COLUMNS, QualityError, Verdict
 from cartwheel.reports.adhoc import run_sql
 from cartwheel.reports.labels import RUSSIAN
-from cartwheel.schema import EVENTS
 from cartwheel.session import build_session
 from cartwheel.sources.csv_files import write_csv
-from cartwheel.sources.deliveries import read_numbered_delivery, stream_deliveries
+from cartwheel.sources.deliveries import arriving_files
 from cartwheel.sources.inbox import read_uploads
-from cartwheel.sources.lines import StrayQuote
 from cartwheel.sources.scratch import materialize
 from cartwheel.sources.store import Store
 from cartwheel.streaming.ingest import validated_events
@@ -43,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.run(args)
-    except (FileNotFoundError, QualityError, StrayQuote) as refusal:
+    except (FileNotFoundError, QualityError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0
@@ -51,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _check(args: Namespace) -> None:
     """Report the gate's checks and the business rules on two CSV inputs, without loading them."""
-    delivery = gate.open_delivery(build_session(), args.events, args.orders)
+    delivery = _delivery(args)
     blocking = gate.raw_value_report(*delivery).select(*REPORT_COLUMNS)
     report = materialize(blocking.union(business_rule_report(*delivery, args.expect)), "report")
     _deliver(report, args)
@@ -60,7 +58,7 @@ def _check(args: Namespace) -> None:
 
 def _faults(args: Namespace) -> None:
     """List the lines or order ids of two CSV inputs that break a rule."""
-    _deliver(LISTINGS[args.listing](*_numbered_delivery(args), args.expect), args)
+    _deliver(LISTINGS[args.listing](*_delivery(args), args.expect), args)
 
 
 def _inbox(args: Namespace) -> None:
@@ -81,20 +79,20 @@ def _refresh(args: Namespace) -> None:
 def _salvage(args: Namespace) -> None:
     """Refresh from the loadable rows of two CSV inputs, and quarantine the others."""
     labels = HEADER_LABELS[args.headers]
-    refresh_with_quarantine(_store(args), *_numbered_delivery(args), labels).enforce()
+    refresh_with_quarantine(_store(args), *_delivery(args), labels).enforce()
     _locate(args)
 
 
 def _update(args: Namespace) -> None:
     """Add two CSV inputs to the stored tables, and replace the mart and the reports."""
-    incremental_refresh(_store(args), *_numbered_delivery(args), HEADER_LABELS[args.headers])
+    incremental_refresh(_store(args), *_delivery(args), HEADER_LABELS[args.headers])
     _locate(args)
 
 
 def _ingest(args: Namespace) -> None:
     """Append the event files that have arrived in a folder since the last call."""
     store = _store(args)
-    catch_up(validated_events(stream_deliveries(store.spark, args.folder, EVENTS), store))
+    catch_up(validated_events(arriving_files(store.spark, args.folder), store))
     _locate(args)
 
 
@@ -140,8 +138,8 @@ def _store(args: Namespace) -> Store:
     return Store(build_session(), args.root)
 
 
-def _numbered_delivery(args: Namespace) -> tuple[DataFrame, DataFrame]:
-    return gate.open_delivery(build_session(), args.events, args.orders, read_numbered_delivery)
+def _delivery(args: Namespace) -> tuple[DataFrame, DataFrame]:
+    return gate.open_delivery(build_session(), args.events, args.orders)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

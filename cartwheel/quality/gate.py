@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.parsing import to_readable_time
+from cartwheel.functions.parsing import to_readable_time, to_text
 from cartwheel.operators.combine import stack
 from cartwheel.quality import rules
 from cartwheel.quality.rules import BLOCK, Failure, QualityError, Rule, Verdict
 from cartwheel.schema import DATASETS, EVENTS, ORDERS, TOO_LONG, Dataset
 from cartwheel.session import side_by_side
-from cartwheel.sources.deliveries import read_delivery
+from cartwheel.sources.deliveries import delivered_records, named_fields, read_delivery
+from cartwheel.sources.records import MalformedCsv
 from cartwheel.sources.scratch import materialize
 
 # Text that is present but junk passes the gate, and is caught once the fields are typed.
@@ -32,19 +33,37 @@ def require_columns(inputs: dict[Dataset, DataFrame]) -> None:
 
 
 def open_delivery(
-    spark: SparkSession,
-    events_path: str,
-    orders_path: str,
-    read: Callable[[SparkSession, str, Dataset], DataFrame] = read_delivery,
+    spark: SparkSession, events_path: str, orders_path: str
 ) -> tuple[DataFrame, DataFrame]:
     """The raw events and orders of two CSV inputs, once both exist and have all their columns."""
     events, orders = side_by_side(
-        spark, lambda: read(spark, events_path, EVENTS), lambda: read(spark, orders_path, ORDERS)
+        spark,
+        partial(read_delivery, spark, events_path, EVENTS),
+        partial(read_delivery, spark, orders_path, ORDERS),
     )
     require_columns({EVENTS: events, ORDERS: orders})
     return events, orders
 
 
+def read_well_formed(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+    """The text of one CSV input's fields, with null for what is missing.
+
+    Raises `MalformedCsv`, which names the file and the line, for broken quoting, a header that
+    lacks a field, or a record that is longer than its header.
+    """
+    records = delivered_records(spark, path, dataset)
+    raw = named_fields(records)
+    if absent := rules.missing_columns(raw, dataset.fields):
+        lacking = records.headers.where(F.size(F.array_except(F.lit(absent), "header")) > 0)
+        (line_no,) = lacking.agg(F.min("header_line")).first()
+        fault = f"the header lacks the columns {', '.join(absent)}"
+        raise records.fault_at(line_no, fault) if line_no else MalformedCsv(dataset.name, path, 1, fault)
+    (line_no,) = raw.where(F.col(TOO_LONG)).agg(F.min("line_no")).first()
+    if line_no:
+        raise records.fault_at(line_no, "a record has more fields than the header")
+    return raw.select(*[to_text(F.col(name)).alias(name) for name in dataset.fields])
+
+
 def raw_value_rules(dataset: Dataset) -> list[Rule]:
     """Every row fits its header, and has a readable time and text where reports need it."""
     unreadable = to_readable_time(F.col("datetime")).isNull()

@@ -12,8 +12,10 @@ from cartwheel.operators.prepare import MONTHLY_MEAN, latest_versions, typed, wi
 from cartwheel.operators.screening import LOADED, accepted, rejected, screened, without_loaded_text
 from cartwheel.plans.merging import append_to_events, unseen_events
 from cartwheel.plans.quarantine import quarantine_name
+from cartwheel.quality.gate import require_columns
 from cartwheel.schema import EVENTS, ORDERS
 from cartwheel.session import side_by_side
+from cartwheel.sources.deliveries import read_arrivals
 from cartwheel.sources.scratch import materialize
 from cartwheel.sources.store import Draft, Store
 from cartwheel.streaming.sink import into_store
@@ -22,18 +24,24 @@ CURRENT_ORDERS = "current_orders"
 MONTHLY_ORDERS = "monthly_orders"
 
 
-def validated_events(raw: DataFrame, store: Store) -> DataStreamWriter:
-    """Append usable raw events to `events`, and the others to the quarantine with their reason."""
+def validated_events(files: DataFrame, store: Store) -> DataStreamWriter:
+    """Append the usable events of `arriving_files` to `events`, and the others to the quarantine.
 
-    def apply(draft: Draft, rows: DataFrame) -> None:
-        unnumbered = rows.withColumn("line_no", F.lit(None).cast("bigint"))
+    A batch of files is read like any other delivery, so several tasks share a large one. A file
+    with broken quoting or without a column stops the stream, and nothing of its batch is stored.
+    """
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        raw = read_arrivals(batch, EVENTS)
+        require_columns({EVENTS: raw})
+        rows = materialize(without_loaded_text(screened(raw, EVENTS)), "screened")
         side_by_side(
             draft.spark,
             lambda: append_to_events(draft, accepted(rows, EVENTS)),
-            lambda: draft.append(quarantine_name(EVENTS), rejected(unnumbered, "line_no")),
+            lambda: draft.append(quarantine_name(EVENTS), rejected(rows, "line_no")),
         )
 
-    return into_store(screened(raw, EVENTS), store, "validated_events", apply, without_loaded_text)
+    return into_store(files, store, "validated_events", apply)
 
 
 def ingest_summary(store: Store) -> DataFrame:

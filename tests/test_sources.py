@@ -2,27 +2,30 @@
 
 import csv
 import itertools
-from functools import partial
+import random
 from pathlib import Path
 
 import pytest
 
+from cartwheel.quality.gate import read_well_formed
 from cartwheel.quality.uploads import file_audit
 from cartwheel.schema import EVENTS, ORDERS, TOO_LONG
 from cartwheel.sources import scratch
 from cartwheel.sources.csv_files import read_typed_csv, write_csv
-from cartwheel.sources.deliveries import ONE_TASK_BYTES, read_delivery, read_numbered_delivery
+from cartwheel.sources.deliveries import read_delivery
 from cartwheel.sources.inbox import read_uploads, scan_inbox
+from cartwheel.sources.records import MalformedCsv
 from cartwheel.sources.tables import shop_events, small_table
 from tests.support import rows
 
 ORDER_HEADER = ",".join(ORDERS.fields)
-READERS = {
-    "whole": read_delivery,
-    "split": partial(read_delivery, one_task_bytes=0),
-    "by_lines": lambda *arguments: read_numbered_delivery(*arguments).drop("line_no"),
-}
-any_reader = pytest.mark.parametrize("read", READERS.values(), ids=READERS)
+
+
+@pytest.fixture(params=["128m", "23"], ids=["one_block", "many_blocks"])
+def read(request, settings):
+    """Reads a delivery whole, and then in blocks that are shorter than a record."""
+    settings({"spark.sql.files.maxPartitionBytes": request.param})
+    return lambda *arguments: read_delivery(*arguments).drop("line_no")
 
 
 def file_with(path: Path, text: str) -> str:
@@ -49,7 +52,6 @@ def test_a_missing_input_is_named(spark, tmp_path):
             read(spark, str(tmp_path / "nowhere"))
 
 
-@any_reader
 @pytest.mark.parametrize(
     "text",
     [
@@ -65,31 +67,27 @@ def test_columns_are_found_by_name(spark, tmp_path, text, read):
     assert rows(raw) == [("t", "u", "p", "o", "r", False)]
 
 
-@any_reader
 def test_short_records_are_padded_and_long_ones_marked(spark, tmp_path, read):
     path = file_with(tmp_path / "o.csv", f'{ORDER_HEADER}\na,"1,2"\nb,1,2,3,4,\n"c\nd",1,2,3,4,5\n')
     found = rows(read(spark, path, ORDERS), "datetime", "revenue", TOO_LONG)
     assert found == [("a", None, False), ("b", "4", True), ("c\nd", "4", True)]
 
 
-def test_a_file_without_a_header_has_no_fields(spark, tmp_path):
-    assert read_delivery(spark, file_with(tmp_path / "o.csv", ""), ORDERS).columns == [TOO_LONG]
+def test_a_file_without_a_header_has_no_fields(spark, tmp_path, read):
+    assert read(spark, file_with(tmp_path / "o.csv", ""), ORDERS).columns == [TOO_LONG]
 
 
-def test_parts_with_different_headers_are_never_misread(spark, tmp_path):
+def test_parts_with_different_headers_are_never_misread(spark, tmp_path, read):
     file_with(tmp_path / "a.csv", f"{ORDER_HEADER}\nt,u,p,o,r\n")
     file_with(tmp_path / "b.csv", "revenue,order_id,product_id,user_id,datetime\nr,o,p,u,t\n")
-    assert rows(read_numbered_delivery(spark, str(tmp_path), ORDERS), "revenue") == [("r",)] * 2
-    for limit in (ONE_TASK_BYTES, 0):
-        with pytest.raises(Exception, match="header does not conform"):
-            read_delivery(spark, str(tmp_path), ORDERS, limit).collect()
+    assert rows(read(spark, str(tmp_path), ORDERS)) == [("t", "u", "p", "o", "r", False)] * 2
 
 
 def test_a_column_that_one_part_lacks_is_absent_rather_than_null(spark, tmp_path):
     file_with(tmp_path / "a.csv", f"{ORDER_HEADER}\n" + "t,u,p,o,r\n" * 9)
     file_with(tmp_path / "b.csv", "datetime,user_id,product_id,revenue\nt,u,p,r\n")
     file_with(tmp_path / "c.csv", "\n")
-    raw = read_numbered_delivery(spark, str(tmp_path), ORDERS)
+    raw = read_delivery(spark, str(tmp_path), ORDERS)
     assert raw.columns == ["line_no", "datetime", "user_id", "product_id", "revenue", TOO_LONG]
 
 
@@ -99,18 +97,18 @@ def test_a_large_file_with_line_breaks_in_fields_is_split(spark, tmp_path, setti
     with open(tmp_path / "e.csv", "w", newline="") as out:
         csv.writer(out, lineterminator=line_end).writerows([EVENTS.fields, *records])
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
-    raw = read_delivery(spark, str(tmp_path / "e.csv"), EVENTS, one_task_bytes=2000)
+    raw = read_delivery(spark, str(tmp_path / "e.csv"), EVENTS)
     assert rows(raw, *EVENTS.fields) == sorted(records)
 
 
-def test_a_large_file_of_one_line_records_is_split_without_a_copy(spark, tmp_path, settings):
+def test_a_large_file_of_one_line_records_is_split(spark, tmp_path, settings):
     records = [(str(n), "u", t, "p", "q", t) for n, t in enumerate(hard_texts('\\", a', 4)[1:])]
     with open(tmp_path / "e.csv", "w", newline="") as out:
         csv.writer(out).writerows([EVENTS.fields, *records])
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
-    raw = read_delivery(spark, str(tmp_path / "e.csv"), EVENTS, one_task_bytes=2000)
+    raw = read_delivery(spark, str(tmp_path / "e.csv"), EVENTS)
     assert rows(raw, *EVENTS.fields) == sorted(records)
-    assert raw.inputFiles() == [(tmp_path / "e.csv").as_uri()] and raw.rdd.getNumPartitions() > 5
+    assert raw.rdd.getNumPartitions() > 5
 
 
 def test_records_are_numbered_through_all_files_and_blocks(spark, tmp_path, settings):
@@ -118,15 +116,54 @@ def test_records_are_numbered_through_all_files_and_blocks(spark, tmp_path, sett
     file_with(tmp_path / "a.csv", f"{ORDER_HEADER}\n{many}")
     file_with(tmp_path / "b.csv", f'{ORDER_HEADER}\n401,"x\n\ny",p,o,r\n\n405,u,p,o,r\n')
     settings({"spark.sql.files.maxPartitionBytes": "500"})
-    found = rows(read_numbered_delivery(spark, str(tmp_path), ORDERS), "line_no", "datetime")
+    found = rows(read_delivery(spark, str(tmp_path), ORDERS), "line_no", "datetime")
     assert found == [(line, str(line)) for line in [*range(2, 400), 401, 405]]
 
 
-def test_a_stray_quote_cannot_swallow_the_lines_after_it(spark, tmp_path):
-    stray = f'{ORDER_HEADER}\n5" disk,u,p,o,r\n3" disk,u,p,o,r\n'
-    assert read_delivery(spark, file_with(tmp_path / "a.csv", stray), ORDERS, 0).count() == 2
-    with pytest.raises(ValueError, match="b.csv has a stray quote in line 2"):
-        read_delivery(spark, file_with(tmp_path / "b.csv", stray + '"x\ny",u,p,o,r\n'), ORDERS, 0)
+def test_a_stray_quote_cannot_swallow_the_lines_after_it(spark, tmp_path, read):
+    text = f'{ORDER_HEADER}\n5" disk,u,p,o,r\n"x\ny",u,p,o,r\n3" disk,u,p,o,r\n'
+    found = rows(read(spark, file_with(tmp_path / "a.csv", text), ORDERS), "datetime")
+    assert found == [('3" disk',), ('5" disk',), ("x\ny",)]
+
+
+def test_a_last_field_may_hold_lines_that_look_like_records(spark, tmp_path, read):
+    inner = f"sale\n{ORDER_HEADER}\n\nfrom 10:00:00: milk,eggs,tea,jam,rice,oil"
+    path = file_with(tmp_path / "a.csv", f'{ORDER_HEADER}\nt,u,p,o,"{inner}"\nt,u,p,o,r\n')
+    assert rows(read(spark, path, ORDERS), "revenue", TOO_LONG) == [("r", False), (inner, False)]
+
+
+@pytest.mark.parametrize("block_bytes", ["128m", "701"])
+def test_any_mix_of_quotes_and_line_ends_is_read_as_written(spark, tmp_path, settings, block_bytes):
+    rng, texts = random.Random(0), hard_texts('\r\n", a', 4)
+    records = [(str(n), *rng.choices(texts, k=4)) for n in range(500)]
+
+    def written(text: str) -> str:
+        needs_quotes = text.startswith('"') or not set(text).isdisjoint(",\r\n")
+        return '"' + text.replace('"', '""') + '"' if needs_quotes else text
+
+    ends = ["\n", "\r\n", "\r", "\n  \n", "\r\r"]
+    text = "".join(",".join(map(written, r)) + rng.choice(ends) for r in [ORDERS.fields, *records])
+    settings({"spark.sql.files.maxPartitionBytes": block_bytes})
+    raw = read_delivery(spark, file_with(tmp_path / "o.csv", text), ORDERS)
+    assert rows(raw, *ORDERS.fields) == sorted(records)
+
+
+@pytest.mark.usefixtures("read")
+@pytest.mark.parametrize(
+    "text, fault",
+    [
+        (f'{ORDER_HEADER}\nt,"u\nt,u,p,o,r\nt,"u\n', "line 4: a field goes on after its closing"),
+        (f'{ORDER_HEADER}\n\nt,"u\nt,u,p,o,r\n', "line 3: a quoted field is never closed"),
+        (f'{ORDER_HEADER}\n"t\n",u\nt,u,p,o,r,\n', "line 4: a record has more fields"),
+        ("\ndatetime,user_id,revenue\n", "line 2: the header lacks the columns product_id, order_id"),
+    ],
+    ids=["two_unclosed_quotes", "unclosed_quote", "long_record", "absent_columns"],
+)
+def test_a_fault_is_named_with_its_file_and_line(spark, tmp_path, text, fault):
+    file_with(tmp_path / "a.csv", f"{ORDER_HEADER}\nt,u,p,o,r\n")
+    file_with(tmp_path / "b.csv", text)
+    with pytest.raises(MalformedCsv, match=f"b.csv, {fault}"):
+        read_well_formed(spark, str(tmp_path), ORDERS)
 
 
 def test_an_inbox_of_plain_files_reports_what_it_leaves_out(spark, tmp_path, settings):

@@ -11,7 +11,7 @@ from cartwheel.reports.funnels import funnel_by_user, funnel_total
 from cartwheel.reports.revenue import weekly_revenue
 from cartwheel.schema import EVENTS, ORDERS
 from cartwheel.sources import filesystem, tables
-from cartwheel.sources.deliveries import stream_deliveries
+from cartwheel.sources.deliveries import arriving_files
 from cartwheel.streaming import browsing, funnels, ingest, orders
 from cartwheel.streaming.lateness import is_too_late, late_rows
 from cartwheel.streaming.sink import catch_up
@@ -97,7 +97,7 @@ def test_arriving_files_are_loaded_or_quarantined(spark, store, tmp_path):
     too_long = "2024-03-01 10:00:00,1,a,b,c,d,e"
     for number, lines in enumerate([CLEAN_EVENTS, FAULTY_EVENTS + too_long]):
         (inbox / f"{number}.csv").write_text(",".join(EVENTS.fields) + "\n" + lines)
-        catch_up(ingest.validated_events(stream_deliveries(spark, str(inbox), EVENTS), store))
+        catch_up(ingest.validated_events(arriving_files(spark, str(inbox)), store))
     assert store.read("events").count() == 28 and store.read("events").columns == [*EVENTS.columns]
     assert rows(store.read("quarantined_events"), "datetime", "reason") == [
         ("2024-03-01 10:00:00", "too_many_fields"),
