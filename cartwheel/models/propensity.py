@@ -26,7 +26,11 @@ HORIZON_DAYS = 28
 def purchase_propensity(
     events: DataFrame, holdout_days: int = HOLDOUT_DAYS, training_periods: int = 4
 ) -> DataFrame:
-    """Each user seen before the holdout: the `probability` of a purchase, and if they `bought`."""
+    """Each user seen before the holdout: the `probability` of a purchase, and if they `bought`.
+
+    `training_periods` bounds the labelled examples to one per user for each of that many four-week
+    periods before the holdout, by default its last 112 days. Features cover all earlier history.
+    """
     start = holdout_start(events, holdout_days)
     starts = [start - HORIZON_DAYS * back for back in range(training_periods + 1)]
     examples = materialize(_examples(events, starts), "examples")

@@ -3,35 +3,24 @@
 A user's interest in a product is the number of days on which they looked at or ordered it. The
 model finds a few tastes that explain these interests, and scores every product for every buyer.
 
-A shop has far more users than products. While the catalogue is small, tasks therefore add up a
-product-by-product matrix whose leading eigenvectors are the tastes: one pass, and no task depends
-on how popular a product is. A larger catalogue is factorised by alternating least squares.
+The tastes are found by alternating least squares, whatever the size of the catalogue. Only products
+that someone has ordered take part, so unknown ids that were merely viewed change nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import day_number
 from cartwheel.models.holdout import HOLDOUT_DAYS, holdout_start
-from cartwheel.operators.combine import stack
+from cartwheel.operators.combine import broadcast_if_few, stack
 from cartwheel.operators.ranking import with_running_totals
 from cartwheel.sources.scratch import materialize
 from cartwheel.sources.tables import small_table
 
-# The product-by-product matrix of this many products takes 32 MB.
-SMALL_CATALOGUE = 2000
-
 _COLUMNS = "user_id bigint, rank_no int, product_id bigint, score double"
-_USERS_PER_BLOCK = 1000
 
 
 def recommend_products(
@@ -40,21 +29,14 @@ def recommend_products(
     top: int = 5,
     tastes: int = 32,
     holdout_days: int = HOLDOUT_DAYS,
-    small_catalogue: int = SMALL_CATALOGUE,
 ) -> DataFrame:
     """For each buyer, the `top` products that others have ordered and they have not, best first."""
     interests = materialize(_interests(events, orders, holdout_days), "interests")
-    catalogue = materialize(
-        interests.groupBy("product_id").agg(
-            F.sum("days").alias("days"), F.bool_or("ordered").alias("sold")
-        ),
-        "catalogue",
-    )
-    products, sold = catalogue.agg(F.count("*"), F.count_if("sold")).first()
-    if not sold:
+    sold = materialize(interests.where("ordered").select("product_id").distinct(), "catalogue")
+    products = sold.count()
+    if not products:
         return small_table(events.sparkSession, [], _COLUMNS)
-    recommend = _by_eigenvectors if products <= small_catalogue else _by_least_squares
-    return recommend(interests, catalogue, top, min(tastes, products // 4 + 1))
+    return _by_least_squares(interests, sold, top, min(tastes, products // 4 + 1))
 
 
 def _interests(events: DataFrame, orders: DataFrame, holdout_days: int) -> DataFrame:
@@ -69,73 +51,14 @@ def _interests(events: DataFrame, orders: DataFrame, holdout_days: int) -> DataF
     )
 
 
-def _by_eigenvectors(
-    interests: DataFrame, catalogue: DataFrame, top: int, tastes: int
-) -> DataFrame:
-    listed = catalogue.toArrow().sort_by("product_id")
-    products, sold = listed["product_id"].to_numpy(), listed["sold"].to_numpy()
-    scale = np.sqrt(listed["days"].to_numpy())
-    histories = interests.groupBy("user_id").agg(
-        F.collect_list(F.struct("product_id", "days", "ordered")).alias("history"),
-        F.bool_or("ordered").alias("buyer"),
-    )
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-        """Users, their interests scaled so that no user or product dominates, and their orders."""
-        for batch in batches:
-            for offset in range(0, batch.num_rows, _USERS_PER_BLOCK):
-                block = batch.slice(offset, _USERS_PER_BLOCK)
-                ids, days, ordered = map(np.asarray, block["history"].flatten().flatten())
-                rows = np.repeat(np.arange(block.num_rows), block["history"].value_lengths())
-                cells = rows, np.searchsorted(products, ids)
-                matrix = np.zeros((block.num_rows, len(products)))
-                owned = np.zeros(matrix.shape, bool)
-                matrix[cells], owned[cells] = days, ordered
-                matrix /= np.sqrt(matrix.sum(axis=1, keepdims=True)) * scale
-                yield block["user_id"].to_numpy(), matrix, owned
-
-    def similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(products), len(products)))
-        for _, matrix, _ in blocks(batches):
-            total += matrix.T @ matrix
-        yield pa.record_batch({"product_id": products, "row": list(total)})
-
-    summed = (
-        histories.mapInArrow(similarities, "product_id bigint, row array<double>")
-        .groupBy("product_id")
-        .agg(Summarizer.sum(array_to_vector("row")))
-        .collect()
-    )
-    directions = np.linalg.eigh([row.toArray() for _, row in sorted(summed)])[1][:, -tastes:]
-
-    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for users, matrix, owned in blocks(batches):
-            scores = np.where(sold & ~owned, matrix @ directions @ directions.T * scale, -np.inf)
-            ranked = np.argsort(-scores, axis=1, kind="stable")[:, :top]
-            user, place = np.nonzero(np.isfinite(np.take_along_axis(scores, ranked, axis=1)))
-            product = ranked[user, place]
-            yield pa.record_batch(
-                {
-                    "user_id": users[user],
-                    "rank_no": place.astype(np.int32) + 1,
-                    "product_id": products[product],
-                    "score": scores[user, product],
-                }
-            )
-
-    return histories.where("buyer").mapInArrow(best, _COLUMNS)
-
-
-def _by_least_squares(
-    interests: DataFrame, catalogue: DataFrame, top: int, tastes: int
-) -> DataFrame:
+def _by_least_squares(interests: DataFrame, sold: DataFrame, top: int, tastes: int) -> DataFrame:
     # MLlib numbers users and products with 32 bits, so both get dense numbers first.
-    sold = catalogue.where("sold").select("product_id")
-    items = with_running_totals(sold, ["product_id"], {"item": F.lit(1)})
+    numbered = with_running_totals(sold, ["product_id"], {"item": F.lit(1)})
+    items = broadcast_if_few(materialize(numbered.select("product_id", "item"), "items"))
     rated = interests.join(items, "product_id")
     owned = F.collect_list(F.when(F.col("ordered"), F.col("item"))).alias("owned")
     owners = rated.groupBy("user_id").agg(owned)
-    users = with_running_totals(owners, ["user_id"], {"user": F.lit(1)})
+    users = materialize(with_running_totals(owners, ["user_id"], {"user": F.lit(1)}), "users")
     ratings = rated.join(users, "user_id").select("user", "item", F.log1p("days").alias("rating"))
     blocks = interests.sparkSession.sparkContext.defaultParallelism
     learner = ALS(rank=tastes, implicitPrefs=True, alpha=2.0, seed=0).setNumBlocks(blocks)

@@ -15,10 +15,6 @@ from cartwheel.models.unusual import unusual_visitor_scores
 from cartwheel.sources import tables
 from tests.support import at, data_folder, event, events_of, order, orders_of, rows
 
-either_method = pytest.mark.parametrize(
-    "limit", [recommendations.SMALL_CATALOGUE, 0], ids=["eigenvectors", "least_squares"]
-)
-
 
 def split(frame):
     """The rows before and within the last 28 dates, and the time at which those begin."""
@@ -63,13 +59,12 @@ def test_with_nothing_to_learn_from_all_users_are_alike(spark):
     assert rows(purchase_propensity(events_of(spark, events))) == [(28, 0, True), (29, 0, False)]
 
 
-@either_method
-def test_recommendations_beat_the_best_sellers(spark, limit):
+def test_recommendations_beat_the_best_sellers(spark):
     events, orders = tables.shop(spark, data_folder("sf0.1"))
     before, within, _ = split(orders)
     owned = before.groupby("user_id").product_id.agg(set)
     sellers = before.groupby("product_id").user_id.nunique().sort_values(ascending=False).index
-    found = recommendations.recommend_products(events, orders, small_catalogue=limit).toPandas()
+    found = recommendations.recommend_products(events, orders).toPandas()
     lists = found.sort_values("rank_no").groupby("user_id").agg(list)
 
     assert lists.index.equals(owned.index) and found.product_id.isin(sellers).all()
@@ -86,15 +81,24 @@ def test_recommendations_beat_the_best_sellers(spark, limit):
     assert hits > 2 * naive
 
 
-@either_method
-def test_a_buyer_gets_all_candidates_if_there_are_few(spark, limit):
+def test_thousands_of_unknown_products_change_no_recommendation(spark):
+    events, orders = tables.shop(spark, data_folder("sf0.001"))
+    junk = events_of(spark, [event(at(), user=2, product=10**6 + n) for n in range(5000)])
+    plain, littered = (
+        rows(recommendations.recommend_products(seen, orders), "user_id", "product_id")
+        for seen in (events, events.union(junk))
+    )
+    assert plain and plain == littered
+
+
+def test_a_buyer_gets_all_candidates_if_there_are_few(spark):
     bought = {1: [1, 2, 3], 2**40: [1], 3: [2, 3]}
     earlier = [(user, product) for user, products in bought.items() for product in products]
     orders = [order(n, at(days=-28), user=u, product=p) for n, (u, p) in enumerate(earlier)]
     orders += [order(98, at(days=-27), user=3, product=1), order(99, user=4, product=9)]
     events = events_of(spark, [event(at(days=-40), user=5, product=8)])
     sales = orders_of(spark, orders)
-    found = recommendations.recommend_products(events, sales, small_catalogue=limit)
+    found = recommendations.recommend_products(events, sales)
     assert rows(found, "user_id", "product_id") == [(3, 1), (2**40, 2), (2**40, 3)]
 
 
