@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.dates import micros
+from cartwheel.functions.dates import day_of, epoch_micros, micros
 from cartwheel.functions.events import is_event
 from cartwheel.functions.ratios import percent
 from cartwheel.functions.windows import before_now
-from cartwheel.operators.timeline import slice_window, user_timelines
+from cartwheel.operators.combine import stack
+from cartwheel.operators.timeline import in_pieces, in_slices, slice_window, split_off_busy_users
 from cartwheel.schema import STEPS
 
 
@@ -27,11 +29,13 @@ def ordered_funnel(
     """
     step = F.coalesce(*[F.when(is_event(name), n) for n, name in enumerate(steps)]).alias("step")
     taken = events.where(is_event(*steps)).select("user_id", "datetime", step)
+    ordinary, busy = split_off_busy_users(taken, day_of().alias("day"))
+    thinned = stack(ordinary, _decisive_rows(busy, len(steps), within))
 
     # Each pass gives the rows of one more step their `start`, and drops those without one in time.
     # Of the step before, it leaves one row as proof that the user got that far.
     earlier_rows = before_now(slice_window(["user_id"], "step"))
-    chains = user_timelines(taken, within).withColumn("start", F.col("tick"))
+    chains = in_slices(thinned, within, 32 * within).withColumn("start", F.col("tick"))
     for index in range(1, len(steps)):
         is_this, is_previous = F.col("step") == index, F.col("step") == index - 1
         latest = F.max(F.when(is_previous, F.col("start"))).over(earlier_rows)
@@ -54,3 +58,27 @@ def ordered_funnel(
         for index, (name, before) in enumerate(zip(steps, [F.lit(0), *users]))
     ]
     return depths.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
+def _decisive_rows(busy: DataFrame, steps: int, within: timedelta) -> DataFrame:
+    """A few rows of each piece of a busy user's events, which reach the same steps as all of them.
+
+    Of a run of steps inside a piece, a chain needs only the earliest if it came from before, and
+    only the latest if it starts there. Pieces are cut to the time limit, so a whole chain inside
+    one is always in time, and the earliest stands for all.
+    """
+    tick = F.col("tick")
+    piece = Window.partitionBy("user_id", "piece", "period")
+    rows = in_pieces(busy, "step").withColumn("tick", epoch_micros(F.col("datetime")))
+    rows = rows.withColumn("period", tick - F.pmod(tick, F.lit(max(micros(within), 1))))
+    is_decisive = F.lit(False)
+    for taken in range(steps):
+        reached = {}
+        for run, (origin, way) in enumerate(product(range(steps), (1, -1))):
+            if 0 <= (step := origin + way * taken) < steps:
+                time = F.when(F.col("step") == step, way * tick)
+                next_time = F.when(time >= F.col(f"run_{run}_{taken - 1}"), time) if taken else time
+                reached[f"run_{run}_{taken}"] = F.min(next_time).over(piece)
+                is_decisive |= time == F.col(f"run_{run}_{taken}")
+        rows = rows.withColumns(reached)
+    return rows.where(is_decisive).select(*busy.columns)

@@ -10,26 +10,31 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import day_of
 from cartwheel.functions.events import is_event
-from cartwheel.operators.combine import stack
-from cartwheel.operators.timeline import split_off_busy_users
+from cartwheel.operators import timeline
+from cartwheel.operators.combine import broadcast_if_few, stack
 from cartwheel.schema import PAGES, PURCHASE, VIEW
+from cartwheel.sources.scratch import materialize
 from cartwheel.sources.tables import small_table
 
+_JOURNEY = ["user_id", "day"]
+
 
 def top_purchase_paths(events: DataFrame, top: int = 50) -> DataFrame:
     """The most common page sequences before a purchase, as `search>pdp>cart`.
 
     Neighbouring views of one page count once. A purchase without a view has the empty path.
     """
-    moved = F.col("page").isNotNull() & ~F.col("page").eqNullSafe(F.col("previous"))
-    stops = F.sort_array(F.collect_list(F.when(moved, F.struct("datetime", "page"))))
+    purchases = _first_purchases(events)
+    moved = ~F.col("page").eqNullSafe(F.col("before.page"))
+    stops = F.sort_array(F.collect_list(F.struct("datetime", "page")))["page"]
+    paths = [
+        views.where(moved).groupBy(_JOURNEY).agg(F.array_join(stops, ">").alias("page_path"))
+        for views in _journey_views(events, purchases, "inner")
+    ]
     most_common = [F.desc("journeys"), F.asc("page_path")]
     return (
-        _journey_steps(events.where(is_event(VIEW, PURCHASE)))
-        .where("bought")
-        .groupBy("user_id", "day")
-        .agg(F.array_join(stops["page"], ">").alias("page_path"))
-        .groupBy("page_path")
+        purchases.join(stack(*paths), _JOURNEY, "left")
+        .groupBy(F.coalesce("page_path", F.lit("")).alias("page_path"))
         .agg(F.count("*").alias("journeys"))
         .orderBy(*most_common)
         .limit(top)
@@ -51,20 +56,14 @@ def removal_attribution(events: DataFrame, pages: Sequence[str] = PAGES) -> Data
     def move(source: Column, target: Column, times: Column) -> Column:
         return F.struct(source.alias("source"), target.alias("target"), times.alias("times"))
 
-    ending = F.when(F.col("bought"), bought).otherwise(left)
+    ending = F.when(F.col("first_purchase").isNotNull(), bought).otherwise(left)
     moves = F.array(
-        move(F.coalesce(state("previous"), F.lit(start)), state("page"), F.lit(1)),
+        move(F.coalesce(state("before.page"), F.lit(start)), state("page"), F.lit(1)),
         move(state("page"), state("page"), F.col("count") - 1),
-        move(state("page"), ending, F.col("last").cast("int")),
-    )
-    relevant = is_event(PURCHASE) | (is_event(VIEW) & F.col("page").isin(*pages))
-    counted = (
-        _journey_steps(events.where(relevant))
-        .where(F.col("page").isNotNull())
-        .select(F.inline(moves))
-        .groupBy("source", "target")
-        .sum("times")
+        move(state("page"), ending, F.col("after").isNull().cast("int")),
     )
+    views = _journey_views(events.where(F.col("page").isin(*pages)), _first_purchases(events), "left")
+    counted = stack(*views).select(F.inline(moves)).groupBy("source", "target").sum("times")
     counts = np.zeros((start + 1, left + 1), dtype=np.int64)
     for source, target, times in counted.collect():
         counts[source, target] = times
@@ -91,26 +90,25 @@ def removal_attribution(events: DataFrame, pages: Sequence[str] = PAGES) -> Data
     return small_table(events.sparkSession, rows, columns)
 
 
-def _journey_steps(views_and_purchases: DataFrame) -> DataFrame:
-    """The views of each journey, and its purchase as a row with a null page.
+def _first_purchases(events: DataFrame) -> DataFrame:
+    by_journey = events.where(is_event(PURCHASE)).groupBy("user_id", day_of().alias("day"))
+    return materialize(by_journey.agg(F.min("datetime").alias("first_purchase")), "purchases")
+
+
+def _journey_views(events: DataFrame, purchases: DataFrame, how: str) -> list[DataFrame]:
+    """The views in the journeys of ordinary and of busy users; with `inner`, in those that buy.
 
-    A row stands for `count` equal ones, and knows the `previous` page, whether it comes `last` and
-    whether its journey `bought`. A busy user's day has at most one row per instant and page.
+    A row stands for `count` equal ones, and has its journey's `first_purchase` and the views
+    `before` and `after` it. Other views are dropped before anything is sorted, and a busy user's
+    day is sorted in pieces.
     """
-    page = F.when(is_event(VIEW), F.col("page")).alias("page")
-    actions = views_and_purchases.select("user_id", "datetime", page)
-    steps = stack(*split_off_busy_users(actions, day_of().alias("day")))
-    in_order = Window.partitionBy("user_id", "day").orderBy("datetime", F.asc_nulls_last("page"))
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first_purchase = F.min(F.when(F.col("page").isNull(), F.col("datetime"))).over(whole)
-    return (
-        steps.withColumn("day", day_of())
-        .select(
-            "*",
-            first_purchase.alias("first_purchase"),
-            F.lag("page").over(in_order).alias("previous"),
-            F.lead("page").over(in_order).isNull().alias("last"),
-        )
-        .withColumn("bought", F.col("first_purchase").isNotNull())
-        .where(~F.col("bought") | (F.col("datetime") <= F.col("first_purchase")))
-    )
+    views = events.where(is_event(VIEW)).select("user_id", day_of().alias("day"), "datetime", "page")
+    is_busy = timeline.busy_users(views, F.col("day"))
+    ordinary, busy = timeline.split_by(views, is_busy)
+    in_journey = F.coalesce(F.col("datetime") <= F.col("first_purchase"), F.lit(True))
+    ordinary = ordinary.join(purchases.hint("shuffle_hash"), _JOURNEY, how).where(in_journey)
+    busy = busy.join(broadcast_if_few(purchases.where(is_busy)), _JOURNEY, how).where(in_journey)
+    return [
+        timeline.with_neighbours(ordinary, _JOURNEY, "page"),
+        timeline.with_neighbours_by_pieces(busy, _JOURNEY, "page"),
+    ]

@@ -1,8 +1,8 @@
-"""Windows over a key's events that look back a limited time.
+"""Windows over a key's events in time order.
 
-A window over a whole user would sort the guest account in a single task. Instead, time is cut into
-slices, each of which also gets a copy of the rows just before it. Where a slice is still crowded,
-equal rows are merged, so that it holds no more than its distinct instants and values.
+A window over a whole user would sort the guest account in a single task. So a busy user's copies
+are merged, and their rows are cut in one of two ways. Slices are spans of time, each with a copy of
+the rows just before it. Pieces hold equal numbers of rows, however close together those are.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from cartwheel.functions.dates import day_of, epoch_micros, micros
 from cartwheel.functions.ratios import whole_quotient
 from cartwheel.functions.windows import so_far
 from cartwheel.operators.combine import stack
+from cartwheel.session import shuffle_width
 
 # A user is busy with this many rows in one period, or with this share of all rows.
 BUSY_ROWS = 100_000
@@ -27,11 +28,21 @@ _MOST_LISTED_USERS = 10_000
 
 
 def split_off_busy_users(rows: DataFrame, *period: Column) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary users with a `count` of 1, and those of busy users with copies merged.
+    """The rows of ordinary users with a `count` of 1, and those of busy users with copies merged."""
+    return split_by(rows, busy_users(rows, *period))
 
-    Merging costs a shuffle, so it is spent only on users who crowd some `period` or the whole
-    table, or on everyone if those are too many to list. They are spotted in a thin sample. That
-    only picks a row's route; every row is in exactly one of the two results.
+
+def split_by(rows: DataFrame, is_busy: Column) -> tuple[DataFrame, DataFrame]:
+    """`split_off_busy_users` for users that are known already."""
+    ordinary = rows.where(~is_busy).withColumn("count", F.lit(1).cast("bigint"))
+    return ordinary, rows.where(is_busy).groupBy(*rows.columns).count()
+
+
+def busy_users(rows: DataFrame, *period: Column) -> Column:
+    """The condition for the users who crowd some `period` or the whole table.
+
+    Their route costs further shuffles, and everyone takes it if they are too many to list. They
+    are spotted in a thin sample. That only picks a row's route, and never changes a result.
     """
     fraction = min(_SIGHTINGS_IF_BUSY / BUSY_ROWS, 1.0)
     sampled = rows.select("user_id", *period).sample(fraction, seed=0)
@@ -44,9 +55,30 @@ def split_off_busy_users(rows: DataFrame, *period: Column) -> tuple[DataFrame, D
     )
     listed = crowding.orderBy("user_id").head(_MOST_LISTED_USERS + 1)
     busy = [user.user_id for user in listed]
-    is_busy = F.col("user_id").isin(busy) if len(busy) <= _MOST_LISTED_USERS else F.lit(True)
-    ordinary = rows.where(~is_busy).withColumn("count", F.lit(1).cast("bigint"))
-    return ordinary, rows.where(is_busy).groupBy(*rows.columns).count()
+    return F.col("user_id").isin(busy) if len(busy) <= _MOST_LISTED_USERS else F.lit(True)
+
+
+def in_pieces(rows: DataFrame, value: str) -> DataFrame:
+    """Add a `piece` number that rises with `user_id`, `datetime` and `value`, in equal steps.
+
+    The cuts come from a sample, so a plan must not use the result twice.
+    """
+    cut = rows.repartitionByRange(shuffle_width(rows.sparkSession), "user_id", "datetime", value)
+    return cut.withColumn("piece", F.spark_partition_id())
+
+
+def with_neighbours(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Add the `datetime` and `value` of the rows `before` and `after` each, ordered by those two."""
+    return rows.withColumns(_neighbours(by, value))
+
+
+def with_neighbours_by_pieces(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """The same for the distinct rows of busy users. Only the edges of pieces meet in one window."""
+    is_inner = F.col("before").isNotNull() & F.col("after").isNotNull()
+    among_edges = _neighbours([*by, F.when(is_inner, F.col("piece"))], value)
+    return with_neighbours(in_pieces(rows, value), [*by, "piece"], value).withColumns(
+        {side: F.coalesce(side, neighbour) for side, neighbour in among_edges.items()}
+    )
 
 
 def user_timelines(rows: DataFrame, reach: timedelta) -> DataFrame:
@@ -128,14 +160,19 @@ def with_previous(rows: DataFrame, value: str, gap: timedelta) -> DataFrame:
     Rows are ordered by `datetime` and then `value`. A row stands for `count` equal ones, and
     `previous` is that of the first of them.
     """
-    window = slice_window(["user_id"], value)
-    close = F.col("tick") - F.lag("tick").over(window) <= micros(gap)
-    return (
-        user_timelines(rows.select("user_id", "datetime", value), gap)
-        .withColumn("previous", F.when(close, F.lag(value).over(window)))
-        .where("own")
-        .select("user_id", "datetime", value, "count", "previous")
+    ordinary, busy = split_off_busy_users(rows.select("user_id", "datetime", value))
+    linked = stack(
+        with_neighbours(ordinary, ["user_id"], value),
+        with_neighbours_by_pieces(busy, ["user_id"], value),
     )
+    close = F.col("datetime") - F.col("before.datetime") <= F.lit(gap)
+    previous = F.when(close, F.col("before")[value]).alias("previous")
+    return linked.select("user_id", "datetime", value, "count", previous)
+
+
+def _neighbours(by: Sequence[Column | str], value: str) -> dict[str, Column]:
+    row, in_order = F.struct("datetime", value), Window.partitionBy(*by).orderBy("datetime", value)
+    return {"before": F.lag(row).over(in_order), "after": F.lead(row).over(in_order)}
 
 
 def _slice_of(tick: Column, length: timedelta) -> Column:
