@@ -8,6 +8,7 @@ one shuffle of the users rather than one of the events per step.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 from cartwheel.functions.dates import WEEKDAYS, day_of
 from cartwheel.functions.events import count_names, is_event, step_counts
 from cartwheel.functions.ratios import or_zero, percent, reported
-from cartwheel.schema import STEPS
+from cartwheel.operators.combine import stack
+from cartwheel.operators.timeline import nearest_marks
+from cartwheel.schema import ADD, PURCHASE, STEPS
 
 
 def unique_names(steps: Sequence[str] = STEPS) -> list[str]:
@@ -48,6 +51,21 @@ def funnel_by_day(events: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
     return funnel_by(events.withColumn("event_date", day_of()), ["event_date"], steps)
 
 
+def funnel_by_page(events: DataFrame, within: timedelta = timedelta(days=7)) -> DataFrame:
+    """The funnel of each page, where a purchase counts for the page that filled the cart.
+
+    That is the page of the buyer's last add of the product, `within` the limit; of several at that
+    time, the first by name. A purchase without such an add counts for its own page.
+    """
+    keys = ["user_id", "product_id"]
+    purchases = events.where(is_event(PURCHASE)).select(*keys, "datetime", "event_name", "page")
+    adds = events.where(is_event(ADD)).select(*keys, "datetime", F.col("page").alias("added_on"))
+    origins = nearest_marks(purchases.dropna(), adds.dropna(), keys, within, detail="added_on")
+    credited = purchases.distinct().join(origins, [*keys, "datetime"], "left")
+    credited = credited.withColumn("page", F.coalesce("added_on", "page"))
+    return funnel_by(stack(events.where(~is_event(PURCHASE)), credited), ["page"])
+
+
 def funnel_by_product(
     events: DataFrame, orders: DataFrame, steps: Sequence[str] = STEPS
 ) -> DataFrame:
@@ -93,9 +111,17 @@ def user_step_counts(events: DataFrame, steps: Sequence[str] = STEPS) -> DataFra
     return events.groupBy("user_id").agg(*step_counts(steps))
 
 
-def funnel_by_user(events: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
-    """Each user's event counts and the rates between them, best converters first."""
-    funnel = user_step_counts(events, steps).select("*", *rates(count_names(steps), steps))
+def funnel_by_user(
+    events: DataFrame, steps: Sequence[str] = STEPS, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Each user's event counts and the rates between them, best converters first.
+
+    The counts go on from those of an `earlier` such report, if one is given.
+    """
+    counts, names = user_step_counts(events, steps), count_names(steps)
+    if earlier is not None:
+        counts = stack(counts, earlier).groupBy("user_id").agg(*[F.sum(n).alias(n) for n in names])
+    funnel = counts.select("*", *rates(names, steps))
     # The user id also lets the sort split the many users who share a rate of 0.
     return funnel.orderBy(F.desc_nulls_last(funnel.columns[-1]), "user_id")
 

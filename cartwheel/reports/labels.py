@@ -1,4 +1,4 @@
-"""Header labels for exports."""
+"""Header labels and folder names for exports."""
 
 from __future__ import annotations
 
@@ -37,6 +37,15 @@ RUSSIAN: Labels = {
     "page_views": "Количество_просмотров_страницы_сайта",
 }
 
+# The names under which those spreadsheets look for the mart and the four reports.
+RUSSIAN_NAMES: Labels = {
+    "mart": "final_aggregated",
+    "funnel_total": "Конверсия по событиям",
+    "funnel_by_user": "Конверсия по посетителям",
+    "weekly_revenue": "Еженедельная выручка",
+    "page_popularity": "Поведение пользователей",
+}
+
 
 def header_for(output: str, columns: Sequence[str], labels: Labels) -> list[str]:
     """Each column's label, or its name. A key `<output>.<column>` applies to that output only."""

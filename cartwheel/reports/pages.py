@@ -12,9 +12,11 @@ from cartwheel.quality.duplicates import repeated_keys
 from cartwheel.schema import VIEW
 
 
-def page_popularity(events: DataFrame) -> DataFrame:
-    """The number of views of each viewed page, most viewed first."""
+def page_popularity(events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The views of each viewed page, on top of those in an `earlier` report, most viewed first."""
     counted = events.where(is_event(VIEW)).groupBy("page").agg(F.count("*").alias("page_views"))
+    if earlier is not None:
+        counted = stack(counted, earlier).groupBy("page").agg(F.sum("page_views").alias("page_views"))
     return counted.orderBy(F.desc("page_views"), "page")
 
 

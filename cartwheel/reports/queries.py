@@ -43,7 +43,7 @@ def funnel_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def funnel_by_page(spark: SparkSession, folder: str) -> DataFrame:
     """Show the funnel of each page, to tell pages that sell from pages that are only seen."""
-    return funnels.funnel_by(tables.shop_events(spark, folder), ["page"])
+    return funnels.funnel_by_page(tables.shop_events(spark, folder))
 
 
 def funnel_by_product(spark: SparkSession, folder: str) -> DataFrame:
