@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import operator
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The most rows of a few numbers each that are sent to every executor.
 BROADCAST_KEYS = 2_000_000
 
+_MOST_RANGES = 16
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, by column name, with null where a frame lacks a column.
@@ -32,3 +36,23 @@ def matching(table: DataFrame, wanted: DataFrame, key: str, few: int = BROADCAST
     keys = wanted.select(key)
     keys = F.broadcast(keys) if keys.count() <= few else keys.distinct()
     return table.join(keys, key, "left_semi").select(*table.columns)
+
+
+def matching_sorted(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """`matching` for a table that is stored in the order of its `key`, of which little else is read.
+
+    The ranges that hold the wanted keys are pushed into the scan, which skips other row groups.
+    Keys that are too many to broadcast are given a single range.
+    """
+    keys = wanted.select(key).dropna()
+    listed = np.sort(keys.limit(BROADCAST_KEYS + 1).toArrow()[key].to_numpy())
+    if not len(listed):
+        return table.limit(0)
+    if len(listed) > BROADCAST_KEYS:
+        ranges, keys = keys.agg(F.min(key), F.max(key)).collect(), keys.distinct()
+    else:
+        widest_gaps = np.sort(np.argsort(-np.diff(listed.astype(float)))[: _MOST_RANGES - 1])
+        ranges = [run[[0, -1]].tolist() for run in np.split(listed, widest_gaps + 1)]
+        keys = F.broadcast(keys)
+    in_a_range = reduce(operator.or_, [F.col(key).between(low, high) for low, high in ranges])
+    return table.where(in_a_range).join(keys, key, "left_semi").select(*table.columns)

@@ -24,6 +24,16 @@ def screened(raw: DataFrame, dataset: Dataset) -> DataFrame:
     return typed(with_text, dataset).withColumn("outcome", F.coalesce(*faults, F.lit(LOADED)))
 
 
+def with_earlier_versions_as(outcome: str, rows: DataFrame, key: str) -> DataFrame:
+    """Give this outcome to the loadable screened rows whose `key` such a later line has as well."""
+    good = F.col("outcome") == LOADED
+    last_lines = rows.where(good).groupBy(key).agg(F.max("line_no").alias("line_no"))
+    # Joined on the line, which is unique, rather than on a key that may be on most rows.
+    marked = rows.join(last_lines.select("line_no", F.lit(True).alias("last")), "line_no", "left")
+    changed = F.when(good & F.col("last").isNull(), outcome).otherwise(F.col("outcome"))
+    return marked.withColumn("outcome", changed).drop("last")
+
+
 def without_loaded_text(rows: DataFrame) -> DataFrame:
     """Screened rows that keep their raw text only where the quarantine needs it."""
     return rows.withColumn("raw", F.when(F.col("outcome") != LOADED, F.col("raw")))

@@ -2,46 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartwheel.operators.combine import stack
 from cartwheel.operators.series import on_days
+from cartwheel.plans.monthly_totals import MonthlyTotals, monthly_sums
 from cartwheel.quality import rules
 from cartwheel.quality.audit import audit_report
-from cartwheel.quality.rules import Verdict, enforce
+from cartwheel.quality.rules import ROWS, Rule, Tally, Verdict
 from cartwheel.schema import DATASETS, EVENTS, ORDERS, Dataset
 from cartwheel.session import side_by_side
-from cartwheel.sources.store import PLAIN, STORED_DAY, Draft, Layout, Snapshot, Store
+from cartwheel.sources.store import STORED_DAY, Draft, Layout, Snapshot, Store
 
 AUDIT = "audit"
 
-# Jobs that look for the events of a few days then read little else.
-LAYOUT = {EVENTS: Layout(partition_by=["month"], dated_by="datetime"), ORDERS: PLAIN}
+# Jobs that look for the events of a few days, or for a few orders, then read little else.
+LAYOUT = {
+    EVENTS: Layout(partition_by=["month"], dated_by="datetime"),
+    ORDERS: Layout(sorted_by=["order_id"]),
+}
 
 
-def write_table(draft: Draft, dataset: Dataset, rows: DataFrame) -> None:
-    """Fill the dataset's table by column name, unchecked. Other columns are dropped."""
+def write_table(
+    draft: Draft, dataset: Dataset, rows: DataFrame, checks: Sequence[Rule] = ()
+) -> dict[str, int]:
+    """Fill the dataset's table by column name, and give the rows' `Tally` of the checks.
+
+    Nothing is refused here. Other columns are dropped.
+    """
     columns = [F.col(name).cast(kind) for name, kind in dataset.columns.items()]
-    draft.replace(dataset.name, rows.select(*columns), LAYOUT[dataset])
+    tally = Tally(rows.select(*columns), checks)
+    if dataset is ORDERS:
+        sums = Observation()
+        draft.replace(dataset.name, tally.rows.observe(sums, *monthly_sums(F.lit(1))), LAYOUT[ORDERS])
+        draft.amend(dataset.name, notes=MonthlyTotals.of(**sums.get)._asdict())
+    else:
+        draft.replace(dataset.name, tally.rows, LAYOUT[dataset])
+    return tally.counts
 
 
-def write_tables(draft: Draft, events: DataFrame, orders: DataFrame) -> None:
-    """Fill both tables, unchecked."""
-    side_by_side(
-        draft.spark,
-        partial(write_table, draft, EVENTS, events),
-        partial(write_table, draft, ORDERS, orders),
-    )
+def write_tables(draft: Draft, events: DataFrame, orders: DataFrame) -> list[int]:
+    """Fill both tables, unchecked, and give the number of rows in each input."""
+    writes = [partial(write_table, draft, *pair) for pair in zip(DATASETS, (events, orders))]
+    return [counts[ROWS] for counts in side_by_side(draft.spark, *writes)]
 
 
-def require_values(dataset: Dataset, staged: DataFrame) -> None:
-    """Raise `QualityError` if a staged row has a null where the table allows none."""
+def value_rules(dataset: Dataset) -> list[Rule]:
+    """A staged row has no null where the table allows none."""
     required = [rules.not_null(name) for name in dataset.required_columns]
-    enforce(staged, dataset.name, [*required, rules.all_of("complete_row", required)])
+    return [*required, rules.all_of("complete_row", required)]
 
 
 def events_on(snapshot: Snapshot, days: Collection[int]) -> DataFrame:
@@ -64,9 +77,8 @@ def load_and_audit(store: Store, events: DataFrame, orders: DataFrame) -> tuple[
     they were, and the workspace keeps the refused tables for inspection.
     """
     with store.workspace().change() as work:
-        write = partial(write_tables, work, events, orders)
-        _, event_rows, order_rows = side_by_side(store.spark, write, events.count, orders.count)
-        work.replace(AUDIT, audit_tables(work, event_rows, order_rows))
+        input_rows = write_tables(work, events, orders)
+        work.replace(AUDIT, audit_tables(work, *input_rows))
     report = work.read(AUDIT)
     verdict = Verdict.of(report)
     if verdict.passed:

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import day_of
-from cartwheel.operators.combine import BROADCAST_KEYS, broadcast_if_few, matching, stack
-from cartwheel.operators.prepare import enriched, latest_versions
+from cartwheel.operators.combine import BROADCAST_KEYS, matching_sorted, stack
+from cartwheel.operators.prepare import MONTHLY_MEAN, enriched, latest_versions, with_calendar
 from cartwheel.operators.screening import LOADED, screened
 from cartwheel.operators.series import days_with_rows, on_days
 from cartwheel.plans.loading import LAYOUT, events_on, write_table
-from cartwheel.plans.publishing import publish_outputs
-from cartwheel.reports.labels import Labels
+from cartwheel.plans.monthly_totals import NO_ORDERS, MonthlyTotals
+from cartwheel.plans.publishing import naming_of, publish_outputs
+from cartwheel.quality.rules import WARN, Rule, Tally
 from cartwheel.schema import EVENTS, ORDERS, Dataset
 from cartwheel.session import side_by_side
 from cartwheel.sources.scratch import materialize
@@ -37,25 +38,28 @@ class Merge:
     rejected_rows: int
 
 
-def incremental_refresh(
-    store: Store, raw_events: DataFrame, raw_orders: DataFrame, labels: Labels | None = None
-) -> tuple[Merge, Merge]:
-    """Add a delivery to both tables and republish the mart and the reports, all in one switch."""
+def incremental_refresh(store: Store, raw_events: DataFrame, raw_orders: DataFrame) -> list[Merge]:
+    """Add a delivery to both tables and republish the mart and the reports, all in one switch.
+
+    Outputs keep their folders and headers. The funnels and the page report count only the new
+    events. The mart is written anew, since every order moves a mean that is on many of its rows.
+    """
     with store.change() as draft:
-        events, orders = side_by_side(
+        merges = side_by_side(
             store.spark,
             partial(_append_events, draft, raw_events),
             partial(_merge_orders, draft, raw_orders),
         )
-        publish_outputs(draft, labels)
-    return events, orders
+        publish_outputs(draft, *naming_of(draft))
+    return merges
 
 
 def merge_orders(store: Store, raw: DataFrame) -> Merge:
     """Add or replace orders by id; of a delivery's versions the one with the last `line_no` wins.
 
-    Every order carries its month's mean revenue, so any change rewrites the table as a whole. The
-    changes have a `change_type`; an order sent again as it was is not among them.
+    Only the changes are written; the twelve monthly means are moved by them, and given to all
+    orders as they are read. The changes have a `change_type`; an order sent again as it was is not
+    among them.
     """
     with store.change() as draft:
         return _merge_orders(draft, raw)
@@ -66,17 +70,27 @@ def _merge_orders(draft: Draft, raw: DataFrame) -> Merge:
     content = F.struct(*ORDERS.fields)
     winners = latest_versions(usable, "order_id").select(*ORDERS.fields)
     stored = draft.read_or_empty(ORDERS.name, winners).select(*ORDERS.fields)
-    before = matching(stored, usable, "order_id").select("order_id", content.alias("before"))
-    compared = winners.join(before, "order_id", "left")
+    before = matching_sorted(stored, usable, "order_id").select("order_id", content.alias("before"))
     change = F.when(F.col("before").isNull(), INSERTED).when(F.col("before") != content, UPDATED)
-    changes = materialize(
-        compared.select(*ORDERS.fields, change.alias("change_type")).dropna(), "changes"
-    )
-    if ORDERS.name not in draft or not changes.isEmpty():
-        changed_ids = broadcast_if_few(changes.select("order_id"))
-        merged = stack(stored.join(changed_ids, "order_id", "left_anti"), changes)
-        write_table(draft, ORDERS, enriched(merged, ORDERS))
-    return Merge(changes, rejected)
+    compared = winners.join(before, "order_id", "left").withColumn("change_type", change)
+    changes = materialize(compared.dropna(subset="change_type"), "changes")
+    if ORDERS.name not in draft:
+        write_table(draft, ORDERS, enriched(changes, ORDERS))
+    elif not changes.isEmpty():
+        _upsert_orders(draft, changes.select(*ORDERS.fields), changes.select("before.*"))
+    return Merge(changes.select(*ORDERS.fields, "change_type"), rejected)
+
+
+def _upsert_orders(draft: Draft, entering: DataFrame, leaving: DataFrame) -> None:
+    if noted := draft.tables[ORDERS.name].notes:
+        totals = MonthlyTotals(**noted)
+    else:
+        totals = NO_ORDERS.moved_by(draft.read(ORDERS.name), F.lit(1))
+    moves = stack(entering.withColumn("sign", F.lit(1)), leaving.withColumn("sign", F.lit(-1)))
+    totals = totals.moved_by(with_calendar(moves), F.col("sign"))
+    rows = with_calendar(entering).withColumn(MONTHLY_MEAN, F.expr(totals.mean_sql()))
+    draft.upsert(ORDERS.name, rows, [ORDERS.key])
+    draft.amend(ORDERS.name, computed={MONTHLY_MEAN: totals.mean_sql()}, notes=totals._asdict())
 
 
 def orders_after(store: Store, merge: Merge) -> DataFrame:
@@ -149,8 +163,10 @@ def daily_growth(before: DataFrame, added: DataFrame, after: DataFrame) -> DataF
 
 
 def _usable_rows(raw: DataFrame, dataset: Dataset) -> tuple[DataFrame, int]:
-    rows = materialize(screened(raw, dataset).drop("raw"), "typed")
-    rejected = rows.where(F.col("outcome") != LOADED).count()
+    unusable = Rule("unusable", WARN, F.col("outcome") != LOADED)
+    tally = Tally(screened(raw, dataset).drop("raw"), [unusable])
+    rows = materialize(tally.rows.where(~unusable.broken).drop("outcome"), "typed")
+    rejected = tally.counts[unusable.name]
     if rejected:
         log.warning("Rejected %d %s that cannot be loaded", rejected, dataset.name)
-    return rows.where(F.col("outcome") == LOADED).drop("outcome"), rejected
+    return rows, rejected

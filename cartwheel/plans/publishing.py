@@ -1,14 +1,15 @@
 """Publishing the mart and the four standard reports, and measuring what was published.
 
-Each output is a folder of headered CSV parts. A sorted report is in order when its parts are read
-in the order of their names.
+Each output is a folder of headered CSV parts at `<root>/<name>`. A sorted report is in order when
+its parts are read in the order of their names. Throughout, `names` maps outputs to the caller's
+names for their folders, and `labels` maps columns to the caller's headers.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import WEEK
@@ -22,48 +23,98 @@ from cartwheel.reports.pages import page_popularity
 from cartwheel.reports.revenue import weekly_revenue
 from cartwheel.schema import EVENTS, ORDERS
 from cartwheel.session import side_by_side
+from cartwheel.sources.csv_files import DIALECT
+from cartwheel.sources.filesystem import literal
 from cartwheel.sources.store import Draft, Snapshot
 from cartwheel.sources.tables import small_table
 
 MART = "mart"
 REPORTS = ("funnel_total", "funnel_by_user", "weekly_revenue", "page_popularity")
 FUNNEL_TOTAL, FUNNEL_BY_USER, WEEKLY_REVENUE, PAGE_POPULARITY = REPORTS
-OUTPUTS = (EVENTS.name, ORDERS.name, MART, *REPORTS)
+EXPORTS = (MART, *REPORTS)
+OUTPUTS = (EVENTS.name, ORDERS.name, *EXPORTS)
+
+_MANIFEST = "output_name string, published boolean, row_count bigint, total double"
+
+# Reports that new events can be added to. Each notes which folders of events it has counted.
+_ADDITIVE = (FUNNEL_BY_USER, PAGE_POPULARITY)
+_COUNTED = "counted"
 
 
 def publish_mart(
-    draft: Draft, events: DataFrame, orders: DataFrame, labels: Labels | None = None
+    draft: Draft,
+    events: DataFrame,
+    orders: DataFrame,
+    labels: Labels | None = None,
+    names: Labels | None = None,
 ) -> None:
     """Replace the mart's CSV export with that of these loaded tables."""
-    _export(draft, MART, event_order_mart(events, orders), labels)
+    _export(draft, labels, names, MART, event_order_mart(events, orders))
 
 
 def publish_reports(
-    draft: Draft, events: DataFrame, orders: DataFrame, labels: Labels | None = None
+    draft: Draft,
+    events: DataFrame,
+    orders: DataFrame,
+    labels: Labels | None = None,
+    names: Labels | None = None,
+    added: DataFrame | None = None,
 ) -> None:
-    """Replace the four reports. Readers get the new set as a whole when the draft commits."""
+    """Replace the four reports. Readers get the new set as a whole when the draft commits.
+
+    If the present reports lack only the events `added`, give those: the funnels and the pages are
+    then counted on from where they stand.
+    """
+    export = partial(_export, draft, labels, names)
+    if added is None:
+        by_user, pages = funnels.funnel_by_user(events), page_popularity(events)
+    else:
+        by_user = funnels.funnel_by_user(added, earlier=draft.read(FUNNEL_BY_USER))
+        pages = page_popularity(added, earlier=draft.read(PAGE_POPULARITY))
 
     def both_funnels() -> None:
-        _export(draft, FUNNEL_BY_USER, funnels.funnel_by_user(events), labels)
-        total = funnels.total_of_user_funnels(draft.read(FUNNEL_BY_USER))
-        _export(draft, FUNNEL_TOTAL, total, labels)
+        export(FUNNEL_BY_USER, by_user)
+        export(FUNNEL_TOTAL, funnels.total_of_user_funnels(draft.read(FUNNEL_BY_USER)))
 
     side_by_side(
         draft.spark,
         both_funnels,
-        lambda: _export(draft, WEEKLY_REVENUE, weekly_revenue(events, orders), labels),
-        lambda: _export(draft, PAGE_POPULARITY, page_popularity(events), labels),
+        partial(export, WEEKLY_REVENUE, weekly_revenue(events, orders)),
+        partial(export, PAGE_POPULARITY, pages),
     )
 
 
-def publish_outputs(draft: Draft, labels: Labels | None = None) -> None:
+def publish_outputs(draft: Draft, labels: Labels | None = None, names: Labels | None = None) -> None:
     """Replace the mart and the reports from the draft's own two tables."""
     tables = draft.read(EVENTS.name), draft.read(ORDERS.name)
     side_by_side(
         draft.spark,
-        partial(publish_reports, draft, *tables, labels),
-        partial(publish_mart, draft, *tables, labels),
+        partial(publish_reports, draft, *tables, labels, names, uncounted_events(draft)),
+        partial(publish_mart, draft, *tables, labels, names),
     )
+    for report in _ADDITIVE:
+        draft.amend(report, notes={_COUNTED: list(draft.tables[EVENTS.name].folders)})
+
+
+def uncounted_events(snapshot: Snapshot) -> DataFrame | None:
+    """The events appended since `publish_outputs`; None unless that is all that has changed."""
+    folders = list(snapshot.tables[EVENTS.name].folders)
+    notes = [snapshot.tables[name].notes if name in snapshot else {} for name in _ADDITIVE]
+    counted = len(notes[0].get(_COUNTED, folders))
+    if counted < len(folders) and all(note == {_COUNTED: folders[:counted]} for note in notes):
+        return snapshot.last_appended(EVENTS.name, len(folders) - counted)
+    return None
+
+
+def naming_of(snapshot: Snapshot) -> tuple[Labels, Labels]:
+    """The `labels` and `names` under which the outputs are published now."""
+    labels, names = {}, {}
+    for name in filter(snapshot.__contains__, EXPORTS):
+        table = snapshot.tables[name]
+        columns = [f"{name}.{field['name']}" for field in table.schema["fields"]]
+        labels.update(zip(columns, table.export.header))
+        names[name] = table.export.place
+    return labels, names
 
 
 def report_manifest(snapshot: Snapshot) -> DataFrame:
@@ -71,7 +122,7 @@ def report_manifest(snapshot: Snapshot) -> DataFrame:
     totals = {
         FUNNEL_TOTAL: F.sum(sum(map(F.col, funnels.unique_names()))),
         FUNNEL_BY_USER: F.sum(sum(map(F.col, count_names()))),
-        WEEKLY_REVENUE: _final_running_total(),
+        WEEKLY_REVENUE: F.max_by("cumulative_revenue", F.struct(*WEEK)),
         PAGE_POPULARITY: F.sum("page_views"),
     }
 
@@ -90,36 +141,45 @@ def report_manifest(snapshot: Snapshot) -> DataFrame:
 
 def output_manifest(snapshot: Snapshot) -> DataFrame:
     """The rows and control total of both tables, the mart and the reports, as read back."""
-    totals = {
-        EVENTS.name: F.count("order_id"),
-        ORDERS.name: F.sum("revenue"),
-        MART: F.sum(F.col("revenue").cast("decimal(20,2)")),
-        FUNNEL_TOTAL: F.sum("unique_purchases"),
-        FUNNEL_BY_USER: F.sum("purchases"),
-        WEEKLY_REVENUE: _final_running_total(),
-        PAGE_POPULARITY: F.sum("page_views"),
-    }
+    return _manifest(snapshot.spark, {name: snapshot.read(name) for name in OUTPUTS})
 
-    def measure(name: str) -> DataFrame:
-        return snapshot.read(name).agg(
-            F.lit(name).alias("output_name"),
-            F.lit(True).alias("published"),
-            F.count("*").alias("row_count"),
-            reported(totals[name]).alias("total"),
-        )
 
-    return stack(*map(measure, OUTPUTS))
+def folder_manifest(spark: SparkSession, root: str, names: Labels | None = None) -> DataFrame:
+    """The same for the unlabelled exports, read as by a tool that knows nothing but their paths."""
+    folders = {name: literal(f"{root}/{(names or {}).get(name, name)}") for name in EXPORTS}
+    reads = [partial(spark.read.options(**DIALECT).csv, folder) for folder in folders.values()]
+    return _manifest(spark, dict(zip(folders, side_by_side(spark, *reads))))
 
 
 def empty_manifest(spark: SparkSession) -> DataFrame:
     """The manifest of a run that published nothing."""
-    columns = "output_name string, published boolean, row_count bigint, total double"
-    return small_table(spark, [(name, False, None, None) for name in OUTPUTS], columns)
-
-
-def _export(draft: Draft, name: str, rows: DataFrame, labels: Labels | None) -> None:
-    draft.export(name, rows, header_for(name, rows.columns, labels or {}))
+    return small_table(spark, [(name, False, None, None) for name in OUTPUTS], _MANIFEST)
+
+
+def _manifest(spark: SparkSession, outputs: dict[str, DataFrame]) -> DataFrame:
+    amounts = {
+        EVENTS.name: F.col("order_id").isNotNull().cast("int"),
+        ORDERS.name: F.col("revenue"),
+        MART: F.col("revenue"),
+        FUNNEL_TOTAL: F.col("unique_purchases"),
+        FUNNEL_BY_USER: F.col("purchases"),
+        WEEKLY_REVENUE: F.col("weekly_revenue"),
+        PAGE_POPULARITY: F.col("page_views"),
+    }
+    tagged = [
+        rows.select(F.lit(name), F.lit(1), amounts[name].cast("decimal(28,2)"))
+        for name, rows in outputs.items()
+    ]
+    columns = "output_name string, row_count int, total decimal(28,2)"
+    even_if_empty = small_table(spark, [(name, 0, None) for name in outputs], columns)
+    return (
+        stack(even_if_empty, *[rows.toDF(*even_if_empty.columns) for rows in tagged])
+        .groupBy("output_name", F.lit(True).alias("published"))
+        .agg(F.sum("row_count").alias("row_count"), reported(F.sum("total")).alias("total"))
+    )
 
 
-def _final_running_total() -> Column:
-    return F.max_by("cumulative_revenue", F.struct(*WEEK))
+def _export(
+    draft: Draft, labels: Labels | None, names: Labels | None, name: str, rows: DataFrame
+) -> None:
+    draft.export(name, rows, header_for(name, rows.columns, labels or {}), (names or {}).get(name))

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.combine import stack
 from cartwheel.operators.prepare import typed
-from cartwheel.operators.screening import LOADED, accepted, rejected, screened, without_loaded_text
+from cartwheel.operators.screening import (
+    LOADED,
+    accepted,
+    rejected,
+    screened,
+    with_earlier_versions_as,
+    without_loaded_text,
+)
 from cartwheel.plans import loading, publishing
 from cartwheel.quality.rules import Verdict
 from cartwheel.reports.labels import Labels
@@ -27,7 +34,11 @@ def quarantine_name(dataset: Dataset) -> str:
 
 
 def refresh_with_quarantine(
-    store: Store, raw_events: DataFrame, raw_orders: DataFrame, labels: Labels | None = None
+    store: Store,
+    raw_events: DataFrame,
+    raw_orders: DataFrame,
+    labels: Labels | None = None,
+    names: Labels | None = None,
 ) -> Verdict:
     """Publish from the raw rows that can be loaded, and quarantine the rest with their `line_no`.
 
@@ -38,7 +49,7 @@ def refresh_with_quarantine(
     def split(draft: Draft, dataset: Dataset, raw: DataFrame) -> int:
         rows = screened(raw, dataset)
         if dataset.key:
-            rows = _mark_superseded(materialize(rows, "screened"), dataset.key)
+            rows = with_earlier_versions_as(SUPERSEDED, materialize(rows, "screened"), dataset.key)
         rows = materialize(without_loaded_text(rows), "screened")
         accepted_rows, *_ = side_by_side(
             draft.spark,
@@ -56,7 +67,7 @@ def refresh_with_quarantine(
         )
         verdict = Verdict.of(loading.audit_tables(work, *loaded))
         if verdict.passed:
-            publishing.publish_outputs(work, labels)
+            publishing.publish_outputs(work, labels, names)
     with store.change() as draft:
         draft.adopt(work, [quarantine_name(dataset) for dataset in DATASETS])
         draft.adopt(work, publishing.OUTPUTS if verdict.passed else [])
@@ -77,12 +88,3 @@ def outcome_summary(snapshot: Snapshot) -> DataFrame:
         .groupBy("dataset", "outcome")
         .agg(F.count("*").alias("row_count"), F.sum("revenue").cast("double").alias("revenue"))
     )
-
-
-def _mark_superseded(rows: DataFrame, key: str) -> DataFrame:
-    good = F.col("outcome") == LOADED
-    last_lines = rows.where(good).groupBy(key).agg(F.max("line_no").alias("line_no"))
-    # Joined on the line, which is unique, rather than on a key that may be on most rows.
-    marked = rows.join(last_lines.select("line_no", F.lit(True).alias("last")), "line_no", "left")
-    outcome = F.when(good & F.col("last").isNull(), SUPERSEDED).otherwise(F.col("outcome"))
-    return marked.withColumn("outcome", outcome).drop("last")

@@ -3,43 +3,54 @@
 Only the last step touches what readers see, and it switches all outputs at once. So a blocked or
 crashed run changes nothing for readers, and the next run carries on where it stopped.
 
-The CSV is read twice, to check it and to type it, and its rows are written once.
+Each file is read once. Its records are split into fields twice, to check them and to type them, and
+all rules but the audit's are counted while those two passes write.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.plans import loading, publishing, staging
+from cartwheel.plans.offending_ids import Listing, list_repeated, list_unmatched
 from cartwheel.plans.steps import Step, finished_steps, run_step
 from cartwheel.quality import gate, rules
-from cartwheel.quality.business import USUAL, Expectations, tallied_rule_report
-from cartwheel.quality.order_ids import sold_order_id
-from cartwheel.quality.rules import Failure, QualityError, Verdict
+from cartwheel.quality.business import USUAL, Expectations
+from cartwheel.quality.order_ids import has_counterpart, sold_order_ids
+from cartwheel.quality.rules import ROWS, Failure, QualityError, Rule, Tally, Verdict
 from cartwheel.reports.labels import Labels
 from cartwheel.schema import DATASETS, EVENTS, ORDERS, Dataset
 from cartwheel.session import side_by_side
 from cartwheel.sources.deliveries import input_files
+from cartwheel.sources.scratch import scratch_scope
 from cartwheel.sources.store import Draft, Snapshot, Store
 from cartwheel.sources.tables import small_table
 
 STAGES = ("raw_values", "staging", "load", "audit", "publish")
 BUSINESS_RULES = "business_rules"
 
-_TALLIES = {EVENTS: "event_tally", ORDERS: "order_tally"}
+_SOLD_IDS = {EVENTS: "purchased_ids", ORDERS: "ordered_ids"}
+
+# What a run's steps note in the workspace for those after them.
+_RAW_COUNTS, _STAGED_COUNTS = "raw_counts", "staged_counts"
+_WARNINGS, _AUDIT_FAILURES, _LISTINGS = "warnings", "audit_failures", "listings"
 
 
 class RefreshBlocked(QualityError):
-    """A blocking check stopped the refresh in `stage`; `failures` are the broken rules."""
+    """A blocking check stopped the refresh in `stage`.
+
+    `failures` are the broken rules, and `listings` the offending order ids found until then.
+    """
 
-    def __init__(self, stage: str, failures: Sequence[Failure]):
-        super().__init__(failures, f"Refresh blocked in {stage}: {', '.join(map(str, failures))}")
-        self.stage = stage
+    def __init__(self, stage: str, failures: Sequence[Failure], listings: Sequence[Listing] = ()):
+        reason = f"Refresh blocked in {stage}: {', '.join(map(str, failures))}"
+        super().__init__(failures, "\n".join([reason, *map(str, listings)]))
+        self.stage, self.listings = stage, tuple(listings)
 
     @property
     def faults(self) -> int:
@@ -50,10 +61,11 @@ class RefreshBlocked(QualityError):
 
 @dataclass(frozen=True)
 class RefreshOutcome:
-    """What a refresh published, the business rules' verdict, and the steps that it did not redo."""
+    """What a refresh published, its warnings with their order ids, and the steps it did not redo."""
 
     published: Snapshot
     business_rules: Verdict
+    listings: tuple[Listing, ...]
     skipped_steps: tuple[str, ...]
 
 
@@ -65,35 +77,41 @@ def full_refresh(
     *,
     expected: Expectations = USUAL,
     labels: Labels | None = None,
+    names: Labels | None = None,
     retries: int = 1,
     after_step: Callable[[str], None] | None = None,
 ) -> RefreshOutcome:
     """Check, stage, load and audit both CSV inputs, then replace everything published in `root`.
 
+    The mart and the reports appear at `<root>/<name>`; `names` renames those folders, and `labels`
+    their columns.
+
     An unfinished run on the same files and settings is resumed. A step that fails for any reason
     but bad data is tried `retries` more times. `after_step` hears each step's name once its work
     is done but not yet recorded, and can fail the step by raising.
 
-    Raises `FileNotFoundError` for a missing input, `QualityError` for missing columns, and
-    `RefreshBlocked` if the rows fail a blocking check.
+    Raises `FileNotFoundError` for a missing input, `QualityError` for missing columns or broken
+    quoting, and `RefreshBlocked` if the rows fail a blocking check.
     """
     store = Store(spark, root)
-    inputs = repr((_file_stamps(spark, events_path, orders_path), expected, labels))
+    inputs = repr((_file_stamps(spark, events_path, orders_path), expected, labels, names))
     finished = finished_steps(store, inputs)
     skipped = () if "release" in finished else tuple(finished)
-    delivery = () if "stage" in skipped else gate.open_delivery(spark, events_path, orders_path)
 
     done = list(skipped)
-    steps = _Refresh(store, dict(zip(DATASETS, delivery)), expected, labels).steps()
-    for step in steps[len(skipped) :]:
-        try:
-            run_step(store, step, inputs, done, retries, after_step)
-        except QualityError as error:
-            raise RefreshBlocked(step.stage, error.failures) from None
-        done.append(step.name)
+    with scratch_scope():
+        delivery = () if "stage" in skipped else gate.open_delivery(spark, events_path, orders_path)
+        steps = _Refresh(store, dict(zip(DATASETS, delivery)), expected, labels, names).steps()
+        for step in steps[len(skipped) :]:
+            try:
+                run_step(store, step, inputs, done, retries, after_step)
+            except QualityError as error:
+                listings = _listings(store.workspace().current()) if done else ()
+                raise RefreshBlocked(step.stage, error.failures, listings) from None
+            done.append(step.name)
 
-    published = store.current()
-    return RefreshOutcome(published, Verdict.of(published.read(BUSINESS_RULES)), skipped)
+    work = store.workspace().current()
+    return RefreshOutcome(store.current(), _verdict(work, _WARNINGS), _listings(work), skipped)
 
 
 def stage_report(store: Store, blocked: RefreshBlocked | None = None) -> DataFrame:
@@ -120,53 +138,77 @@ class _Refresh:
     delivery: dict[Dataset, DataFrame]
     expected: Expectations
     labels: Labels | None
+    names: Labels | None
 
     def steps(self) -> list[Step]:
         return [
-            Step("inspect", "raw_values", partial(_for_both, self.inspect)),
+            Step("inspect", "raw_values", self.inspect_both),
             Step("report_business_rules", "raw_values", self.report_business_rules),
             Step("stage", "staging", self.stage_both),
             Step("require_values", "load", partial(_for_both, self.require_values)),
             Step("load_events", "load", partial(self.load, EVENTS)),
             Step("load_orders", "load", partial(self.load, ORDERS)),
             Step("audit", "audit", self.audit),
-            Step("export", "publish", partial(publishing.publish_outputs, labels=self.labels)),
+            Step("accept", "audit", lambda draft: _verdict(draft, _AUDIT_FAILURES).enforce()),
+            Step("export", "publish", self.export),
             Step("release", "publish", self.release),
         ]
 
+    def inspect_both(self, draft: Draft) -> None:
+        draft.notes.update({_RAW_COUNTS: {}, _STAGED_COUNTS: {}, _LISTINGS: []})
+        _for_both(self.inspect, draft)
+
     def inspect(self, dataset: Dataset, draft: Draft) -> None:
-        """Count all rules on the raw text in one pass over the CSV, and gate it."""
+        """Count all rules on the raw text while its order ids are written, and gate it."""
         checks = gate.raw_value_rules(dataset)
         checks.append(rules.all_of("acceptable_row", checks))
         counted = [*checks, *self.expected.row_rules(dataset), *staging.staging_rules()]
-        tally = rules.tally(self.delivery[dataset], counted, sold_order_id(dataset))
-        draft.replace(_TALLIES[dataset], tally)
-        rules.enforce(draft.read(_TALLIES[dataset]), dataset.name, rules.tallied(checks))
+        tally = Tally(self.delivery[dataset], counted)
+        draft.replace(_SOLD_IDS[dataset], sold_order_ids(tally.rows, dataset))
+        draft.notes[_RAW_COUNTS][dataset.name] = tally.counts
+        _enforce(draft, _RAW_COUNTS, dataset, checks)
 
     def report_business_rules(self, draft: Draft) -> None:
-        events, orders = map(draft.read, _TALLIES.values())
-        draft.replace(BUSINESS_RULES, tallied_rule_report(events, orders, self.expected))
+        listings = list_unmatched(draft, *map(draft.read, _SOLD_IDS.values()))
+        unmatched, report = {listing.problem: listing.ids for listing in listings}, []
+        for dataset in DATASETS:
+            counts = draft.notes[_RAW_COUNTS][dataset.name] | unmatched
+            checks = [*self.expected.row_rules(dataset), has_counterpart(dataset)]
+            report += [(dataset.name, r.name, r.severity, counts.get(r.name, 0)) for r in checks]
+        columns = "dataset string, rule string, severity string, violations bigint"
+        table = small_table(draft.spark, report, columns).coalesce(1)
+        draft.replace(BUSINESS_RULES, table.withColumn("passed", F.col("violations") == 0))
+        draft.notes.update({_WARNINGS: sorted(row for row in report if row[-1]), _LISTINGS: listings})
 
     def stage_both(self, draft: Draft) -> None:
         def stage(dataset: Dataset, staged: Draft) -> None:
-            checks = rules.tallied(staging.staging_rules())
-            rules.enforce(draft.read(_TALLIES[dataset]), dataset.name, checks)
-            staging.stage_table(staged, dataset, self.delivery[dataset])
+            _enforce(draft, _RAW_COUNTS, dataset, staging.staging_rules())
+            counts = staging.stage_table(staged, dataset, self.delivery[dataset])
+            draft.notes[_STAGED_COUNTS][dataset.name] = counts
 
         with self.store.staging().change() as staged:
             _for_both(stage, staged)
 
-    def require_values(self, dataset: Dataset, _: Draft) -> None:
-        loading.require_values(dataset, self.store.staging().read(dataset.name))
+    def require_values(self, dataset: Dataset, draft: Draft) -> None:
+        _enforce(draft, _STAGED_COUNTS, dataset, loading.value_rules(dataset))
 
     def load(self, dataset: Dataset, draft: Draft) -> None:
         draft.adopt(self.store.staging().current(), [dataset.name])
 
     def audit(self, draft: Draft) -> None:
-        """Audit the tables against the number of records that the CSV inputs held."""
-        totals = [draft.read(name).agg(F.sum("row_count")).first for name in _TALLIES.values()]
-        (event_rows,), (order_rows,) = side_by_side(draft.spark, *totals)
-        Verdict.of(loading.audit_tables(draft, event_rows, order_rows)).enforce()
+        """Audit the tables against the number of records that the CSV inputs held.
+
+        The next step acts on the verdict, so that the listing outlasts a refusal.
+        """
+        input_rows = [draft.notes[_RAW_COUNTS][dataset.name][ROWS] for dataset in DATASETS]
+        verdict = Verdict.of(loading.audit_tables(draft, *input_rows))
+        draft.notes[_AUDIT_FAILURES] = list(map(astuple, verdict.failures))
+        if not verdict.passed:
+            draft.notes[_LISTINGS] += list_repeated(draft, draft.read(ORDERS.name))
+
+    def export(self, draft: Draft) -> None:
+        draft.drop(*publishing.EXPORTS)
+        publishing.publish_outputs(draft, self.labels, self.names)
 
     def release(self, draft: Draft) -> None:
         with self.store.change() as published:
@@ -187,6 +229,18 @@ def _for_both(work: Callable[[Dataset, Draft], None], draft: Draft) -> None:
     Verdict(of_events + of_orders).enforce()
 
 
+def _enforce(work: Snapshot, note: str, dataset: Dataset, checks: Sequence[Rule]) -> None:
+    Verdict.of_counts(dataset.name, checks, work.notes[note][dataset.name]).enforce()
+
+
+def _verdict(work: Snapshot, note: str) -> Verdict:
+    return Verdict(tuple(Failure(*failure) for failure in work.notes[note]))
+
+
+def _listings(work: Snapshot) -> tuple[Listing, ...]:
+    return tuple(Listing(*listing) for listing in work.notes[_LISTINGS])
+
+
 def _file_stamps(spark: SparkSession, *paths: str) -> tuple:
     """The paths, with a digest of the names, sizes and change times of their files."""
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))

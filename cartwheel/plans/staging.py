@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cartwheel.operators.prepare import enriched, typed
-from cartwheel.plans.loading import write_table
+from cartwheel.operators.prepare import MONTHLY_MEAN, enriched, typed
+from cartwheel.plans.loading import value_rules, write_table
 from cartwheel.quality import gate, rules
-from cartwheel.quality.rules import BLOCK, Rule, enforce
+from cartwheel.quality.rules import BLOCK, Rule, Tally, Verdict
 from cartwheel.schema import Dataset
 from cartwheel.sources.deliveries import read_delivery
+from cartwheel.sources.scratch import materialize
 from cartwheel.sources.store import Draft, Store
 
 
@@ -22,27 +23,41 @@ def staging_rules() -> list[Rule]:
     return [rules.exact_time_format("datetime", BLOCK), gate.fits_header()]
 
 
-def stage_table(draft: Draft, dataset: Dataset, raw: DataFrame) -> None:
-    """Stage raw rows that keep `staging_rules`, laid out so that loading need not copy them."""
-    write_table(draft, dataset, enriched(typed(raw, dataset), dataset))
+def stage_table(draft: Draft, dataset: Dataset, raw: DataFrame) -> dict[str, int]:
+    """Stage raw rows that keep `staging_rules`, and give their counts of the load's `value_rules`.
+
+    The rows are laid out so that loading need not copy them.
+    """
+    counts = write_table(draft, dataset, _prepared(raw, dataset), value_rules(dataset))
     _check_staged(draft.read(dataset.name), dataset)
+    return counts
 
 
 def stage_file(store: Store, dataset: Dataset, path: str) -> DataFrame:
-    """Replace the CSV `staged_<dataset>` from a raw CSV input, and return what was staged.
+    """Replace the CSV `<root>/staged_<dataset>` from a raw CSV input, and return what was staged.
 
+    The rules are counted during the one write, which nobody sees before it has passed them.
     Raises `QualityError`, and leaves the earlier staging CSV in place, if a check fails.
     """
     raw, name = read_delivery(store.spark, path, dataset), f"staged_{dataset.name}"
     gate.require_columns({dataset: raw})
-    enforce(raw, dataset.name, staging_rules())
+    tally = Tally(raw, staging_rules())
     with store.change() as draft:
-        draft.export(name, enriched(typed(raw, dataset), dataset))
+        draft.export(name, _prepared(tally.rows, dataset))
+        Verdict.of_counts(dataset.name, staging_rules(), tally.counts).enforce()
         _check_staged(draft.read(name), dataset)
     return draft.read(name)
 
 
+def _prepared(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """The rows typed just once, although the monthly mean needs a pass of its own."""
+    rows = typed(raw, dataset).select(*dataset.fields)
+    return enriched(materialize(rows, "typed") if MONTHLY_MEAN in dataset.added else rows, dataset)
+
+
 def _check_staged(staged: DataFrame, dataset: Dataset) -> None:
     """One row read back shows that the output exists, has rows and has the added columns."""
-    checks = [rules.not_empty(), rules.has_columns(staged, dataset.added)]
-    enforce(staged.limit(1), dataset.name, checks)
+    has_rows, has_columns = rules.not_empty(), rules.has_columns(staged, dataset.added)
+    absent = rules.missing_columns(staged, dataset.added)
+    counts = {has_rows.name: int(staged.isEmpty()), has_columns.name: len(absent)}
+    Verdict.of_counts(dataset.name, [has_rows, has_columns], counts).enforce()

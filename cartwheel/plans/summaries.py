@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import day_of
-from cartwheel.functions.events import count_names
+from cartwheel.functions.events import count_names, is_event
 from cartwheel.functions.ratios import or_zero, reported
-from cartwheel.operators.combine import matching, stack
+from cartwheel.operators.combine import matching_sorted, stack
 from cartwheel.operators.purchases import purchase_revenue
-from cartwheel.operators.series import days_with_rows, on_days
+from cartwheel.operators.series import days_with_rows
+from cartwheel.plans.loading import events_on
 from cartwheel.plans.merging import INSERTED, KEPT, UPDATED
 from cartwheel.reports.funnels import rates, user_step_counts
+from cartwheel.schema import EVENTS, ORDERS, PURCHASE
 from cartwheel.sources.scratch import materialize
 from cartwheel.sources.store import Store
 
@@ -42,7 +44,7 @@ def fold_into_user_funnel(store: Store, events: DataFrame, delivery: str) -> boo
 def _added_to(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The new counts plus their users' stored ones."""
     new = materialize(new, "counts")
-    old = matching(stored, new, "user_id")
+    old = matching_sorted(stored, new, "user_id")
     return (
         new.alias("new")
         .join(old.alias("old"), "user_id", "left")
@@ -78,28 +80,33 @@ def daily_summary(events: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def rebuild_daily_summary(store: Store, events: DataFrame, orders: DataFrame) -> None:
-    """Replace the stored daily summary by a full count, in which no day is marked `rewritten`."""
-    summary = daily_summary(events, orders).withColumn("rewritten", F.lit(False))
+    """Replace the stored daily summary by a full count."""
+    summary = daily_summary(events, orders).withColumn("rewritten_by", F.lit(None).cast("string"))
     with store.change() as draft:
         draft.replace(DAILY_SUMMARY, summary)
 
 
 def backfill_daily_summary(
-    store: Store,
-    events: DataFrame,
-    orders: DataFrame,
-    late_events: DataFrame,
-    late_orders: DataFrame,
+    store: Store, late_events: DataFrame, late_orders: DataFrame, delivery: str
 ) -> int:
-    """Recount, and mark as `rewritten`, only the days that late rows touch; return their number.
+    """Recount only the days that a late delivery touches, under its name; return their number.
 
-    `events` and `orders` are the whole tables, late rows included. A late order touches the days of
+    The store's `events` and `orders` already hold the late rows. A late order touches the days of
     its purchase events. Days are recounted rather than added to, because distinct users do not add
     up, and so applying a delivery twice does no harm.
     """
-    paid_late = purchase_revenue(events, late_orders, day_of().alias("datetime"))
-    touched = days_with_rows(stack(late_events.select("datetime"), paid_late.select("datetime")))
-    recounted = daily_summary(on_days(events, touched), orders).withColumn("rewritten", F.lit(True))
     with store.change() as draft:
+        purchases = draft.read(EVENTS.name).where(is_event(PURCHASE))
+        paid_late = matching_sorted(purchases, late_orders, "order_id")
+        touched = days_with_rows(stack(late_events.select("datetime"), paid_late.select("datetime")))
+        events = events_on(draft, touched)
+        orders = matching_sorted(draft.read(ORDERS.name), events.where(is_event(PURCHASE)), "order_id")
+        recounted = daily_summary(events, orders).withColumn("rewritten_by", F.lit(delivery))
         draft.upsert(DAILY_SUMMARY, recounted, ["event_date"])
     return len(touched)
+
+
+def daily_summary_after(store: Store, delivery: str) -> DataFrame:
+    """The stored daily summary, with whether this delivery was the last to have `rewritten` a day."""
+    rewritten = F.col("rewritten_by").eqNullSafe(delivery)
+    return store.read(DAILY_SUMMARY).withColumn("rewritten", rewritten).drop("rewritten_by")

@@ -72,17 +72,6 @@ def business_rule_report(
     return stack(*reports, order_ids.unmatched_report(*sold))
 
 
-def tallied_rule_report(
-    events: DataFrame, orders: DataFrame, expected: Expectations = USUAL
-) -> DataFrame:
-    """The same report from the inputs' tallies of these rules by `order_ids.sold_order_id`."""
-    reports = [
-        rules.rule_report(tally, dataset.name, rules.tallied(expected.row_rules(dataset)))
-        for dataset, tally in zip(DATASETS, (events, orders))
-    ]
-    return stack(*reports, order_ids.unmatched_report(events, orders))
-
-
 def business_rule_violations(
     events: DataFrame, orders: DataFrame, expected: Expectations = USUAL
 ) -> DataFrame:

@@ -8,16 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.operators.combine import stack
-from cartwheel.operators.screening import rejected, screened
+from cartwheel.operators.screening import rejected, screened, with_earlier_versions_as
 from cartwheel.quality.business import Expectations, business_rule_violations
 from cartwheel.quality.duplicates import duplicate_order_ids
-from cartwheel.quality.order_ids import sold_order_ids, unmatched_order_ids
+from cartwheel.quality.order_ids import REPEATED_ORDER_ID, sold_order_ids, unmatched_order_ids
 from cartwheel.schema import EVENTS, ORDERS, Dataset
 
 
 def unloadable_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """The raw rows that would block a refresh, with their `line_no` and the `reason`."""
+    """The raw rows that would block a refresh, with their `line_no` and the `reason`.
+
+    Of good orders that share an id all but the last are listed, so the other lines can be loaded.
+    """
     rows = screened(raw, dataset).withColumn("dataset", F.lit(dataset.name))
+    if dataset.key:
+        rows = with_earlier_versions_as(REPEATED_ORDER_ID, rows, dataset.key)
     return rejected(rows, "dataset", "line_no")
 
 

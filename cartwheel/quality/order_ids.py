@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import day_of
@@ -11,26 +11,20 @@ from cartwheel.functions.parsing import to_id
 from cartwheel.operators.combine import stack
 from cartwheel.operators.lookup import look_up
 from cartwheel.quality.rules import WARN, Rule, rule_report
-from cartwheel.schema import EVENTS, ORDERS, PURCHASE, Dataset
+from cartwheel.schema import DATASETS, EVENTS, ORDERS, PURCHASE, Dataset
 
 ORDER_WITHOUT_PURCHASE = "order_without_purchase"
 PURCHASE_WITHOUT_ORDER = "purchase_without_order"
+REPEATED_ORDER_ID = "repeated_order_id"
 
 
-def sold_order_id(dataset: Dataset) -> Column:
-    """The typed `order_id` of a raw order or purchase event; null for any other event.
+def sold_order_ids(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """The typed `order_id` of each raw order or purchase event.
 
     Ids are whole numbers, so `102.0` in one file matches `102` in the other.
     """
-    order_id = to_id(F.col("order_id"))
-    sold = order_id if dataset is ORDERS else F.when(is_event(PURCHASE), order_id)
-    return sold.alias("order_id")
-
-
-def sold_order_ids(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """The typed `order_id` of each raw order or purchase event."""
     sales = raw if dataset is ORDERS else raw.where(is_event(PURCHASE))
-    return sales.select(sold_order_id(dataset))
+    return sales.select(to_id(F.col("order_id")).alias("order_id"))
 
 
 def unmatched_order_ids(purchased: DataFrame, ordered: DataFrame) -> DataFrame:
@@ -50,10 +44,15 @@ def unmatched_order_ids(purchased: DataFrame, ordered: DataFrame) -> DataFrame:
     )
 
 
+def has_counterpart(dataset: Dataset) -> Rule:
+    """The warning that the dataset's side of `unmatched_order_ids` draws."""
+    problem = ORDER_WITHOUT_PURCHASE if dataset is ORDERS else PURCHASE_WITHOUT_ORDER
+    return Rule(problem, WARN, F.col("problem") == problem)
+
+
 def unmatched_report(purchased: DataFrame, ordered: DataFrame) -> DataFrame:
     """The number of unmatched ids in each direction, as two warnings."""
-    problems = (PURCHASE_WITHOUT_ORDER, ORDER_WITHOUT_PURCHASE)
-    checks = [Rule(problem, WARN, F.col("problem") == problem) for problem in problems]
+    checks = list(map(has_counterpart, DATASETS))
     report = rule_report(unmatched_order_ids(purchased, ordered), EVENTS.name, checks)
     side = F.when(F.col("rule") == ORDER_WITHOUT_PURCHASE, ORDERS.name).otherwise(EVENTS.name)
     return report.withColumn("dataset", side)

@@ -8,21 +8,21 @@ from __future__ import annotations
 
 import logging
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartwheel.functions import parsing
-from cartwheel.functions.ratios import or_zero
 
 log = logging.getLogger(__name__)
 
 BLOCK = "block"
 WARN = "warn"
 REPORT_COLUMNS = ("dataset", "rule", "severity", "violations", "passed")
+ROWS = "rows"
 
 
 @dataclass(frozen=True, eq=False)
@@ -141,18 +141,22 @@ def rule_report(
     )
 
 
-def tally(rows: DataFrame, rules: Iterable[Rule], *keys: Column) -> DataFrame:
-    """Per keys, the `row_count` and a column of violations for each rule name, in one pass.
+class Tally:
+    """Counts `rows` and their violations while they are written, which spares a second pass.
 
-    Stored, a tally answers any number of reports without another look at the rows.
+    No shuffle may lie between them and their write: Spark counts a job's last tasks once, but
+    earlier ones again if their output is lost.
     """
-    counts = {rule.name: rule.violations.alias(rule.name) for rule in rules}
-    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *counts.values())
 
+    def __init__(self, rows: DataFrame, rules: Iterable[Rule | TableRule] = ()):
+        counts = {rule.name: rule.violations.cast("bigint").alias(rule.name) for rule in rules}
+        self._seen = Observation()
+        self.rows = rows.observe(self._seen, F.count("*").alias(ROWS), *counts.values())
 
-def tallied(rules: Iterable[Rule]) -> list[TableRule]:
-    """The same rules, for a report on a tally in place of the rows."""
-    return [TableRule(rule.name, rule.severity, or_zero(F.sum(rule.name))) for rule in rules]
+    @property
+    def counts(self) -> dict[str, int]:
+        """The number of `ROWS` and of each rule's violations. This waits for the write."""
+        return self._seen.get
 
 
 def violation_rows(
@@ -196,6 +200,14 @@ class Verdict:
         failed = report.where(~F.col("passed")).groupBy("dataset", "rule", "severity")
         return cls(tuple(sorted(Failure(*row) for row in failed.sum("violations").collect())))
 
+    @classmethod
+    def of_counts(
+        cls, dataset: str, rules: Iterable[Rule | TableRule], counts: Mapping[str, int]
+    ) -> Verdict:
+        """Judge some of the rules that a `Tally` has counted."""
+        broken = [rule for rule in rules if counts[rule.name]]
+        return cls(tuple(sorted(Failure(dataset, r.name, r.severity, counts[r.name]) for r in broken)))
+
     @property
     def blocking(self) -> tuple[Failure, ...]:
         """The failures that stop a job."""

@@ -170,7 +170,8 @@ class Draft(Snapshot):
         `header` relabels its columns in the files.
         """
         place = place or name
-        if any(n != name and t.export and t.export.place == place for n, t in self.tables.copy().items()):
+        others = [table.export for other, table in self.tables.copy().items() if other != name]
+        if any(export and export.place == place for export in others):
             raise ValueError(f"Two exports cannot share the folder {place}")
         path = self._new_folder(name)
         export = Export.write(rows, path, place, header or rows.columns)
@@ -215,6 +216,11 @@ class Draft(Snapshot):
         """Change fields of a `Table`, without touching a file."""
         self.tables[name] = replace(self.tables[name], **description)
 
+    def drop(self, *names: str) -> None:
+        """Leave these tables, if there are such, out of the next snapshot."""
+        for name in names:
+            self.tables.pop(name, None)
+
     def adopt(self, other: Snapshot, names: Sequence[str]) -> None:
         """Take over tables from another set under the same root, without copying a row."""
         self.tables.update({name: other.tables[name] for name in names})
@@ -293,7 +299,7 @@ class Store:
         except Exception:
             self._free(draft.written)
             raise
-        draft.replaced = {n: table for n, table in now.tables.items() if table != draft.tables.get(n)}
+        draft.replaced = {n: t for n, t in now.tables.items() if t != draft.tables.get(n)}
         saved = {part: getattr(draft, part) for part in ("number", "tables", "notes", "replaced")}
         text = json.dumps(saved, default=asdict)
         filesystem.create_text(self.spark, self._pointer_file(draft.number), text)
@@ -321,6 +327,11 @@ class Store:
         """Remove the superseded paths that this process wrote at once, and give the others."""
         return self._free(self.superseded())
 
+    def free_replaced(self) -> list[str]:
+        """The same for just the files that the latest change has replaced."""
+        replaced = _paths(self.root, self.current().replaced)
+        return self._free(self._unused(replaced, [s.tables for s in self._all_sets()]))
+
     def _move_exports(self, snapshot: Snapshot) -> None:
         """Swap the exports at the fixed paths. If that was cut short, doing it again completes it."""
         if self._pointer != _PUBLISHED:

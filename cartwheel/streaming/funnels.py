@@ -7,45 +7,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartwheel.functions.events import count_names, is_event, step_counts
-from cartwheel.operators.combine import stack
+from cartwheel.functions.ratios import or_zero
+from cartwheel.operators.combine import matching_sorted, stack
 from cartwheel.reports.funnels import rates, unique_names
 from cartwheel.schema import STEPS
+from cartwheel.session import side_by_side
+from cartwheel.sources.scratch import materialize
 from cartwheel.sources.store import Draft, Store
 from cartwheel.streaming.sink import into_store
 
 LIVE_FUNNEL = "live_funnel"
 LIVE_USER_FUNNEL = "live_user_funnel"
 
+_STEPS_TAKEN = "steps_taken"
+
 
 def live_funnel(events: DataFrame, store: Store) -> DataStreamWriter:
     """Publish the exact overall funnel after each batch, by adding the users new to each step.
 
-    The state holds the time of the batch in which a user first took each step, so a step is new
-    when that is also the user's latest batch; the clock must not be set back between batches.
+    The steps that each user has taken are stored as bits, in the same commit as the totals.
     Dropping duplicates would tell the same, but would send all of a busy user's events to one
     task, where an aggregation combines them first.
     """
     counts = unique_names()
-    first_batches = [
-        F.min(F.when(is_event(step), F.col("batch_at"))).alias(name)
-        for step, name in zip(STEPS, counts)
-    ]
-    users = (
-        events.where(is_event(*STEPS))
-        .withColumn("batch_at", F.current_timestamp())
-        .groupBy("user_id")
-        .agg(*first_batches, F.max("batch_at").alias("latest"))
-    )
-
-    def condense(changed: DataFrame) -> DataFrame:
-        return changed.agg(*[F.count_if(F.col(n) == F.col("latest")).alias(n) for n in counts])
-
-    def apply(draft: Draft, newcomers: DataFrame) -> None:
+    step_bit = F.coalesce(*[F.when(is_event(step), 1 << n) for n, step in enumerate(STEPS)])
+
+    def condense(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("user_id").agg(F.bit_or(step_bit).alias("steps"))
+
+    def apply(draft: Draft, users: DataFrame) -> None:
+        known = matching_sorted(draft.read_or_empty(_STEPS_TAKEN, users), users, "user_id")
+        compared = users.join(known.toDF("user_id", "before"), "user_id", "left").fillna(0, "before")
+        merged = compared.withColumn("steps", F.col("steps").bitwiseOR(F.col("before")))
+        changed = materialize(merged.where(F.col("steps") != F.col("before")), "changed")
+
+        gained = F.col("steps") - F.col("before")
+        newcomers = changed.select(*[F.getbit(gained, F.lit(n)).alias(c) for n, c in enumerate(counts)])
         both = stack(draft.read_or_empty(LIVE_FUNNEL, newcomers), newcomers)
-        totals = both.agg(*[F.sum(name).alias(name) for name in counts])
-        draft.replace(LIVE_FUNNEL, totals.select("*", *rates(counts)))
+        totals = both.agg(*[or_zero(F.sum(name)).alias(name) for name in counts])
+        side_by_side(
+            draft.spark,
+            lambda: draft.upsert(_STEPS_TAKEN, changed.drop("before"), ["user_id"]),
+            lambda: draft.replace(LIVE_FUNNEL, totals.select("*", *rates(counts))),
+        )
 
-    return into_store(users, store, LIVE_FUNNEL, apply, condense)
+    counted = events.where(is_event(*STEPS) & F.col("user_id").isNotNull())
+    return into_store(counted.select("user_id", "event_name"), store, LIVE_FUNNEL, apply, condense)
 
 
 def live_user_funnel(events: DataFrame, store: Store) -> DataStreamWriter:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartwheel.functions.ratios import reported, share
-from cartwheel.operators.combine import matching, stack
+from cartwheel.operators.combine import matching_sorted, stack
 from cartwheel.operators.prepare import MONTHLY_MEAN, latest_versions, typed, with_calendar
 from cartwheel.operators.screening import LOADED, accepted, rejected, screened, without_loaded_text
 from cartwheel.plans.merging import append_to_events, unseen_events
@@ -79,7 +79,7 @@ def current_orders(raw: DataFrame, store: Store) -> DataStreamWriter:
         return with_calendar(latest_versions(usable.select("line_no", *ORDERS.fields), "order_id"))
 
     def apply(draft: Draft, offered: DataFrame) -> None:
-        stored = matching(draft.read_or_empty(CURRENT_ORDERS, offered), offered, "order_id")
+        stored = matching_sorted(draft.read_or_empty(CURRENT_ORDERS, offered), offered, "order_id")
         before = stored.select("order_id", F.struct("line_no", "month", "revenue").alias("old"))
         newer = F.col("old").isNull() | (F.col("line_no") > F.col("old.line_no"))
         changes = materialize(offered.join(before, "order_id", "left").where(newer), "changes")

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartwheel.functions.dates import WEEK, day_of, week_columns
 from cartwheel.functions.events import is_event
-from cartwheel.operators.combine import matching, stack
+from cartwheel.operators.combine import matching_sorted, stack
 from cartwheel.quality.order_ids import ORDER_WITHOUT_PURCHASE, PURCHASE_WITHOUT_ORDER
 from cartwheel.reports.revenue import weekly_and_cumulative
 from cartwheel.schema import PURCHASE
 from cartwheel.session import side_by_side
 from cartwheel.sources.scratch import materialize
-from cartwheel.sources.store import Draft, Store
+from cartwheel.sources.store import Draft, Layout, Store
 from cartwheel.streaming.lateness import PATIENCE_DAYS
 from cartwheel.streaming.sink import into_store
 
@@ -32,7 +32,8 @@ def live_weekly_revenue(events: DataFrame, orders: DataFrame, store: Store) -> D
     """Keep weekly and cumulative revenue current, correcting a week however late its rows come.
 
     A join of two streams without a time limit would keep both in state for ever. Here amounts go
-    to a narrow table, and only purchases that still lack their order are carried along.
+    to a narrow table, of which a batch reads the ranges of its own purchases' ids. Only purchases
+    that still lack their order are carried along, and tried against each batch's new orders.
     """
     purchases = events.where(is_event(PURCHASE) & F.col("order_id").isNotNull())
     arrivals = stack(
@@ -43,10 +44,9 @@ def live_weekly_revenue(events: DataFrame, orders: DataFrame, store: Store) -> D
         return batch.groupBy("order_id", "day", "revenue").agg(F.count("*").alias("purchases"))
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        draft.append(_AMOUNTS, batch.select("order_id", "revenue").dropna())
-        new = batch.drop("revenue").dropna()
+        new, booked = batch.drop("revenue").dropna(), batch.select("order_id", "revenue").dropna()
+        amounts = stack(matching_sorted(draft.read_or_empty(_AMOUNTS, booked), new, "order_id"), booked)
         unpriced = stack(draft.read_or_empty(_UNPRICED, new), new)
-        amounts = matching(draft.read(_AMOUNTS), unpriced, "order_id")
         tried = materialize(unpriced.join(amounts, "order_id", "left"), "pairs")
 
         paid = (F.col("revenue") * F.col("purchases")).alias("revenue")
@@ -59,6 +59,7 @@ def live_weekly_revenue(events: DataFrame, orders: DataFrame, store: Store) -> D
         )
         side_by_side(
             draft.spark,
+            lambda: draft.append(_AMOUNTS, booked, Layout(sorted_by=["order_id"])),
             lambda: draft.replace(LIVE_WEEKS, weeks),
             lambda: draft.replace(_UNPRICED, tried.where(F.isnull("revenue")).drop("revenue")),
         )

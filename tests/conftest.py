@@ -5,6 +5,7 @@ import pytest
 from cartwheel.operators import lookup, timeline
 from cartwheel.session import build_session
 from cartwheel.sources.store import Store
+from cartwheel.streaming.sink import catch_up
 from tests.awkward_shop import write_awkward_shop
 from tests.support import data_folder
 
@@ -28,6 +29,21 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def feed(spark, store, tmp_path):
+    """Delivers one batch per stream, and runs the job until it has caught up."""
+
+    def deliver(job, *batches):
+        streams = []
+        for number, batch in enumerate(batches):
+            batch.write.mode("append").parquet(str(tmp_path / f"in{number}"))
+            reader = spark.readStream.schema(batch.schema)
+            streams.append(reader.parquet(str(tmp_path / f"in{number}")))
+        catch_up(job(*streams, store))
+
+    return deliver
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for the length of one test."""

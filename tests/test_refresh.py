@@ -6,10 +6,14 @@ from pathlib import Path
 import pytest
 
 from cartwheel.plans import publishing
+from cartwheel.plans.offending_ids import read_listings
 from cartwheel.plans.refresh import RefreshBlocked, full_refresh, stage_report
 from cartwheel.plans.steps import finished_steps
+from cartwheel.quality.gate import open_delivery
+from cartwheel.quality.listings import unloadable_rows
 from cartwheel.quality.rules import QualityError
 from cartwheel.reports.labels import RUSSIAN
+from cartwheel.schema import DATASETS
 from cartwheel.sources.store import Store
 from tests.deliveries import CLEAN_EVENTS, CLEAN_ORDERS, FAULTY_EVENTS, FAULTY_ORDERS, deliver
 from tests.support import rows
@@ -33,7 +37,7 @@ def refreshed(spark, tmp_path_factory):
 
 def files_of(snapshot, name):
     """An output's header and lines, as another tool would read its parts."""
-    parts = sorted(Path(snapshot.paths(name)[0]).glob("part-*"))
+    parts = sorted(Path(snapshot.root, name).glob("part-*"))
     tables = [list(csv.reader(part.read_text("utf-8").splitlines())) for part in parts]
     return tables[0][0], [",".join(record) for table in tables for record in table[1:]]
 
@@ -142,11 +146,36 @@ def test_a_stopped_run_resumes_and_a_rerun_repeats(spark, store, tmp_path):
 
 
 def test_a_corrected_input_starts_afresh_and_warnings_do_not_block(spark, store, tmp_path):
-    with pytest.raises(RefreshBlocked):
-        full_refresh(spark, *deliver(tmp_path, orders=CLEAN_ORDERS * 2), store.root)
+    repeated = CLEAN_ORDERS.replace(",106,", ",777,") + "2024-01-01 00:00:00,1,1,777.0,50\n"
+    with pytest.raises(RefreshBlocked, match="repeated_order_id: 1 listed in /") as blocked:
+        full_refresh(spark, *deliver(tmp_path, orders=repeated), store.root)
+    assert rows(read_listings(spark, blocked.value.listings)) == [
+        ("order_without_purchase", 777, "warn", 2),
+        ("purchase_without_order", 106, "warn", 1),
+        ("repeated_order_id", 777, "block", 2),
+    ]
     unusual_order = "2024-01-01 00:00:00,1,1,999,5\n"
     corrected = deliver(tmp_path, orders=CLEAN_ORDERS + unusual_order)
     outcome = full_refresh(spark, *corrected, store.root)
     assert not outcome.skipped_steps and store.read("orders").count() == 7
     warnings = [failure.rule for failure in outcome.business_rules.failures]
     assert warnings == ["order_without_purchase", "revenue_range"]
+    assert rows(store.read("business_rules").where("NOT passed"), "rule") == list(zip(warnings))
+    assert rows(read_listings(spark, outcome.listings), "order_id") == [(999,)]
+
+
+def test_a_delivery_passes_without_its_unloadable_lines(spark, store, tmp_path):
+    sent, mended = (FAULTY_EVENTS, FAULTY_ORDERS), []
+    for text, raw, dataset in zip(sent, open_delivery(spark, *deliver(tmp_path, *sent)), DATASETS):
+        listed = rows(unloadable_rows(raw, dataset), "line_no")
+        lines = enumerate(text.splitlines(keepends=True), start=2)
+        mended.append("".join(line for number, line in lines if (number,) not in listed))
+    full_refresh(spark, *deliver(tmp_path, *mended), store.root)
+    assert [store.read(name).count() for name in ("events", "orders")] == [8, 2]
+
+
+def test_two_unclosed_quotes_stop_the_run(spark, store, tmp_path):
+    unclosed = '2024-01-01 00:00:00,1,view,"pdp,,\n'
+    with pytest.raises(QualityError, match="events.csv, line 23"):
+        full_refresh(spark, *deliver(tmp_path, unclosed + CLEAN_EVENTS + unclosed), store.root)
+    assert not store.current().tables

@@ -6,20 +6,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.customers import queries as customers
+from cartwheel.journeys import navigation, paths
 from cartwheel.journeys import queries as journeys
+from cartwheel.journeys.ordered_funnel import ordered_funnel
 from cartwheel.journeys.visits import VISIT_GAP, visit_pieces
-from cartwheel.operators import lookup
+from cartwheel.operators import lookup, timeline
 from cartwheel.operators.prepare import enriched
 from cartwheel.operators.series import on_days
 from cartwheel.operators.timeline import user_timelines
-from cartwheel.plans.loading import events_on, write_table
+from cartwheel.plans import merging, summaries
+from cartwheel.plans.loading import events_on, write_table, write_tables
 from cartwheel.quality import queries as quality
 from cartwheel.quality.order_ids import purchase_order_mismatch
 from cartwheel.reports import queries as reports
 from cartwheel.reports.mart import event_order_mart
-from cartwheel.schema import EVENTS, ORDERS
+from cartwheel.schema import EVENTS, ORDERS, PAGES, STEPS
 from cartwheel.sources import tables
 from cartwheel.sources.store import PARQUET_OPTIONS
+from cartwheel.streaming import funnels, ingest
+from cartwheel.streaming.orders import live_weekly_revenue
+from tests.support import rows
 
 
 def plan_of(frame):
@@ -125,3 +131,87 @@ def test_no_window_holds_much_of_a_dominant_user(lopsided):
     sliced = user_timelines(lopsided.select("user_id", "datetime"), VISIT_GAP)
     assert sliced.groupBy("user_id", "slice").count().agg(F.max("count")).first()[0] <= 300
     assert visit_pieces(lopsided).groupBy("user_id").count().agg(F.max("count")).first()[0] <= 500
+
+
+def tasks_of(spark, work):
+    """The metrics of each task that Spark runs for the work."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first_job = context.dagScheduler().numTotalJobs()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs if job for stage in job.stageIds}
+    lists = [context.statusStore().taskList(stage, 0, 1000) for stage in stages]
+    metrics = [tasks.apply(n).taskMetrics() for tasks in lists for n in range(tasks.size())]
+    return [found.get() for found in metrics if found.isDefined()]
+
+
+@pytest.mark.parametrize(
+    "analysis",
+    [paths.top_purchase_paths, paths.removal_attribution, navigation.page_transitions, ordered_funnel],
+)
+def test_one_minute_of_a_dominant_guest_is_split(spark, settings, monkeypatch, analysis):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    n = F.col("id")
+    is_guest = n < 30000
+    name = F.when(n == 29999, "purchase").when(is_guest, "view")
+    events = spark.range(90000, numPartitions=8).select(
+        F.timestamp_add("millisecond", n, F.lit("2024-01-01").cast("timestamp_ntz")).alias("datetime"),
+        F.when(is_guest, 1).otherwise(n % 1999 + 2).alias("user_id"),
+        name.otherwise(F.lit(list(STEPS))[n % 4]).alias("event_name"),
+        F.lit(list(PAGES))[F.floor(n / 50) % 6].alias("page"),
+    )
+    split = []
+    tasks = tasks_of(spark, lambda: split.extend(rows(analysis(events))))
+    assert 0 < max(task.shuffleReadMetrics().recordsRead() for task in tasks) < 15000
+    monkeypatch.setattr(timeline, "busy_users", lambda *_: F.lit(False))
+    assert split == rows(analysis(events))
+
+
+@pytest.fixture
+def sales(spark, monkeypatch):
+    """Makes the purchases of some of 50,000 orders, a hundred a day, for files of small row groups."""
+    monkeypatch.setitem(PARQUET_OPTIONS, "parquet.block.row.count.limit", 200)
+    n, new_year = F.col("id"), F.lit("2024-01-01").cast("timestamp_ntz")
+    return lambda first, last: spark.range(first, last, numPartitions=2).select(
+        F.timestamp_add("second", n * 864, new_year).alias("datetime"),
+        *[n.alias(name) for name in ("line_no", "user_id", "product_id", "order_id")],
+        F.lit("purchase").alias("event_name"),
+        F.lit("cart").alias("page"),
+        F.lit(last).cast("decimal(18,2)").alias("revenue"),
+    )
+
+
+def as_text(frame):
+    return frame.withColumns({c: F.col(c).cast("string") for c in frame.columns if c != "line_no"})
+
+
+def rows_read(spark, work):
+    return sum(task.inputMetrics().recordsRead() for task in tasks_of(spark, work))
+
+
+UPKEEP = {
+    "merge_orders": lambda store, late: merging.merge_orders(store, as_text(late)),
+    "append_events": lambda store, late: merging.append_events(store, as_text(late)),
+    "backfill": lambda store, late: summaries.backfill_daily_summary(store, late, late, "late"),
+}
+
+
+@pytest.mark.parametrize("job", UPKEEP)
+def test_upkeep_reads_a_small_part_of_the_history(spark, store, sales, job):
+    with store.change() as draft:
+        write_tables(draft, enriched(sales(0, 50000), EVENTS), enriched(sales(0, 50000), ORDERS))
+    assert 0 < rows_read(spark, lambda: UPKEEP[job](store, sales(49990, 50010))) < 5000
+
+
+STREAMS = {
+    "weekly_revenue": lambda feed, batch: feed(live_weekly_revenue, batch, batch),
+    "current_orders": lambda feed, batch: feed(ingest.current_orders, as_text(batch)),
+    "funnel": lambda feed, batch: feed(funnels.live_funnel, batch),
+}
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_batch_reads_a_small_part_of_what_its_stream_has_stored(spark, feed, sales, job):
+    STREAMS[job](feed, sales(0, 50000))
+    assert 0 < rows_read(spark, lambda: STREAMS[job](feed, sales(49990, 50010))) < 5000

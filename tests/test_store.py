@@ -1,9 +1,11 @@
 """The store publishes whole changes or none."""
 
 import random
+from pathlib import Path
 
 import pytest
 
+from cartwheel.sources import filesystem
 from cartwheel.sources import store as store_module
 from cartwheel.sources.store import Layout, Store
 from cartwheel.sources.tables import small_table
@@ -68,3 +70,55 @@ def test_upserts_and_removals_act_like_a_dictionary(spark, store, monkeypatch):
         expected |= dict.fromkeys(written, version)
         assert rows(store.read("a")) == sorted(expected.items())
         assert len(draft.paths("a")) <= 4
+
+
+def publish(store, value):
+    with store.change() as draft:
+        draft.export("a", pairs(store.spark, [(1, value)]), place="Отчёт [1]")
+
+
+def seen_outside(store):
+    parts = Path(store.root, "Отчёт [1]").glob("*.csv")
+    return [line for part in parts for line in part.read_text().splitlines()[1:]]
+
+
+def test_an_export_is_replaced_at_its_path_and_old_copies_do_not_pile_up(spark, store):
+    publish(store, 0)
+    foreign = Path(store.root, "Отчёт [1]", "notes.txt")
+    foreign.write_text("not ours")
+    for value in range(1, 5):
+        publish(store, value)
+    with pytest.raises(OSError), store.change() as draft:
+        draft.export("a", pairs(spark, [(1, 99)]), place="Отчёт [1]")
+        raise OSError
+    assert seen_outside(store) == ["1,4"] and rows(store.read("a")) == [(1, 4)]
+    assert foreign.read_text() == "not ours"
+    assert [len(list(Path(store.root).rglob(kind))) for kind in ("version=*", "*.json")] == [2, 2]
+
+
+def test_a_swap_that_was_cut_short_is_completed_by_the_next_change(store, monkeypatch):
+    publish(store, 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(filesystem, "move_matching", lambda *_: None)
+        publish(store, 2)
+    assert seen_outside(store) == ["1,1"] and rows(store.read("a")) == [(1, 2)]
+    with store.change():
+        assert seen_outside(store) == ["1,2"]
+
+
+def test_what_an_earlier_process_wrote_is_listed_but_never_removed(store, monkeypatch):
+    publish(store, 0)
+    monkeypatch.setattr(filesystem, "_made", set())
+    for value in (1, 2, 3):
+        publish(store, value)
+    (left,) = store.free_superseded()
+    assert seen_outside(store) == ["1,3"]
+    assert any("1,0" in part.read_text() for part in Path(left).glob("*.csv"))
+
+
+def test_many_appends_keep_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_BEFORE_COMPACTION", 3)
+    for number in range(8):
+        with store.change() as draft:
+            draft.append("a", pairs(spark, [(number, 0)]))
+    assert rows(store.read("a"), "id") == list(zip(range(8))) and len(draft.paths("a")) <= 3

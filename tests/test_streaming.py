@@ -18,22 +18,6 @@ from cartwheel.streaming.sink import catch_up
 from tests.deliveries import CLEAN_EVENTS, FAULTY_EVENTS
 from tests.support import at, day, event, events_of, order, orders_of, raw_of, rows
 
-
-@pytest.fixture
-def feed(spark, store, tmp_path):
-    """Delivers one batch per stream, and runs the job until it has caught up."""
-
-    def deliver(job, *batches):
-        streams = []
-        for number, batch in enumerate(batches):
-            batch.write.mode("append").parquet(str(tmp_path / f"in{number}"))
-            reader = spark.readStream.schema(batch.schema)
-            streams.append(reader.parquet(str(tmp_path / f"in{number}")))
-        catch_up(job(*streams, store))
-
-    return deliver
-
-
 CASES = {
     "distinct_events": (
         ingest.distinct_events,

@@ -4,10 +4,12 @@ from decimal import Decimal
 
 import pytest
 
-from cartwheel.operators.prepare import prepare_events, prepare_orders, typed
+from cartwheel.operators.prepare import enriched, prepare_events, prepare_orders, typed
 from cartwheel.plans import loading, merging, publishing, quarantine, staging, summaries
 from cartwheel.quality.rules import QualityError
 from cartwheel.reports.funnels import funnel_by_user
+from cartwheel.reports.labels import RUSSIAN, RUSSIAN_NAMES
+from cartwheel.reports.pages import page_popularity
 from cartwheel.schema import EVENTS, ORDERS
 from cartwheel.sources.store import Store
 from tests.deliveries import CLEAN_EVENTS, CLEAN_ORDERS, FAULTY_EVENTS, FAULTY_ORDERS, deliver
@@ -133,13 +135,31 @@ def test_a_backfill_writes_only_the_touched_days(spark, store):
     late_events = [event(at(days=2), user=2), event(at(days=3))]
     orders = orders_of(spark, [order(1, at(days=1), "25")])
     summaries.rebuild_daily_summary(store, events_of(spark, known), orders.limit(0))
+    with store.change() as draft:
+        everything = enriched(events_of(spark, known + late_events), EVENTS)
+        loading.write_tables(draft, everything, enriched(orders, ORDERS))
     for _ in range(2):
-        everything, late = events_of(spark, known + late_events), events_of(spark, late_events)
-        assert summaries.backfill_daily_summary(store, everything, orders, late, orders) == 3
+        assert summaries.backfill_daily_summary(store, events_of(spark, late_events), orders, "a") == 3
     assert spark.read.parquet(store.current().paths("daily_summary")[-1]).count() == 3
-    assert rows(store.read("daily_summary")) == [
+    assert rows(summaries.daily_summary_after(store, "a")) == [
         (day(0), 1, 1, 25.0, True),
         (day(1), 1, 1, 0.0, False),
         (day(2), 2, 2, 0.0, True),
         (day(3), 1, 1, 0.0, True),
     ]
+    summaries.backfill_daily_summary(store, events_of(spark, known[1:2]), orders.limit(0), "b")
+    marked = summaries.daily_summary_after(store, "b").where("rewritten")
+    assert rows(marked, "event_date") == [(day(1),)]
+
+
+def test_an_update_counts_on_from_the_published_reports_under_their_names(spark, store):
+    load(store)
+    with store.change() as draft:
+        publishing.publish_outputs(draft, RUSSIAN, RUSSIAN_NAMES)
+    merging.append_events(store, raw_of(spark, EVENTS, "2024-05-01 00:00:00,1,view,pdp,,"))
+    assert publishing.uncounted_events(store.current()).count() == 1
+    delivery = raw_of(spark, EVENTS, FAULTY_EVENTS), raw_of(spark, ORDERS, FAULTY_ORDERS)
+    merging.incremental_refresh(store, *delivery)
+    assert rows(store.read("funnel_by_user")) == rows(funnel_by_user(store.read("events")))
+    assert rows(store.read("page_popularity")) == rows(page_popularity(store.read("events")))
+    assert publishing.naming_of(store.current()) == publishing.naming_of(draft)
