@@ -13,6 +13,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from cartwheel.named_queries import named_queries
+from cartwheel.operators.prepare import typed
+from cartwheel.plans.compaction import ROWS_PER_FILE, compact_events
+from cartwheel.plans.erasure import erase_accounts
 from cartwheel.plans.merging import incremental_refresh
 from cartwheel.plans.quarantine import refresh_with_quarantine
 from cartwheel.plans.refresh import full_refresh
@@ -21,7 +24,8 @@ from cartwheel.quality.business import USUAL, Expectations, business_rule_report
 from cartwheel.quality.listings import LISTINGS
 from cartwheel.quality.rules import REPORT_COLUMNS, QualityError, Verdict
 from cartwheel.reports.adhoc import run_sql
-from cartwheel.reports.labels import RUSSIAN
+from cartwheel.reports.labels import RUSSIAN, RUSSIAN_NAMES
+from cartwheel.schema import ACCOUNTS, EVENTS
 from cartwheel.session import build_session
 from cartwheel.sources.csv_files import write_csv
 from cartwheel.sources.deliveries import arriving_files
@@ -70,25 +74,35 @@ def _inbox(args: Namespace) -> None:
 
 def _refresh(args: Namespace) -> None:
     """Check and load two CSV inputs, and replace the tables, the mart and the reports."""
-    settings = {"expected": args.expect, "labels": HEADER_LABELS[args.headers]}
+    settings = {"expected": args.expect, "labels": HEADER_LABELS[args.headers], "names": args.names}
     outcome = full_refresh(build_session(), args.events, args.orders, args.root, **settings)
     outcome.business_rules.log("The delivery")
+    for listing in outcome.listings:
+        print(listing, file=sys.stderr)
     _locate(args)
 
 
 def _salvage(args: Namespace) -> None:
     """Refresh from the loadable rows of two CSV inputs, and quarantine the others."""
     labels = HEADER_LABELS[args.headers]
-    refresh_with_quarantine(_store(args), *_delivery(args), labels).enforce()
+    refresh_with_quarantine(_store(args), *_delivery(args), labels, args.names).enforce()
     _locate(args)
 
 
 def _update(args: Namespace) -> None:
     """Add two CSV inputs to the stored tables, and replace the mart and the reports."""
-    incremental_refresh(_store(args), *_delivery(args), HEADER_LABELS[args.headers])
+    incremental_refresh(_store(args), *_delivery(args))
     _locate(args)
 
 
+def _erase(args: Namespace) -> None:
+    """Erase the accounts of a CSV input, and print the old copies that you must delete."""
+    store = _store(args)
+    listed = gate.read_well_formed(store.spark, args.accounts, ACCOUNTS)
+    for path in erase_accounts(store, typed(listed, ACCOUNTS)).left:
+        print(path)
+
+
 def _ingest(args: Namespace) -> None:
     """Append the event files that have arrived in a folder since the last call."""
     store = _store(args)
@@ -117,10 +131,17 @@ def _superseded(args: Namespace) -> None:
 
 
 def _compact(args: Namespace) -> None:
-    """Rewrite a table that has grown by many small appends as one folder."""
-    with _store(args).change() as draft:
-        if len(draft.paths(args.table)) > 1:
-            draft.compact(args.table)
+    """Merge a table's small files, and print the replaced ones that you can delete."""
+    store = _store(args)
+    if args.table == EVENTS.name:
+        left = compact_events(store, args.rows_per_file).left
+    else:
+        with store.change() as draft:
+            if len(draft.paths(args.table)) > 1:
+                draft.compact(args.table)
+        left = store.free_replaced()
+    for path in left:
+        print(path)
 
 
 def _list(_: Namespace) -> None:
@@ -157,14 +178,15 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], None], str]] = {
     "check": (_check, "events orders --expect --csv --show"),
     "faults": (_faults, "events orders listing --expect --csv --show"),
     "inbox": (_inbox, "folder --csv --show"),
-    "refresh": (_refresh, "events orders root --expect --headers"),
-    "salvage": (_salvage, "events orders root --headers"),
-    "update": (_update, "events orders root --headers"),
+    "refresh": (_refresh, "events orders root --expect --headers --names"),
+    "salvage": (_salvage, "events orders root --headers --names"),
+    "update": (_update, "events orders root"),
+    "erase": (_erase, "accounts root"),
     "ingest": (_ingest, "folder root"),
     "sql": (_sql, "root statement --csv --show"),
     "locate": (_locate, "root"),
     "superseded": (_superseded, "root"),
-    "compact": (_compact, "root table"),
+    "compact": (_compact, "root table --rows-per-file"),
     "list": (_list, ""),
     "query": (_query, "name folder --csv --show"),
 }
@@ -174,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     details = {
         "events": {"help": "a CSV file, folder or glob of events"},
         "orders": {"help": "a CSV file, folder or glob of orders"},
+        "accounts": {"help": "a CSV file, folder or glob with the column user_id"},
         "root": {"help": "the folder that holds the tables and outputs"},
         "listing": {"choices": LISTINGS},
         "name": {"choices": named_queries(), "metavar": "name"},
@@ -184,6 +207,12 @@ def _parser() -> argparse.ArgumentParser:
             "help": """other expected values, such as '{"user_ids": [1, 5000000]}'""",
         },
         "--headers": {"choices": HEADER_LABELS, "default": "english"},
+        "--names": {
+            "type": lambda text: RUSSIAN_NAMES if text == "russian" else json.loads(text),
+            "metavar": "JSON",
+            "help": """other folders for the outputs, such as '{"mart": "visits"}', or russian""",
+        },
+        "--rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "for the events table"},
         "--csv": {"metavar": "FOLDER", "help": "write all rows to this new folder"},
         "--show": {"metavar": "ROWS", "type": int, "default": 40, "help": "rows to print"},
     }

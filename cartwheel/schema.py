@@ -73,3 +73,6 @@ ORDERS = Dataset(
 )
 
 DATASETS = (EVENTS, ORDERS)
+
+# A list of users, such as those who are to be erased.
+ACCOUNTS = Dataset(name="accounts", fields={"user_id": ID}, added={})

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from cartwheel.cli import main
+from cartwheel.plans.compaction import monthly_files
 from tests.deliveries import FAULTY_EVENTS, FAULTY_ORDERS, deliver
 from tests.support import rows
 
@@ -46,6 +47,7 @@ def test_faults_are_listed_by_their_line_in_the_file(written, tmp_path):
     assert unloadable == [
         "events 10 2024-03-01T10:08:00",
         "events 11 not-a-date",
+        "orders 2 2024-03-01 10:03:00",
         "orders 5 ",
         "orders 6 not-a-date",
     ]
@@ -56,7 +58,7 @@ def test_faults_are_listed_by_their_line_in_the_file(written, tmp_path):
     assert "1000.01" in violations and "9.99" not in violations
 
 
-def test_salvage_then_update_then_compact(store, tmp_path):
+def test_salvage_then_update_then_compact_then_erase(store, tmp_path):
     too_long = "2024-03-01 10:00:00,1,1,300,12,50\n"
     faulty = deliver(tmp_path, FAULTY_EVENTS, FAULTY_ORDERS + too_long)
     assert main(["salvage", *faulty, store.root]) == 0
@@ -71,7 +73,16 @@ def test_salvage_then_update_then_compact(store, tmp_path):
         assert [store.read(name).count() for name in ("events", "orders", "mart")] == [28, 8, 28]
     before = rows(store.read("events"))
     assert main(["compact", store.root, "events"]) == 0
-    assert len(store.current().paths("events")) == 1 and rows(store.read("events")) == before
+    assert rows(monthly_files(store.current()), "file_count") == [(1,)] * 5
+    assert len(store.read("events").inputFiles()) == 5 and rows(store.read("events")) == before
+    before = rows(store.read("orders"))
+    assert main(["compact", store.root, "orders"]) == 0
+    assert len(store.current().paths("orders")) == 1 and rows(store.read("orders")) == before
+
+    (tmp_path / "leavers.csv").write_text("user_id\n7\n8.0\n")
+    assert main(["erase", str(tmp_path / "leavers.csv"), store.root]) == 0
+    sizes = [store.read(name).count() for name in ("events", "orders", "mart", "quarantined_orders")]
+    assert sizes == [22, 6, 22, 1]
 
 
 def test_ingest_loads_each_arrived_file_once(store, tmp_path):
