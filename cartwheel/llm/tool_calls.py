@@ -47,15 +47,16 @@ def format_conversations(
     A conversation of more than `messages_per_part` messages goes on in further rows, numbered by
     `part` from 0, so that no row and no task has to hold all of it.
     """
-    linked = linked_messages(messages, schemas)
-    sizes = messages.groupBy(F.struct("conv_id").alias("conv")).count()
-    long = staged(sizes.where(F.col("count") > messages_per_part).select("conv"), "long")
-    long = broadcast_if_few(long)
-    numbered = with_running_totals(
-        linked.join(long, "conv", "left_semi"), ["order", "json"], {"nth": F.lit(1)}, by=["conv"]
-    )
+    rows = _message_rows(messages)
+    exchanges = _exchanges(rows)
+    long = rows.groupBy("conv").count().where(F.col("count") > messages_per_part).select("conv")
+    long = broadcast_if_few(staged(long, "long"))
+    # Numbering reads its rows twice, so those of long conversations are linked apart, and once.
+    of_long = staged(_linked(rows.join(long, "conv", "left_semi"), exchanges, schemas), "linked")
+    of_short = _linked(rows.join(long, "conv", "left_anti"), exchanges, schemas)
+    numbered = with_running_totals(of_long, ["order", "json"], {"nth": F.lit(1)}, by=["conv"])
     parts = stack(
-        linked.join(long, "conv", "left_anti").withColumn("part", F.lit(0)),
+        of_short.withColumn("part", F.lit(0)),
         numbered.withColumn("part", F.floor((F.col("nth") - 1) / messages_per_part)),
     )
     in_order = F.sort_array(F.collect_list(F.struct("order", "json")))["json"]
@@ -75,14 +76,21 @@ def linked_messages(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
     go by call id and then by `json`. The JSON has sorted keys at every level, no white space and no
     null fields; arguments that are not JSON are kept as `content`.
     """
-    rows = messages.select(
+    rows = _message_rows(messages)
+    return _linked(rows, _exchanges(rows), schemas)
+
+
+def _message_rows(messages: DataFrame) -> DataFrame:
+    return messages.select(
         F.struct("conv_id").alias("conv"),
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
         F.coalesce("text", F.lit("")).alias("text"),
         *["role", "call_id", "tool", "depends_on"],
     )
+
+
+def _linked(rows: DataFrame, exchanges: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     is_call, is_result = F.col("role").eqNullSafe(CALL), F.col("role").eqNullSafe(RESULT)
-    exchanges = _exchanges(rows.where(is_call), rows.where(is_result))
     linked = stack(
         rows.where(~is_call & ~is_result),
         rows.where(is_call | is_result).join(exchanges.hint("shuffle_hash"), _CALL_KEY, "left"),
@@ -125,9 +133,10 @@ def linked_messages(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
     )
 
 
-def _exchanges(calls: DataFrame, results: DataFrame) -> DataFrame:
+def _exchanges(rows: DataFrame) -> DataFrame:
     """One row per id that was called: its `calls`, `results`, `place` and faulty dependencies."""
-    calls = calls.where(F.col("call_id").isNotNull())
+    with_id = rows.where(F.col("call_id").isNotNull())
+    calls, results = (with_id.where(F.col("role") == role) for role in (CALL, RESULT))
     asked = calls.groupBy(_CALL_KEY).agg(
         F.count("*").alias("calls"),
         F.min(F.struct("turn", "tool"))["tool"].alias("called_tool"),
@@ -147,12 +156,9 @@ def _exchanges(calls: DataFrame, results: DataFrame) -> DataFrame:
             F.max("needed_place").alias("last_needed"),
         )
     )
-    return (
-        exchanges.drop("place")
-        .join(places, _CALL_KEY)
-        .join(faults, _CALL_KEY, "left")
-        .withColumn("precedes_dependency", F.col("last_needed") >= F.col("place"))
-    )
+    placed = exchanges.drop("place").join(places, _CALL_KEY).join(faults, _CALL_KEY, "left")
+    too_early = F.col("last_needed") >= F.col("place")
+    return staged(placed.withColumn("precedes_dependency", too_early).drop("last_needed"), "placed")
 
 
 def _topological_places(places: DataFrame, needs: DataFrame) -> DataFrame:
