@@ -93,11 +93,10 @@ def hashed_ngrams(text: Column | str, buckets: int) -> Column:
     """The buckets of the text's unigrams and bigrams."""
 
     def features(hashes: Column) -> Column:
-        bigrams = F.zip_with(*_shifted(hashes, 2), lambda a, b: F.pmod(F.hash(a, b), buckets))
-        return F.concat(F.transform(hashes, lambda token: F.pmod(token, buckets)), bigrams)
+        bigrams = F.zip_with(*_shifted(hashes, 2), lambda a, b: _bucket(buckets, a, b))
+        return F.concat(F.transform(hashes, lambda a: _bucket(buckets, a)), bigrams)
 
-    tokens = F.regexp_extract_all(text_or_empty(text), F.lit(_TOKEN), 0)
-    return _once(F.transform(tokens, lambda token: F.hash(token)), features)
+    return _once(F.transform(_tokens(text), lambda token: F.hash(token)), features)
 
 
 def text_statistics(text: Column | str) -> Column:
@@ -124,27 +123,61 @@ def text_statistics(text: Column | str) -> Column:
 
 
 def _window_hashes(all_words: Column) -> Column:
-    return F.transform(F.arrays_zip(*_shifted(all_words, 3)), lambda window: F.xxhash64(window))
+    firsts = _shifted(all_words, 3)[0]
+    return F.transform(firsts, lambda word, at: F.xxhash64(word, all_words[at + 1], all_words[at + 2]))
 
 
 def _words_in_repeats(windows: Column) -> Column:
-    """Sort the windows so that equal ones are neighbours, and count the places that those cover."""
+    """Sort the windows so that equal ones are neighbours, and count the places that those cover.
+
+    Numbers sort far faster than structs. So all windows are sorted as half of their hash with their
+    start in the other half, and only those that meet a twin there are sorted by their whole hash.
+    """
+
+    def suspected(a: Column, b: Column) -> Column:
+        return F.when(F.shiftright(a.bitwiseXOR(b), 32) == 0, F.array(a, b))
+
+    def unpacked(key: Column) -> Column:
+        start = key.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(windows[start].alias("hash"), start.alias("start"))
 
     def covered(a: Column, b: Column) -> Column:
         places = [window["start"] + step for window in (a, b) for step in range(3)]
-        return F.when(a["hash"] == b["hash"], F.array(*places)).otherwise(F.array())
+        return F.when(a["hash"] == b["hash"], F.array(*places))
+
+    packed = F.transform(windows, lambda window, start: F.shiftleft(window, 32).bitwiseOR(start))
+    suspects = F.transform(_of_sorted_neighbours(packed, suspected), unpacked)
+    return F.size(_of_sorted_neighbours(suspects, covered))
+
 
-    placed = F.transform(windows, lambda w, start: F.struct(w.alias("hash"), start.alias("start")))
-    twins = _once(F.sort_array(placed), lambda ordered: F.zip_with(*_shifted(ordered, 2), covered))
-    return F.when(_distinct(windows) == F.size(windows), 0).otherwise(_distinct(F.flatten(twins)))
+def _of_sorted_neighbours(items: Column, pick: Callable[[Column, Column], Column]) -> Column:
+    """The distinct values in the arrays that a `when` picks from pairs of neighbours in sort order."""
+
+    def picks(ordered: Column) -> Column:
+        return F.zip_with(*_shifted(ordered, 2), lambda a, b: pick(a, b).otherwise(F.array()))
+
+    return F.array_distinct(F.flatten(_once(F.sort_array(items), picks)))
 
 
 def _bucket_counts(rows: DataFrame, text: str, buckets: int) -> list[int]:
-    features = rows.select(F.explode(hashed_ngrams(text, buckets)).alias("bucket"))
-    counts = dict(features.groupBy("bucket").count().collect())
+    """Count the `hashed_ngrams` token by token, which unlike array functions is compiled."""
+    tokens = rows.select(_tokens(text).alias("tokens")).select("*", F.posexplode_outer("tokens"))
+    this, following = F.hash("col"), F.get("tokens", F.col("pos") + 1)
+    bigram = F.when(following.isNotNull(), _bucket(buckets, this, F.hash(following)))
+    features = tokens.dropna(subset="pos").select(F.explode(F.array(_bucket(buckets, this), bigram)))
+    counts = dict(features.groupBy("col").count().collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
+def _tokens(text: Column | str) -> Column:
+    return F.regexp_extract_all(text_or_empty(text), F.lit(_TOKEN), 0)
+
+
+def _bucket(buckets: int, first: Column, second: Column | None = None) -> Column:
+    """The bucket of the n-gram whose tokens have these hashes."""
+    return F.pmod(first if second is None else F.hash(first, second), buckets)
+
+
 def _shifted(items: Column, width: int) -> list[Column]:
     """The first, second and further items of all runs of `width` neighbours, as an array each."""
     runs = F.greatest(F.size(items) - width + 1, F.lit(0))
