@@ -34,8 +34,9 @@ def test_the_gate_counts_every_column_and_blocks(spark, tmp_path):
 def test_an_unclosed_quote_that_swallows_later_lines_is_blocked(spark, tmp_path, ending):
     # The broken line is made up for the test.
     events = f"2023-01-01 08:00:00,1,view,{ending}\n{CLEAN_EVENTS * 100}"
-    _, verdict = gate.check_delivery(spark, *deliver(tmp_path, events))
-    assert [failure.rule for failure in verdict.blocking] == ["fits_header"]
+    with pytest.raises(QualityError, match="line 2: a quoted field is never closed") as refusal:
+        gate.check_delivery(spark, *deliver(tmp_path, events))
+    assert [failure.rule for failure in refusal.value.failures] == ["well_formed_csv"]
 
 
 def test_business_rules_only_warn(spark):
