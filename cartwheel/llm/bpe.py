@@ -120,6 +120,8 @@ def _word_table(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Tokenizer.from_str(definition.value)
+        # No word comes twice, and each task's cache would stay in its worker's memory for good.
+        encoder.model._resize_cache(0)
         for batch in batches:
             tokens = encoder.encode(batch.to_pylist(), is_pretokenized=True, add_special_tokens=False)
             lengths = np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(batch))
