@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,17 +34,26 @@ def purchase_propensity(
     start = holdout_start(events, holdout_days)
     starts = [start - HORIZON_DAYS * back for back in range(training_periods + 1)]
     examples = materialize(_examples(events, starts), "examples")
-    examples = examples.withColumn("features", array_to_vector("features"))
     past = examples.where(F.col("start") < start).withColumn("label", F.col("bought").cast("int"))
     present = examples.where(F.col("start") == start)
 
     (base_rate,) = past.agg(or_zero(F.avg("label"))).first()
     if base_rate in (0, 1):
         return present.select("user_id", F.lit(base_rate).alias("probability"), "bought")
+    past = past.withColumn("features", array_to_vector("features"))
     model = LogisticRegression(regParam=0.003, maxIter=30, tol=1e-4).fit(past)
-    return model.transform(present).select(
-        "user_id", vector_to_array("probability")[1].alias("probability"), "bought"
-    )
+    return present.select("user_id", _probability(model).alias("probability"), "bought")
+
+
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model's probability for an array of `features`.
+
+    `model.transform` would send the model to the executors with its training summary and so its
+    session, which Spark 4.1 cannot serialize once any job on it has used an `Observation`.
+    """
+    weights = model.coefficients.toArray().tolist()
+    terms = [F.col("features")[n] * weight for n, weight in enumerate(weights)]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def _examples(events: DataFrame, starts: Sequence[int]) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cartwheel.models import recommendations
@@ -54,6 +55,17 @@ def test_propensity_ignores_the_held_out_events(spark, usual):
     assert np.allclose(one, other)
 
 
+def test_propensity_runs_on_a_session_that_has_observed_a_job(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    days = [at(days=-n) for n in range(0, 200, 10)]
+    events = [event(t, name, user) for t in days for user, name in enumerate(["view", "purchase"])]
+    browser, buyer = rows(purchase_propensity(events_of(spark, events)))
+    assert browser == (0, pytest.approx(0, abs=0.05), False)
+    assert buyer == (1, pytest.approx(1, abs=0.05), True)
+
+
 def test_with_nothing_to_learn_from_all_users_are_alike(spark):
     events = [event(at(days=-n), user=n) for n in (28, 29)] + [event(at(), "purchase", user=28)]
     assert rows(purchase_propensity(events_of(spark, events))) == [(28, 0, True), (29, 0, False)]
