@@ -1,11 +1,17 @@
 """More rows must mean more tasks, and not larger ones, wherever a task holds what it reads."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwheel import session
+from cartwheel.plans.compaction import compact_events
+from cartwheel.schema import EVENTS
 from cartwheel.session import shuffle_width, small_tasks
+from cartwheel.sources.store import Layout
+from tests.test_scale import tasks_of
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
+ROWS = 64000
 
 
 def test_the_session_gets_its_settings_back_when_the_last_block_ends(spark):
@@ -23,3 +29,34 @@ def test_stricter_settings_of_the_session_stay(spark, settings):
     settings({SPLIT: "2m", "spark.sql.shuffle.partitions": "90"})
     with small_tasks(spark, 50 * session.ROWS_PER_TASK):
         assert (spark.conf.get(SPLIT), shuffle_width(spark)) == ("2m", 90)
+
+
+@pytest.fixture
+def history(spark, settings, monkeypatch, tmp_path):
+    """Stored purchases that the session's own settings would give to a single task."""
+    n, path = F.col("id"), str(tmp_path / "history")
+    spark.range(ROWS, numPartitions=16).select(
+        F.timestamp_add("minute", n, F.lit("2024-01-01").cast("timestamp_ntz")).alias("datetime"),
+        *[n.alias(name) for name in ("user_id", "product_id", "order_id")],
+        F.lit("purchase").alias("event_name"),
+        F.lit("cart").alias("page"),
+        F.lit(20).cast("decimal(18,2)").alias("revenue"),
+        F.lit("2024-03-01").cast("date").alias("delivered_on"),
+    ).write.parquet(path)
+    settings({"spark.sql.files.minPartitionNum": "1", "spark.sql.shuffle.partitions": "1"})
+    settings({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setitem(vars(session), "SPLIT_BYTES", 200_000)
+    monkeypatch.setitem(vars(session), "ROWS_PER_TASK", ROWS // 8)
+    return spark.read.parquet(path)
+
+
+def most_rows_shuffled(tasks):
+    sent = [task.shuffleWriteMetrics().recordsWritten() for task in tasks]
+    return max(sent + [task.shuffleReadMetrics().recordsRead() for task in tasks])
+
+
+def test_compaction_deals_out_the_rows_in_small_tasks(spark, store, history):
+    with store.change() as draft:
+        draft.replace(EVENTS.name, history.repartition(16), Layout(dated_by="datetime"))
+    tasks = tasks_of(spark, lambda: compact_events(store, rows_per_file=ROWS // 8))
+    assert 0 < most_rows_shuffled(tasks) <= ROWS // 4 and store.read(EVENTS.name).count() == ROWS
