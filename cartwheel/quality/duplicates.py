@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.prepare import typed
 from cartwheel.schema import EVENTS, ORDERS
+from cartwheel.session import small_tasks
+from cartwheel.sources.scratch import materialize
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -18,13 +20,19 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) ->
 
 
 def repeated_events(events: DataFrame) -> DataFrame:
-    """Events that are stored more than once, with the days between which their copies came."""
-    return repeated_keys(
+    """Events that are stored more than once, with the days between which their copies came.
+
+    Nearly every event is a group of its own, so a task holds all that it reads, on both sides of
+    the shuffle. The repeats are therefore found at once, in small tasks, and kept in scratch space.
+    """
+    repeats = repeated_keys(
         events,
         list(EVENTS.fields),
         F.min("delivered_on").alias("first_delivered"),
         F.max("delivered_on").alias("last_delivered"),
     )
+    with small_tasks(events.sparkSession, shuffled_rows=events.count()):
+        return materialize(repeats, "repeats")
 
 
 def duplicate_order_ids(raw_orders: DataFrame) -> DataFrame:

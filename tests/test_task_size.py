@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from cartwheel import session
 from cartwheel.plans.compaction import compact_events
+from cartwheel.quality.duplicates import repeated_events
 from cartwheel.schema import EVENTS
 from cartwheel.session import shuffle_width, small_tasks
 from cartwheel.sources.store import Layout
+from tests.support import rows
 from tests.test_scale import tasks_of
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -60,3 +62,9 @@ def test_compaction_deals_out_the_rows_in_small_tasks(spark, store, history):
         draft.replace(EVENTS.name, history.repartition(16), Layout(dated_by="datetime"))
     tasks = tasks_of(spark, lambda: compact_events(store, rows_per_file=ROWS // 8))
     assert 0 < most_rows_shuffled(tasks) <= ROWS // 4 and store.read(EVENTS.name).count() == ROWS
+
+
+def test_repeats_are_found_in_small_tasks(spark, history):
+    events, found = history.union(history.where("user_id < 2")), []
+    tasks = tasks_of(spark, lambda: found.extend(rows(repeated_events(events), "user_id", "copies")))
+    assert 0 < most_rows_shuffled(tasks) <= ROWS // 4 and found == [(0, 2), (1, 2)]
