@@ -15,6 +15,9 @@ _SAMPLE = 0.01
 _SIGHTINGS = 10
 _MOST_FREQUENT_KEYS = 10_000
 
+# The bitmap of a large table's keys has at most this many words of 64 bits.
+_BITMAP_WORDS = 1 << 20
+
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, keep_unmatched: bool = False) -> DataFrame:
     """The inner join of `rows` with the narrow `table`, or with `keep_unmatched` the left join.
@@ -38,3 +41,23 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, keep_unmatched: bool =
     needed = broadcast_if_few(table.where(is_frequent)) if frequent else table.limit(0)
     stays = is_frequent | F.col(key).isNull()
     return stack(rows.where(~stays).join(table, key, how), rows.where(stays).join(needed, key, how))
+
+
+def look_up_rare(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The left join of `look_up`, for a numeric key that most rows do not find in the table.
+
+    Of a large table, a bitmap of the keys' hashes is broadcast. A row whose bit is not set has no
+    match and is not shuffled; only the others are looked up, exactly.
+    """
+    if table.count() <= SMALL_TABLE_ROWS:
+        return rows.join(F.broadcast(table), key, "left")
+
+    # Equal numbers have equal hashes only if they are of one type.
+    digest = F.xxhash64(F.col(key).try_cast("double"))
+    word = F.pmod(digest, F.lit(_BITMAP_WORDS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(digest, 58))
+    bitmap = table.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    may_match = F.col("_bits").bitwiseAND(bit).eqNullSafe(bit)
+    candidates, others = (probed.where(c).select(*rows.columns) for c in (may_match, ~may_match))
+    return stack(look_up(candidates, table, key, keep_unmatched=True), others)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import dropwhile
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -37,7 +38,7 @@ def compact_events(store: Store, rows_per_file: int = ROWS_PER_FILE) -> Compacti
     """
     name = EVENTS.name
     with scratch_scope():
-        cells = _with_file(store.current()).groupBy("_file", day_of().alias("day")).count()
+        cells = with_file(store.current()).groupBy("_file", day_of().alias("day")).count()
         cells = materialize(cells.withColumn("year_month", year_month_label(F.col("day"))), "files")
         untidy = _untidy_months(cells, rows_per_file)
         if not untidy:
@@ -49,28 +50,28 @@ def compact_events(store: Store, rows_per_file: int = ROWS_PER_FILE) -> Compacti
 
         with store.change() as draft:
             table = draft.tables[name]
-            draft.amend(name, folders=_entries(replaced, others=kept, before=table.folders))
+            draft.amend(name, folders=entries(replaced, others=kept, before=table.folders))
             days = materialize(_day_places(cells.where(is_untidy), rows_per_file), "days")
             rows, parts = days.agg(F.sum("_rows"), F.max("_parts_so_far")).first()
-            dealt = _with_file(draft).join(broadcast_if_few(days), day_of() == F.col("_date"))
+            dealt = with_file(draft).join(broadcast_if_few(days), day_of() == F.col("_date"))
             merged = dealt.repartitionById(parts, _part()).select(*draft.read(name).columns)
             draft.replace(name, merged, table.layout, maxRecordsPerFile=rows_per_file)
             rules.enforce(draft.read(name), name, [rules.row_count_is(rows)])
-            staying = _entries(kept, others=replaced, before=table.folders)
+            staying = entries(kept, others=replaced, before=table.folders)
             draft.amend(name, folders=[*staying, *draft.tables[name].folders])
     return Compaction(len(replaced), store.free_replaced())
 
 
 def monthly_files(snapshot: Snapshot, *figures: Column) -> DataFrame:
     """Per `year_month` of the stored events: rows, further `figures`, files and the fullest one."""
-    rows = _with_file(snapshot).withColumn("year_month", year_month_label(day_of()))
+    rows = with_file(snapshot).withColumn("year_month", year_month_label(day_of()))
     contents = rows.groupBy("year_month").agg(F.count("*").alias("row_count"), *figures)
     files = rows.groupBy("year_month", "_file").count().groupBy("year_month")
     sizes = files.agg(F.count("*").alias("file_count"), F.max("count").alias("largest_file_rows"))
     return contents.join(sizes, "year_month")
 
 
-def _with_file(snapshot: Snapshot) -> DataFrame:
+def with_file(snapshot: Snapshot) -> DataFrame:
     """The stored events with their `_file` below the table's folder, and their `_row` in it."""
     rows = snapshot.scan(EVENTS.name, snapshot.paths(EVENTS.name))
     depth = len(snapshot.tables[EVENTS.name].layout.partition_by) + 2
@@ -112,7 +113,12 @@ def _quotient_up(dividend: Column, divisor: Column | int) -> Column:
     return whole_quotient(dividend + divisor - 1, divisor)
 
 
-def _entries(files: list[str], others: list[str], before: list[str]) -> list[str]:
+def entries(files: list[str], others: list[str], before: list[str]) -> list[str]:
     """The files, but under their folder's name if the table had all of it and no `others` are in it."""
-    whole = set(before).difference(ancestors(file)[0] for file in others)
-    return sorted({ancestors(file)[0] if ancestors(file)[0] in whole else file for file in files})
+    had, shared = set(before), {folder for file in others for folder in ancestors(file)}
+
+    def widest(file: str) -> str:
+        whole = dropwhile(lambda folder: folder not in had, ancestors(file))
+        return next((folder for folder in whole if folder not in shared), file)
+
+    return sorted(set(map(widest, files)))

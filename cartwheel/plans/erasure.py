@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from cartwheel.functions.dates import day_of, year_month_label
 from cartwheel.functions.parsing import to_id
 from cartwheel.functions.ratios import or_zero, reported
 from cartwheel.operators.combine import stack
-from cartwheel.operators.lookup import look_up
+from cartwheel.operators.lookup import look_up_rare
 from cartwheel.operators.prepare import MONTHLY_MEAN, enriched
 from cartwheel.plans import loading, publishing
+from cartwheel.plans.compaction import entries, with_file
 from cartwheel.schema import DATASETS, EVENTS, ORDERS, TEXT
 from cartwheel.session import side_by_side
 from cartwheel.sources.scratch import materialize, scratch_scope
@@ -52,12 +54,13 @@ def erase_accounts(store: Store, accounts: DataFrame) -> Erasure:
     before = materialize(_monthly_rows(store.current(), "before"), "months")
     with scratch_scope(), store.change() as draft:
         listed = accounts.select(F.col("user_id").alias("_account"), F.lit(True).alias("_listed"))
-        others = partial(_others, accounts=materialize(listed.dropna().distinct(), "accounts"))
-        events, orders = others(draft.read(EVENTS.name)), others(draft.read(ORDERS.name))
+        listed = materialize(listed.dropna().distinct(), "accounts")
+        others = partial(_others, accounts=listed)
+        orders = others(draft.read(ORDERS.name))
         further = {name: draft.read(name) for name in draft.tables.keys() - {*publishing.OUTPUTS}}
         side_by_side(
             store.spark,
-            partial(_rewrite, draft, EVENTS.name, events),
+            partial(_erase_events, draft, listed),
             partial(loading.write_table, draft, ORDERS, enriched(orders, ORDERS)),
             *[
                 partial(_rewrite, draft, name, others(rows))
@@ -74,10 +77,31 @@ def erase_accounts(store: Store, accounts: DataFrame) -> Erasure:
     return Erasure(_summary(before, store.current()), left)
 
 
+def _erase_events(draft: Draft, accounts: DataFrame) -> None:
+    """Rewrite the files that hold an event of the accounts, and leave the others as stored.
+
+    A table whose files only make sense together, by a key or computed columns, is rewritten whole.
+    """
+    name, table, staying = EVENTS.name, draft.tables[EVENTS.name], []
+    if not (table.key or table.computed or table.export):
+        files = _marked(with_file(draft), accounts).groupBy("_file").agg(F.count("_listed")).collect()
+        replaced = [unquote(file) for file, erased in files if erased]
+        kept = [unquote(file) for file, erased in files if not erased]
+        if not replaced:
+            return
+        staying = entries(kept, others=replaced, before=table.folders)
+        draft.amend(name, folders=entries(replaced, others=kept, before=table.folders))
+    _rewrite(draft, name, _others(draft.read(name), accounts))
+    draft.amend(name, folders=[*staying, *draft.tables[name].folders])
+
+
 def _others(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    return _marked(rows, accounts).where(F.col("_listed").isNull()).select(*rows.columns)
+
+
+def _marked(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     user = to_id(F.col("user_id")) if dict(rows.dtypes)["user_id"] == TEXT else F.col("user_id")
-    marked = look_up(rows.withColumn("_account", user), accounts, "_account", keep_unmatched=True)
-    return marked.where(F.col("_listed").isNull()).select(*rows.columns)
+    return look_up_rare(rows.withColumn("_account", user), accounts, "_account")
 
 
 def _rewrite(draft: Draft, name: str, rows: DataFrame) -> None:

@@ -15,6 +15,7 @@ from cartwheel.plans.loading import events_on
 from cartwheel.plans.merging import INSERTED, KEPT, UPDATED
 from cartwheel.reports.funnels import rates, user_step_counts
 from cartwheel.schema import EVENTS, ORDERS, PURCHASE
+from cartwheel.session import small_tasks
 from cartwheel.sources.scratch import materialize
 from cartwheel.sources.store import Store
 
@@ -82,7 +83,8 @@ def daily_summary(events: DataFrame, orders: DataFrame) -> DataFrame:
 def rebuild_daily_summary(store: Store, events: DataFrame, orders: DataFrame) -> None:
     """Replace the stored daily summary by a full count."""
     summary = daily_summary(events, orders).withColumn("rewritten_by", F.lit(None).cast("string"))
-    with store.change() as draft:
+    # Counting distinct users holds every pair of a date and a user that a task reads.
+    with small_tasks(events.sparkSession, shuffled_rows=events.count()), store.change() as draft:
         draft.replace(DAILY_SUMMARY, summary)
 
 

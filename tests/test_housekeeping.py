@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from cartwheel.operators import lookup
 from cartwheel.plans.compaction import compact_events, monthly_files
 from cartwheel.plans.erasure import dormant_accounts, erase_accounts
 from cartwheel.plans.merging import append_to_events
@@ -14,6 +15,7 @@ from cartwheel.sources import filesystem
 from cartwheel.sources.tables import small_table
 from tests.deliveries import CLEAN_EVENTS, CLEAN_ORDERS, deliver
 from tests.support import at, day, event, events_of, order, orders_of, rows
+from tests.test_scale import tasks_of
 
 LEAVER = 987654321
 
@@ -43,6 +45,30 @@ def test_no_file_holds_an_erased_account(spark, store, tmp_path):
     assert (rows(store.read("events")), rows(store.read("orders"))) == kept
 
 
+def test_only_files_with_an_erased_event_are_rewritten(spark, store, tmp_path, either_look_up):
+    views = f"2023-06-05 00:00:00,{LEAVER},view,pdp,1,\n"
+    views += "2023-06-05 00:00:00,2,view,pdp,1,\n2023-07-05 00:00:00,2,view,pdp,1,\n"
+    full_refresh(spark, *deliver(tmp_path, CLEAN_EVENTS + views, CLEAN_ORDERS), store.root)
+    july = {file for file in files_of(store) if file.parent.name == "month=7"}
+    kept = rows(store.read("events").where(f"user_id != {LEAVER}"))
+
+    assert not erase_accounts(store, small_table(spark, [(LEAVER,)], "user_id int")).left
+    assert july and july <= files_of(store) and rows(store.read("events")) == kept
+    assert store.read("mart").count() == len(kept)
+    assert not any(str(LEAVER) in str(pq.ParquetFile(p).read().to_pydict()) for p in files_of(store))
+
+
+def test_a_long_list_of_accounts_does_not_shuffle_the_other_rows(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(lookup, "SMALL_TABLE_ROWS", 0)
+    users = spark.range(50000).selectExpr("nullif(id, 1) AS user_id")
+    listed = spark.range(0, 50000, 100).selectExpr("int(id) AS user_id", "true AS listed")
+    marked, found = lookup.look_up_rare(users, listed, "user_id"), []
+    tasks = tasks_of(spark, lambda: found.extend(rows(marked.groupBy("listed").count())))
+    assert found == [(None, 49500), (True, 500)]
+    assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < 5000
+
+
 def append(store, records):
     with store.change() as draft:
         append_to_events(draft, events_of(store.spark, records).coalesce(1))

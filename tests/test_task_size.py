@@ -4,11 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel import session
+from cartwheel.operators.prepare import enriched
+from cartwheel.plans import loading, publishing, summaries
 from cartwheel.plans.compaction import compact_events
+from cartwheel.plans.refresh import RefreshBlocked, full_refresh
 from cartwheel.quality.duplicates import repeated_events
-from cartwheel.schema import EVENTS
+from cartwheel.schema import DATASETS, EVENTS
 from cartwheel.session import shuffle_width, small_tasks
 from cartwheel.sources.store import Layout
+from tests.deliveries import CLEAN_EVENTS, CLEAN_ORDERS, deliver
 from tests.support import rows
 from tests.test_scale import tasks_of
 
@@ -68,3 +72,42 @@ def test_repeats_are_found_in_small_tasks(spark, history):
     events, found = history.union(history.where("user_id < 2")), []
     tasks = tasks_of(spark, lambda: found.extend(rows(repeated_events(events), "user_id", "copies")))
     assert 0 < most_rows_shuffled(tasks) <= ROWS // 4 and found == [(0, 2), (1, 2)]
+
+
+def most_rows_written(tasks):
+    return max(task.outputMetrics().recordsWritten() for task in tasks)
+
+
+def fill(store, history):
+    with store.change() as draft:
+        loading.write_tables(draft, *[enriched(history, dataset) for dataset in DATASETS])
+
+
+def test_a_history_stored_in_small_tasks_outlasts_a_blocked_refresh(spark, store, history, tmp_path):
+    assert 0 < most_rows_written(tasks_of(spark, lambda: fill(store, history))) <= ROWS // 4
+    # The unreadable time is made up for the test.
+    paths = deliver(tmp_path, CLEAN_EVENTS + "soon,1,view,pdp,1,\n", CLEAN_ORDERS)
+    with pytest.raises(RefreshBlocked):
+        full_refresh(spark, *paths, store.root)
+    assert [store.read(dataset.name).count() for dataset in DATASETS] == [ROWS, ROWS]
+
+
+def test_tables_are_replaced_in_small_tasks(spark, store, history):
+    prepared = [enriched(history, dataset) for dataset in DATASETS]
+    tasks = tasks_of(spark, lambda: loading.replace_tables(store, *prepared))
+    assert 0 < most_rows_written(tasks) <= ROWS // 4
+    assert [store.read(dataset.name).count() for dataset in DATASETS] == [ROWS, ROWS]
+
+
+def test_the_daily_summary_counts_its_users_in_small_tasks(spark, store, history):
+    views, orders = history.withColumn("event_name", F.lit("view")), history.limit(0)
+    tasks = tasks_of(spark, lambda: summaries.rebuild_daily_summary(store, views, orders))
+    assert 0 < most_rows_shuffled(tasks) <= ROWS // 4
+    assert rows(store.read(summaries.DAILY_SUMMARY).agg(F.sum("unique_users"))) == [(ROWS,)]
+
+
+def test_a_history_stored_in_small_tasks_is_published_whole(spark, store, history):
+    assert 0 < most_rows_written(tasks_of(spark, lambda: fill(store, history))) <= ROWS // 4
+    with store.change() as draft:
+        publishing.publish_outputs(draft)
+    assert ("mart", True, ROWS, 20 * ROWS) in rows(publishing.folder_manifest(spark, store.root))
