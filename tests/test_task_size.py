@@ -7,6 +7,7 @@ from cartwheel import session
 from cartwheel.operators.prepare import enriched
 from cartwheel.plans import loading, publishing, summaries
 from cartwheel.plans.compaction import compact_events
+from cartwheel.plans.erasure import erase_accounts
 from cartwheel.plans.refresh import RefreshBlocked, full_refresh
 from cartwheel.quality.duplicates import repeated_events
 from cartwheel.schema import DATASETS, EVENTS
@@ -111,3 +112,12 @@ def test_a_history_stored_in_small_tasks_is_published_whole(spark, store, histor
     with store.change() as draft:
         publishing.publish_outputs(draft)
     assert ("mart", True, ROWS, 20 * ROWS) in rows(publishing.folder_manifest(spark, store.root))
+
+
+def test_accounts_in_every_file_are_erased_in_small_tasks(spark, store, history):
+    fill(store, history.repartition(16))
+    leavers = history.where("user_id % 100 = 0").select("user_id")
+    erase_accounts(store, leavers)
+    files = store.read(EVENTS.name).groupBy(F.input_file_name()).count()
+    largest, total = files.agg(F.max("count"), F.sum("count")).first()
+    assert largest <= ROWS // 4 and total == store.read(publishing.MART).count() == ROWS * 99 // 100
