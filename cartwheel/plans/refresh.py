@@ -25,7 +25,7 @@ from cartwheel.quality.order_ids import has_counterpart, sold_order_ids
 from cartwheel.quality.rules import ROWS, Failure, QualityError, Rule, Tally, Verdict
 from cartwheel.reports.labels import Labels
 from cartwheel.schema import DATASETS, EVENTS, ORDERS, Dataset
-from cartwheel.session import side_by_side
+from cartwheel.session import side_by_side, small_tasks
 from cartwheel.sources.deliveries import input_files
 from cartwheel.sources.scratch import scratch_scope
 from cartwheel.sources.store import Draft, Snapshot, Store
@@ -169,7 +169,9 @@ class _Refresh:
         _enforce(draft, _RAW_COUNTS, dataset, checks)
 
     def report_business_rules(self, draft: Draft) -> None:
-        listings = list_unmatched(draft, *map(draft.read, _SOLD_IDS.values()))
+        # Nearly every order id is a group of its own, so a task holds all that it reads.
+        with small_tasks(draft.spark, shuffled_rows=sum(_input_rows(draft))):
+            listings = list_unmatched(draft, *map(draft.read, _SOLD_IDS.values()))
         unmatched, report = {listing.problem: listing.ids for listing in listings}, []
         for dataset in DATASETS:
             counts = draft.notes[_RAW_COUNTS][dataset.name] | unmatched
@@ -200,11 +202,12 @@ class _Refresh:
 
         The next step acts on the verdict, so that the listing outlasts a refusal.
         """
-        input_rows = [draft.notes[_RAW_COUNTS][dataset.name][ROWS] for dataset in DATASETS]
-        verdict = Verdict.of(loading.audit_tables(draft, *input_rows))
-        draft.notes[_AUDIT_FAILURES] = list(map(astuple, verdict.failures))
-        if not verdict.passed:
-            draft.notes[_LISTINGS] += list_repeated(draft, draft.read(ORDERS.name))
+        event_rows, order_rows = _input_rows(draft)
+        with small_tasks(draft.spark, shuffled_rows=order_rows):
+            verdict = Verdict.of(loading.audit_tables(draft, event_rows, order_rows))
+            draft.notes[_AUDIT_FAILURES] = list(map(astuple, verdict.failures))
+            if not verdict.passed:
+                draft.notes[_LISTINGS] += list_repeated(draft, draft.read(ORDERS.name))
 
     def export(self, draft: Draft) -> None:
         draft.drop(*publishing.EXPORTS)
@@ -233,6 +236,10 @@ def _enforce(work: Snapshot, note: str, dataset: Dataset, checks: Sequence[Rule]
     Verdict.of_counts(dataset.name, checks, work.notes[note][dataset.name]).enforce()
 
 
+def _input_rows(work: Snapshot) -> list[int]:
+    return [work.notes[_RAW_COUNTS][dataset.name][ROWS] for dataset in DATASETS]
+
+
 def _verdict(work: Snapshot, note: str) -> Verdict:
     return Verdict(tuple(Failure(*failure) for failure in work.notes[note]))
 

@@ -10,8 +10,9 @@ from cartwheel.plans.compaction import compact_events
 from cartwheel.plans.erasure import erase_accounts
 from cartwheel.plans.refresh import RefreshBlocked, full_refresh
 from cartwheel.quality.duplicates import repeated_events
-from cartwheel.schema import DATASETS, EVENTS
+from cartwheel.schema import DATASETS, EVENTS, ORDERS
 from cartwheel.session import shuffle_width, small_tasks
+from cartwheel.sources.csv_files import write_csv
 from cartwheel.sources.store import Layout
 from tests.deliveries import CLEAN_EVENTS, CLEAN_ORDERS, deliver
 from tests.support import rows
@@ -121,3 +122,21 @@ def test_accounts_in_every_file_are_erased_in_small_tasks(spark, store, history)
     files = store.read(EVENTS.name).groupBy(F.input_file_name()).count()
     largest, total = files.agg(F.max("count"), F.sum("count")).first()
     assert largest <= ROWS // 4 and total == store.read(publishing.MART).count() == ROWS * 99 // 100
+
+
+def most_rows_received(tasks):
+    return max(task.shuffleReadMetrics().recordsRead() for task in tasks)
+
+
+def test_a_refresh_checks_its_order_ids_in_small_tasks(spark, store, history, tmp_path):
+    paths, listed = [str(tmp_path / dataset.name) for dataset in DATASETS], {}
+    write_csv(history.where("order_id >= 3").select(*EVENTS.fields), paths[0])
+    write_csv(history.union(history.where("order_id < 2")).select(*ORDERS.fields), paths[1])
+
+    def refresh():
+        with pytest.raises(RefreshBlocked) as blocked:
+            full_refresh(spark, *paths, store.root)
+        listed.update({listing.problem: listing.ids for listing in blocked.value.listings})
+
+    assert 0 < most_rows_received(tasks_of(spark, refresh)) <= ROWS // 4
+    assert listed == {"order_without_purchase": 3, "repeated_order_id": 2}
