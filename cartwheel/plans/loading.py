@@ -15,7 +15,7 @@ from cartwheel.quality import rules
 from cartwheel.quality.audit import audit_report
 from cartwheel.quality.rules import ROWS, Rule, Tally, Verdict
 from cartwheel.schema import DATASETS, EVENTS, ORDERS, Dataset
-from cartwheel.session import side_by_side
+from cartwheel.session import side_by_side, small_tasks
 from cartwheel.sources.store import STORED_DAY, Draft, Layout, Snapshot, Store
 
 AUDIT = "audit"
@@ -77,8 +77,10 @@ def load_and_audit(store: Store, events: DataFrame, orders: DataFrame) -> tuple[
     they were, and the workspace keeps the refused tables for inspection.
     """
     with store.workspace().change() as work:
-        input_rows = write_tables(work, events, orders)
-        work.replace(AUDIT, audit_tables(work, *input_rows))
+        event_rows, order_rows = write_tables(work, events, orders)
+        # Looking for repeated order ids holds every id that a task reads.
+        with small_tasks(store.spark, shuffled_rows=order_rows):
+            work.replace(AUDIT, audit_tables(work, event_rows, order_rows))
     report = work.read(AUDIT)
     verdict = Verdict.of(report)
     if verdict.passed:

@@ -140,3 +140,11 @@ def test_a_refresh_checks_its_order_ids_in_small_tasks(spark, store, history, tm
 
     assert 0 < most_rows_received(tasks_of(spark, refresh)) <= ROWS // 4
     assert listed == {"order_without_purchase": 3, "repeated_order_id": 2}
+
+
+def test_a_load_is_audited_in_small_tasks(spark, store, history):
+    orders, verdicts = history.union(history.where("order_id < 2")), []
+    prepared = enriched(history, EVENTS), enriched(orders, ORDERS)
+    tasks = tasks_of(spark, lambda: verdicts.append(loading.load_and_audit(store, *prepared)[1]))
+    assert 0 < most_rows_received(tasks) <= ROWS // 4
+    assert [(f.rule, f.violations) for f in verdicts[0].failures] == [("unique_order_id", 2)]
