@@ -104,7 +104,8 @@ def backfill_daily_summary(
         events = events_on(draft, touched)
         orders = matching_sorted(draft.read(ORDERS.name), events.where(is_event(PURCHASE)), "order_id")
         recounted = daily_summary(events, orders).withColumn("rewritten_by", F.lit(delivery))
-        draft.upsert(DAILY_SUMMARY, recounted, ["event_date"])
+        with small_tasks(store.spark, shuffled_rows=events.count()):
+            draft.upsert(DAILY_SUMMARY, recounted, ["event_date"])
     return len(touched)
 
 

@@ -148,3 +148,21 @@ def test_a_load_is_audited_in_small_tasks(spark, store, history):
     tasks = tasks_of(spark, lambda: verdicts.append(loading.load_and_audit(store, *prepared)[1]))
     assert 0 < most_rows_received(tasks) <= ROWS // 4
     assert [(f.rule, f.violations) for f in verdicts[0].failures] == [("unique_order_id", 2)]
+
+
+def test_adaptive_execution_does_not_merge_small_tasks_again(spark, settings, history):
+    merging = "spark.sql.adaptive.coalescePartitions"
+    settings({"spark.sql.adaptive.enabled": "true"})
+    settings({f"{merging}.minPartitionNum": "1", f"{merging}.minPartitionSize": "12k"})
+    with small_tasks(spark, shuffled_rows=ROWS):
+        tasks = tasks_of(spark, history.distinct().count)
+    assert 0 < most_rows_received(tasks) <= ROWS // 4
+
+
+def test_a_backfill_of_many_days_recounts_them_in_small_tasks(spark, store, history):
+    views, nothing = history.withColumn("event_name", F.lit("view")), history.limit(0)
+    fill(store, views)
+    summaries.rebuild_daily_summary(store, nothing, nothing)
+    tasks = tasks_of(spark, lambda: summaries.backfill_daily_summary(store, views, nothing, "late"))
+    assert 0 < most_rows_received(tasks) <= ROWS // 4
+    assert rows(store.read(summaries.DAILY_SUMMARY).agg(F.sum("unique_users"))) == [(ROWS,)]
