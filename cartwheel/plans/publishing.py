@@ -7,6 +7,7 @@ names for their folders, and `labels` maps columns to the caller's headers.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from cartwheel.reports.mart import event_order_mart
 from cartwheel.reports.pages import page_popularity
 from cartwheel.reports.revenue import weekly_revenue
 from cartwheel.schema import EVENTS, ORDERS
-from cartwheel.session import side_by_side
+from cartwheel.session import side_by_side, small_tasks
 from cartwheel.sources.csv_files import DIALECT
 from cartwheel.sources.filesystem import literal
 from cartwheel.sources.store import Draft, Snapshot
@@ -49,7 +50,8 @@ def publish_mart(
     names: Labels | None = None,
 ) -> None:
     """Replace the mart's CSV export with that of these loaded tables."""
-    _export(draft, labels, names, MART, event_order_mart(events, orders))
+    with _tasks_sized_for(events, orders):
+        _export(draft, labels, names, MART, event_order_mart(events, orders))
 
 
 def publish_reports(
@@ -76,12 +78,13 @@ def publish_reports(
         export(FUNNEL_BY_USER, by_user)
         export(FUNNEL_TOTAL, funnels.total_of_user_funnels(draft.read(FUNNEL_BY_USER)))
 
-    side_by_side(
-        draft.spark,
-        both_funnels,
-        partial(export, WEEKLY_REVENUE, weekly_revenue(events, orders)),
-        partial(export, PAGE_POPULARITY, pages),
-    )
+    with _tasks_sized_for(events, orders):
+        side_by_side(
+            draft.spark,
+            both_funnels,
+            partial(export, WEEKLY_REVENUE, weekly_revenue(events, orders)),
+            partial(export, PAGE_POPULARITY, pages),
+        )
 
 
 def publish_outputs(draft: Draft, labels: Labels | None = None, names: Labels | None = None) -> None:
@@ -179,6 +182,11 @@ def _manifest(spark: SparkSession, outputs: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def _tasks_sized_for(events: DataFrame, orders: DataFrame) -> AbstractContextManager[None]:
+    """Small tasks, since one that groups or joins by user or order id holds all that it reads."""
+    return small_tasks(events.sparkSession, events.select().union(orders.select()).count())
+
+
 def _export(
     draft: Draft, labels: Labels | None, names: Labels | None, name: str, rows: DataFrame
 ) -> None:

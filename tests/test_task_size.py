@@ -12,6 +12,7 @@ from cartwheel.plans.refresh import RefreshBlocked, full_refresh
 from cartwheel.quality.duplicates import repeated_events
 from cartwheel.schema import DATASETS, EVENTS, ORDERS
 from cartwheel.session import shuffle_width, small_tasks
+from cartwheel.sources import filesystem
 from cartwheel.sources.csv_files import write_csv
 from cartwheel.sources.store import Layout
 from tests.deliveries import CLEAN_EVENTS, CLEAN_ORDERS, deliver
@@ -166,3 +167,17 @@ def test_a_backfill_of_many_days_recounts_them_in_small_tasks(spark, store, hist
     tasks = tasks_of(spark, lambda: summaries.backfill_daily_summary(store, views, nothing, "late"))
     assert 0 < most_rows_received(tasks) <= ROWS // 4
     assert rows(store.read(summaries.DAILY_SUMMARY).agg(F.sum("unique_users"))) == [(ROWS,)]
+
+
+def test_the_mart_and_the_reports_are_made_in_small_tasks(spark, store, history, either_look_up):
+    fill(store, history)
+    with store.change() as draft:
+        tasks = tasks_of(spark, lambda: publishing.publish_outputs(draft))
+    assert 0 < most_rows_received(tasks) <= ROWS // 4
+    assert set(rows(publishing.folder_manifest(spark, store.root))) == {
+        ("mart", True, ROWS, 20 * ROWS),
+        ("funnel_total", True, 1, ROWS),
+        ("funnel_by_user", True, ROWS, ROWS),
+        ("weekly_revenue", True, 7, 20 * ROWS),
+        ("page_popularity", True, 0, 0),
+    }
