@@ -169,6 +169,18 @@ def test_a_backfill_of_many_days_recounts_them_in_small_tasks(spark, store, hist
     assert rows(store.read(summaries.DAILY_SUMMARY).agg(F.sum("unique_users"))) == [(ROWS,)]
 
 
+def test_an_erasure_writes_the_remaining_events_in_fewer_bytes_than_snappy(spark, store, history):
+    fill(store, history)
+    erase_accounts(store, history.where("user_id % 100 = 0"))
+    with store.change() as draft:
+        draft.replace("copy", draft.read(EVENTS.name), loading.LAYOUT[EVENTS], compression="snappy")
+    stored, copy = (
+        sum(filesystem.total_size(spark, path) for path in draft.paths(name))
+        for name in (EVENTS.name, "copy")
+    )
+    assert stored < 0.8 * copy and store.read(EVENTS.name).count() == ROWS * 99 // 100
+
+
 def test_the_mart_and_the_reports_are_made_in_small_tasks(spark, store, history, either_look_up):
     fill(store, history)
     with store.change() as draft:
